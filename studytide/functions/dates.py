@@ -39,7 +39,8 @@ def parse_instant(text: Column | str) -> Column:
         F.when(text.endswith("Z"), text)
         .when(F.length(text) == len("YYYY-MM-DD"), F.concat(text, F.lit("T00:00:00Z")))
         .when(F.length(text) == len("YYYY-MM-DD hh:mm"), F.concat(text, F.lit(":00Z")))
-        .when(text.rlike(r"\A.{10}[T ][\d:.]+\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(r"\A.{10}[T ]"), text)
+        .when(text.rlike(r"\A.{11}[\d:.]+\z"), F.concat(text, F.lit("Z")))
+        .otherwise(text)
     )
-    return zoned.try_cast("timestamp")
+    # Spark would read a bare time of day as today's.
+    return F.when(F.substring(text, 5, 1) == "-", zoned.try_cast("timestamp"))

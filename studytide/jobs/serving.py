@@ -1,7 +1,5 @@
 """What dashboards and the student portal read: prepared tables and personal recommendations."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 
 from studytide.functions.engagement import engagement_score
@@ -12,34 +10,28 @@ from studytide.operators.listings import list_alerts, matching
 from studytide.operators.predictions import latest_predictions
 from studytide.operators.recommendations import recommend
 from studytide.session import checkpoint
-from studytide.sources.reports import write_report
+from studytide.sources.reports import read_report_table, write_report
 from studytide.sources.warehouse import Tables
 
 
-class DashboardTables(NamedTuple):
-    students: DataFrame
-    cohorts: DataFrame
-    weekly: DataFrame
-    latest_predictions: DataFrame
-    open_alerts: DataFrame
-
-    def publish(self, output_dir: str) -> None:
-        """Write all tables at once, so that a dashboard never mixes two runs."""
-        summary = {"tables": self._fields}
-        write_report(self.students.sparkSession, f"{output_dir}/dashboard", summary, self._asdict())
+def publish_dashboard(tables: Tables, output_dir: str) -> DataFrame:
+    """Write the tables behind all dashboards together, so that none mixes two runs; return ``students``.
 
-
-def dashboard_tables(tables: Tables) -> DashboardTables:
-    """Students with profile and risk, weeks with engagement, latest predictions and open alerts."""
+    They are ``students`` with profile and risk, ``weekly`` with engagement, ``latest_predictions``,
+    ``open_alerts`` newest first, and ``cohorts``.
+    """
     weekly, latest = tables["weekly_features"], latest_predictions(tables["predictions"])
     alerts = list_alerts(tables["alerts"], resolved=False)
-    return DashboardTables(
-        students=student_overview(tables["students"], latest, alerts.rows, engagement_profiles(weekly)),
-        cohorts=tables["cohorts"],
-        weekly=weekly.withColumn("engagement_score", engagement_score()),
-        latest_predictions=latest,
-        open_alerts=alerts.rows.orderBy(*alerts.order),
-    )
+    prepared = {
+        "students": student_overview(tables["students"], latest, alerts.rows, engagement_profiles(weekly)),
+        "weekly": weekly.withColumn("engagement_score", engagement_score()),
+        "latest_predictions": latest,
+        "open_alerts": alerts.rows.orderBy(*alerts.order),
+        "cohorts": tables["cohorts"],
+    }
+    spark, folder = weekly.sparkSession, f"{output_dir}/dashboard"
+    write_report(spark, folder, {"tables": list(prepared)}, prepared)
+    return read_report_table(spark, folder, "students")
 
 
 def recommend_by_profile(features: DataFrame, student_id: int | None = None) -> DataFrame:

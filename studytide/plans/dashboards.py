@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studytide.jobs.serving import dashboard_tables
+from studytide.jobs.serving import publish_dashboard
 from studytide.operators import cohorts, dashboards, listings
+from studytide.session import scratch_folder
 from studytide.sources.dataset import Dataset
 
 
@@ -15,7 +16,7 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 def dashboard_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboards' student table: everybody with their latest risk, open alerts and profile."""
-    students = dashboard_tables(Dataset(spark, data_dir)).students
+    students = publish_dashboard(Dataset(spark, data_dir), scratch_folder(spark))
     risk = ["dropout_prob", "risk_label", "open_alerts"]
     return students.select("student_id", "cohort_id", "status", *risk, "cluster_id", "cluster_name")
 

@@ -26,6 +26,10 @@ def _cohort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_cohort(data["weekly_features"], data["students"])
 
 
+def _advice_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend_by_profile(Dataset(spark, data_dir).with_all_columns("weekly_features"))
+
+
 def student_behaviour_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's eight mean behaviours, raw and standardised: the input of clustering."""
     students = _student_vectors(spark, data_dir)
@@ -88,13 +92,13 @@ def cohort_peer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame
 
 def student_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three habits for every student, with their behaviour cluster as peers."""
-    advice = recommend_by_profile(Dataset(spark, data_dir)["weekly_features"])
+    advice = _advice_by_profile(spark, data_dir)
     return advice.select("student_id", "rank", "cluster_id", *_ADVICE, "improvement_pct")
 
 
 def recommendation_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per student for the portal: their profile and their habits in order, fully worded."""
-    return recommendations.as_cards(recommend_by_profile(Dataset(spark, data_dir)["weekly_features"]))
+    return recommendations.as_cards(_advice_by_profile(spark, data_dir))
 
 
 def cohort_scoped_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

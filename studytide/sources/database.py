@@ -31,19 +31,15 @@ class Database:
         ranges = {} if low is None else {"partitionColumn": serial, "lowerBound": low, "upperBound": high}
         return conform(self._load(dbtable=table, fetchsize=ROWS_PER_REQUEST, **ranges), schema)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        self._save(conform(rows, LAYOUTS[table]["schema"]), "append", dbtable=table)
-
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Empty the table and fill it again, keeping its definition, indexes and grants."""
-        self._save(conform(rows, LAYOUTS[table]["schema"]), "overwrite", dbtable=table, truncate=True)
+    def write(self, table: str, rows: DataFrame, *, truncate: bool = False) -> None:
+        """Append the columns that an existing table has; ``truncate`` empties it first, keeping its indexes."""
+        wanted = set(self._load(dbtable=table).columns)
+        writer = rows.select(*(name for name in rows.columns if name in wanted)).write.format("jdbc")
+        writer = writer.options(dbtable=table, batchsize=ROWS_PER_REQUEST, truncate=truncate)
+        writer.options(**self._connection()).mode("overwrite" if truncate else "append").save()
 
     def _connection(self) -> dict:
         return {"url": self.url, "numPartitions": self.connections, **self.options}
 
     def _load(self, **options) -> DataFrame:
         return self.spark.read.format("jdbc").options(**options | self._connection()).load()
-
-    def _save(self, rows: DataFrame, mode: str, **options) -> None:
-        options |= {"batchsize": ROWS_PER_REQUEST} | self._connection()
-        rows.write.format("jdbc").options(**options).mode(mode).save()

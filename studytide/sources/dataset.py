@@ -36,6 +36,16 @@ class Dataset:
             return self.spark.read.schema(ddl(INPUT_TABLES[table])).parquet(path)
         return read_csv(self.spark, path, INPUT_TABLES[table])
 
+    def with_all_columns(self, table: str) -> DataFrame:
+        """A table with any further columns that its Parquet files hold beyond the declared ones."""
+        path = self.path_of(table)
+        return self.spark.read.parquet(path) if path and path.endswith(".parquet") else self[table]
+
+    def create_views(self) -> None:
+        """Make every table that is present available to ``spark.sql`` under its name."""
+        for table in filter(self.__contains__, INPUT_TABLES):
+            self[table].createOrReplaceTempView(table)
+
     def path_of(self, table: str) -> str | None:
         parquet = f"{self.folder}/{table}.parquet"
         if files.exists(self.spark, parquet):

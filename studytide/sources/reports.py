@@ -1,10 +1,12 @@
 """Reports: a JSON summary and any number of Parquet tables, published together."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from studytide.errors import MissingInputError
+from studytide.session import concurrently
 from studytide.sources import files
 from studytide.sources.versions import current_path, new_version
 
@@ -15,8 +17,8 @@ def write_report(
     spark: SparkSession, folder: str, summary: dict, tables: Mapping[str, DataFrame] | None = None
 ) -> None:
     with new_version(spark, folder) as path:
-        for name, rows in (tables or {}).items():
-            rows.write.parquet(f"{path}/{name}")
+        writes = (partial(rows.write.parquet, f"{path}/{name}") for name, rows in (tables or {}).items())
+        concurrently(spark, *writes)
         files.write_json(spark, f"{path}/{SUMMARY_FILE}", summary)
 
 
