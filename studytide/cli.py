@@ -246,11 +246,12 @@ def _forecast(project: Project, args: Namespace) -> None:
     forecasting.run_forecasts(tables, tables, folder, args.horizon, backtest=args.backtest)
 
 
-@_command("drift", "--week", "--baseline-weeks", "--output")
+@_command("drift", "--features", "--week", "--baseline-weeks", "--output")
 def _drift(project: Project, args: Namespace) -> None:
-    """Write the drift report of one week."""
-    inputs = project.warehouse["weekly_features"], project.warehouse["students"]
-    monitoring.report_drift(*inputs, args.output or project.reports_dir, args.week, args.baseline_weeks)
+    """Write the drift report of one week, from the weekly table or a given feature store."""
+    weekly = read_features(project.spark, args.features) if args.features else project.warehouse["weekly_features"]
+    folder = args.output or project.reports_dir
+    monitoring.report_drift(weekly, project.warehouse["students"], folder, args.week, args.baseline_weeks)
 
 
 @_command("fairness", "--week", "--threshold", "--output")

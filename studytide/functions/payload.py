@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from studytide.functions.numeric import as_column
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
+_STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 _TAG = "_"
 
 

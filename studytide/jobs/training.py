@@ -9,9 +9,9 @@ from studytide.columns import MODEL_FEATURES, STUDENT_WEEK
 from studytide.errors import NoDataError
 from studytide.models import training
 from studytide.models.profiles import StudentVectors, candidate_profiles, fit_profiles, with_silhouettes
-from studytide.models.scaling import Scaling
+from studytide.models.scaling import Scaling, Subset
 from studytide.models.training import DEFAULT_PASSES, DEFAULT_TRIALS, Training, TrainingData
-from studytide.operators.splits import TEST, TRAIN, VALIDATION, split_in_time
+from studytide.operators.splits import TEST, TRAIN, VALIDATION, split_in_time, split_sizes
 from studytide.session import small_frame
 from studytide.sources.reports import write_report
 
@@ -20,8 +20,8 @@ log = logging.getLogger(__name__)
 
 def prepare_matrix(features: DataFrame, output_dir: str) -> DataFrame:
     """Every row filled and standardised by statistics of the non-test rows, which are saved as JSON."""
-    rows = split_in_time(features).rows
-    scaling = Scaling.fit(rows.where(F.col("split") != TEST), MODEL_FEATURES)
+    rows, n = split_in_time(features)
+    [scaling] = Scaling.fit(rows, MODEL_FEATURES, [Subset(F.col("split") != TEST, n - split_sizes(n)[TEST])])
     write_report(features.sparkSession, output_dir, scaling.to_document())
     return rows.select(*STUDENT_WEEK, *scaling.columns())
 
@@ -29,7 +29,7 @@ def prepare_matrix(features: DataFrame, output_dir: str) -> DataFrame:
 def tune_dropout(features: DataFrame, output_dir: str, trials: int, passes: int = DEFAULT_PASSES) -> DataFrame:
     """Search tree settings, record the best as JSON and list every trial."""
     candidates, data = training.draw_settings(trials, passes), TrainingData.of(features)
-    tried = training.search(data, candidates)
+    tried = training.search(data, *data.scalings((TRAIN,)), candidates)
     best, sizes = training.best_trial(tried), (data.sizes[TRAIN], data.sizes[VALIDATION])
     write_report(features.sparkSession, output_dir, training.search_report(tried))
     log.info("Best validation ROC AUC: %.4f, with %s.", best.validation_auc, best.settings)

@@ -19,10 +19,14 @@ from studytide.sources.versions import committed_versions, new_version
 TREES_FOLDER = "trees"
 
 
-def predict(trees: GBTClassificationModel, rows: DataFrame, vector: Column) -> DataFrame:
-    """Add the unrounded ``dropout_prob`` that ``trees`` give to an array of scaled features."""
+def predict(trees: GBTClassificationModel, rows: DataFrame, vector: Column, name: str = "dropout_prob") -> DataFrame:
+    """Add the probability that ``trees`` give to an array of scaled features.
+
+    It keeps nine decimals. The last bits depend on the order in which a processor adds up the trees,
+    and equal rows must score equally on every executor.
+    """
     scored = trees.transform(rows.withColumn(trees.getFeaturesCol(), array_to_vector(vector)))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("dropout_prob"))
+    return scored.select(*rows.columns, (F.rint(vector_to_array("probability")[1] * 1e9) / 1e9).alias(name))
 
 
 def saved_model_path(spark: SparkSession, folder: str, run_id: str | None = None) -> str:
@@ -57,7 +61,7 @@ class DropoutModel:
         return self.trees.uid
 
     def with_probability(self, features: DataFrame) -> DataFrame:
-        """Add the unrounded ``dropout_prob``. Rows are scored where they lie, each on its own."""
+        """Add ``dropout_prob`` at full precision. Rows are scored where they lie, each on its own."""
         return predict(self.trees, features, self.scaling.vector())
 
     def score(self, features: DataFrame) -> DataFrame:

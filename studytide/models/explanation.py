@@ -12,8 +12,8 @@ from studytide.columns import LABEL, STUDENT_WEEK
 from studytide.kernels import geometry, shapley
 from studytide.kernels.shapley import Leaf
 from studytide.models.dropout import TREES_FOLDER, DropoutModel, predict, saved_model_path
-from studytide.operators.evaluation import RAW_SCORE_BAND, evaluate
-from studytide.operators.histograms import to_long
+from studytide.operators.evaluation import roc_areas
+from studytide.operators.histograms import aggregate_each
 from studytide.session import small_frame, spread
 
 SHUFFLE_BLOCK_ROWS = 1_000
@@ -42,7 +42,7 @@ def permutation_importance(model: DropoutModel, labelled: DataFrame) -> DataFram
     variants = rows.selectExpr("*", f"explode(sequence(-1, {len(features) - 1})) AS shuffled")
     mixed = ", ".join(f"IF(shuffled = {i}, donor[{i}], vector[{i}])" for i in range(len(features)))
     scored = predict(model.trees, variants, F.expr(f"array({mixed})"))
-    areas = dict(evaluate(scored, ["shuffled"], RAW_SCORE_BAND).select("shuffled", "roc_auc").collect())
+    areas = dict(roc_areas(scored, ["shuffled"]).collect())
 
     baseline = areas.get(-1)
     losses = [None if baseline is None else baseline - areas[i] for i in range(len(features))]
@@ -107,15 +107,15 @@ def explain(features: DataFrame, model_dir: str, run_id: str | None = None) -> D
 
 
 def summarise_contributions(explained: DataFrame) -> DataFrame:
-    """Per feature of ``explain``: how far it moves scores, and for how many rows it is the main reason."""
+    """Per feature of ``explain``: how far it moves scores, and the share of rows whose risk it raises."""
     parts = {x.removesuffix(CONTRIBUTION): F.col(x) for x in explained.columns if x.endswith(CONTRIBUTION)}
-    return (
-        to_long(explained, ["main_reason"], parts, "feature")
-        .groupBy("feature")
-        .agg(
-            F.avg(F.abs("value")).alias("mean_abs_contribution"),
-            F.min("value").alias("min_contribution"),
-            F.max("value").alias("max_contribution"),
-            F.count_if(F.col("main_reason") == F.col("feature")).alias("n_main_reason"),
-        )
+    return aggregate_each(
+        explained,
+        [],
+        parts,
+        "feature",
+        F.avg(F.abs("value")).alias("mean_abs_contribution"),
+        F.min("value").alias("min_contribution"),
+        F.max("value").alias("max_contribution"),
+        F.avg((F.col("value") > 0).cast("int")).alias("share_raised"),
     )

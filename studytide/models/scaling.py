@@ -1,15 +1,16 @@
 """Filling gaps and standardising features, with statistics that can be saved beside a model."""
 
 import math
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studytide.functions.numeric import or_zero, ratio
-from studytide.operators.histograms import percentile, running_totals, to_long
+from studytide.operators.histograms import count_values, percentile, running_totals
 
 
 class FeatureScale(NamedTuple):
@@ -18,6 +19,13 @@ class FeatureScale(NamedTuple):
     deviation: float = 1.0
 
 
+class Subset(NamedTuple):
+    """The ``size`` rows that meet ``condition``."""
+
+    condition: Column
+    size: int
+
+
 def moments_sql(name: str) -> str:
     """Aggregate: ``array(mean, population deviation)`` of a column, such that a constant scales to 0."""
     column = f"`{name}`"
@@ -38,30 +46,26 @@ class Scaling:
         return cls({name: FeatureScale(0.0, *pair) for name, pair in zip(features, moments, strict=True)})
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaling":
-        """Exact medians, and the moments of the filled values, all from one histogram per feature."""
-        values = to_long(rows, [], {name: F.expr(f"double(`{name}`)") for name in features}, "feature")
-        histogram = (
-            values.groupBy("feature", or_zero("value").alias("value"))
-            .agg(F.count("value").alias("n"), F.count("*").alias("rows"))
-            .withColumn("mass", F.col("value") * F.col("n"))
-        )
-        mean, seen = ratio("mass_total", "n_total"), F.when(F.col("n") > 0, F.col("value"))
-        summaries = (
-            running_totals(histogram, ["feature"], ["n", "mass"], band_width=1)
-            .groupBy("feature")
-            .agg(
-                F.sum("rows"),
-                F.sum("n"),
-                percentile("n", 50),
-                F.max(mean),
-                F.sum(F.col("n") * F.pow(F.col("value") - mean, 2)),
-                F.min(seen),
-                F.max(seen),
-            )
-        )
-        fitted = {name: _filled_scale(*summary) for name, *summary in summaries.collect()}
-        return cls({name: fitted.get(name, FeatureScale()) for name in features})
+    def fit(cls, rows: DataFrame, features: Sequence[str], subsets: Sequence[Subset]) -> list["Scaling"]:
+        """For each subset of ``rows``: exact medians and the moments of the filled values, in one pass."""
+        values = {name: F.expr(f"double(`{name}`)") for name in features}
+        counts = {f"n{i}": subset.condition for i, subset in enumerate(subsets)}
+        masses = {f"{n}_mass": F.expr(f"{n} * value") for n in counts}
+        wanted = rows.where(reduce(operator.or_, counts.values()))
+        histogram = count_values(wanted, [], values, "feature", counts).withColumns(masses)
+
+        def summary(n: str) -> Column:
+            mean, seen = f"try_divide({n}_mass_total, {n}_total)", f"IF({n} > 0, value, NULL)"
+            squares = f"sum({n} * pow(value - {mean}, 2))"
+            moments = map(F.expr, (f"max({mean})", squares, f"min({seen})", f"max({seen})"))
+            return F.struct(F.sum(n), percentile(n, 50), *moments)
+
+        totals = running_totals(histogram, ["feature"], [*counts, *masses], band_width=1)
+        found = dict(totals.groupBy("feature").agg(F.array(*map(summary, counts))).collect())
+        return [
+            cls({x: _filled_scale(subset.size, *found[x][i]) if found else FeatureScale() for x in features})
+            for i, subset in enumerate(subsets)
+        ]
 
     @classmethod
     def from_document(cls, document: dict) -> "Scaling":

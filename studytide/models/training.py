@@ -5,7 +5,7 @@ import random
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from studytide.columns import LABEL, MODEL_FEATURES
 from studytide.errors import NoDataError
-from studytide.models.dropout import DropoutModel
-from studytide.models.scaling import Scaling
-from studytide.operators.evaluation import RAW_SCORE_BAND, evaluate
+from studytide.models.dropout import DropoutModel, predict
+from studytide.models.scaling import Scaling, Subset
+from studytide.operators.evaluation import RAW_SCORE_BAND, evaluate, roc_areas
 from studytide.operators.splits import TEST, TRAIN, VALIDATION, split_in_time, split_sizes
 from studytide.session import cached, concurrently
 
@@ -25,7 +25,7 @@ SEED = 42
 DEFAULT_TRIALS = 3
 # Spark grows one tree level per pass over the rows. Every trial gets the same number of passes, so
 # deep trees are few and shallow ones many, and trials that run side by side finish together.
-DEFAULT_PASSES = 32
+DEFAULT_PASSES = 30
 DEPTHS = range(3, 9)
 LEARNING_RATES = (0.01, 0.3)
 ROW_SHARES = (0.6, 1.0)
@@ -71,6 +71,11 @@ class TrainingData:
     def part(self, *splits: str) -> DataFrame:
         return self.rows.where(F.col("split").isin(*splits))
 
+    def scalings(self, *parts: tuple[str, ...]) -> list[Scaling]:
+        """The preprocessing fitted to each of the ``parts``, which name their splits."""
+        subsets = [Subset(F.col("split").isin(*part), sum(map(self.sizes.get, part))) for part in parts]
+        return Scaling.fit(self.rows, MODEL_FEATURES, subsets)
+
     @contextmanager
     def matrix(self, scaling: Scaling, *splits: str) -> Iterator[DataFrame]:
         """The rows as MLlib wants them, in a layout that depends on the data alone, as sampling needs."""
@@ -97,11 +102,10 @@ class Training(NamedTuple):
 
 
 def draw_settings(trials: int, passes: int = DEFAULT_PASSES) -> list[TreeSettings]:
-    """Reproducible random settings. Every depth is tried before any is tried again."""
+    """Reproducible random settings. Depths are tried in turn, the cheap shallow ones first."""
     if trials < 1 or passes < 1:
         raise ValueError("At least one trial and one pass are needed.")
     chance = random.Random(SEED)
-    depths = chance.sample(DEPTHS, len(DEPTHS))
 
     def draw(depth: int) -> TreeSettings:
         n_trees = max(passes // depth, 1)
@@ -111,7 +115,7 @@ def draw_settings(trials: int, passes: int = DEFAULT_PASSES) -> list[TreeSetting
         shares = (round(chance.uniform(*bounds), 4) for bounds in (ROW_SHARES, FEATURE_SHARES))
         return TreeSettings(n_trees, depth, round(rate, 4), *shares, chance.randint(*LEAF_ROWS))
 
-    return [draw(depths[trial % len(depths)]) for trial in range(trials)]
+    return [draw(DEPTHS[trial % len(DEPTHS)]) for trial in range(trials)]
 
 
 def fit_trees(matrix: DataFrame, settings: TreeSettings) -> GBTClassificationModel:
@@ -129,23 +133,19 @@ def fit_trees(matrix: DataFrame, settings: TreeSettings) -> GBTClassificationMod
     return classifier.fit(matrix)
 
 
-def search(data: TrainingData, candidates: Sequence[TreeSettings]) -> list[Trial]:
+def search(data: TrainingData, scaling: Scaling, candidates: Sequence[TreeSettings]) -> list[Trial]:
     """Fit every candidate on the training rows and measure its ROC AUC on the validation rows.
 
     Validation rows of one class cannot tell models apart; all trials then score 0.5.
     """
-    scaling = Scaling.fit(data.part(TRAIN), MODEL_FEATURES)
-
-    def validation_scores(number: int, settings: TreeSettings) -> DataFrame:
-        scored = DropoutModel(scaling, fit_trees(matrix, settings)).with_probability(data.part(VALIDATION))
-        return scored.select(F.lit(number).alias("trial"), LABEL, "dropout_prob")
-
-    numbered = list(enumerate(candidates, 1))
     with data.matrix(scaling, TRAIN) as matrix:
-        scores = concurrently(matrix.sparkSession, *(partial(validation_scores, *one) for one in numbered))
-    quality = evaluate(reduce(DataFrame.unionByName, scores), ["trial"], RAW_SCORE_BAND)
-    areas = dict(quality.select("trial", "roc_auc").dropna().collect())
-    return [Trial(number, settings, areas.get(number, 0.5)) for number, settings in numbered]
+        fitted = concurrently(matrix.sparkSession, *(partial(fit_trees, matrix, one) for one in candidates))
+    rows = data.part(VALIDATION).select(LABEL, scaling.vector().alias("vector"))
+    for i, trees in enumerate(fitted):
+        rows = predict(trees, rows, F.col("vector"), f"trial_{i}")
+    scores = F.posexplode(F.array(*rows.columns[2:])).alias("trial", "dropout_prob")
+    areas = dict(roc_areas(rows.select(LABEL, scores), ["trial"]).dropna().collect())
+    return [Trial(i + 1, settings, areas.get(i, 0.5)) for i, settings in enumerate(candidates)]
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:
@@ -161,11 +161,8 @@ def search_report(trials: Sequence[Trial]) -> dict:
 def train(features: DataFrame, trials: int = DEFAULT_TRIALS, passes: int = DEFAULT_PASSES) -> Training:
     """Choose settings, refit on training and validation rows, and set the threshold on the test rows."""
     candidates, data = draw_settings(trials, passes), TrainingData.of(features)
-    tried, scaling = concurrently(
-        features.sparkSession,
-        lambda: search(data, candidates),
-        lambda: Scaling.fit(data.part(TRAIN, VALIDATION), MODEL_FEATURES),
-    )
+    trial_scaling, scaling = data.scalings((TRAIN,), (TRAIN, VALIDATION))
+    tried = search(data, trial_scaling, candidates)
     with data.matrix(scaling, TRAIN, VALIDATION) as matrix:
         model = DropoutModel(scaling, fit_trees(matrix, best_trial(tried).settings))
     metrics = evaluate(model.with_probability(data.part(TEST)), band_width=RAW_SCORE_BAND).first().asDict()

@@ -13,9 +13,9 @@ from studytide.columns import BEHAVIOUR_FEATURES, MEASURES, TRENDS
 from studytide.functions.dates import week_label
 from studytide.functions.numeric import TICKS, clip, or_zero, ratio, round_ratio, ticks
 from studytide.operators.features import with_trends
-from studytide.operators.histograms import running_totals, to_long
+from studytide.operators.histograms import count_values, running_totals
 from studytide.operators.weekly import distinct_weeks
-from studytide.session import checkpoint
+from studytide.session import checkpoint, small_frame
 
 BASELINE_WEEKS = 8
 MIN_VALUES = 5
@@ -56,12 +56,8 @@ def drift_of_week(
     day = F.lit(week).cast("date")
     sides = {"baseline": F.col("week_start").isin(list(baseline)), "current": F.col("week_start") == day}
     compared = rows.where(sides["baseline"] | sides["current"]).withColumns(sides)
-    values = to_long(compared, list(sides), _in_millionths(features), "feature").dropna(subset=["value"])
-    histogram = (
-        values.unionByName(_placeholders(rows, features), allowMissingColumns=True)
-        .groupBy("feature", "value")
-        .agg(*(F.count_if(side).alias(side) for side in sides))
-    )
+    compared = compared.unionByName(_empty_rows(rows, [week]), allowMissingColumns=True)
+    histogram = count_values(compared, [], _in_millionths(features), "feature", {x: F.col(x) for x in sides})
     steps = running_totals(histogram, ["feature"], list(sides), _MILLIONTHS)
     return _verdicts(steps.withColumn("week_start", day))
 
@@ -121,13 +117,12 @@ def kolmogorov_p_value(statistic: Column) -> Column:
 
 
 def _in_millionths(features: Sequence[str]) -> dict[str, Column]:
-    return {name: F.rint(F.col(name).cast("double") * _MILLIONTHS) for name in features}
+    return {name: F.expr(f"rint(double(`{name}`) * {_MILLIONTHS})") for name in features}
 
 
-def _placeholders(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """A value per feature that counts on neither side, so that a feature without values is reported."""
-    names = F.explode(F.lit(list(features))).alias("feature")
-    return rows.sparkSession.range(1, numPartitions=1).select(names, F.lit(0.0).alias("value"))
+def _empty_rows(like: DataFrame, weeks: Sequence[date | None]) -> DataFrame:
+    """A row without values for each week, so that a week is reported even if it has no rows."""
+    return small_frame(like.sparkSession, [(week,) for week in weeks], "week_start date")
 
 
 def _against_baseline(
@@ -137,14 +132,8 @@ def _against_baseline(
 
     That suffices, as the widest gap lies at or just below a value of the week.
     """
-    weeks = F.explode(F.lit([week.isoformat() for week in periods.later]).cast("array<date>"))
-    observed = to_long(rows, ["week_start"], values, "feature").dropna().withColumn("real", F.lit(True))
-    placeholders = _placeholders(rows, list(values)).withColumn("week_start", weeks)
-    counts = checkpoint(
-        observed.unionByName(placeholders, allowMissingColumns=True)
-        .groupBy("feature", "week_start", "value")
-        .agg(F.count("real").alias("current"))
-    )
+    padded = rows.unionByName(_empty_rows(rows, periods.later), allowMissingColumns=True)
+    counts = checkpoint(count_values(padded, ["week_start"], values, "feature", {"current": F.lit(True)}))
     in_baseline = F.col("week_start").isin(periods.baseline)
     grid = counts.groupBy("feature", "value").agg(
         or_zero(F.sum(F.when(in_baseline, F.col("current")))).alias("baseline")

@@ -24,16 +24,30 @@ def with_outcomes(predictions: DataFrame, students: DataFrame) -> DataFrame:
     return outcomes.join(predictions.select("prediction_id", "student_id", version, "dropout_prob"))
 
 
-def sweep(scored: DataFrame, keys: Sequence[str] = (), band_width: float | None = None) -> DataFrame:
-    """For each distinct ``dropout_prob`` as ``threshold``: ``tp`` and ``fp``, precision and recall."""
+def _score_totals(scored: DataFrame, keys: Sequence[str], band_width: float | None) -> DataFrame:
     histogram = scored.groupBy(*keys, F.col("dropout_prob").alias("value")).agg(
         F.count_if(F.col(LABEL) == 1).alias("positives"), F.count_if(F.col(LABEL) == 0).alias("negatives")
     )
+    return running_totals(histogram, keys, ["positives", "negatives"], band_width)
+
+
+def _roc_auc() -> Column:
+    # Pairs are counted twice over so that ties are whole; their number outgrows 64 bits.
+    wins = F.col("positives").cast("decimal(19,0)") * (2 * F.col("negatives_below") + F.col("negatives"))
+    return ratio(F.sum(wins), 2.0 * F.sum("positives") * F.sum("negatives")).alias("roc_auc")
+
+
+def roc_areas(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the ``roc_auc`` of unrounded scores; null without both classes."""
+    return _score_totals(scored, keys, RAW_SCORE_BAND).groupBy(*keys).agg(_roc_auc())
+
+
+def sweep(scored: DataFrame, keys: Sequence[str] = (), band_width: float | None = None) -> DataFrame:
+    """For each distinct ``dropout_prob`` as ``threshold``: ``tp`` and ``fp``, precision and recall."""
     tp = F.col("positives_total") - F.col("positives_below")
     fp = F.col("negatives_total") - F.col("negatives_below")
     rates = {"tp": tp, "fp": fp, "precision": ratio(tp, tp + fp), "recall": ratio(tp, "positives_total")}
-    totals = running_totals(histogram, keys, ["positives", "negatives"], band_width)
-    return totals.withColumnRenamed("value", "threshold").withColumns(rates)
+    return _score_totals(scored, keys, band_width).withColumnRenamed("value", "threshold").withColumns(rates)
 
 
 def precision_recall_curve(scored: DataFrame, min_precision: float = MIN_PRECISION) -> DataFrame:
@@ -62,15 +76,13 @@ def evaluate(
         at_default = F.sum(F.when(F.col("threshold") >= DEFAULT_THRESHOLD, F.col(count)))
         return F.coalesce(F.max(F.when(usable, F.col(cumulative))), at_default, F.lit(0)).alias(cumulative)
 
-    # Pairs are counted twice over so that ties are whole; their number outgrows 64 bits.
-    wins = F.col("positives").cast("decimal(19,0)") * (2 * F.col("negatives_below") + F.col("negatives"))
     totals = (
         sweep(scored, keys, band_width)
         .groupBy(*keys)
         .agg(
             or_zero(F.sum("positives")).alias("n_positive"),
             or_zero(F.sum("negatives")).alias("n_negative"),
-            F.sum(wins).alias("wins"),
+            _roc_auc(),
             F.sum(F.col("positives") * F.col("precision")).alias("precisions"),
             F.min(F.when(usable, F.col("threshold").cast("double"))).alias("threshold"),
             flagged("tp", "positives"),
@@ -88,7 +100,7 @@ def evaluate(
         *keys,
         (positives + negatives).alias("n"),
         "n_positive",
-        ratio("wins", 2.0 * positives * negatives).alias("roc_auc"),
+        "roc_auc",
         ratio("precisions", positives).alias("pr_auc"),
         F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD)).alias("threshold"),
         "tp",

@@ -10,11 +10,34 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from studytide.functions.numeric import or_zero
+from studytide.session import checkpoint
 
-def to_long(rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column], name: str) -> DataFrame:
-    """One row per input row and entry of ``values``: the keys, the entry's ``name`` and its ``value``."""
-    wide = rows.select(*keys, *(value.alias(label) for label, value in values.items()))
-    return wide.unpivot(list(keys), list(values), name, "value")
+# One task sorts this many distinct values in about a second; a larger histogram is cut into bands.
+MAX_UNBANDED_VALUES = 1_000_000
+
+
+def aggregate_each(
+    rows: DataFrame, keys: Sequence[Column | str], values: Mapping[str, Column], name: str, *aggregates: Column
+) -> DataFrame:
+    """Per key and entry of ``values``, whose label goes in ``name``: the ``aggregates`` of its ``value``.
+
+    All entries share one pass, and are grouped by number, which is much cheaper than by label.
+    """
+    long = rows.select("*", F.posexplode(F.array(*values.values())).alias(name, "value"))
+    label = F.expr(f"array({', '.join(map(repr, values))})[`{name}`]")
+    return long.groupBy(*keys, name).agg(*aggregates).withColumn(name, label)
+
+
+def count_values(
+    rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column], name: str, counts: Mapping[str, Column]
+) -> DataFrame:
+    """A histogram per key and entry of ``values``; each of ``counts`` counts the rows that meet a condition.
+
+    Nulls are filed under 0 without being counted, so an entry that has only nulls keeps a row.
+    """
+    tallies = (F.count(F.when(condition, F.col("value"))).alias(count) for count, condition in counts.items())
+    return aggregate_each(rows, [*keys, or_zero("value").alias("value")], values, name, *tallies)
 
 
 def running_totals(
@@ -23,8 +46,8 @@ def running_totals(
     """Add, per count column, ``<count>_below`` (over smaller values) and ``<count>_total`` of the key.
 
     Without ``band_width`` one task sorts a key's distinct values, which suits values with a small
-    domain, such as probabilities of four decimals. With it, each band of values is summed on its
-    own and only the bands' totals meet in one task.
+    domain, such as probabilities of four decimals. With it the histogram is measured first. If it
+    is large, each band of values is summed on its own and only the bands' totals meet in one task.
     """
 
     def below(count: str, partition: Sequence[str], order: str) -> Column:
@@ -36,13 +59,14 @@ def running_totals(
         whole = Window.partitionBy(*keys).orderBy(order).rowsBetween(*everything)
         return {f"{count}_total": F.sum(count).over(whole) for count in counts}
 
-    if band_width is None:
+    if band_width is not None:
+        histogram = checkpoint(histogram)
+    if band_width is None or histogram.count() <= MAX_UNBANDED_VALUES:
         smaller = {f"{count}_below": below(count, keys, "value") for count in counts}
         return histogram.withColumns(smaller | totals("value"))
 
     band = [*keys, "_band"]
-    # The histogram is shuffled by band once; the band totals and the join back both reuse that.
-    banded = histogram.withColumn("_band", F.floor(F.col("value") / band_width)).repartition(*band)
+    banded = histogram.withColumn("_band", F.floor(F.col("value") / band_width))
     bands = (
         banded.groupBy(*band)
         .agg(*(F.sum(count).alias(count) for count in counts))

@@ -69,7 +69,7 @@ def explain_student_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_factor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feature, how far it moves the test rows' scores and how often it is their main reason."""
+    """Per feature, how far it moves the test rows' scores and how often it raises them."""
     return explanation.summarise_contributions(explain_student_risk(spark, data_dir))
 
 

@@ -1,10 +1,12 @@
 """Reading arriving files, and running a job on each micro-batch exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from studytide.operators.joins import Lookup
 from studytide.sources import files
 from studytide.sources.schemas import Schema, ddl
 from studytide.sources.table import Table
@@ -21,6 +23,22 @@ def read_arrivals(spark: SparkSession, path: str, schema: Schema, max_files: int
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
 
 
+def stored_for(table: Table, arrived: DataFrame, keys: Sequence[str], weeks: Column | None = None) -> DataFrame:
+    """The rows of ``table``, within ``weeks``, that share their ``keys`` with a row that ``arrived``.
+
+    A micro-batch is small beside the table, so its keys go to the table and the table stays in place.
+    """
+    stored = table.read() if weeks is None else table.read().where(weeks)
+    return Lookup(arrived.select(*keys).distinct(), keys).join(stored, "left_semi") if table.exists() else stored
+
+
+def not_yet_stored(table: Table, arrived: DataFrame, keys: Sequence[str], weeks: Column) -> DataFrame:
+    """The rows that ``arrived`` and whose ``keys`` are not in ``table`` within ``weeks``."""
+    if not table.exists():
+        return arrived
+    return Lookup(stored_for(table, arrived, keys, weeks).select(*keys), keys).join(arrived, "left_anti")
+
+
 class StreamJob(ABC):
     """A job that keeps its progress, and any tables of its own, in ``folder``.
 

@@ -20,7 +20,7 @@ from studytide.session import cached, concurrently
 from studytide.sources.schemas import EVENTS, WEEKLY_MEASURES
 from studytide.sources.table import Table
 from studytide.sources.warehouse import Tables
-from studytide.streaming.base import StreamJob
+from studytide.streaming.base import StreamJob, not_yet_stored, stored_for
 
 _TALLIED_WEEKS = WEEKLY_MEASURES | dict.fromkeys(TALLIES, "bigint")
 _COHORT_WEEK = ("cohort_id", "week_start")
@@ -51,8 +51,8 @@ class EventIngest(StreamJob):
         )
 
         def append_new(table: Table, arrived: DataFrame) -> None:
-            stored = table.read().where(F.col("week_start").isin(weeks) | F.col("week_start").isNull())
-            table.append(arrived.join(stored, "event_id", "left_anti"), batch)
+            in_weeks = F.col("week_start").isin(weeks) | F.col("week_start").isNull()
+            table.append(not_yet_stored(table, arrived, ["event_id"], in_weeks), batch)
 
         concurrently(
             self.spark, lambda: append_new(self.accepted, accepted), lambda: append_new(self.refused, refused)
@@ -73,7 +73,7 @@ class _TallyJob(StreamJob):
     def process(self, rows: DataFrame, batch: str) -> None:
         facts = event_facts(rows)
         in_weeks = F.col("week_start").isin(distinct_weeks(facts))
-        with cached(facts.distinct().join(self._seen.read().where(in_weeks), "event_id", "left_anti")) as new:
+        with cached(not_yet_stored(self._seen, facts, ["event_id"], in_weeks).distinct()) as new:
             self.add(tally_facts(new, F.lit(1)), in_weeks, batch)
             # Written last: until it succeeds, a replay finds the same events to be new.
             self._seen.append(new, batch)
@@ -87,7 +87,7 @@ class WeeklyMeasures(_TallyJob):
         self.table = self._own_table("weekly_measures", _TALLIED_WEEKS, STUDENT_WEEK)
 
     def add(self, tallies: DataFrame, in_weeks: Column, batch: str) -> None:
-        stored = self.table.read().where(in_weeks).join(tallies, list(STUDENT_WEEK), "left_semi")
+        stored = stored_for(self.table, tallies, STUDENT_WEEK, in_weeks)
         self.table.upsert(with_measures(_added_up(stored, tallies, STUDENT_WEEK, TALLIES)), batch)
 
 
@@ -101,7 +101,7 @@ class WeeklyTrends(_TallyJob):
 
     def add(self, tallies: DataFrame, in_weeks: Column, batch: str) -> None:
         # A student's previous rows may lie any number of idle weeks back, so no week is ruled out.
-        stored = self.table.read().join(tallies, "student_id", "left_semi")
+        stored = stored_for(self.table, tallies, ["student_id"])
         rows = with_trends(with_measures(_added_up(stored, tallies, STUDENT_WEEK, TALLIES)))
         changed = F.max("touched").over(trend_window())
         self.table.upsert(rows.withColumn("changed", changed).where("changed"), batch)
@@ -119,7 +119,7 @@ class CohortEngagement(_TallyJob):
         self._counted = self._own_table("counted_students", {"student_id": "bigint", "week_start": "date"})
 
     def add(self, tallies: DataFrame, in_weeks: Column, batch: str) -> None:
-        counted = self._counted.read().where(in_weeks).withColumn("active_students", F.lit(0))
+        counted = stored_for(self._counted, tallies, STUDENT_WEEK, in_weeks).withColumn("active_students", F.lit(0))
         members = with_cohort(tallies, self.parents["students"]).join(counted, list(STUDENT_WEEK), "left")
         with cached(members.fillna({"active_students": 1})) as increments:
             sums = _added_up(self.table.read().where(in_weeks), increments, _COHORT_WEEK, _COHORT_SUMS)

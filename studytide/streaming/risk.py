@@ -8,7 +8,7 @@ from studytide.models.dropout import DropoutModel
 from studytide.operators.predictions import latest_predictions
 from studytide.sources.schemas import PREDICTIONS
 from studytide.sources.warehouse import Warehouse
-from studytide.streaming.base import StreamJob
+from studytide.streaming.base import StreamJob, stored_for
 
 _CURRENT_RISK = ("student_id", "prediction_id", "predicted_at", "model_version", "dropout_prob", "risk_label")
 
@@ -33,9 +33,8 @@ class LatestRisk(StreamJob):
         self.table = self._own_table("latest_risk", schema, ("student_id",))
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        arrived = latest_predictions(rows.select(*_CURRENT_RISK))
-        stored = self.table.read().join(arrived, "student_id", "left_semi")
-        self.table.upsert(latest_predictions(stored.unionByName(arrived)), batch)
+        stored = stored_for(self.table, rows, ["student_id"])
+        self.table.upsert(latest_predictions(stored.unionByName(rows.select(*_CURRENT_RISK))), batch)
 
 
 class ScoreAndAlert(StreamJob):

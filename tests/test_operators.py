@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from studytide.operators import joins, ordering
+from studytide.operators import histograms, joins, ordering
 from studytide.operators.audits import duplicate_keys
 from studytide.operators.histograms import percentile, running_totals
 from studytide.operators.joins import Lookup
@@ -65,7 +65,8 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, monkeypatch,
 
 
 @pytest.mark.parametrize("band_width", [None, 3.0])
-def test_percentiles_from_counts_equal_numpy(spark, band_width):
+def test_percentiles_from_counts_equal_numpy(spark, monkeypatch, band_width):
+    monkeypatch.setattr(histograms, "MAX_UNBANDED_VALUES", 0)
     chance = np.random.default_rng(0)
     samples = {"one": [4.0], "two": [-1.0, 2.0], "tied": [5.0] * 9 + [6.0], "many": chance.normal(0, 9, 400).round()}
     values = small_frame(spark, [(k, float(v)) for k, vs in samples.items() for v in vs], "key string, value double")
