@@ -24,6 +24,11 @@ def parse_number(text: Column | str) -> Column:
     return F.when(text.rlike(r"\A *[+-]?(\d+\.?\d*|\.\d+) *\z"), text.try_cast("double"))
 
 
+def slug(name: Column | str) -> Column:
+    """A French name without spaces and accents, for use as a metric or file name: ``Tres_engage``."""
+    return F.translate(name, " éèÀ", "_eeA")
+
+
 def json_snapshot(columns: Sequence[str]) -> Column:
     """One JSON object with every named column as a member, nulls included."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})

@@ -97,8 +97,14 @@ class Training(NamedTuple):
 
     def report(self) -> dict:
         """What is saved beside the model."""
-        rows = {"rows": self.data.sizes, "positive_weight": self.data.positive_weight}
-        return {**search_report(self.trials), "metrics": self.metrics, **rows}
+        split_gains = self.model.trees.featureImportances.toArray().tolist()
+        return {
+            **search_report(self.trials),
+            "metrics": self.metrics,
+            "rows": self.data.sizes,
+            "positive_weight": self.data.positive_weight,
+            "split_gains": dict(zip(self.model.scaling.features, split_gains, strict=True)),
+        }
 
 
 def draw_settings(trials: int, passes: int = DEFAULT_PASSES) -> list[TreeSettings]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from studytide.kernels import geometry
 from studytide.operators.joins import Lookup
 from studytide.operators.ordering import top_per_key
-from studytide.session import cached, checkpoint, spread
+from studytide.session import checkpoint, spread
 
 SEED = 42
 SEED_SAMPLE = 1000
@@ -64,31 +64,31 @@ def fit(vectors: DataFrame, ks: Sequence[int], *, skip_trivial: bool = False) ->
 
     With no more than k distinct vectors each is a cluster of its own; ``skip_trivial`` omits such a k.
     """
-    with cached(_distinct_points(vectors, [])) as points:
-        seeds = _seeds(points, [], ks, STARTS).collect()
-        moving = {row.k: np.array(row.centres) for row in seeds if row.sampled > row.k or not skip_trivial}
-        fitted: dict[int, Clustering] = {}
-        for _ in range(MAX_PASSES):
-            if not moving:
-                break
-            candidates = [(centres, fitted[k].centres if fitted else centres) for k, centres in moving.items()]
-            for k, (step, moved) in zip(list(moving), _lloyd_pass(points, candidates), strict=True):
-                if k in fitted and (moved <= SETTLED_SHARE or not step.sizes.all()):
-                    del moving[k]
-                else:
-                    fitted[k], moving[k] = step, step.means
+    points = _distinct_points(vectors, [])
+    seeds = _seeds(points, [], ks, STARTS).collect()
+    moving = {row.k: np.array(row.centres) for row in seeds if row.sampled > row.k or not skip_trivial}
+    fitted: dict[int, Clustering] = {}
+    for done in range(MAX_PASSES):
+        if not moving:
+            break
+        candidates = [(centres, fitted[k].centres if done else centres) for k, centres in moving.items()]
+        for k, (step, moved) in zip(list(moving), _lloyd_pass(points, candidates), strict=True):
+            # A pass that moves few rows proves the clustering before it, which is therefore the one kept.
+            if done and (moved <= SETTLED_SHARE or not step.sizes.all()):
+                del moving[k]
+            else:
+                fitted[k], moving[k] = step, step.means
     return dict(sorted(fitted.items()))
 
 
 def refine(vectors: DataFrame, centres: np.ndarray, passes: int) -> np.ndarray:
-    """The centres after ``passes`` of Lloyd's algorithm from the given ones."""
-    with cached(_distinct_points(vectors, [])) as points:
-        previous = centres
-        for done in range(passes):
-            [(step, moved)] = _lloyd_pass(points, [(centres, previous)])
-            if done and not moved:
-                break
-            previous, centres = centres, step.means
+    """The centres after ``passes`` of Lloyd's algorithm from the given ones. Each pass reads ``vectors``."""
+    points, previous = vectors.withColumn("weight", F.lit(1)), centres
+    for done in range(passes):
+        [(step, moved)] = _lloyd_pass(points, [(centres, previous)])
+        if done and not moved:
+            break
+        previous, centres = centres, step.means
     return centres
 
 
@@ -98,7 +98,7 @@ def fit_per_group(vectors: DataFrame, keys: Sequence[str], k: int, dimensions: i
     A group that fits in the seed sample is finished with it. Larger ones are refined together by
     joins and aggregates, so no task ever holds a whole group.
     """
-    points = checkpoint(_distinct_points(vectors, keys))
+    points = _distinct_points(vectors, keys)
     seeds = checkpoint(_seeds(points, keys, [k], STARTS // 2).where(F.size("centres") == k))
     start = seeds.select(*keys, "centres", F.col("centres").alias("means"), "sampled")
     finished = [start.where(F.col("sampled") < SEED_SAMPLE).drop("sampled")]
@@ -118,7 +118,7 @@ def fit_per_group(vectors: DataFrame, keys: Sequence[str], k: int, dimensions: i
 def _distinct_points(vectors: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Equal vectors as one weighted point, with a reproducible random number in (0, 1]."""
     chance = (F.pmod(F.xxhash64(F.min("student_id")), 2**32) + 1) / 2**32
-    return vectors.groupBy(*keys, "vector").agg(F.count("*").alias("weight"), chance.alias("chance"))
+    return checkpoint(vectors.groupBy(*keys, "vector").agg(F.count("*").alias("weight"), chance.alias("chance")))
 
 
 def _seeds(points: DataFrame, keys: Sequence[str], ks: Sequence[int], starts: int) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studytide.columns import RISK_LEVELS, STUDENT_WEEK
 from studytide.functions.engagement import NEUTRAL_ENGAGEMENT, engagement_band, engagement_score
 from studytide.functions.numeric import TICKS, exact_mean, or_zero, ratio, ticks
 from studytide.functions.risk import ALERT_SEVERITIES, dropped_out, percent_text
+from studytide.functions.text import slug
 from studytide.operators.features import recent_rows
 from studytide.operators.joins import Lookup
 from studytide.operators.listings import list_alerts
@@ -32,6 +33,7 @@ TREND_FIELDS = {
     "forum_posts": "int",
     "dropout_risk_score": "double",
 }
+NEWCOMER_PROFILE = "Engagé"
 _SCOPE = ["scope", "scope_id"]
 
 
@@ -87,6 +89,13 @@ def profile_cards(
     )
 
 
+def home_pages(cards: DataFrame, advice_cards: DataFrame) -> DataFrame:
+    """``profile_cards`` with each student's profile and habits. A newcomer gets the default profile and none."""
+    joined = cards.join(advice_cards.select("student_id", "cluster_name", "recommendations"), "student_id", "left")
+    defaults = {"cluster_name": F.lit(NEWCOMER_PROFILE), "recommendations": F.array()}
+    return joined.withColumns({name: F.coalesce(name, default) for name, default in defaults.items()})
+
+
 def student_overview(
     students: DataFrame, latest: DataFrame, open_alerts: DataFrame, profiles: DataFrame
 ) -> DataFrame:
@@ -128,6 +137,20 @@ def _in_both_scopes(rows: DataFrame) -> DataFrame:
     return rows.select("*", scopes.alias(*_SCOPE)).where(F.col("scope_id").isNotNull())
 
 
+def profile_shares(students: DataFrame, profiles: DataFrame) -> DataFrame:
+    """How many students have each profile, and what share, per cohort and overall."""
+    members = _in_both_scopes(students.select("student_id", "cohort_id").join(profiles, "student_id"))
+    counts = members.groupBy(*_SCOPE, "cluster_name").count()
+    return counts.select(
+        "scope",
+        F.when(F.col("scope") == "cohort", F.col("scope_id")).alias("cohort_id"),
+        "cluster_name",
+        slug("cluster_name").alias("profile_key"),
+        F.col("count").alias("n_students"),
+        ratio("count", F.sum("count").over(Window.partitionBy(*_SCOPE))).alias("share"),
+    )
+
+
 def _riskiest(rated: DataFrame, cohorts: DataFrame, n: int) -> DataFrame:
     """The ``n`` riskiest students of the platform and of each listed cohort, unscored ones last."""
     order = [F.desc_nulls_last("dropout_prob"), "student_id"]

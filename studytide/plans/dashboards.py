@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytide.jobs.serving import publish_dashboard
+from studytide.models.profiles import engagement_profiles
 from studytide.operators import cohorts, dashboards, listings
+from studytide.plans.profiles import recommendation_cards
 from studytide.session import scratch_folder
 from studytide.sources.dataset import Dataset
 
@@ -49,6 +51,17 @@ def student_profile_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.profile_cards(*inputs)
 
 
+def student_home_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything on each student's own page: their card, behaviour profile and recommended habits."""
+    return dashboards.home_pages(student_profile_cards(spark, data_dir), recommendation_cards(spark, data_dir))
+
+
+def profile_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the students of each cohort, and of the whole platform, divide over the four profiles."""
+    students, weekly = _tables(spark, data_dir, "students", "weekly_features")
+    return dashboards.profile_shares(students, engagement_profiles(weekly))
+
+
 def prediction_history_page(
     spark: SparkSession, data_dir: str, risk_label: str | None = "critical", limit: int = 100, offset: int = 20
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from studytide.plans.common_sql import (
 _FEATURES = f"{NINE_MEASURES}, {EIGHT_TRENDS}"
 _MONITORED = f"SELECT * FROM ({trended('weekly_features')}) SEMI JOIN students USING (student_id)"
 _WEEKS = "SELECT DISTINCT week_start FROM weekly_features ORDER BY week_start"
+_LAST_WEEK = "SELECT max(week_start) AS week_start FROM weekly_features"
 
 
 def _drift(rows: str, weeks: str, features: str = _FEATURES) -> str:
@@ -44,7 +45,7 @@ def _drift(rows: str, weeks: str, features: str = _FEATURES) -> str:
     FROM widest"""
 
 
-_LATEST = _drift(_MONITORED, f"{_WEEKS} DESC LIMIT 1")
+_LATEST = _drift(_MONITORED, _LAST_WEEK)
 _COMPLETE = f"{_MONITORED} WHERE {each(_FEATURES, '@ IS NOT NULL', ' AND ')}"
 
 LATEST_DRIFT = f"SELECT * EXCLUDE (week_start) FROM ({_LATEST})"
@@ -58,7 +59,7 @@ SELECT week_start, count(*) FILTER (drift_detected)::INT AS n_drift,
 FROM ({_LATEST}) GROUP BY week_start"""
 
 COMPLETE_ROW_DRIFT = f"""
-SELECT * EXCLUDE (week_start, week_label, alerted) FROM ({_drift(_COMPLETE, f"{_WEEKS} DESC LIMIT 1")})"""
+SELECT * EXCLUDE (week_start, week_label, alerted) FROM ({_drift(_COMPLETE, _LAST_WEEK)})"""
 
 DRIFT_HISTORY = f"SELECT * EXCLUDE (n_baseline, n_current) FROM ({_drift(_MONITORED, f'{_WEEKS} OFFSET 8')})"
 

@@ -21,7 +21,7 @@ from studytide.models.profiles import (
 )
 from studytide.operators import clustering, silhouette
 from studytide.operators.recommendations import HABITS, as_cards
-from studytide.plans import profiles
+from studytide.plans import dashboards, profiles
 from studytide.plans.common_sql import LATEST_PREDICTIONS
 from studytide.plans.dashboards_sql import STUDENT_OVERVIEW
 from studytide.plans.profiles_sql import advice_among
@@ -172,3 +172,27 @@ def test_the_dashboard_tables_are_published_together(spark, odd, tmp_path):
     assert_same_rows(read_report_table(spark, folder, "latest_predictions"), run_sql(LATEST_PREDICTIONS, odd.folder))
     assert_same_rows(read_report_table(spark, folder, "open_alerts"), odd["alerts"].where("resolved_at IS NULL"))
     assert to_pandas(read_report_table(spark, folder, "weekly")).engagement_score.between(0, 100).all()
+
+
+def test_home_pages_and_profile_shares_agree(spark, odd):
+    pages = to_pandas(dashboards.student_home_pages(spark, odd.folder)).set_index("student_id")
+    active = pages.index.isin(to_pandas(odd["weekly_features"]).student_id)
+    assert len(pages) == odd["students"].count() and set(pages.cluster_name[~active]) == {"Engagé"}
+    assert (pages.recommendations.map(len) > 0).tolist() == active.tolist()
+
+    shares = to_pandas(dashboards.profile_distribution(spark, odd.folder)).set_index("cluster_name")
+    in_first_cohort = to_pandas(odd["students"]).set_index("student_id").cohort_id[pages.index] == 1
+    for listed, members in ((shares.scope == "all", active), (shares.cohort_id == 1, active & in_first_cohort)):
+        assert shares.share[listed].to_dict() == pages.cluster_name[members].value_counts(normalize=True).to_dict()
+    assert set(shares.profile_key) == {"Tres_engage", "Engage", "Passif", "A_risque"}
+
+
+@pytest.mark.parametrize("tables", ["odd", "given"])
+def test_estimated_targets_are_within_a_percent_in_rank(spark, request, tables):
+    data = request.getfixturevalue(tables)
+    weekly, targets = to_pandas(data["weekly_features"]), profiles.platform_targets_approx(spark, data.folder).collect()
+    assert [row.behaviour for row in targets] == list(HABITS)
+    for behaviour, percent, n_values, target in targets:
+        values = weekly[behaviour].dropna().astype(float)
+        assert n_values == len(values)
+        assert np.percentile(values, percent - 1) <= target <= np.percentile(values, percent + 1)
