@@ -285,7 +285,7 @@ def _stream(project: Project, args: Namespace) -> None:
     """Follow the Parquet files that arrive in a folder, resuming where the last run stopped."""
     spark, tables, folder = project.spark, project.warehouse, f"{project.folder}/streams/{args.job}"
     schema, make_job = {
-        "ingest": (schemas.EVENTS, lambda: events.EventIngest(spark, folder, tables)),
+        "ingest": (schemas.EVENTS, lambda: events.EventIngest(tables, folder)),
         "measures": (schemas.EVENTS, lambda: events.WeeklyMeasures(spark, folder)),
         "trends": (schemas.EVENTS, lambda: events.WeeklyTrends(spark, folder)),
         "cohorts": (schemas.EVENTS, lambda: events.CohortEngagement(spark, folder, tables)),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from studytide.functions.numeric import as_column
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 _STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 _TAG = "_"
 
@@ -29,10 +29,15 @@ def parse_object(text: Column | str, members: Sequence[str]) -> Column:
     """
     seal = F.xxhash64(text).cast("string")
     tagged = F.regexp_replace(text, _STRING_TOKEN, f'"{_TAG}$1')
-    sealed = F.concat(F.lit("["), tagged, F.lit(',{"seal":'), seal, F.lit("}]"))
-    values = F.from_json(sealed, f"array<struct<{_fields(members)}, seal: string>>", _STRICT)
-    # The lambda names the parsed array, so that the text is parsed only once.
-    return F.transform(F.array(values), lambda v: F.when(F.get(v, 1)["seal"] == seal, F.get(v, 0)))[0]
+    sealed = F.concat(F.lit('{"items":['), tagged, F.lit(',{"seal":'), seal, F.lit("}]}"))
+    parsed = F.from_json(sealed, f"items array<struct<{_fields(members)}, seal: string>>, damaged string", _STRICT)
+
+    def if_intact(result: Column) -> Column:
+        intact = result["damaged"].isNull() & (F.get(result["items"], 1)["seal"] == seal)
+        return F.when(intact, F.get(result["items"], 0))
+
+    # Passing the result through a function gives it a name, so that the text is parsed only once.
+    return F.transform(F.array(parsed), if_intact)[0]
 
 
 def string_member(parsed: Column | str, member: str) -> Column:

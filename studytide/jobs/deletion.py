@@ -66,6 +66,6 @@ def _rewrite(rows: DataFrame, name: str, doomed: Mapping[str, Lookup], target: W
     counts, _ = concurrently(
         target.spark,
         rows.agg(F.count("*"), F.count_if(deleted), F.count_if(nulled & ~deleted)).first,
-        lambda: table.replace(rows.where(~deleted).withColumns(cleared)),
+        lambda: table.rewrite(rows.where(~deleted).withColumns(cleared)),
     )
     return _Tally(name, *counts, table.read().count())

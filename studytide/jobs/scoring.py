@@ -88,7 +88,7 @@ def backfill_risk(features: DataFrame, model: DropoutModel, warehouse: Warehouse
     table = warehouse.table("weekly_features")
     scores = model.score(features).select(*STUDENT_WEEK, "dropout_prob")
     risk = F.coalesce("dropout_prob", "dropout_risk_score")
-    table.replace(table.read().join(scores, list(STUDENT_WEEK), "left").withColumn("dropout_risk_score", risk))
+    table.rewrite(table.read().join(scores, list(STUDENT_WEEK), "left").withColumn("dropout_risk_score", risk))
 
 
 def _score_batch(rows: DataFrame, model: DropoutModel, job: str, *kept: str) -> tuple[DataFrame, str | None]:

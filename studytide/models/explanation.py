@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studytide.columns import LABEL, STUDENT_WEEK
+from studytide.functions.numeric import rounded
+from studytide.functions.risk import risk_label
 from studytide.kernels import geometry, shapley
 from studytide.kernels.shapley import Leaf
 from studytide.models.dropout import TREES_FOLDER, DropoutModel, predict, saved_model_path
@@ -95,10 +97,12 @@ def explain(features: DataFrame, model_dir: str, run_id: str | None = None) -> D
             yield pa.ListArray.from_arrays(np.arange(len(values) + 1) * len(names), values.ravel())
 
     scored = model.with_probability(spread(features, *STUDENT_WEEK))
+    scored = scored.withColumn("risk_label", risk_label(rounded("dropout_prob", 4), model.threshold))
     strongest = f"element_at(array({', '.join(map(repr, names))}), int(array_position(parts, array_max(parts))))"
     return scored.withColumn("parts", contributions(model.scaling.vector())).selectExpr(
         *STUDENT_WEEK,
         "dropout_prob",
+        "risk_label",
         f"aggregate(parts, {base!r}D, (total, part) -> total + part) AS log_odds",
         f"{base!r}D AS base_log_odds",
         f"IF(array_max(parts) > 0, {strongest}, NULL) AS main_reason",

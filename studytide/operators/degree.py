@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from studytide.columns import DROPPED_OUT, LABEL
 from studytide.functions.numeric import TICKS, clip, or_zero, round_ratio, ticks
 from studytide.functions.text import recode
-from studytide.operators.joins import Lookup
-from studytide.operators.ordering import number_rows
+from studytide.operators.ordering import number_rows, rank_codes
 from studytide.sources.schemas import DEGREE_RECORDS, INGESTED_STUDENTS, LABELLED_WEEKS, conform
 
 COHORTS = 4
@@ -40,9 +39,9 @@ def _status() -> Column:
 
 def degree_students(numbered: DataFrame) -> DataFrame:
     """One student per record. The sorted courses are cut into four equal runs, one per cohort."""
-    courses, n_courses = number_rows(numbered.select("course").dropna().distinct(), ["course"], start=0)
-    cohorts = courses.selectExpr("course", f"position * {COHORTS} div {max(n_courses, 1)} + 1 AS cohort_id")
+    records, n_courses = rank_codes(numbered, "course", "course_rank")
     columns = {
+        "cohort_id": F.expr(f"course_rank * {COHORTS} div {max(n_courses, 1)} + 1"),
         "gender": recode("gender", GENDERS, "Other"),
         "age": F.col("age_at_enrollment"),
         "scholarship": or_zero("scholarship_holder") != 0,
@@ -52,7 +51,7 @@ def degree_students(numbered: DataFrame) -> DataFrame:
         LABEL: _status() == DROPPED_OUT,
         "email": F.concat(F.lit("degree_"), "student_id", F.lit("@example.org")),
     }
-    return conform(Lookup(cohorts, ["course"]).join(numbered, "left").withColumns(columns), INGESTED_STUDENTS)
+    return conform(records.withColumns(columns), INGESTED_STUDENTS)
 
 
 def degree_snapshots(numbered: DataFrame) -> DataFrame:

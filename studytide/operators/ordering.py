@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from studytide.operators.joins import Lookup
 from studytide.session import checkpoint
 
 Order = Sequence[Column | str]
@@ -15,6 +16,7 @@ Order = Sequence[Column | str]
 _ROW_BITS = 33
 # A page that ends beyond this row is cut from a distributed sort instead of a top-k.
 TOP_K_LIMIT = 10_000
+MAX_INLINE_CODES = 100
 
 
 class Numbered(NamedTuple):
@@ -38,6 +40,19 @@ def number_rows(rows: DataFrame, order: Order, name: str = "position", start: in
     return Numbered(numbered, sum(sizes.values()))
 
 
+def rank_codes(rows: DataFrame, column: str, name: str) -> Numbered:
+    """Add each row's place, from 0, among the sorted distinct values of ``column``; null stays null.
+
+    ``total`` is the number of those values. A short list of them is inlined, and a long one joined.
+    """
+    codes = rows.select(column).dropna().distinct()
+    listed = [code for (code,) in codes.orderBy(column).take(MAX_INLINE_CODES + 1)]
+    if 0 < len(listed) <= MAX_INLINE_CODES:
+        return Numbered(rows.withColumn(name, F.array_position(F.lit(listed), F.col(column)) - 1), len(listed))
+    places, total = number_rows(codes, [column], name, start=0)
+    return Numbered(Lookup(places, [column]).join(rows, "left"), total)
+
+
 def paginate(rows: DataFrame, order: Order, page_size: int) -> DataFrame:
     """Every row with its ``position`` and ``page``, both from 1, and the ``total`` number of rows."""
     if page_size < 1:

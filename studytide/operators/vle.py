@@ -9,7 +9,7 @@ from studytide.columns import DROPPED_OUT, LABEL
 from studytide.functions.numeric import clip, or_zero, round_ratio
 from studytide.functions.text import parse_number, recode
 from studytide.operators.joins import Lookup
-from studytide.operators.ordering import first_per_key, number_rows
+from studytide.operators.ordering import first_per_key, rank_codes
 from studytide.session import checkpoint
 from studytide.sources.schemas import INGESTED_STUDENTS, LABELLED_WEEKS, VLE_ENROLMENTS, conform
 
@@ -43,11 +43,9 @@ def first_enrolments(enrolments: DataFrame) -> DataFrame:
 
 def vle_students(enrolments: DataFrame) -> DataFrame:
     """One student per learner. The sorted course runs are dealt in turn to four cohorts."""
-    learners = checkpoint(first_enrolments(enrolments))
-    runs = learners.select("code_presentation").dropna().distinct()
-    dealt = number_rows(runs, ["code_presentation"], start=0).rows
+    learners = rank_codes(checkpoint(first_enrolments(enrolments)), "code_presentation", "run_rank").rows
     columns = {
-        "cohort_id": or_zero("position") % COHORTS + 1,
+        "cohort_id": or_zero("run_rank") % COHORTS + 1,
         "gender": F.when(F.col("gender").isin(*GENDERS), F.col("gender")).otherwise("Other"),
         "age": recode("age_band", AGES, DEFAULT_AGE),
         "scholarship": F.lit(False),
@@ -55,8 +53,7 @@ def vle_students(enrolments: DataFrame) -> DataFrame:
         "entry_grade": clip(FIRST_ATTEMPT_GRADE - or_zero("num_of_prev_attempts").cast("double"), 8, 20),
         "email": F.concat(F.lit("vle_"), "student_id", F.lit("@example.org")),
     }
-    placed = Lookup(dealt, ["code_presentation"]).join(learners, "left")
-    return conform(placed.withColumns(columns), INGESTED_STUDENTS)
+    return conform(learners.withColumns(columns), INGESTED_STUDENTS)
 
 
 def _week_offset_days() -> Column:

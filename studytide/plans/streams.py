@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from studytide.columns import CORE_MEASURES, STUDENT_WEEK, TRENDS
+from studytide.functions.dates import utc_monday
 from studytide.plans.risk import ALERT_COLUMNS
 from studytide.session import scratch_folder
 from studytide.sources.dataset import Dataset
@@ -19,10 +20,11 @@ def _arrivals(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checked event table that continuous loading builds: every valid event, once."""
-    job = EventIngest(spark, scratch_folder(spark), Dataset(spark, data_dir))
+    warehouse = Warehouse(spark, scratch_folder(spark))
+    job = EventIngest(warehouse, scratch_folder(spark), Dataset(spark, data_dir))
     job.catch_up(_arrivals(spark, data_dir, "lms_events"))
-    identity = ["event_id", "student_id", "module_id", "event_type"]
-    return job.accepted.read().select(*identity, "event_ts", "week_start", "duration_sec", "score")
+    identity, week = ["event_id", "student_id", "module_id", "event_type"], utc_monday("event_ts").alias("week_start")
+    return warehouse["lms_events"].select(*identity, "event_ts", week, "duration_sec", "score")
 
 
 def stream_weekly_features(spark: SparkSession, data_dir: str) -> DataFrame:

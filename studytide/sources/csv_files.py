@@ -1,16 +1,20 @@
 """CSV with a header in the RFC 4180 dialect; text survives a write and a read unchanged."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytide.errors import MissingInputError
 from studytide.functions.dates import parse_date, parse_instant
-from studytide.sources.schemas import Schema
+from studytide.operators.ordering import number_rows
+from studytide.sources.schemas import Schema, conform
 from studytide.sources.versions import current_path, new_version
 
 DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -26,23 +30,31 @@ def write_csv(rows: DataFrame, folder: str) -> None:
         writer.csv(path, timestampFormat=TIMESTAMP_FORMAT)
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read a file or folder into ``schema``, matching columns by their header.
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    aliases: Mapping[str, str] | None = None,
+    position: str | None = None,
+) -> DataFrame:
+    """Read a file or folder into ``schema``, matching columns by their header or its entry in ``aliases``.
 
     Columns that the schema lacks are dropped. An absent column, empty text and a value that cannot
-    be read as its type all become null; the row is kept. Files whose headers differ are an error.
+    be read as its type all become null; the row is kept. Only an absent ``position`` column is made
+    up: it numbers the rows in the order of the files. Files whose headers differ are an error.
     """
     current = current_path(spark, path)
     if current is None:
         raise MissingInputError(f"No CSV at {path}.")
     text = spark.read.options(**DIALECT).csv(current, multiLine=True, enforceSchema=False)
+    headers = text.columns
+    if renamed := {old: new for old, new in (aliases or {}).items() if old in headers and new not in headers}:
+        text = text.withColumnsRenamed(renamed)
+    if position and position not in headers:
+        place = {"_file": F.input_file_name(), "_line": F.monotonically_increasing_id()}
+        text = number_rows(text.withColumns(place), list(place), position).rows
     present = set(text.columns)
-    return text.select(
-        *(
-            (_parse(F.col(name), kind) if name in present else F.lit(None).cast(kind)).alias(name)
-            for name, kind in schema.items()
-        )
-    )
+    return conform(text.select(*(_parse(F.col(x), schema[x]).alias(x) for x in schema if x in present)), schema)
 
 
 def _parse(text: Column, kind: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from studytide.errors import MissingInputError
 from studytide.sources import files
 from studytide.sources.csv_files import read_csv
-from studytide.sources.schemas import INPUT_TABLES, ddl
+from studytide.sources.schemas import CSV_HEADERS, INPUT_TABLES, POSITION_COLUMNS, ddl
 from studytide.sources.versions import current_path
 from studytide.sources.warehouse import Warehouse
 
@@ -34,7 +34,7 @@ class Dataset:
             raise MissingInputError(f"{self.folder} holds neither {table}.parquet nor {table}.csv.")
         if path.endswith(".parquet"):
             return self.spark.read.schema(ddl(INPUT_TABLES[table])).parquet(path)
-        return read_csv(self.spark, path, INPUT_TABLES[table])
+        return read_csv(self.spark, path, INPUT_TABLES[table], CSV_HEADERS.get(table), POSITION_COLUMNS.get(table))
 
     def with_all_columns(self, table: str) -> DataFrame:
         """A table with any further columns that its Parquet files hold beyond the declared ones."""

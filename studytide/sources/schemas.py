@@ -149,6 +149,34 @@ INPUT_TABLES = {
     "vle_submissions": VLE_SUBMISSIONS,
 }
 
+# The headers under which the outside sources publish their columns in CSV.
+CSV_HEADERS = {
+    "degree_records": {
+        "Gender": "gender",
+        "Age at enrollment": "age_at_enrollment",
+        "Admission grade": "admission_grade",
+        "Scholarship holder": "scholarship_holder",
+        "Daytime/evening attendance": "daytime_attendance",
+        "Course": "course",
+        "Curricular units 1st sem (grade)": "sem1_grade",
+        "Curricular units 1st sem (approved)": "sem1_approved",
+        "Curricular units 1st sem (enrolled)": "sem1_enrolled",
+        "Curricular units 1st sem (evaluations)": "sem1_evaluations",
+        "Curricular units 2nd sem (grade)": "sem2_grade",
+        "Curricular units 2nd sem (approved)": "sem2_approved",
+        "Curricular units 2nd sem (enrolled)": "sem2_enrolled",
+        "Curricular units 2nd sem (evaluations)": "sem2_evaluations",
+        "Debtor": "debtor",
+        "Tuition fees up to date": "fees_up_to_date",
+        "International": "international",
+        "Target": "target",
+    },
+    "vle_activity": {"date": "day_offset"},
+    "vle_assessments": {"date": "day_offset"},
+}
+# The columns that keep a source's own row order. A CSV without one is taken in the order of its lines.
+POSITION_COLUMNS = {"degree_records": "record_no", "vle_enrolments": "row_no"}
+
 # What the jobs write. Measures are wider than in the history: a shared account outgrows decimal(8,2).
 MEASURE_TYPES = {name: "bigint" if WEEKLY_HISTORY[name] == "int" else "double" for name in MEASURES}
 WEEKLY_MEASURES = {"student_id": "bigint", "week_start": "date", **MEASURE_TYPES}

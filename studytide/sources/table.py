@@ -71,8 +71,13 @@ class Table:
             pass
 
     def replace(self, rows: DataFrame) -> None:
+        """Start afresh with ``rows``, forgetting all earlier batches."""
         self._write(rows, "replace")
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Store a corrected copy of the whole table. Its batches still count as stored."""
+        self._write(rows, "rewrite")
+
     def append(self, rows: DataFrame, batch: str) -> None:
         self._write(rows, "append", batch)
 
@@ -85,7 +90,7 @@ class Table:
     def compact(self) -> None:
         """Fold all appends and upserts into one folder, so that reading is a plain scan again."""
         if len(self._live()) > 1:
-            self._write(self.read(), "compact")
+            self.rewrite(self.read())
 
     def superseded(self) -> list[str]:
         """Folders that ``read`` no longer uses, for a retention policy to remove."""
@@ -95,7 +100,7 @@ class Table:
         return [version.path for version in started if version.number < newest and version not in live]
 
     def _live(self) -> list[Version]:
-        return _since_last(committed_versions(self.spark, self.path), "replace", "compact")
+        return _since_last(committed_versions(self.spark, self.path), "replace", "rewrite")
 
     def _versions_of(self, batch: str) -> list[Version]:
         versions = _since_last(committed_versions(self.spark, self.path), "replace")

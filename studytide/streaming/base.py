@@ -23,20 +23,21 @@ def read_arrivals(spark: SparkSession, path: str, schema: Schema, max_files: int
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
 
 
-def stored_for(table: Table, arrived: DataFrame, keys: Sequence[str], weeks: Column | None = None) -> DataFrame:
-    """The rows of ``table``, within ``weeks``, that share their ``keys`` with a row that ``arrived``.
+def stored_for(table: Table, arrived: DataFrame, keys: Sequence[str], within: Column | None = None) -> DataFrame:
+    """The rows of ``table`` that share their ``keys`` with a row that ``arrived``.
 
-    A micro-batch is small beside the table, so its keys go to the table and the table stays in place.
+    Only rows that meet ``within`` are read. A micro-batch is small beside the table, so its keys go
+    to the table, and the table stays in place.
     """
-    stored = table.read() if weeks is None else table.read().where(weeks)
+    stored = table.read() if within is None else table.read().where(within)
     return Lookup(arrived.select(*keys).distinct(), keys).join(stored, "left_semi") if table.exists() else stored
 
 
-def not_yet_stored(table: Table, arrived: DataFrame, keys: Sequence[str], weeks: Column) -> DataFrame:
-    """The rows that ``arrived`` and whose ``keys`` are not in ``table`` within ``weeks``."""
+def not_yet_stored(table: Table, arrived: DataFrame, keys: Sequence[str], within: Column) -> DataFrame:
+    """The rows that ``arrived`` for which ``stored_for`` finds nothing."""
     if not table.exists():
         return arrived
-    return Lookup(stored_for(table, arrived, keys, weeks).select(*keys), keys).join(arrived, "left_anti")
+    return Lookup(stored_for(table, arrived, keys, within).select(*keys), keys).join(arrived, "left_anti")
 
 
 class StreamJob(ABC):

@@ -1,6 +1,6 @@
 """Tables that follow the event log as it arrives, in any order and at least once.
 
-Copies of an event share its time, so an event is only ever compared with those of its own week.
+Copies of an event share its time, so a batch is only compared with stored events of its own times.
 """
 
 from abc import abstractmethod
@@ -10,16 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytide.columns import STUDENT_WEEK, TRENDS
-from studytide.functions.dates import utc_monday
 from studytide.functions.numeric import ratio
 from studytide.operators.cohorts import with_cohort
 from studytide.operators.constraints import screen_events
 from studytide.operators.features import trend_window, with_trends
 from studytide.operators.weekly import TALLIES, distinct_weeks, event_facts, tally_facts, with_measures
 from studytide.session import cached, concurrently
-from studytide.sources.schemas import EVENTS, WEEKLY_MEASURES
+from studytide.sources.schemas import WEEKLY_MEASURES
 from studytide.sources.table import Table
-from studytide.sources.warehouse import Tables
+from studytide.sources.warehouse import Tables, Warehouse
 from studytide.streaming.base import StreamJob, not_yet_stored, stored_for
 
 _TALLIED_WEEKS = WEEKLY_MEASURES | dict.fromkeys(TALLIES, "bigint")
@@ -36,26 +35,28 @@ def _added_up(stored: DataFrame, increments: DataFrame, keys: Sequence[str], sum
 
 
 class EventIngest(StreamJob):
-    """Appends each valid event to ``accepted``, and each invalid one with its reasons to ``refused``."""
+    """Appends each valid event to the warehouse's event table, and each invalid one to its rejects.
 
-    def __init__(self, spark: SparkSession, folder: str, parents: Tables):
-        super().__init__(spark, folder)
-        self.parents = parents
-        self.accepted = self._own_table("events", EVENTS | {"week_start": "date"})
-        self.refused = self._own_table("refused_events", EVENTS | {"reasons": "string", "week_start": "date"})
+    Events are checked against the students and modules in ``parents``, by default the warehouse's own.
+    """
+
+    def __init__(self, warehouse: Warehouse, folder: str, parents: Tables | None = None):
+        super().__init__(warehouse.spark, folder)
+        self.warehouse, self.parents = warehouse, parents or warehouse
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        events = rows.withColumn("week_start", utc_monday("event_ts"))
-        weeks, (accepted, refused) = concurrently(
-            self.spark, lambda: distinct_weeks(events), lambda: screen_events(events, self.parents)
-        )
+        span = rows.agg(F.unix_micros(F.min("event_ts")), F.unix_micros(F.max("event_ts")))
+        micros, (accepted, refused) = concurrently(self.spark, span.first, lambda: screen_events(rows, self.parents))
+        first, last = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in micros)
+        same_times = F.col("event_ts").between(first, last) | F.col("event_ts").isNull()
 
         def append_new(table: Table, arrived: DataFrame) -> None:
-            in_weeks = F.col("week_start").isin(weeks) | F.col("week_start").isNull()
-            table.append(not_yet_stored(table, arrived, ["event_id"], in_weeks), batch)
+            table.append(not_yet_stored(table, arrived, ["event_id"], same_times), batch)
 
         concurrently(
-            self.spark, lambda: append_new(self.accepted, accepted), lambda: append_new(self.refused, refused)
+            self.spark,
+            lambda: append_new(self.warehouse.table("lms_events"), accepted),
+            lambda: append_new(self.warehouse.rejects("lms_events"), refused),
         )
 
 

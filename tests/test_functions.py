@@ -135,6 +135,8 @@ def test_nothing_is_salvaged_from_broken_payloads(spark):
         '{"device": "tab\there"}',
         '{"device": "x", "other": "bad \\q escape"}',
         '{"device": "x",}',
+        '{"device": "cut \\u00", "client": {"app": "w"}, "latency_ms": 15}',
+        '{"device": "x", "client": {\f"app": "w"}, "latency_ms": 15}',
         '{"device": "first", "device": "last", "client": {"app": "a", "app": "b"}}',
         '{"device": "first", "device": null, "client": {"app": "a"}, "client": {}}',
         '{"d\\u0065vice": "", "client": "{\\"app\\": \\"in text\\"}", "latency_ms": true}',

@@ -78,6 +78,7 @@ def test_a_batch_name_cannot_leave_the_table_folder(spark, table):
 
 def test_csv_keeps_awkward_text_and_microseconds(spark, tmp_path):
     texts = [" ", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "\t", "#", "NULL", "\\N", "é露🙂", None]
+    texts += ["\0", '"\0', "\0,"]
     schema = {"n": "int", "text": "string", "at": "timestamp"}
     instant = datetime(2025, 10, 19, 23, 59, 59, 999999, tzinfo=UTC)
     original = small_frame(spark, [(n, text, instant) for n, text in enumerate(texts)], ddl(schema))
@@ -93,6 +94,16 @@ def test_csv_columns_are_matched_by_header(spark, tmp_path):
     assert sorted(read.collect()) == [(1, None, date(2024, 9, 2), 12), (2, None, None, None)]
 
 
+def test_a_register_is_read_under_its_own_headers_and_in_its_own_order(spark, tmp_path):
+    (tmp_path / "degree_records.csv").mkdir()
+    for name, ages in (("a.csv", [30]), ("b.csv", [19, 25, 19])):
+        lines = ["Age at enrollment,Curricular units 2nd sem (grade),Target", *(f"{age},12.5,Dropout" for age in ages)]
+        (tmp_path / "degree_records.csv" / name).write_text("\n".join(lines))
+    records = sorted(Dataset(spark, str(tmp_path))["degree_records"].collect())
+    assert [(row.record_no, row.age_at_enrollment) for row in records] == [(1, 30), (2, 19), (3, 25), (4, 19)]
+    assert {(row.sem1_grade, row.sem2_grade, row.target) for row in records} == {(None, 12.5, "Dropout")}
+
+
 def test_a_dataset_reads_a_warehouse_and_names_what_is_missing(spark, odd, warehouse):
     warehouse.table("cohorts").replace(odd["cohorts"])
     assert_same_rows(Dataset(spark, warehouse.folder)["cohorts"], odd["cohorts"])

@@ -42,10 +42,11 @@ def assert_matches(rows, sql, folder):
     assert_same_rows(rows.select(*expected.column_names), expected)
 
 
-def test_event_ingest(spark, odd, tmp_path, run_roughly):
-    job = run_roughly(EventIngest(spark, str(tmp_path), odd), "lms_events", "events")
-    assert_matches(job.accepted.read(), streams_sql.ACCEPTED_EVENTS, odd.folder)
-    assert_matches(job.refused.read(), f"SELECT * EXCLUDE (copies) FROM ({quality_sql.REFUSED_EVENTS})", odd.folder)
+def test_event_ingest(odd, warehouse, tmp_path, run_roughly):
+    run_roughly(EventIngest(warehouse, str(tmp_path), odd), "lms_events", "lms_events")
+    assert_matches(warehouse["lms_events"], streams_sql.ACCEPTED_EVENTS, odd.folder)
+    refused = f"SELECT * EXCLUDE (copies) FROM ({quality_sql.REFUSED_EVENTS})"
+    assert_matches(warehouse.rejects("lms_events").read(), refused, odd.folder)
 
 
 def test_weekly_measures(spark, odd_dir, tmp_path, run_roughly):
