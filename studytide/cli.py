@@ -25,7 +25,7 @@ from studytide.jobs import (
     serving,
     training,
 )
-from studytide.jobs.full_runs import Project
+from studytide.jobs.project import Project
 from studytide.models.dropout import training_history
 from studytide.models.explanation import explain
 from studytide.models.forecasting import HORIZON_WEEKS
@@ -319,10 +319,16 @@ def _adopt(project: Project, args: Namespace) -> None:
 
 @_command("compact", "tables")
 def _compact(project: Project, args: Namespace) -> None:
-    """Fold each table's changes into one folder, and list the folders that it no longer reads."""
-    for table in map(project.warehouse.table, args.tables):
-        table.compact()
-        print(*table.superseded(), sep="\n")
+    """Merge each table's folders into one, so that reading it is a plain scan again."""
+    for name in args.tables:
+        project.warehouse.table(name).compact()
+
+
+@_command("superseded")
+def _superseded(project: Project, args: Namespace) -> None:
+    """List the project's folders that are no longer read, for a retention policy to remove."""
+    for path in project.superseded():
+        print(path)
 
 
 @_command("query", "query", "--input", "--output")

@@ -1,7 +1,6 @@
 """Deleting students, cohorts and modules without leaving anything that points to them."""
 
 from collections.abc import Mapping
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from studytide.operators.constraints import RULES, foreign_keys
 from studytide.operators.joins import Lookup
-from studytide.session import concurrently, small_frame
+from studytide.session import concurrently, for_each, small_frame
 from studytide.sources.warehouse import Tables, Warehouse
 
 # Children are written before their parents, so a deletion that stops half way has made no orphan.
@@ -41,11 +40,12 @@ def delete_cascading(source: Tables, requests: Mapping[str, DataFrame], target:
         keys = list(target.table(name).keys)
         return Lookup(source[name].select(*keys).join(requests[name].select(*keys).distinct(), keys), keys)
 
+    def rewrite(name: str) -> _Tally:
+        return _rewrite(source[name], name, doomed, target)
+
     spark = target.spark
-    doomed = dict(zip(requests, concurrently(spark, *(partial(existing, x) for x in requests)), strict=True))
-    tallies = []
-    for step in DELETE_STEPS:
-        tallies += concurrently(spark, *(partial(_rewrite, source[x], x, doomed, target) for x in step))
+    doomed = for_each(spark, existing, requests)
+    tallies = [tally for step in DELETE_STEPS for tally in for_each(spark, rewrite, step).values()]
     counts = ", ".join(f"{name} bigint" for name in _Tally._fields[1:])
     return small_frame(spark, tallies, f"table_name string, {counts}")
 

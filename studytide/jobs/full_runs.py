@@ -3,7 +3,6 @@
 import logging
 import time
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +10,17 @@ from pyspark.sql import functions as F
 
 from studytide.columns import LABEL
 from studytide.jobs import forecasting, monitoring, scoring, training
-from studytide.jobs.features import OUTSIDE_SOURCES, PLATFORM, build_features
+from studytide.jobs.features import OUTSIDE_SOURCES, build_features
 from studytide.jobs.loading import EXPORTED_TABLES, load_export
+from studytide.jobs.project import Project
 from studytide.jobs.records import stamped
-from studytide.models.dropout import DropoutModel
 from studytide.models.training import DEFAULT_PASSES, DEFAULT_TRIALS
 from studytide.operators.splits import TEST
 from studytide.operators.weekly import latest_week
 from studytide.session import small_frame
 from studytide.sources.dataset import Dataset
-from studytide.sources.feature_store import find_feature_store, read_features
-from studytide.sources.reports import read_report_table, write_report
-from studytide.sources.warehouse import LAYOUTS, Warehouse
+from studytide.sources.reports import write_report
+from studytide.sources.warehouse import LAYOUTS
 
 log = logging.getLogger(__name__)
 
@@ -30,52 +28,6 @@ PLATFORM_STAGES = ("load", "features", "train", "score", "forecast", "drift", "f
 MONITORING_STAGES = ("drift", "fairness")
 
 
-@dataclass(frozen=True)
-class Project:
-    """The layout of a project folder."""
-
-    spark: SparkSession
-    folder: str
-
-    @property
-    def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, f"{self.folder}/tables")
-
-    @property
-    def raw_dir(self) -> str:
-        return f"{self.folder}/raw"
-
-    @property
-    def features_dir(self) -> str:
-        return f"{self.folder}/features"
-
-    @property
-    def dropout_dir(self) -> str:
-        return f"{self.folder}/models/dropout"
-
-    @property
-    def profiles_dir(self) -> str:
-        return f"{self.folder}/models/profiles"
-
-    @property
-    def reports_dir(self) -> str:
-        return f"{self.folder}/reports"
-
-    def features(self, source: str = PLATFORM) -> DataFrame:
-        return read_features(self.spark, find_feature_store(self.spark, self.features_dir, source))
-
-    def dropout_model(self, run_id: str | None = None) -> DropoutModel:
-        return DropoutModel.load(self.spark, self.dropout_dir, run_id)
-
-    def publish(self, name: str, rows: DataFrame) -> int:
-        """Write ``rows`` as the report ``name`` and return how many there are."""
-        write_report(self.spark, f"{self.reports_dir}/{name}", {}, {"rows": rows})
-        return self.published(name).count()
-
-    def published(self, name: str) -> DataFrame:
-        return read_report_table(self.spark, f"{self.reports_dir}/{name}", "rows")
-
-
 class StageResult(NamedTuple):
     stage_no: int
     stage: str
@@ -209,5 +161,5 @@ def _run(
                 results.append(StageResult(number, name, outcome, rows, time.perf_counter() - started))
                 log.info("Stage %d, %s: %s, %s rows, %.1f s.", *results[-1])
     finally:
-        write_report(project.spark, f"{project.reports_dir}/run", {"stages": [x._asdict() for x in results]})
+        write_report(project.spark, f"{project.reports_dir}/run", {"stages": [done._asdict() for done in results]})
     return results

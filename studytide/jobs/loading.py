@@ -17,7 +17,7 @@ from studytide.operators.constraints import (
     with_reasons,
 )
 from studytide.operators.joins import Lookup
-from studytide.session import concurrently, small_frame, stage
+from studytide.session import concurrently, for_each, small_frame, stage
 from studytide.sources import files
 from studytide.sources.csv_files import read_csv, write_csv
 from studytide.sources.table import Table
@@ -53,7 +53,7 @@ class _Delivery(NamedTuple):
 
 def export_tables(spark: SparkSession, tables: Tables, folder: str) -> None:
     """Write the four platform tables as the CSV export that ``load_export`` reads."""
-    concurrently(spark, *(partial(write_csv, tables[x], f"{folder}/{x}.csv") for x in EXPORTED_TABLES))
+    for_each(spark, lambda name: write_csv(tables[name], f"{folder}/{name}.csv"), EXPORTED_TABLES)
 
 
 def load_export(input_dir: str, warehouse: Warehouse, *, truncate: bool = False) -> list[Account]:
@@ -63,16 +63,15 @@ def load_export(input_dir: str, warehouse: Warehouse, *, truncate: bool = False)
     reasons. A file is stored under its fingerprint, so loading it again adds nothing.
     """
     spark = warehouse.spark
-    parsed = concurrently(spark, *(partial(_parse, input_dir, warehouse, x) for x in EXPORTED_TABLES))
-    deliveries = {name: one for name, one in zip(EXPORTED_TABLES, parsed, strict=True) if one}
+    deliveries = for_each(spark, partial(_parse, input_dir, warehouse), EXPORTED_TABLES)
     if truncate:
         for name in reversed(EXPORTED_TABLES):
             warehouse.table(name).truncate()
             warehouse.rejects(name).truncate()
     accounts = []
     for step in LOAD_STEPS:
-        loads = (partial(_load, warehouse, name, deliveries[name]) for name in step if name in deliveries)
-        accounts += concurrently(spark, *loads)
+        delivered = [name for name in step if deliveries[name]]
+        accounts += for_each(spark, lambda name: _load(warehouse, name, deliveries[name]), delivered).values()
     for account in accounts:
         log.info("%s: %d rows read, %d repeated, %d rejected, %d loaded.", *account)
     return accounts
@@ -109,8 +108,8 @@ def _parse(input_dir: str, warehouse: Warehouse, name: str) -> _Delivery | None:
         return Lookup(counted.where("n > 1").drop("n"), [column])
 
     count = rows.agg(or_zero(F.sum("copies")), F.count("*")).first
-    counts, *lookups = concurrently(spark, count, *(partial(shared, column) for column in unique))
-    return _Delivery(files.fingerprint(spark, path), rows, *counts, dict(zip(unique, lookups, strict=True)))
+    (rows_read, rows_distinct), lookups = concurrently(spark, count, lambda: for_each(spark, shared, unique))
+    return _Delivery(files.fingerprint(spark, path), rows, rows_read, rows_distinct, lookups)
 
 
 def _load(warehouse: Warehouse, name: str, delivery: _Delivery) -> Account:

@@ -14,7 +14,7 @@ from studytide.functions.risk import DEFAULT_THRESHOLD, risk_label
 from studytide.models.scaling import Scaling
 from studytide.sources import files
 from studytide.sources.reports import SUMMARY_FILE
-from studytide.sources.versions import committed_versions, new_version
+from studytide.sources.versions import Kind, committed_versions, new_version
 
 TREES_FOLDER = "trees"
 
@@ -83,7 +83,7 @@ class DropoutModel:
             **report,
             "scaling": self.scaling.to_document(),
         }
-        with new_version(spark, folder, "model", run_id or "") as path:
+        with new_version(spark, folder, Kind.APPEND, run_id or "") as path:
             self.trees.save(f"{path}/{TREES_FOLDER}")
             files.write_json(spark, f"{path}/{SUMMARY_FILE}", document)
 

@@ -112,7 +112,7 @@ def explain(features: DataFrame, model_dir: str, run_id: str | None = None) -> D
 
 def summarise_contributions(explained: DataFrame) -> DataFrame:
     """Per feature of ``explain``: how far it moves scores, and the share of rows whose risk it raises."""
-    parts = {x.removesuffix(CONTRIBUTION): F.col(x) for x in explained.columns if x.endswith(CONTRIBUTION)}
+    parts = {name.removesuffix(CONTRIBUTION): F.col(name) for name in explained.columns if name.endswith(CONTRIBUTION)}
     return aggregate_each(
         explained,
         [],

@@ -111,7 +111,7 @@ class ProfileModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ProfileModel":
         saved = read_summary(spark, folder)
-        clusters = Clustering(*(np.array(saved[x]) for x in ("centres", "means", "sizes")), saved["inertia"])
+        clusters = Clustering(*(np.array(saved[part]) for part in ("centres", "means", "sizes")), saved["inertia"])
         return cls(Scaling.from_document(saved["scaling"]), clusters, saved["silhouette"])
 
 
@@ -184,8 +184,8 @@ def profiles_within(weekly: DataFrame, keys: Sequence[str], k: int = len(PROFILE
     Students of a group with fewer than ``k`` distinct vectors get no profile.
     """
     means = checkpoint(behaviour_means(weekly, CORE_MEASURES, keys))
-    moments = means.groupBy(*keys).agg(*(F.expr(f"{moments_sql(x)} AS {x}_scale") for x in CORE_MEASURES))
-    scaled = ", ".join(f"({x} - {x}_scale[0]) / {x}_scale[1]" for x in CORE_MEASURES)
+    moments = means.groupBy(*keys).agg(*(F.expr(f"{moments_sql(name)} AS {name}_scale") for name in CORE_MEASURES))
+    scaled = ", ".join(f"({name} - {name}_scale[0]) / {name}_scale[1]" for name in CORE_MEASURES)
     vectors = Lookup(moments, keys).join(means).selectExpr("student_id", *keys, f"array({scaled}) AS vector")
     by_engagement = """sort_array(zip_with(means, centres, (mean, centre) ->
         named_struct('engagement', aggregate(mean, 0D, (total, x) -> total + x), 'centre', centre)

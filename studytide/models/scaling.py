@@ -62,8 +62,10 @@ class Scaling:
 
         totals = running_totals(histogram, ["feature"], [*counts, *masses], band_width=1)
         found = dict(totals.groupBy("feature").agg(F.array(*map(summary, counts))).collect())
+        if not found:
+            return [cls(dict.fromkeys(features, FeatureScale())) for _ in subsets]
         return [
-            cls({x: _filled_scale(subset.size, *found[x][i]) if found else FeatureScale() for x in features})
+            cls({name: _filled_scale(subset.size, *found[name][i]) for name in features})
             for i, subset in enumerate(subsets)
         ]
 

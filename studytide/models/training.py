@@ -19,7 +19,7 @@ from studytide.models.dropout import DropoutModel, predict
 from studytide.models.scaling import Scaling, Subset
 from studytide.operators.evaluation import RAW_SCORE_BAND, evaluate, roc_areas
 from studytide.operators.splits import TEST, TRAIN, VALIDATION, split_in_time, split_sizes
-from studytide.session import cached, concurrently
+from studytide.session import cached, for_each
 
 SEED = 42
 DEFAULT_TRIALS = 3
@@ -145,12 +145,13 @@ def search(data: TrainingData, scaling: Scaling, candidates: Sequence[TreeSettin
     Validation rows of one class cannot tell models apart; all trials then score 0.5.
     """
     with data.matrix(scaling, TRAIN) as matrix:
-        fitted = concurrently(matrix.sparkSession, *(partial(fit_trees, matrix, one) for one in candidates))
+        fitted = for_each(matrix.sparkSession, partial(fit_trees, matrix), candidates)
     rows = data.part(VALIDATION).select(LABEL, scaling.vector().alias("vector"))
-    for i, trees in enumerate(fitted):
-        rows = predict(trees, rows, F.col("vector"), f"trial_{i}")
-    scores = F.posexplode(F.array(*rows.columns[2:])).alias("trial", "dropout_prob")
-    areas = dict(roc_areas(rows.select(LABEL, scores), ["trial"]).dropna().collect())
+    columns = [f"trial_{i}" for i in range(len(candidates))]
+    for column, settings in zip(columns, candidates, strict=True):
+        rows = predict(fitted[settings], rows, F.col("vector"), column)
+    scores = rows.select(LABEL, F.posexplode(F.array(*columns)).alias("trial", "dropout_prob"))
+    areas = dict(roc_areas(scores, ["trial"]).dropna().collect())
     return [Trial(i + 1, settings, areas.get(i, 0.5)) for i, settings in enumerate(candidates)]
 
 

@@ -98,7 +98,7 @@ def cohort_statistics(
     counted = head_counts(
         cohorts,
         with_latest_risk(students, predictions).join(activity, "student_id", "left"),
-        *(round_ratio(F.sum(f"{x}_sum"), F.sum(f"{x}_n"), 2, half_away=True).alias(x) for x in means),
+        *(round_ratio(F.sum(f"{name}_sum"), F.sum(f"{name}_n"), 2, half_away=True).alias(name) for name in means),
         *risk_counts(),
     )
     distribution = F.struct(*(or_zero(level).alias(level) for level in RISK_LEVELS))

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from studytide.columns import EVENT_TYPES, RISK_LEVELS, SEVERITIES, STATUSES
 from studytide.operators.joins import Lookup
-from studytide.session import concurrently
+from studytide.session import for_each
 from studytide.sources.warehouse import Tables
 
 
@@ -82,9 +81,8 @@ def unknown_keys(rows: DataFrame, table: str, parents: Tables) -> dict[str, Look
         used = rows.select(rule.column).dropna().distinct()
         return Lookup(used.join(parents[rule.parent], rule.column, "left_anti"), [rule.column])
 
-    rules = foreign_keys(table)
-    lookups = concurrently(rows.sparkSession, *(partial(unknown, rule) for rule in rules))
-    return {rule.column: lookup for rule, lookup in zip(rules, lookups, strict=True)}
+    lookups = for_each(rows.sparkSession, unknown, foreign_keys(table))
+    return {rule.column: lookup for rule, lookup in lookups.items()}
 
 
 def with_reasons(

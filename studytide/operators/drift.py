@@ -57,7 +57,7 @@ def drift_of_week(
     sides = {"baseline": F.col("week_start").isin(list(baseline)), "current": F.col("week_start") == day}
     compared = rows.where(sides["baseline"] | sides["current"]).withColumns(sides)
     compared = compared.unionByName(_empty_rows(rows, [week]), allowMissingColumns=True)
-    histogram = count_values(compared, [], _in_millionths(features), "feature", {x: F.col(x) for x in sides})
+    histogram = count_values(compared, [], _in_millionths(features), "feature", {side: F.col(side) for side in sides})
     steps = running_totals(histogram, ["feature"], list(sides), _MILLIONTHS)
     return _verdicts(steps.withColumn("week_start", day))
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studytide.columns import LABEL, STUDENT_WEEK
 from studytide.jobs.features import build_features
-from studytide.jobs.full_runs import Project, run_source
+from studytide.jobs.full_runs import run_source
 from studytide.jobs.ingest import STUDENTS, WEEKS, ingest_degree, ingest_vle
+from studytide.jobs.project import Project
 from studytide.session import scratch_folder
 from studytide.sources import schemas
 from studytide.sources.csv_files import read_csv, write_csv

@@ -40,7 +40,10 @@ def student_behaviour_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def choose_profile_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inertia and silhouette for two to six profiles, with the best number marked."""
     models = candidate_profiles(_student_vectors(spark, data_dir))
-    rows = [(m.k, int(m.clusters.sizes.sum()), m.clusters.inertia, m.silhouette, m is models[0]) for m in models]
+    rows = [
+        (model.k, int(model.clusters.sizes.sum()), model.clusters.inertia, model.silhouette, model is models[0])
+        for model in models
+    ]
     columns = "k int, n_students bigint, inertia double, silhouette double, is_best boolean"
     return small_frame(spark, sorted(rows), columns)
 

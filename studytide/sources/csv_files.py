@@ -54,7 +54,8 @@ def read_csv(
         place = {"_file": F.input_file_name(), "_line": F.monotonically_increasing_id()}
         text = number_rows(text.withColumns(place), list(place), position).rows
     present = set(text.columns)
-    return conform(text.select(*(_parse(F.col(x), schema[x]).alias(x) for x in schema if x in present)), schema)
+    typed = (_parse(F.col(name), kind).alias(name) for name, kind in schema.items() if name in present)
+    return conform(text.select(*typed), schema)
 
 
 def _parse(text: Column, kind: str) -> Column:

@@ -27,7 +27,7 @@ def find_feature_store(spark: SparkSession, folder: str, source: str) -> str:
     default = feature_store(spark, folder, source).path
     if current_path(spark, default):
         return default
-    for path in files.glob(spark, f"{folder}/{_PREFIX}*"):
+    for path in files.glob(spark, folder, f"{_PREFIX}*"):
         if current_path(spark, path):
             log.warning("There is no feature store for source %r; using %s.", source, path)
             return path

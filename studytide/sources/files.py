@@ -3,11 +3,16 @@
 import hashlib
 import json
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _jvm_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _jvm_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -21,10 +26,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The full paths that match ``pattern``, sorted."""
-    system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The full paths in ``folder`` that match ``pattern``, sorted."""
+    system, location = _locate(spark, f"{folder}/{pattern}")
+    matches = system.globStatus(location)
+    if not matches:
+        return []
+    # Joined inside the JVM, so that a long listing costs one call instead of several per path.
+    paths = _jvm_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    joined = _jvm_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(joined.split("\n"))
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

@@ -1,17 +1,13 @@
 """A Parquet table that can be replaced, appended to and upserted without losing rows to a stop."""
 
 from dataclasses import dataclass
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytide.sources.schemas import Schema, conform, ddl
-from studytide.sources.versions import VERSION, Version, committed_versions, new_version, started_versions
-
-
-def _since_last(versions: list[Version], *kinds: str) -> list[Version]:
-    start = max((i for i, version in enumerate(versions) if version.kind in kinds), default=0)
-    return versions[start:]
+from studytide.sources.versions import CHANGES, VERSION, Kind, Version, committed_versions, live_versions, new_version
 
 
 @dataclass(frozen=True)
@@ -42,24 +38,20 @@ class Table:
         ``flag_last_write`` names an extra column that is true for the rows of the newest write.
         """
         live = self._live()
-        rows = self._scan(live)
-        if upserts := [version for version in live[1:] if version.kind == "upsert"]:
-            newest = self._scan(upserts).groupBy(*self.keys).agg(F.max(VERSION).alias(VERSION))
-            replaced = [rows[key] == newest[key] for key in self.keys] + [rows[VERSION] < newest[VERSION]]
-            rows = rows.join(newest, replaced, "left_anti")
         if flag_last_write is None:
-            return rows.select(*self.schema)
+            return self._merge(live).select(*self.schema)
         from_last = F.col(VERSION) == (live[-1].name if live else "")
-        return rows.select(*self.schema, from_last.alias(flag_last_write))
+        return self._merge(live).select(*self.schema, from_last.alias(flag_last_write))
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that were written under the name ``batch``."""
         return self._scan(self._versions_of(batch)).select(*self.schema)
 
     def read_last_added(self) -> DataFrame:
-        """The rows of the newest write other than an upsert."""
-        additions = [version for version in self._live() if version.kind != "upsert"]
-        return self._scan(additions[-1:]).select(*self.schema)
+        """The rows of the newest write that could only add rows, and of the upserts since."""
+        live = self._live()
+        start = max((i for i, version in enumerate(live) if not version.replaces_by_key), default=0)
+        return self._scan(live[start:]).select(*self.schema)
 
     def create_if_absent(self) -> None:
         if not self.exists():
@@ -72,39 +64,50 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Start afresh with ``rows``, forgetting all earlier batches."""
-        self._write(rows, "replace")
+        self._write(rows, Kind.REPLACE)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Store a corrected copy of the whole table. Its batches still count as stored."""
-        self._write(rows, "rewrite")
+        self._write(rows, Kind.REWRITE)
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        self._write(rows, "append", batch)
+        self._write(rows, Kind.APPEND, batch)
 
     def upsert(self, rows: DataFrame, batch: str = "") -> None:
         """Store ``rows`` in place of all stored rows that have one of their keys."""
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to upsert by.")
-        self._write(rows, "upsert", batch)
+        self._write(rows, Kind.UPSERT, batch)
+
+    def fold(self) -> None:
+        """Merge the appends and upserts since the last fold into one folder, leaving older rows alone."""
+        recent = list(takewhile(lambda version: version.kind in CHANGES, reversed(self._live())))[::-1]
+        if len(recent) > 1:
+            by_key = any(version.replaces_by_key for version in recent)
+            self._write(self._merge(recent), Kind.FOLDED_UPSERTS if by_key else Kind.FOLDED_APPENDS)
 
     def compact(self) -> None:
-        """Fold all appends and upserts into one folder, so that reading is a plain scan again."""
+        """Merge the whole table into one folder, so that reading it is a plain scan again."""
         if len(self._live()) > 1:
             self.rewrite(self.read())
 
-    def superseded(self) -> list[str]:
-        """Folders that ``read`` no longer uses, for a retention policy to remove."""
-        live = self._live()
-        newest = live[-1].number if live else 0
-        started = started_versions(self.spark, self.path)
-        return [version.path for version in started if version.number < newest and version not in live]
-
     def _live(self) -> list[Version]:
-        return _since_last(committed_versions(self.spark, self.path), "replace", "rewrite")
+        return live_versions(self.spark, self.path)
 
     def _versions_of(self, batch: str) -> list[Version]:
-        versions = _since_last(committed_versions(self.spark, self.path), "replace")
-        return [version for version in versions if version.batch == batch]
+        newest_first = reversed(committed_versions(self.spark, self.path))
+        remembered = takewhile(lambda version: version.kind != Kind.REPLACE, newest_first)
+        return [version for version in remembered if version.batch == batch]
+
+    def _merge(self, versions: list[Version]) -> DataFrame:
+        """The rows of ``versions``, less those whose key a later upsert among them holds."""
+        rows = self._scan(versions)
+        upserts = [version for version in versions[1:] if version.replaces_by_key]
+        if not upserts:
+            return rows
+        newest = self._scan(upserts).groupBy(*self.keys).agg(F.max(_version_number()).alias("_newest"))
+        same_key = [rows[key] == newest[key] for key in self.keys]
+        return rows.join(newest, [*same_key, _version_number() < F.col("_newest")], "left_anti")
 
     def _scan(self, versions: list[Version]) -> DataFrame:
         schema = {**self.schema, VERSION: "string"}
@@ -113,7 +116,7 @@ class Table:
         reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
         return reader.parquet(*(version.path for version in versions))
 
-    def _write(self, rows: DataFrame, kind: str, batch: str = "") -> None:
+    def _write(self, rows: DataFrame, kind: Kind, batch: str = "") -> None:
         if batch and self.has_batch(batch):
             return
         rows = conform(rows, self.schema)
@@ -124,3 +127,7 @@ class Table:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         with new_version(self.spark, self.path, kind, batch) as path:
             rows.write.partitionBy(*self.partition_by).parquet(path)
+
+
+def _version_number() -> Column:
+    return F.substring_index(VERSION, "-", 1).cast("int")

@@ -8,6 +8,7 @@ overwrite or remove anything. A destination takes one writer at a time.
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from enum import StrEnum
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -16,13 +17,30 @@ from studytide.sources import files
 
 VERSION = "version"
 MARKER = "_COMMITTED"
-_FOLDER_NAME = re.compile(rf".*/{VERSION}=(\d+)-([a-z]+)-?([^/]*)")
+_FOLDER_NAME = re.compile(rf".*/{VERSION}=(\d+)-([a-z_]+)-?([^/]*)")
 _BATCH_NAME = re.compile(r"[\w.-]*", re.ASCII)
 
 
+class Kind(StrEnum):
+    """How a version relates to those before it."""
+
+    REPLACE = "replace"
+    REWRITE = "rewrite"
+    APPEND = "append"
+    UPSERT = "upsert"
+    FOLDED_APPENDS = "folded_appends"
+    FOLDED_UPSERTS = "folded_upserts"
+
+
+# A snapshot stands in for everything before it; a fold stands in for the changes just before it.
+SNAPSHOTS = (Kind.REPLACE, Kind.REWRITE)
+CHANGES = (Kind.APPEND, Kind.UPSERT)
+FOLDS = (Kind.FOLDED_APPENDS, Kind.FOLDED_UPSERTS)
+
+
 class Version(NamedTuple):
     number: int
-    kind: str
+    kind: Kind
     batch: str
     path: str
 
@@ -30,23 +48,46 @@ class Version(NamedTuple):
     def name(self) -> str:
         return self.path.rpartition("=")[2]
 
+    @property
+    def replaces_by_key(self) -> bool:
+        return self.kind in (Kind.UPSERT, Kind.FOLDED_UPSERTS)
+
 
 def _parse(paths: list[str]) -> list[Version]:
     matches = filter(None, map(_FOLDER_NAME.fullmatch, paths))
-    return sorted(Version(int(match[1]), match[2], match[3], match[0]) for match in matches)
+    return sorted(Version(int(match[1]), Kind(match[2]), match[3], match[0]) for match in matches)
 
 
 def started_versions(spark: SparkSession, folder: str) -> list[Version]:
     """Every write to ``folder``, finished or not, oldest first."""
-    return _parse(files.glob(spark, f"{folder}/{VERSION}=*"))
+    return _parse(files.glob(spark, folder, f"{VERSION}=*"))
 
 
 def committed_versions(spark: SparkSession, folder: str) -> list[Version]:
     """The finished writes to ``folder``, oldest first."""
-    markers = files.glob(spark, f"{folder}/{VERSION}=*/{MARKER}")
+    markers = files.glob(spark, folder, f"{VERSION}=*/{MARKER}")
     return _parse([marker.removesuffix(f"/{MARKER}") for marker in markers])
 
 
+def live_versions(spark: SparkSession, folder: str) -> list[Version]:
+    """The finished writes that no later one stands in for, oldest first."""
+    live: list[Version] = []
+    for version in committed_versions(spark, folder):
+        if version.kind in SNAPSHOTS:
+            live.clear()
+        while version.kind in FOLDS and live and live[-1].kind in CHANGES:
+            live.pop()
+        live.append(version)
+    return live
+
+
+def superseded_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The subfolders that are no longer read, for a retention policy to remove."""
+    live = set(live_versions(spark, folder))
+    newest = max((version.number for version in live), default=0)
+    return [old.path for old in started_versions(spark, folder) if old.number < newest and old not in live]
+
+
 def current_path(spark: SparkSession, folder: str) -> str | None:
     """The newest finished write, or ``folder`` itself if another tool made it; else ``None``."""
     if committed := committed_versions(spark, folder):
@@ -55,7 +96,7 @@ def current_path(spark: SparkSession, folder: str) -> str | None:
 
 
 @contextmanager
-def new_version(spark: SparkSession, folder: str, kind: str = "replace", batch: str = "") -> Iterator[str]:
+def new_version(spark: SparkSession, folder: str, kind: Kind = Kind.REPLACE, batch: str = "") -> Iterator[str]:
     """Yield an unused path under ``folder`` and commit it if the block succeeds."""
     if not _BATCH_NAME.fullmatch(batch):
         raise ValueError(f"A batch name may hold letters, digits, '.', '_' and '-' only: {batch!r}")

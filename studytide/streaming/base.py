@@ -11,7 +11,8 @@ from studytide.sources import files
 from studytide.sources.schemas import Schema, ddl
 from studytide.sources.table import Table
 
-COMPACT_EVERY = 100
+# After this many micro-batches, their folders are merged so that a table stays quick to read.
+FOLD_EVERY = 100
 
 
 def read_arrivals(spark: SparkSession, path: str, schema: Schema, max_files: int | None = None) -> DataFrame:
@@ -48,9 +49,9 @@ class StreamJob(ABC):
     tables rather than in Spark's state store: no watermark is needed, and no row is too late.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, *written_elsewhere: Table):
         self.spark, self.folder = spark, folder
-        self._upserted: list[Table] = []
+        self._written = list(written_elsewhere)
 
     @abstractmethod
     def process(self, rows: DataFrame, batch: str) -> None:
@@ -61,9 +62,9 @@ class StreamJob(ABC):
         progress = f"{self.folder}/progress"
 
         def run(rows: DataFrame, number: int) -> None:
-            if number and number % COMPACT_EVERY == 0:
-                for table in self._upserted:
-                    table.compact()
+            if number and number % FOLD_EVERY == 0:
+                for table in self._written:
+                    table.fold()
             query_id = files.read_json(self.spark, f"{progress}/metadata")["id"]
             self.process(rows, f"{query_id}-{number}")
 
@@ -78,6 +79,5 @@ class StreamJob(ABC):
         """A table in the job's folder. It is partitioned by week, so a batch reads only its own weeks."""
         by_week = ("week_start",) if "week_start" in schema else ()
         table = Table(self.spark, f"{self.folder}/{name}", schema, keys, by_week)
-        if keys:
-            self._upserted.append(table)
+        self._written.append(table)
         return table

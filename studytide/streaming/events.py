@@ -41,8 +41,9 @@ class EventIngest(StreamJob):
     """
 
     def __init__(self, warehouse: Warehouse, folder: str, parents: Tables | None = None):
-        super().__init__(warehouse.spark, folder)
-        self.warehouse, self.parents = warehouse, parents or warehouse
+        self.accepted, self.refused = warehouse.table("lms_events"), warehouse.rejects("lms_events")
+        self.parents = parents or warehouse
+        super().__init__(warehouse.spark, folder, self.accepted, self.refused)
 
     def process(self, rows: DataFrame, batch: str) -> None:
         span = rows.agg(F.unix_micros(F.min("event_ts")), F.unix_micros(F.max("event_ts")))
@@ -53,11 +54,7 @@ class EventIngest(StreamJob):
         def append_new(table: Table, arrived: DataFrame) -> None:
             table.append(not_yet_stored(table, arrived, ["event_id"], same_times), batch)
 
-        concurrently(
-            self.spark,
-            lambda: append_new(self.warehouse.table("lms_events"), accepted),
-            lambda: append_new(self.warehouse.rejects("lms_events"), refused),
-        )
+        concurrently(self.spark, lambda: append_new(self.accepted, accepted), lambda: append_new(self.refused, refused))
 
 
 class _TallyJob(StreamJob):

@@ -17,7 +17,7 @@ class RiskAlerts(StreamJob):
     """Appends an alert to the warehouse for every high or critical prediction."""
 
     def __init__(self, warehouse: Warehouse, folder: str):
-        super().__init__(warehouse.spark, folder)
+        super().__init__(warehouse.spark, folder, warehouse.table("alerts"))
         self.warehouse = warehouse
 
     def process(self, rows: DataFrame, batch: str) -> None:
@@ -41,7 +41,7 @@ class ScoreAndAlert(StreamJob):
     """Scores feature rows, and appends their predictions and alerts to the warehouse."""
 
     def __init__(self, warehouse: Warehouse, folder: str, model_dir: str, run_id: str | None = None):
-        super().__init__(warehouse.spark, folder)
+        super().__init__(warehouse.spark, folder, warehouse.table("predictions"), warehouse.table("alerts"))
         self.warehouse = warehouse
         self.model = DropoutModel.load(self.spark, model_dir, run_id)
 

@@ -5,7 +5,8 @@ import pytest
 from studytide.cli import COMMANDS, build_parser, main
 from studytide.columns import LABEL
 from studytide.jobs import monitoring
-from studytide.jobs.full_runs import PLATFORM_STAGES, Project
+from studytide.jobs.full_runs import PLATFORM_STAGES
+from studytide.jobs.project import Project
 from studytide.plans.catalogue import named_queries
 from studytide.sources.reports import read_summary
 from tests import brute_force
@@ -39,6 +40,11 @@ def test_the_platform_runs_from_its_export_and_a_stage_can_be_repeated(project,
     assert stages(project, "row_count") == {"score": counts["score"]}
     assert (tables["predictions"].count(), tables["alerts"].count()) == (counts["fairness"], alerts)
 
+    in_use, superseded = tables["weekly_features"].inputFiles()[0], project.superseded()
+    old_weeks = [path.rpartition("/")[2] for path in superseded if "/tables/weekly_features/" in path]
+    assert old_weeks and not any(name in in_use for name in old_weeks)
+    assert not any("/models/" in path for path in superseded)
+
 
 def test_a_failed_stage_stops_the_run(project, tmp_path):
     assert run(project, "run-source", "degree", "--input", str(tmp_path)) == 1

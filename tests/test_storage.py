@@ -19,6 +19,7 @@ from studytide.sources.deliveries import bind_by_position
 from studytide.sources.feature_store import feature_store, find_feature_store, read_features
 from studytide.sources.schemas import ddl
 from studytide.sources.table import Table
+from studytide.sources.versions import live_versions, superseded_paths
 from tests.comparing import assert_same_rows
 
 SCHEMA = {"key": "int", "part": "int", "text": "string"}
@@ -49,8 +50,23 @@ def test_appends_and_upserts_apply_once_and_survive_compaction(spark, table):
         table.upsert(rows(spark, k2="B", k3="C"), "second")
         assert contents(table) == [(1, "a"), (2, "B"), (3, "CC")]
         table.compact()
-    assert len(table.superseded()) == 4
-    assert all(Path(folder.removeprefix("file:")).exists() for folder in table.superseded())
+    superseded = superseded_paths(spark, table.path)
+    assert len(superseded) == 4 and all(Path(folder.removeprefix("file:")).exists() for folder in superseded)
+
+
+def test_folding_merges_recent_changes_and_leaves_older_folders_alone(spark, table):
+    table.replace(rows(spark, k1="a", k2="b"))
+    table.append(rows(spark, k3="c"), "first")
+    table.append(rows(spark, k4="d"), "second")
+    table.fold()
+    table.upsert(rows(spark, k1="A", k3="C"))
+    table.append(rows(spark, k5="e"), "third")
+    table.upsert(rows(spark, k1="AA"))
+    table.fold()
+    table.append(rows(spark, k4="again"), "second")
+    assert contents(table) == [(1, "AA"), (2, "b"), (3, "C"), (4, "d"), (5, "e")]
+    assert [version.number for version in live_versions(spark, table.path)] == [1, 4, 8]
+    assert max(row.key for row in table.read_last_added().collect()) == 5
 
 
 def test_a_failed_write_changes_nothing(spark, table):

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from studytide.functions.dates import utc_monday
 from studytide.plans import quality_sql, streams_sql
 from studytide.sources.schemas import INPUT_TABLES
 from studytide.streaming import base
@@ -17,7 +18,7 @@ from tests.comparing import assert_same_rows, run_sql
 @pytest.fixture
 def run_roughly(spark, tmp_path, stop_once, monkeypatch):
     """Feeds a job three uneven files, stopping it in the second before it writes ``last_table``."""
-    monkeypatch.setattr(base, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(base, "FOLD_EVERY", 2)
 
     def run(job, source, last_table):
         rows, inbox = odd_tables.build()[source], tmp_path / "inbox"
@@ -44,7 +45,8 @@ def assert_matches(rows, sql, folder):
 
 def test_event_ingest(odd, warehouse, tmp_path, run_roughly):
     run_roughly(EventIngest(warehouse, str(tmp_path), odd), "lms_events", "lms_events")
-    assert_matches(warehouse["lms_events"], streams_sql.ACCEPTED_EVENTS, odd.folder)
+    accepted = warehouse["lms_events"].withColumn("week_start", utc_monday("event_ts"))
+    assert_matches(accepted, streams_sql.ACCEPTED_EVENTS, odd.folder)
     refused = f"SELECT * EXCLUDE (copies) FROM ({quality_sql.REFUSED_EVENTS})"
     assert_matches(warehouse.rejects("lms_events").read(), refused, odd.folder)
 
