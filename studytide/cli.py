@@ -346,6 +346,7 @@ def _sql(project: Project, args: Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per registered command, described by its docstring."""
     parser = argparse.ArgumentParser(prog="studytide", description="Learning analytics on Apache Spark.")
     parser.add_argument("--project", default="data", help="folder of all tables, models and reports")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -358,6 +359,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one command. The exit status is 1 if its input is missing or empty."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("studytide").setLevel(logging.INFO)

@@ -18,6 +18,7 @@ def utc_monday(instant: Column | str) -> Column:
 
 
 def utc_midnight(day: Column | str) -> Column:
+    """The instant at which a date begins."""
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
 
 

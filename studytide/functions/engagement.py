@@ -22,6 +22,7 @@ def engagement_score() -> Column:
 
 
 def engagement_band(score: Column | str) -> Column:
+    """The colour in which dashboards show a score; null stays null."""
     score = as_column(score)
     below = [F.when(score < limit, band) for band, limit in BAND_LIMITS.items()]
     return F.coalesce(*below, F.when(score.isNotNull(), "green"))

@@ -13,6 +13,7 @@ _GUARD_DIGITS = 7
 
 
 def as_column(value: Column | str) -> Column:
+    """A column, given as itself or by name."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -28,6 +29,7 @@ def clip(value: Column | str, low: float, high: float) -> Column:
 
 
 def or_zero(value: Column | str) -> Column:
+    """``value`` with null as 0."""
     return F.coalesce(value, F.lit(0))
 
 

@@ -60,5 +60,6 @@ def percent_text(probability: Column | str, places: int = 0) -> Column:
 
 
 def alert_message(label: Column | str, probability: Column | str, week: Column | str) -> Column:
+    """The text of the alert for a score."""
     week_text = as_column(week).cast("string")
     return F.format_string(ALERT_MESSAGE, F.upper(label), percent_text(probability), week_text)

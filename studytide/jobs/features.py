@@ -30,6 +30,8 @@ SOURCES = (PLATFORM, *OUTSIDE_SOURCES)
 
 
 class FeatureRun(NamedTuple):
+    """The written feature store, and its size, coverage and label share."""
+
     store: Table
     summary: Row
 

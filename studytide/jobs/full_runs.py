@@ -29,6 +29,8 @@ MONITORING_STAGES = ("drift", "fairness")
 
 
 class StageResult(NamedTuple):
+    """How a stage ended, "done" or "failed", with the rows found in its output."""
+
     stage_no: int
     stage: str
     outcome: str
@@ -37,6 +39,7 @@ class StageResult(NamedTuple):
 
 
 def results_frame(spark: SparkSession, results: list[StageResult]) -> DataFrame:
+    """The stages of a run as a table."""
     return small_frame(spark, results, "stage_no int, stage string, outcome string, row_count long, seconds double")
 
 

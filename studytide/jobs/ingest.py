@@ -55,10 +55,12 @@ class IngestedFiles:
 
 
 def degree_files(spark: SparkSession, folder: str) -> IngestedFiles:
+    """The degree register's ingested files in ``folder``."""
     return IngestedFiles(spark, f"{folder}/degree_students.csv", f"{folder}/degree_snapshots.csv")
 
 
 def vle_files(spark: SparkSession, folder: str) -> IngestedFiles:
+    """The distance-learning site's ingested files in ``folder``."""
     return IngestedFiles(spark, f"{folder}/vle_students.csv", f"{folder}/vle_weekly")
 
 

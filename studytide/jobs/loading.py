@@ -78,6 +78,7 @@ def load_export(input_dir: str, warehouse: Warehouse, *, truncate: bool = False)
 
 
 def accounts_frame(spark: SparkSession, accounts: list[Account]) -> DataFrame:
+    """The accounts of a load as a table."""
     counts = ", ".join(f"{name} bigint" for name in Account._fields[1:])
     return small_frame(spark, accounts, f"table_name string, {counts}")
 

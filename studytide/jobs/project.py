@@ -15,6 +15,8 @@ from studytide.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Project:
+    """Names the places in ``folder`` through which jobs hand over to each other."""
+
     spark: SparkSession
     folder: str
 

@@ -9,7 +9,6 @@ from studytide.operators.dashboards import student_overview
 from studytide.operators.listings import list_alerts, matching
 from studytide.operators.predictions import latest_predictions
 from studytide.operators.recommendations import recommend
-from studytide.session import checkpoint
 from studytide.sources.reports import read_report_table, write_report
 from studytide.sources.warehouse import Tables
 
@@ -40,13 +39,13 @@ def recommend_by_profile(features: DataFrame, student_id: int | None = None) ->
     Clusters that the rows already carry are used as they are. An unknown student gets no rows.
     """
     if "cluster_id" not in features.columns:
-        features = features.drop("cluster_name").join(checkpoint(engagement_profiles(features)), "student_id")
+        features = features.drop("cluster_name").join(engagement_profiles(features), "student_id")
     named = ["cluster_name"] if "cluster_name" in features.columns else []
     return matching(recommend(features, ["cluster_id"], carry=named), student_id=student_id)
 
 
 def recommend_within_cohorts(weekly: DataFrame, students: DataFrame) -> DataFrame:
     """Habits for every student from their closest classmates; each cohort is clustered on its own."""
-    profiles = checkpoint(profiles_within(with_cohort(weekly, students), ["cohort_id"]))
+    profiles = profiles_within(with_cohort(weekly, students), ["cohort_id"])
     clustered = weekly.drop("cohort_id", "cluster_id", "cluster_name").join(profiles, "student_id")
     return recommend(clustered, ["cohort_id", "cluster_id"], carry=["cluster_name"])

@@ -12,6 +12,7 @@ _ROWS_AT_ONCE = 512
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """An Arrow column of equally long lists, one per matrix row."""
     return np.asarray(pc.list_flatten(vectors)).reshape(len(vectors), -1)
 
 

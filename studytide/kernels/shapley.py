@@ -23,6 +23,7 @@ class Leaf(NamedTuple):
 
 
 def expected_value(leaves: Sequence[Leaf]) -> float:
+    """The score when no feature is known: the mean over the training rows."""
     return float(sum(leaf.value * leaf.shares.prod() for leaf in leaves))
 
 

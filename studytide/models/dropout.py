@@ -50,6 +50,8 @@ def training_history(spark: SparkSession, folder: str) -> list[dict]:
 
 @dataclass(frozen=True)
 class DropoutModel:
+    """Scores feature rows. ``version`` is stored with every prediction that it makes."""
+
     scaling: Scaling
     trees: GBTClassificationModel
     threshold: float = DEFAULT_THRESHOLD

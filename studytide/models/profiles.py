@@ -28,6 +28,7 @@ PROFILE_COUNTS = range(2, 7)
 
 
 def profile_names(k: int) -> list[str]:
+    """The names of ``k`` profiles, the most engaged first."""
     return [*PROFILE_NAMES[:k], *(f"Cluster {rank}" for rank in range(len(PROFILE_NAMES), k))]
 
 
@@ -58,6 +59,8 @@ class StudentVectors:
 
 @dataclass(frozen=True)
 class ProfileModel:
+    """Places students in profiles; ``cluster_id`` 0 is the most engaged."""
+
     scaling: Scaling
     clusters: Clustering
     silhouette: float | None = None

@@ -14,6 +14,8 @@ from studytide.operators.histograms import count_values, percentile, running_tot
 
 
 class FeatureScale(NamedTuple):
+    """The statistics of one feature. The defaults turn a null into 0 and change nothing else."""
+
     median: float = 0.0
     mean: float = 0.0
     deviation: float = 1.0

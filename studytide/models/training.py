@@ -36,6 +36,8 @@ ROWS_PER_TASK = (40_000, 1_000_000)
 
 
 class TreeSettings(NamedTuple):
+    """What the search varies. Each tree sees ``row_share`` of the rows, each split ``feature_share`` of features."""
+
     n_trees: int
     max_depth: int
     learning_rate: float
@@ -45,6 +47,8 @@ class TreeSettings(NamedTuple):
 
 
 class Trial(NamedTuple):
+    """One candidate of a search, numbered from 1."""
+
     number: int
     settings: TreeSettings
     validation_auc: float
@@ -90,6 +94,8 @@ class TrainingData:
 
 
 class Training(NamedTuple):
+    """A fitted model, what it was made from, and its ``metrics`` on the test rows."""
+
     model: DropoutModel
     data: TrainingData
     trials: list[Trial]
@@ -125,6 +131,7 @@ def draw_settings(trials: int, passes: int = DEFAULT_PASSES) -> list[TreeSetting
 
 
 def fit_trees(matrix: DataFrame, settings: TreeSettings) -> GBTClassificationModel:
+    """Boosted trees on a ``TrainingData.matrix``."""
     classifier = GBTClassifier(
         labelCol=LABEL,
         weightCol="weight",
@@ -156,10 +163,12 @@ def search(data: TrainingData, scaling: Scaling, candidates: Sequence[TreeSettin
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:
+    """The trial with the greatest validation ROC AUC; the earliest on ties."""
     return min(trials, key=lambda trial: (-trial.validation_auc, trial.number))
 
 
 def search_report(trials: Sequence[Trial]) -> dict:
+    """The best settings and all trials, as they are saved."""
     best = best_trial(trials)
     listed = [{**trial.settings._asdict(), "validation_auc": trial.validation_auc} for trial in trials]
     return {"settings": best.settings._asdict(), "validation_auc": best.validation_auc, "trials": listed}

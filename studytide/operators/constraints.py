@@ -62,6 +62,7 @@ UNIQUE_COLUMNS = {"students": ("email",)}
 
 
 def foreign_keys(table: str) -> list[Rule]:
+    """The rules of ``table`` that point to another table."""
     return [rule for rule in RULES[table] if rule.parent]
 
 
@@ -106,10 +107,13 @@ def with_reasons(
 
 
 def is_valid() -> Column:
+    """Whether ``with_reasons`` found no fault in the row."""
     return F.col("reasons") == ""
 
 
 class Screened(NamedTuple):
+    """Events parted by whether the event table would take them."""
+
     accepted: DataFrame
     refused: DataFrame
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from studytide.columns import BEHAVIOUR_FEATURES, MEASURES, TRENDS
 from studytide.functions.dates import week_label
 from studytide.functions.numeric import TICKS, clip, or_zero, ratio, round_ratio, ticks
-from studytide.operators.features import with_trends
+from studytide.operators.features import trended_week, with_trends
 from studytide.operators.histograms import count_values, running_totals
 from studytide.operators.weekly import distinct_weeks
 from studytide.session import checkpoint, small_frame
@@ -30,6 +30,8 @@ SCREEN_STEPS = 128
 
 
 class Periods(NamedTuple):
+    """A table's weeks in order: those that form the baseline, and the rest."""
+
     baseline: list[date]
     later: list[date]
 
@@ -39,16 +41,25 @@ class Periods(NamedTuple):
 
 
 def periods_of(weekly: DataFrame, baseline_weeks: int = BASELINE_WEEKS) -> Periods:
+    """The first ``baseline_weeks`` weeks that have rows are the baseline."""
     weeks = distinct_weeks(weekly)
     return Periods(weeks[:baseline_weeks], weeks[baseline_weeks:])
 
 
 def monitored_rows(weekly: DataFrame, students: DataFrame) -> DataFrame:
     """The weekly rows of known students, with trends if they have none yet."""
-    trended = weekly if set(TRENDS) <= set(weekly.columns) else with_trends(weekly)
+    trended = weekly if _has_trends(weekly) else with_trends(weekly)
     return trended.join(students.select("student_id"), "student_id")
 
 
+def compared_rows(weekly: DataFrame, students: DataFrame, baseline: Sequence[date], week: date | None) -> DataFrame:
+    """At least those ``monitored_rows`` that lie in the first weeks, ``baseline``, or in ``week``."""
+    if baseline and week > baseline[-1] and not _has_trends(weekly):
+        first_weeks = with_trends(weekly.where(F.col("week_start") <= baseline[-1]))
+        weekly = first_weeks.unionByName(trended_week(weekly, week))
+    return monitored_rows(weekly, students)
+
+
 def drift_of_week(
     rows: DataFrame, baseline: Sequence[date], week: date | None, features: Sequence[str] = BEHAVIOUR_FEATURES
 ) -> DataFrame:
@@ -116,6 +127,10 @@ def kolmogorov_p_value(statistic: Column) -> Column:
     return F.when(statistic < 0.2, 1.0).otherwise(clip(series, 0, 1))
 
 
+def _has_trends(weekly: DataFrame) -> bool:
+    return set(TRENDS) <= set(weekly.columns)
+
+
 def _in_millionths(features: Sequence[str]) -> dict[str, Column]:
     return {name: F.expr(f"rint(double(`{name}`) * {_MILLIONTHS})") for name in features}
 

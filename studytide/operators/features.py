@@ -1,5 +1,7 @@
 """Turning weekly measures into the model's features and label."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -7,10 +9,12 @@ from studytide.columns import CORE_MEASURES, LABEL, MODEL_FEATURES, STUDENT_WEEK
 from studytide.functions.numeric import TICKS, or_zero, ratio, ticks
 from studytide.functions.risk import dropped_out, drops_out_from, fixed_risk_level
 from studytide.functions.text import json_snapshot, recode
+from studytide.operators.joins import Lookup
 from studytide.operators.ordering import top_per_key
 from studytide.sources.schemas import FEATURE_STORE, MEASURE_TYPES, WEEKLY_MEASURES, conform
 
 TREND_ROWS = 4
+LOOKBACK_WEEKS = 6
 # What is assumed about a student when the attribute, or the whole student, is unknown.
 ATTRIBUTE_DEFAULTS = {
     "cohort_id": 1,
@@ -51,6 +55,21 @@ def with_trends(weekly: DataFrame) -> DataFrame:
     return weekly.withColumns(in_ticks).withColumns(trends | deltas).drop(*in_ticks)
 
 
+def trended_week(weekly: DataFrame, week: date) -> DataFrame:
+    """The rows of one week as ``with_trends`` gives them, without shuffling the whole history.
+
+    Most students have their previous rows within the last few weeks. Older rows are fetched only
+    for those who do not.
+    """
+    start, in_week = F.col("week_start"), F.col("week_start") == week
+    horizon = week - timedelta(weeks=LOOKBACK_WEEKS)
+    recent = weekly.where(start.between(horizon, week))
+    seen = recent.groupBy("student_id").agg(F.bool_or(in_week).alias("wanted"), F.count("*").alias("n"))
+    short = Lookup(seen.where(f"wanted AND n < {TREND_ROWS}").select("student_id"), ["student_id"])
+    older = short.join(weekly.where(start < horizon), "left_semi")
+    return with_trends(recent.unionByName(older)).where(in_week)
+
+
 def has_dropout_dates(weekly: DataFrame, students: DataFrame) -> bool:
     """Whether any student with a weekly row has a dropout date. Some sources record none."""
     if "dropout_date" not in students.columns:

@@ -11,6 +11,8 @@ from studytide.operators.predictions import newest_first, with_latest_risk
 
 @dataclass(frozen=True)
 class Listing:
+    """The ``rows`` that match a request, and the ``order`` in which they are served."""
+
     rows: DataFrame
     order: Order
     page_size: int

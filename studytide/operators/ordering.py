@@ -20,6 +20,8 @@ MAX_INLINE_CODES = 100
 
 
 class Numbered(NamedTuple):
+    """Rows that have been numbered, and how many numbers were given out."""
+
     rows: DataFrame
     total: int
 

@@ -37,6 +37,7 @@ NOMINAL_SCORES = {
 
 
 def latest_week(weekly: DataFrame) -> date | None:
+    """The greatest ``week_start``, as a value, so that a filter on it reaches the scan."""
     return weekly.agg(F.max("week_start")).first()[0]
 
 

@@ -73,7 +73,8 @@ def risk_group_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behaviour_lead_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cohort, how each behaviour goes with a higher score in the student's next recorded week."""
-    correlations = recommendations.lead_correlations(_cohort_rows(spark, data_dir), ["cohort_id"])
+    gains = recommendations.with_gains(_cohort_rows(spark, data_dir))
+    correlations = recommendations.lead_correlations(gains, ["cohort_id"])
     return correlations.dropna(subset=["correlation"]).withColumn("correlation", rounded("correlation", 4))
 
 

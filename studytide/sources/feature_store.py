@@ -18,6 +18,7 @@ _PREFIX = "weekly_features_"
 
 
 def feature_store(spark: SparkSession, folder: str, source: str) -> Table:
+    """The store of ``source`` in ``folder``, for writing."""
     path = f"{folder}/{_PREFIX}{source}"
     return Table(spark, path, FEATURE_STORE, STUDENT_WEEK, partition_by=("week_start",))
 

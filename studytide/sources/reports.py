@@ -16,6 +16,7 @@ SUMMARY_FILE = "summary.json"
 def write_report(
     spark: SparkSession, folder: str, summary: dict, tables: Mapping[str, DataFrame] | None = None
 ) -> None:
+    """Publish a report in ``folder``. Readers see the earlier one until all of it is written."""
     with new_version(spark, folder) as path:
         writes = (partial(rows.write.parquet, f"{path}/{name}") for name, rows in (tables or {}).items())
         concurrently(spark, *writes)
@@ -23,10 +24,12 @@ def write_report(
 
 
 def read_summary(spark: SparkSession, folder: str) -> dict:
+    """The summary of the newest report in ``folder``."""
     return files.read_json(spark, f"{_published(spark, folder)}/{SUMMARY_FILE}")
 
 
 def read_report_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table of the newest report in ``folder``."""
     return spark.read.parquet(f"{_published(spark, folder)}/{name}")
 
 

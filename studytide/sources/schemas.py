@@ -223,6 +223,7 @@ FORECASTS = {
 
 
 def ddl(schema: Schema) -> str:
+    """``schema`` as Spark's readers take it."""
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
 
 

@@ -39,6 +39,8 @@ FOLDS = (Kind.FOLDED_APPENDS, Kind.FOLDED_UPSERTS)
 
 
 class Version(NamedTuple):
+    """One write to a destination; ``batch`` is empty if it was given no name."""
+
     number: int
     kind: Kind
     batch: str

@@ -15,7 +15,7 @@ from studytide.operators.cohorts import with_cohort
 from studytide.operators.constraints import screen_events
 from studytide.operators.features import trend_window, with_trends
 from studytide.operators.weekly import TALLIES, distinct_weeks, event_facts, tally_facts, with_measures
-from studytide.session import cached, concurrently
+from studytide.session import checkpoint, concurrently
 from studytide.sources.schemas import WEEKLY_MEASURES
 from studytide.sources.table import Table
 from studytide.sources.warehouse import Tables, Warehouse
@@ -71,10 +71,10 @@ class _TallyJob(StreamJob):
     def process(self, rows: DataFrame, batch: str) -> None:
         facts = event_facts(rows)
         in_weeks = F.col("week_start").isin(distinct_weeks(facts))
-        with cached(not_yet_stored(self._seen, facts, ["event_id"], in_weeks).distinct()) as new:
-            self.add(tally_facts(new, F.lit(1)), in_weeks, batch)
-            # Written last: until it succeeds, a replay finds the same events to be new.
-            self._seen.append(new, batch)
+        new = checkpoint(not_yet_stored(self._seen, facts, ["event_id"], in_weeks).distinct())
+        self.add(tally_facts(new, F.lit(1)), in_weeks, batch)
+        # Written last: until it succeeds, a replay finds the same events to be new.
+        self._seen.append(new, batch)
 
 
 class WeeklyMeasures(_TallyJob):
@@ -117,13 +117,15 @@ class CohortEngagement(_TallyJob):
         self._counted = self._own_table("counted_students", {"student_id": "bigint", "week_start": "date"})
 
     def add(self, tallies: DataFrame, in_weeks: Column, batch: str) -> None:
+        # A student adds to a week's active students only the first time they appear in it.
         counted = stored_for(self._counted, tallies, STUDENT_WEEK, in_weeks).withColumn("active_students", F.lit(0))
         members = with_cohort(tallies, self.parents["students"]).join(counted, list(STUDENT_WEEK), "left")
-        with cached(members.fillna({"active_students": 1})) as increments:
-            sums = _added_up(self.table.read().where(in_weeks), increments, _COHORT_WEEK, _COHORT_SUMS)
-            means = {
-                "avg_logins": ratio("login_count", "active_students"),
-                "avg_time_min": ratio("login_seconds", F.col("active_students") * 60),
-            }
-            self.table.upsert(sums.where("touched").withColumns(means), batch)
-            self._counted.append(increments.where("active_students = 1"), batch)
+        members = members.fillna({"active_students": 1})
+        increments = checkpoint(members.select("student_id", *_COHORT_WEEK, *_COHORT_SUMS))
+        sums = _added_up(self.table.read().where(in_weeks), increments, _COHORT_WEEK, _COHORT_SUMS)
+        means = {
+            "avg_logins": ratio("login_count", "active_students"),
+            "avg_time_min": ratio("login_seconds", F.col("active_students") * 60),
+        }
+        self.table.upsert(sums.where("touched").withColumns(means), batch)
+        self._counted.append(increments.where("active_students = 1"), batch)

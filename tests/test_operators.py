@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from studytide.operators import histograms, joins, ordering
 from studytide.operators.audits import duplicate_keys
+from studytide.operators.clustering import SEED_SAMPLE
+from studytide.operators.features import trended_week, with_trends
 from studytide.operators.histograms import percentile, running_totals
 from studytide.operators.joins import Lookup
 from studytide.operators.listings import list_alerts, list_predictions, list_students
@@ -16,6 +18,7 @@ from studytide.operators.splits import split_sizes
 from studytide.operators.weekly import expand_to_events, measures_from_totals, trailing_events, weekly_measures
 from studytide.session import small_frame
 from tests.comparing import assert_same_rows, to_pandas
+from tests.odd_tables import WEEKS
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -96,6 +99,12 @@ def test_measures_from_totals_equal_those_of_the_expanded_events(odd):
     assert_same_rows(measures_from_totals(odd["weekly_features"]), weekly_measures(identified))
 
 
+@pytest.mark.parametrize("week", [WEEKS[1], WEEKS[20], WEEKS[-1]])
+def test_the_trends_of_one_week_equal_those_from_the_whole_history(odd, week):
+    weekly = odd["weekly_features"]
+    assert_same_rows(trended_week(weekly, week), with_trends(weekly).where(F.col("week_start") == week))
+
+
 def test_recent_weeks_are_filtered_in_the_scan_which_skips_payloads(odd, capsys):
     plan = plan_of(weekly_measures(trailing_events(odd["lms_events"], 2)), capsys)
     assert "GreaterThanOrEqual(event_ts" in plan and "metadata" not in plan
@@ -103,3 +112,8 @@ def test_recent_weeks_are_filtered_in_the_scan_which_skips_payloads(odd, capsys)
 
 def test_latest_predictions_are_thinned_before_the_shuffle(odd, capsys):
     assert "row_number(), 1, Partial" in plan_of(latest_predictions(odd["predictions"]), capsys)
+
+
+def test_the_seed_sample_is_small_enough_to_be_drawn_before_the_shuffle(odd, capsys):
+    sample = ordering.top_per_key(odd["students"], ["cohort_id"], ["student_id"], SEED_SAMPLE)
+    assert f"row_number(), {SEED_SAMPLE}, Partial" in plan_of(sample, capsys)

@@ -174,3 +174,15 @@ def test_a_database_table_is_read_in_key_ranges(spark, odd):
     assert_same_rows(Database(session, "jdbc:made-up", connections=4)["cohorts"], odd["cohorts"])
     ranges = {"partitionColumn": "cohort_id", "lowerBound": 3, "upperBound": 90, "numPartitions": 4}
     assert ranges.items() <= options.call_args.kwargs.items()
+
+
+@pytest.mark.parametrize(("truncate", "mode"), [(False, "append"), (True, "overwrite")])
+def test_a_database_gets_only_the_columns_that_its_table_has(truncate, mode):
+    session, rows = MagicMock(), MagicMock(columns=["alert_id", "message", "prediction_id"])
+    session.read.format().options().load().columns = ["alert_id", "message", "created_at"]
+    writer = rows.select.return_value.write.format.return_value
+    writer.options.return_value = writer
+    Database(session, "jdbc:made-up").write("alerts", rows, truncate=truncate)
+    rows.select.assert_called_once_with("alert_id", "message")
+    writer.mode.assert_called_once_with(mode)
+    assert writer.options.call_args_list[0].kwargs["truncate"] == truncate
