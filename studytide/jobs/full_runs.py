@@ -57,9 +57,10 @@ def run_platform(
     tables, reports = project.warehouse, project.reports_dir
 
     def load() -> int:
+        accounts = load_export(export_dir, tables, truncate=True)
         for derived in LAYOUTS.keys() - EXPORTED_TABLES:
             tables.table(derived).truncate()
-        return sum(account.rows_loaded for account in load_export(export_dir, tables, truncate=True))
+        return sum(account.rows_loaded for account in accounts)
 
     def features() -> int:
         return build_features(tables, project.features_dir, warehouse=tables).summary.n_rows

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studytide.errors import MissingInputError
 from studytide.functions.numeric import or_zero
 from studytide.operators.constraints import (
     UNIQUE_COLUMNS,
@@ -60,10 +61,13 @@ def load_export(input_dir: str, warehouse: Warehouse, *, truncate: bool = False)
     """Check the CSV files in ``input_dir`` and append them, or replace the tables with ``truncate``.
 
     Copies of a row are dropped, and a row that breaks a rule goes to the table's rejects with its
-    reasons. A file is stored under its fingerprint, so loading it again adds nothing.
+    reasons. A file is stored under its fingerprint, so loading it again adds nothing. A missing file
+    is skipped; if all are missing, the folder is taken to be wrong and no table is touched.
     """
     spark = warehouse.spark
     deliveries = for_each(spark, partial(_parse, input_dir, warehouse), EXPORTED_TABLES)
+    if not any(deliveries.values()):
+        raise MissingInputError(f"{input_dir} holds no CSV of {', '.join(EXPORTED_TABLES)}.")
     if truncate:
         for name in reversed(EXPORTED_TABLES):
             warehouse.table(name).truncate()

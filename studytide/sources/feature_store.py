@@ -10,7 +10,7 @@ from studytide.errors import MissingInputError
 from studytide.sources import files
 from studytide.sources.schemas import FEATURE_STORE
 from studytide.sources.table import Table
-from studytide.sources.versions import current_path
+from studytide.sources.versions import current_path, live_versions
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +43,8 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     current = current_path(spark, path)
     if current is None:
         raise MissingInputError(f"No feature store at {path}. Run the feature job first.")
+    if len(live_versions(spark, path)) > 1:
+        raise ValueError(f"{path} is a table with appends or upserts. Compact it to read it as a feature store.")
     rows = spark.read.parquet(current)
     floats = {name: F.nanvl(name, F.lit(None)) for name, kind in rows.dtypes if kind in ("float", "double")}
     return rows.withColumns(floats | {"week_start": F.col("week_start").cast("date")})

@@ -10,6 +10,7 @@ from tests.comparing import data_folder
 # Tests run many tiny jobs, for which starting up matters more than peak speed.
 QUICK_START = {
     "spark.sql.shuffle.partitions": "3",
+    "spark.buffer.pageSize": "1m",
     "spark.ui.showConsoleProgress": "false",
     "spark.log.level": "ERROR",
     "spark.driver.memory": "4g",

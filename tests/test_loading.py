@@ -2,6 +2,7 @@
 
 import pytest
 
+from studytide.errors import MissingInputError
 from studytide.jobs.deletion import delete_cascading
 from studytide.jobs.loading import EXPORTED_TABLES, load_export, quarantine_events
 from studytide.operators import joins
@@ -73,6 +74,13 @@ def test_a_later_export_adds_only_new_keys_unless_truncating(warehouse, tmp_path
     assert warehouse["students"].count() == 3 and reasons(warehouse, "students") == []
 
 
+def test_a_wrong_input_folder_empties_nothing(odd, warehouse, tmp_path):
+    warehouse.table("cohorts").replace(odd["cohorts"])
+    with pytest.raises(MissingInputError):
+        load_export(str(tmp_path / "mistyped"), warehouse, truncate=True)
+    assert_same_rows(warehouse["cohorts"], odd["cohorts"])
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1000, joins.BROADCAST_BYTES])
 def test_every_event_lands_on_exactly_one_side(odd, warehouse, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)

@@ -135,6 +135,10 @@ def test_another_feature_store_stands_in_for_a_missing_one(spark, tmp_path):
     found = read_features(spark, find_feature_store(spark, str(tmp_path), "degree"))
     assert found.select(*row.columns).collect() == [(1, date(2025, 1, 6), None)]
 
+    feature_store(spark, str(tmp_path), "vle").upsert(row)
+    with pytest.raises(ValueError, match="Compact it"):
+        read_features(spark, find_feature_store(spark, str(tmp_path), "vle"))
+
 
 def deliver(folder, column, values, cuts):
     folder.mkdir()
