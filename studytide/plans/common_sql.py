@@ -45,7 +45,7 @@ def monday(instant: str) -> str:
 def trended(source: str) -> str:
     return f"""SELECT *,
         {each(FOUR_MEASURES, "avg(@) OVER (w ROWS 3 PRECEDING)::DOUBLE AS @_trend4")},
-        {each(FOUR_MEASURES, "(@ - lag(@) OVER w)::DOUBLE AS @_delta")}
+        {each(FOUR_MEASURES, "(@::DECIMAL(18, 4) - lag(@::DECIMAL(18, 4)) OVER w)::DOUBLE AS @_delta")}
     FROM {source} WINDOW w AS (PARTITION BY student_id ORDER BY week_start)"""
 
 
