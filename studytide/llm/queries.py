@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytide.llm.decontamination import find_leaks
+from studytide.llm.frames import settle
+from studytide.llm.licenses import scan_licenses
 from studytide.llm.packing import pack_pieces, token_pieces
 from studytide.llm.quality import judge_quality
+from studytide.llm.sharding import SlotMap, as_records, assign_shards, plan_shards
 from studytide.llm.simhash import near_duplicate_groups
 from studytide.llm.substrings import repeated_spans
+from studytide.session import scratch_folder
+
+N_SHARDS = 24
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,6 +46,26 @@ def pattern_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(read_table(spark, data_dir, "documents"))
 
 
+def slot_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its shard out of 24 with near equal bytes, and its place there, by a stored slot map."""
+    checksum = F.crc32(F.coalesce("record.text", F.lit("")).cast("binary")).alias("text_crc32")
+    records = as_records(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    records, folder = settle(records.withColumn("record", F.struct("record.doc_id", checksum))), scratch_folder(spark)
+    plan_shards(records, N_SHARDS).save(spark, folder)
+    slot_map = SlotMap.load(spark, folder)
+    return assign_shards(records, slot_map).select(
+        "record.doc_id",
+        "size",
+        "record.text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+        F.lit(slot_map.version).alias("map_version"),
+    )
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its size and repetition, and whether it is kept."""
     judged = judge_quality(read_table(spark, data_dir, "documents"))
@@ -47,6 +73,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*base, "n_repeat_spans", "covered_fraction", "longest_repeat")
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the known licences that it or one of its paragraphs or lines spells out."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its fingerprint in hexadecimal and the least id among its near duplicates."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))

@@ -44,7 +44,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     assert tuples(corpus_pipeline.run(spark, folder)) == tuples(packing_manifest(docs))
 
 
-@pytest.mark.parametrize(("number", "rows_left"), enumerate([0, 1, 4, 4, 4]))
+@pytest.mark.parametrize(("number", "rows_left"), list(enumerate([0, 1, 4, 4, 4])))
 def test_every_stage_takes_null_empty_and_no_rows(spark, folder, number, rows_left):
     _, apply_stage = corpus_pipeline.STAGES[number]
     docs = with_clashing_columns(documents(spark, [(1, None), (1, None), (2, ""), (None, None)]))
