@@ -52,38 +52,46 @@ def term_lists(texts: pa.Array) -> pa.ListArray:
 
 
 class LeakFinder:
-    """Holds entries with their ``terms`` and ``impacts``, and their items' ``question`` and ``answer``."""
+    """Holds items with their ``postings`` and the terms of their ``question`` and ``answer``."""
 
     def __init__(self, items: pa.Table, rules: LeakRules):
-        self.items, self.rules = items, rules
+        self.item_ids, self.rules = items["item_id"].to_pylist(), rules
         postings = items["postings"].combine_chunks()
-        parts, terms, impacts = postings.flatten().flatten()
+        parts, terms, impacts = map(postings.flatten().field, ("part", "term", "impact"))
+        terms, impacts = terms.cast(pa.large_binary()).dictionary_encode(), impacts.to_numpy()
         places = pc.list_parent_indices(postings).to_numpy() << 32 | parts.to_numpy()
         entry_places, entries = np.unique(places, return_inverse=True)
-        terms = terms.cast(pa.large_binary()).dictionary_encode()
-        self.item_of_entry, self.vocabulary = (entry_places >> 32).tolist(), terms.dictionary
-        self.index = BlockMaxIndex(terms.indices.to_numpy(), entries, impacts.to_numpy())
+        # Entries with few terms have the greatest impacts, and are numbered first.
+        in_turn = np.argsort(-np.bincount(entries, impacts**2))
+        self.item_of_entry, self.vocabulary = (entry_places[in_turn] >> 32).tolist(), terms.dictionary
+        self.index = BlockMaxIndex(terms.indices.to_numpy(), np.argsort(in_turn)[entries], impacts)
+        lists = (items[part].combine_chunks() for part in ("question", "answer"))
+        self.parts = [(self._codes(part.values), part.offsets.to_numpy()) for part in lists]
 
     def find(self, texts: pa.Array) -> pa.ListArray:
         """The leaked items of each text."""
         words, stride = terms_of(texts), self.rules.entry_terms
-        codes = pc.fill_null(pc.index_in(words.values, self.vocabulary), -1).to_numpy()
+        codes = self._codes(words.values)
         n_passages = np.maximum(-(-np.diff(words.first) // stride) - 1, 1)
-        text_of, number = ragged(n_passages)
+        text_of, number = (column.tolist() for column in ragged(n_passages))
 
         retrieved = defaultdict(list)
         for passage, entry, score in self.index.search(*self._queries(codes, words, n_passages), self.rules.min_score):
             retrieved[text_of[passage], self.item_of_entry[entry]].append((score, number[passage]))
 
-        leaks = [[] for _ in texts]
+        leaks = [[] for _ in range(len(texts))]
         for (text, item), hits in retrieved.items():
-            terms = words.values[words.first[text] : words.first[text + 1]].cast(pa.large_string())
-            around = [terms[max(n - 1, 0) * stride : (n + 3) * stride].to_pylist() for n in {n for _, n in hits}]
-            overlaps = [self._overlap(self.items[part][item].as_py(), around) for part in ("question", "answer")]
+            own = codes[words.first[text] : words.first[text + 1]]
+            around = [own[max(n - 1, 0) * stride : (n + 3) * stride].tolist() for n in {n for _, n in hits}]
+            overlaps = [self._overlap(terms[at[item] : at[item + 1]].tolist(), around) for terms, at in self.parts]
             if all(overlap is None or overlap >= self.rules.min_overlap for overlap in overlaps):
-                leaks[text].append((self.items["item_id"][item].as_py(), max(hits)[0], *overlaps))
+                leaks[text].append((self.item_ids[item], max(hits)[0], *overlaps))
         return pa.array(leaks, pa.list_(LEAK))
 
+    def _codes(self, terms: pa.Array) -> np.ndarray:
+        """Each term's number in the index, or -1."""
+        return pc.fill_null(pc.index_in(terms.cast(pa.large_binary()), self.vocabulary), -1).to_numpy()
+
     def _queries(self, codes: np.ndarray, words: Words, n_passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a passage and an indexed term in it."""
         places = np.flatnonzero(codes >= 0)
@@ -94,7 +102,7 @@ class LeakFinder:
         pairs = pairs[run_starts(pairs)]
         return pairs >> 32, pairs & 0xFFFFFFFF
 
-    def _overlap(self, part: Sequence[str], passages: Sequence[Sequence[str]]) -> float | None:
+    def _overlap(self, part: Sequence[int], passages: Sequence[Sequence[int]]) -> float | None:
         if not part:
             return None
         size = min(self.rules.gram_terms, len(part))
@@ -103,5 +111,5 @@ class LeakFinder:
         return len({start + step for start in starts for step in range(size)}) / len(part)
 
 
-def _grams(terms: Sequence[str], size: int) -> zip:
+def _grams(terms: Sequence[int], size: int) -> zip:
     return zip(*(terms[skip:] for skip in range(size)), strict=False)

@@ -5,7 +5,7 @@ The cursors of many queries lie in one array and all take their steps together.
 
 import numpy as np
 
-from studytide.llm.kernels.arrays import ragged, run_starts
+from studytide.llm.kernels.arrays import offsets_of, ragged, run_starts
 
 BLOCK_POSTINGS = 32
 # Bounds are summed in another order than scores; this keeps rounding from pruning a hit.
@@ -15,9 +15,10 @@ Hit = tuple[int, int, float]
 
 
 class BlockMaxIndex:
-    """Posting lists ordered by entry, with the greatest impact of each list and each of its blocks.
+    """Posting lists ordered by entry, with the greatest impact in each block and in each list's remainder.
 
-    Terms and entries are numbered from 0. Every list ends with a posting for the entry ``self.end``.
+    Terms and entries are numbered from 0. Every list ends with a block of just one posting, for the
+    entry ``self.end``. Bounds tighten fastest if entries with great impacts have the low numbers.
     """
 
     def __init__(self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray, block: int = BLOCK_POSTINGS):
@@ -25,58 +26,72 @@ class BlockMaxIndex:
         keys = np.concatenate([self._key(terms, entries), self._key(np.arange(n_terms), self.end)])
         order = np.argsort(keys)
         self.keys, self.impact = keys[order], np.concatenate([impacts, np.zeros(n_terms)])[order]
-        self.term, self.entry = np.divmod(self.keys, self.end + 1)
-        self.list_start = np.flatnonzero(run_starts(self.term))
-        self.list_max = np.maximum.reduceat(self.impact, self.list_start)
-        block_start = np.flatnonzero(ragged(np.bincount(self.term))[1] % block == 0)
+        term, self.entry = np.divmod(self.keys, self.end + 1)
+        self.list_start = np.flatnonzero(run_starts(term))
+        levels, level = np.unique(self.impact, return_inverse=True)
+        self.rest_max = levels[np.maximum.accumulate((level - term * len(levels))[::-1])[::-1] % len(levels)]
+
+        opens_block = (ragged(np.bincount(term))[1] % block == 0) | (self.entry == self.end)
+        block_start, self.block_of = np.flatnonzero(opens_block), np.cumsum(opens_block) - 1
         self.block_max = np.maximum.reduceat(self.impact, block_start)
         self.block_last = np.maximum.reduceat(self.entry, block_start)
-        self.block_keys = self._key(self.term[block_start], self.block_last)
+        self.block_keys = self._key(term[block_start], self.block_last)
 
     def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> list[Hit]:
         """Every (query, entry, score) that reaches a positive ``threshold``, given each query's distinct terms."""
         hits, cursors = [], self.list_start[terms]
-        while True:
+        while len(cursors):
             order = np.argsort(self._key(queries, self.entry[cursors]), kind="stable")
             queries, cursors = queries[order], cursors[order]
-            pivots = self._pivots(queries, cursors, threshold)
-            alive = (pivots < self.end) & (self.entry[cursors] < self.end)
-            if not alive.any():
-                return hits
+            entries, starts = self.entry[cursors], np.flatnonzero(run_starts(queries))
+            sizes = np.diff(starts, append=len(cursors))
+
+            # A query's pivot is the first entry at which its lists' maxima add up to the threshold.
+            running = np.concatenate([[0], np.cumsum(self.rest_max[cursors])])
+            reached = np.maximum(np.searchsorted(running, running[starts] + threshold - _SLACK) - 1, starts)
+            has_pivot = reached < starts + sizes
+            pivots = np.where(has_pivot, entries.take(reached, mode="clip"), -1)
+            leads = entries <= np.repeat(pivots, sizes)
+            leading, n_leading = np.flatnonzero(leads), np.add.reduceat(leads, starts)
+            next_list = np.where(n_leading < sizes, entries.take(starts + n_leading, mode="clip"), self.end)
+
+            pivots, asking = pivots[has_pivot], queries[starts[has_pivot]]
+            moved, scores = self._try(cursors[leading], n_leading[has_pivot], pivots, next_list[has_pivot], threshold)
+            found = np.flatnonzero(scores >= threshold)
+            hits += zip(asking[found].tolist(), pivots[found].tolist(), scores[found].tolist(), strict=True)
+
+            cursors[leading] = moved
+            alive = np.flatnonzero(np.repeat(has_pivot, sizes) & (self.entry[cursors] < self.end))
             queries, cursors = queries[alive], cursors[alive]
-            hits += self._advance(queries, cursors, pivots[alive], threshold)
-
-    def _pivots(self, queries: np.ndarray, cursors: np.ndarray, threshold: float) -> np.ndarray:
-        """For each cursor, its query's first entry at which the lists' maxima add up to the threshold."""
-        starts = np.flatnonzero(run_starts(queries))
-        sizes = np.diff(starts, append=len(cursors))
-        running = np.concatenate([[0], np.cumsum(self.list_max[self.term[cursors]])])
-        reached = np.maximum(np.searchsorted(running, running[starts] + threshold - _SLACK) - 1, starts)
-        pivots = np.where(reached < starts + sizes, self.entry[cursors.take(reached, mode="clip")], self.end)
-        return np.repeat(pivots, sizes)
-
-    def _advance(self, queries: np.ndarray, cursors: np.ndarray, pivots: np.ndarray, threshold: float) -> list[Hit]:
-        """Score each pivot that the block maxima allow, else skip to the end of a block; moves ``cursors``."""
-        leading = np.flatnonzero(self.entry[cursors] <= pivots)
-        terms, pivots, first = self.term[cursors[leading]], pivots[leading], run_starts(queries[leading])
-        starts, owner = np.flatnonzero(first), np.cumsum(first) - 1
-        wanted = self._key(terms, pivots)
-        blocks = np.searchsorted(self.block_keys, wanted)
+        return hits
+
+    def _try(
+        self, cursors: np.ndarray, sizes: np.ndarray, pivots: np.ndarray, next_list: np.ndarray, threshold: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Score each pivot that the block maxima allow, else skip to the end of a block.
+
+        Returns the ``cursors`` moved past the pivot, and the scores, which are 0 where pruned.
+        """
+        owner, starts = np.repeat(np.arange(len(sizes)), sizes), offsets_of(sizes)[:-1]
+        wanted = pivots[owner]
+        blocks = _seek(self.block_of[cursors], wanted, self.block_last, self.block_keys)
         promising = np.add.reduceat(self.block_max[blocks], starts) >= threshold - _SLACK
 
         probed = np.flatnonzero(promising[owner])
-        postings = np.searchsorted(self.keys, wanted[probed])
-        scores = np.bincount(owner[probed], self.impact[postings] * (self.keys[postings] == wanted[probed]))
-        scored = np.flatnonzero(scores >= threshold)
+        postings = cursors[probed] = _seek(cursors[probed], wanted[probed], self.entry, self.keys)
+        scores = np.bincount(owner[probed], self.impact[postings] * (self.entry[postings] == wanted[probed]))
 
-        following = leading[np.roll(first, -1)] + 1
-        has_more = np.append(queries, -1)[following] == queries[following - 1]
-        next_list = np.where(has_more, self.entry[cursors.take(following, mode="clip")], self.end)
         skipped = np.minimum(np.minimum.reduceat(self.block_last[blocks], starts) + 1, next_list)
-        targets = np.where(promising, pivots[starts] + 1, skipped)
-        cursors[leading] = np.searchsorted(self.keys, self._key(terms, targets[owner]))
-        found = queries[leading[starts[scored]]], pivots[starts[scored]], scores[scored]
-        return list(zip(*(column.tolist() for column in found), strict=True))
+        return _seek(cursors, np.where(promising, pivots + 1, skipped)[owner], self.entry, self.keys), scores
 
     def _key(self, major: np.ndarray, entries: np.ndarray | int) -> np.ndarray:
         return major.astype(np.int64, copy=False) * (self.end + 1) + entries
+
+
+def _seek(places: np.ndarray, targets: np.ndarray, entries: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """From each place, the first in its list whose entry reaches the target. Most need one step at most."""
+    places = places + (entries[places] < targets)
+    short = targets - entries[places]
+    behind = np.flatnonzero(short > 0)
+    places[behind] = np.searchsorted(keys, keys[places[behind]] + short[behind])
+    return places
