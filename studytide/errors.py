@@ -7,3 +7,7 @@ class NoDataError(RuntimeError):
 
 class MissingInputError(FileNotFoundError):
     """A file, table or saved model that a job needs does not exist."""
+
+
+class WrongSourceError(ValueError):
+    """A model or feature store belongs to another source, with other people. Nothing was written."""

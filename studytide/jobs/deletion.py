@@ -31,7 +31,8 @@ def delete_cascading(source: Tables, requests: Mapping[str, DataFrame], target:
     """Write all seven tables to ``target`` without the requested rows, and count the changes per table.
 
     ``requests`` gives, per table, a frame with the keys to delete. Rows that cannot exist without a
-    deleted row go with it; others lose their link to it. ``target`` may be ``source`` itself.
+    deleted row go with it; others lose their link to it. ``target`` may be ``source`` itself. No other
+    value changes, and the deleted students' rejected rows go too.
     """
     if unknown := set(requests) - set(RULES):
         raise ValueError(f"Cannot delete from {sorted(unknown)}.")
@@ -45,11 +46,19 @@ def delete_cascading(source: Tables, requests: Mapping[str, DataFrame], target:
 
     spark = target.spark
     doomed = for_each(spark, existing, requests)
+    if "students" in requests:
+        _purge_rejects(target, Lookup(requests["students"].select("student_id").distinct(), ["student_id"]))
     tallies = [tally for step in DELETE_STEPS for tally in for_each(spark, rewrite, step).values()]
     counts = ", ".join(f"{name} bigint" for name in _Tally._fields[1:])
     return small_frame(spark, tallies, f"table_name string, {counts}")
 
 
+def _purge_rejects(warehouse: Warehouse, students: Lookup) -> None:
+    for rejects in map(warehouse.rejects, ("students", "lms_events")):
+        if rejects.partitions():
+            rejects.rewrite(students.join(rejects.read(), "left_anti"))
+
+
 def _rewrite(rows: DataFrame, name: str, doomed: Mapping[str, Lookup], target: Warehouse) -> _Tally:
     deleted, nulled, cleared = F.lit(False), F.lit(False), {}
     if name in doomed:

@@ -4,15 +4,15 @@ import logging
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studytide.columns import STUDENT_WEEK, TIME_ORDER
+from studytide.columns import LABEL, PLATFORM, STUDENT_WEEK, TIME_ORDER
 from studytide.errors import NoDataError
 from studytide.functions.numeric import or_zero
 from studytide.jobs.ingest import degree_files, ingest_degree, ingest_vle, vle_files
-from studytide.operators.features import feature_rows, has_dropout_dates, summarise
-from studytide.operators.ordering import number_rows
+from studytide.operators.features import feature_rows, has_dropout_dates
+from studytide.operators.ordering import Numbered, number_in_place
 from studytide.operators.weekly import latest_week, measures_from_totals, trailing_events, weekly_measures
 from studytide.session import checkpoint, concurrently
 from studytide.sources.database import Database
@@ -23,17 +23,25 @@ from studytide.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-PLATFORM = "platform"
 # Per outside source: where its ingested files lie, and the job that writes them.
 OUTSIDE_SOURCES = {"degree": (degree_files, ingest_degree), "vle": (vle_files, ingest_vle)}
 SOURCES = (PLATFORM, *OUTSIDE_SOURCES)
 
 
+class FeatureSummary(NamedTuple):
+    """The size, coverage and label share of a feature store."""
+
+    n_rows: int
+    n_students: int
+    n_weeks: int
+    label_rate: float
+
+
 class FeatureRun(NamedTuple):
-    """The written feature store, and its size, coverage and label share."""
+    """The written feature store, and what it holds."""
 
     store: Table
-    summary: Row
+    summary: FeatureSummary
 
 
 def build_features(
@@ -59,18 +67,19 @@ def build_features(
         students = inputs["students"]
     else:
         measures, students = _outside_source(inputs, source, raw_dir or f"{output_dir}/raw", weeks_back)
-    weekly = checkpoint(measures)
-    if weekly.isEmpty():
+    weekly, n_rows = _with_ids(measures)
+    if not n_rows:
         raise NoDataError(f"Source {source!r} has no events to build features from.")
 
     store = feature_store(inputs.spark, output_dir, source)
 
-    def write_store() -> Row:
+    def write_store() -> FeatureSummary:
         store.replace(feature_rows(weekly, students, by_date=has_dropout_dates(weekly, students)))
-        return summarise(store.read()).first()
+        n_students, label_rate = store.read().agg(F.count_distinct("student_id"), F.avg(LABEL)).first()
+        return FeatureSummary(n_rows, n_students, len(store.partitions()), label_rate)
 
-    writes = [write_store, lambda: _replace_weekly(warehouse, weekly)] if warehouse else [write_store]
-    summary = concurrently(inputs.spark, *writes)[0]
+    writes = [lambda: warehouse.table("weekly_features").replace(weekly)] if warehouse else []
+    summary = concurrently(inputs.spark, write_store, *writes)[0]
     figures = summary.n_rows, summary.n_students, summary.n_weeks, 100 * summary.label_rate
     log.info("Wrote %d rows of %d students over %d weeks; %.1f%% are labelled as dropping out.", *figures)
     return FeatureRun(store, summary)
@@ -78,32 +87,34 @@ def build_features(
 
 def refresh_weekly(events: DataFrame, warehouse: Warehouse, weeks_back: int = 0) -> None:
     """Replace all rows of the weekly table with the measures of the trailing weeks; 0 means all weeks."""
-    _replace_weekly(warehouse, weekly_measures(trailing_events(events, weeks_back)))
+    warehouse.table("weekly_features").replace(_with_ids(weekly_measures(trailing_events(events, weeks_back))).rows)
 
 
 def merge_weekly(events: DataFrame, students: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge the known students' weeks in ``events`` into the weekly table, and return the table.
 
-    A stored row keeps its id and risk score and gets new measures. Only the merged rows are
-    written. ``merge_action`` says whether a row was inserted, updated or kept.
+    A stored row keeps its id and risk score and gets new measures. Only the weeks of the events are
+    rewritten. ``merge_action`` says whether a row was inserted, updated or kept.
     """
     table = warehouse.table("weekly_features")
     stored = table.read()
     weeks = checkpoint(weekly_measures(events).join(students, "student_id", "left_semi"))
-    (first_week,), (last_id,) = concurrently(
-        warehouse.spark, weeks.agg(F.min("week_start")).first, stored.agg(or_zero(F.max("id"))).first
+    touched, (last_id,) = concurrently(
+        warehouse.spark, lambda: table.partitions_of(weeks), stored.agg(or_zero(F.max("id"))).first
     )
-    overlap = stored.where(F.col("week_start") >= F.lit(first_week).cast("date"))
-    merged = weeks.join(overlap.select(*STUDENT_WEEK, "id", "dropout_risk_score"), list(STUDENT_WEEK), "left")
-    inserted = number_rows(merged.where(F.col("id").isNull()), TIME_ORDER, "id", last_id + 1).rows
-    table.upsert(merged.where(F.col("id").isNotNull()).unionByName(inserted))
-
-    action = F.when(~F.col("merged"), "kept").when(F.col("id") > last_id, "inserted").otherwise("updated")
-    return table.read(flag_last_write="merged").withColumn("merge_action", action).drop("merged")
-
-
-def _replace_weekly(warehouse: Warehouse, measures: DataFrame) -> None:
-    warehouse.table("weekly_features").replace(number_rows(measures, TIME_ORDER, "id").rows)
+    keys, overlap = list(STUDENT_WEEK), table.read(touched)
+    merged = weeks.join(overlap.select(*keys, "id", "dropout_risk_score"), keys, "left")
+    updated = merged.where(F.col("id").isNotNull()).withColumn("merge_action", F.lit("updated"))
+    inserted = _with_ids(merged.where(F.col("id").isNull()), last_id + 1).rows
+    changed = checkpoint(updated.unionByName(inserted.withColumn("merge_action", F.lit("inserted"))))
+    kept = table.read(set(table.partitions()) - set(touched)).unionByName(overlap.join(weeks, keys, "left_anti"))
+    table.upsert(changed)
+    return kept.withColumn("merge_action", F.lit("kept")).unionByName(changed)
+
+
+def _with_ids(measures: DataFrame, first_id: int = 1) -> Numbered:
+    """Ids need only be unique, so rows are numbered in the partitions where they were computed."""
+    return number_in_place(measures.sortWithinPartitions(*TIME_ORDER), "id", first_id)
 
 
 def _outside_source(inputs: Dataset, source: str, raw_dir: str, weeks_back: int) -> tuple[DataFrame, DataFrame]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from studytide.errors import MissingInputError
 from studytide.functions.numeric import or_zero
 from studytide.operators.constraints import (
+    RULES,
     UNIQUE_COLUMNS,
     collapse_copies,
     is_valid,
@@ -20,10 +21,10 @@ from studytide.operators.constraints import (
 from studytide.operators.joins import Lookup
 from studytide.session import concurrently, for_each, small_frame, stage
 from studytide.sources import files
-from studytide.sources.csv_files import read_csv, write_csv
+from studytide.sources.csv_files import UNREADABLE, read_csv, write_csv
 from studytide.sources.table import Table
 from studytide.sources.versions import current_path
-from studytide.sources.warehouse import Tables, Warehouse
+from studytide.sources.warehouse import LAYOUTS, Tables, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -58,19 +59,21 @@ def export_tables(spark: SparkSession, tables: Tables, folder: str) -> None:
 
 
 def load_export(input_dir: str, warehouse: Warehouse, *, truncate: bool = False) -> list[Account]:
-    """Check the CSV files in ``input_dir`` and append them, or replace the tables with ``truncate``.
+    """Check the CSV files in ``input_dir`` and append them.
 
-    Copies of a row are dropped, and a row that breaks a rule goes to the table's rejects with its
-    reasons. A file is stored under its fingerprint, so loading it again adds nothing. A missing file
-    is skipped; if all are missing, the folder is taken to be wrong and no table is touched.
+    Copies of a row are dropped, and a row that breaks a rule or has an unreadable number goes to the
+    table's rejects with its reasons. A file is stored under its fingerprint, so loading it again adds
+    nothing. A missing file is skipped; if all are missing, the folder is taken to be wrong and no
+    table is touched. ``truncate`` first empties the four tables and all that refer to them.
     """
     spark = warehouse.spark
     deliveries = for_each(spark, partial(_parse, input_dir, warehouse), EXPORTED_TABLES)
     if not any(deliveries.values()):
         raise MissingInputError(f"{input_dir} holds no CSV of {', '.join(EXPORTED_TABLES)}.")
     if truncate:
-        for name in reversed(EXPORTED_TABLES):
+        for name in reversed(LAYOUTS):
             warehouse.table(name).truncate()
+        for name in EXPORTED_TABLES:
             warehouse.rejects(name).truncate()
     accounts = []
     for step in LOAD_STEPS:
@@ -81,6 +84,19 @@ def load_export(input_dir: str, warehouse: Warehouse, *, truncate: bool = False)
     return accounts
 
 
+def reset_and_reload(input_dir: str, warehouse: Warehouse) -> DataFrame:
+    """Replace a filled platform with the export in ``input_dir``; count each table before and after."""
+
+    def count(name: str) -> int:
+        return warehouse[name].count()
+
+    before = for_each(warehouse.spark, count, RULES)
+    load_export(input_dir, warehouse, truncate=True)
+    after = for_each(warehouse.spark, count, RULES)
+    rows = [(name, before[name], "request" if name in EXPORTED_TABLES else "cascade", after[name]) for name in RULES]
+    return small_frame(warehouse.spark, rows, "table_name string, rows_before long, emptied_by string, rows_after long")
+
+
 def accounts_frame(spark: SparkSession, accounts: list[Account]) -> DataFrame:
     """The accounts of a load as a table."""
     counts = ", ".join(f"{name} bigint" for name in Account._fields[1:])
@@ -103,12 +119,17 @@ def _parse(input_dir: str, warehouse: Warehouse, name: str) -> _Delivery | None:
     if path is None:
         log.warning("%s holds no %s.csv; the table is skipped.", input_dir, name)
         return None
-    rows = stage(collapse_copies(read_csv(spark, path, table.schema)))
     (primary,) = table.keys
+    parsed = stage(read_csv(spark, path, table.schema, keep_unreadable=True))
+    # Copies share their id, so the ids alone tell which few rows have to be compared in full.
+    repeated = Lookup(parsed.groupBy(primary).count().where("count > 1").select(primary), [primary])
+    flagged, suspect = repeated.flag(parsed, "_repeated"), F.col("_repeated") | F.col(primary).isNull()
+    compared = stage(collapse_copies(flagged.where(suspect).drop("_repeated")))
+    rows = compared.unionByName(flagged.where(~suspect).drop("_repeated").withColumn("copies", F.lit(1)))
     unique = (primary, *UNIQUE_COLUMNS.get(name, ()))
 
     def shared(column: str) -> Lookup:
-        holders = rows.dropna(subset=[column]).groupBy(column)
+        holders = (compared if column == primary else rows).dropna(subset=[column]).groupBy(column)
         counted = holders.agg(F.count("*").alias("n"), F.min(primary).alias(f"_owner_of_{column}"))
         return Lookup(counted.where("n > 1").drop("n"), [column])
 
@@ -137,7 +158,7 @@ def _check(warehouse: Warehouse, name: str, delivery: _Delivery) -> DataFrame:
     """
     table, rows = warehouse.table(name), delivery.rows
     (primary,) = table.keys
-    faults = {"missing_id": F.col(primary).isNull()}
+    faults = {"unreadable_value": F.col(UNREADABLE).isNotNull(), "missing_id": F.col(primary).isNull()}
     for column, shared in delivery.shared.items():
         if not shared.is_empty:
             rows, owner = shared.join(rows, "left"), F.col(f"_owner_of_{column}")
@@ -149,7 +170,6 @@ def _check(warehouse: Warehouse, name: str, delivery: _Delivery) -> DataFrame:
 
 
 def _already_stored(table: Table, rows: DataFrame, column: str) -> Lookup | None:
-    stored = table.read()
-    if not stored.inputFiles():
+    if not table.partitions():
         return None
-    return Lookup(rows.select(column).distinct().join(stored, column, "left_semi"), [column])
+    return Lookup(rows.select(column).distinct().join(table.read(), column, "left_semi"), [column])

@@ -4,21 +4,29 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studytide.jobs.features import PLATFORM
+from studytide.columns import PLATFORM
+from studytide.errors import WrongSourceError
+from studytide.jobs.features import SOURCES
 from studytide.models.dropout import DropoutModel
 from studytide.sources import files
-from studytide.sources.feature_store import find_feature_store, read_features
+from studytide.sources.feature_store import feature_store, read_features, source_of
 from studytide.sources.reports import read_report_table, write_report
-from studytide.sources.versions import VERSION, superseded_paths
+from studytide.sources.table import superseded_paths
+from studytide.sources.versions import COMMITS
 from studytide.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Project:
-    """Names the places in ``folder`` through which jobs hand over to each other."""
+    """Names the places in ``folder`` through which jobs hand over to each other.
+
+    Every ``source`` has people of its own, whose ids may collide with another's. So each has its own
+    feature store, models and reports, and refuses those of the others.
+    """
 
     spark: SparkSession
     folder: str
+    source: str = PLATFORM
 
     @property
     def warehouse(self) -> Warehouse:
@@ -34,21 +42,25 @@ class Project:
 
     @property
     def dropout_dir(self) -> str:
-        return f"{self.folder}/models/dropout"
+        return f"{self.folder}/models/{self.source}/dropout"
 
     @property
     def profiles_dir(self) -> str:
-        return f"{self.folder}/models/profiles"
+        return f"{self.folder}/models/{self.source}/profiles"
 
     @property
     def reports_dir(self) -> str:
-        return f"{self.folder}/reports"
+        return f"{self.folder}/reports/{self.source}"
 
-    def features(self, source: str = PLATFORM) -> DataFrame:
-        return read_features(self.spark, find_feature_store(self.spark, self.features_dir, source))
+    def features(self, path: str | None = None) -> DataFrame:
+        """The source's feature store, or the one at ``path`` unless that is another source's."""
+        path = path or feature_store(self.spark, self.features_dir, self.source).path
+        if source_of(path) in set(SOURCES) - {self.source}:
+            raise WrongSourceError(f"{path} holds the people of source {source_of(path)!r}, not of {self.source!r}.")
+        return read_features(self.spark, path)
 
     def dropout_model(self, run_id: str | None = None) -> DropoutModel:
-        return DropoutModel.load(self.spark, self.dropout_dir, run_id)
+        return DropoutModel.load(self.spark, self.dropout_dir, run_id).require_source(self.source)
 
     def publish(self, name: str, rows: DataFrame) -> int:
         """Write ``rows`` as the report ``name`` and return how many there are."""
@@ -59,7 +71,7 @@ class Project:
         return read_report_table(self.spark, f"{self.reports_dir}/{name}", "rows")
 
     def superseded(self) -> list[str]:
-        """The folders of all outputs that a later write stands in for."""
-        found = [path for depth in (2, 3) for path in files.glob(self.spark, self.folder, f"{'*/' * depth}{VERSION}=*")]
-        outputs = sorted({path.rpartition("/")[0] for path in found})
-        return [path for output in outputs for path in superseded_paths(self.spark, output)]
+        """The folders of all outputs that a later write stands in for. Earlier models stay in use."""
+        places = ("{tables,raw,features}/*", "{reports,streams}/*/*", "reports/*/*/*")
+        found = [path for place in places for path in files.glob(self.spark, self.folder, f"{place}/{COMMITS}")]
+        return [old for path in found for old in superseded_paths(self.spark, path.rpartition("/")[0])]

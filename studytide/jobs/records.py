@@ -3,7 +3,7 @@
 import logging
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studytide.columns import DEFAULT_MODEL_VERSION, MEASURES, STUDENT_WEEK
@@ -21,13 +21,14 @@ log = logging.getLogger(__name__)
 def append_numbered(table: Table, rows: DataFrame, order: Order, batch: str) -> DataFrame:
     """Append ``rows`` once, with ids that continue the table's in ``order``; return them as stored.
 
-    Ids only grow, so the greatest is looked up in the last rows added, not in the whole table.
+    The table is partitioned by ranges of ids, so the greatest is looked up in the last range alone.
     """
     (serial,) = table.keys
     if not table.has_batch(batch):
+        ranges = sorted(table.partitions(), key=lambda name: int(name.partition("=")[2]))
         (last_id,), (numbered, n) = concurrently(
             table.spark,
-            table.read_last_added().agg(F.max(serial)).first,
+            table.read(ranges[-1:]).agg(F.max(serial)).first,
             lambda: number_rows(rows, order, serial),
         )
         if n:
@@ -72,15 +73,14 @@ def raise_alerts(warehouse: Warehouse, predictions: DataFrame, batch: str) -> Da
     return stored
 
 
-def update_risk(warehouse: Warehouse, scores: DataFrame, weeks: Column | None = None) -> None:
+def update_risk(warehouse: Warehouse, scores: DataFrame) -> None:
     """Set ``dropout_risk_score`` to ``dropout_prob`` in the weekly rows that ``scores`` has a key for.
 
-    ``weeks`` is a condition on ``week_start`` that the scores meet; other weeks are then not read.
+    Only the weeks of the scores are read and written.
     """
     table = warehouse.table("weekly_features")
-    stored = table.read() if weeks is None else table.read().where(weeks)
     risk = scores.select(*STUDENT_WEEK, F.col("dropout_prob").alias("dropout_risk_score"))
-    table.upsert(stored.drop("dropout_risk_score").join(risk, list(STUDENT_WEEK)))
+    table.upsert(table.read(table.partitions_of(risk)).drop("dropout_risk_score").join(risk, list(STUDENT_WEEK)))
 
 
 def resolve_alerts(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
@@ -92,7 +92,8 @@ def resolve_alerts(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     table = warehouse.table("alerts")
     latest = first_per_key(requests, ["alert_id"], [F.desc("resolved_at"), "resolved_by"])
     outcome = F.when(F.col("resolved_at").isNull(), "resolved").otherwise("overwritten")
-    before = table.read().withColumn("outcome", outcome).drop("resolved_at", "resolved_by")
+    stored = table.read(table.partitions_of(requests))
+    before = stored.withColumn("outcome", outcome).drop("resolved_at", "resolved_by")
     after = checkpoint(latest.select("alert_id", "resolved_at", "resolved_by").join(before, "alert_id", "left"))
     table.upsert(after.where(F.col("outcome").isNotNull()))
     if unknown := after.where(F.col("outcome").isNull()).count():

@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studytide.columns import MODEL_FEATURES, RISK_LEVELS, STUDENT_WEEK
+from studytide.columns import MODEL_FEATURES, PLATFORM, RISK_LEVELS, STUDENT_WEEK
 from studytide.errors import NoDataError
 from studytide.functions.risk import alert_severity
 from studytide.jobs.records import append_predictions, raise_alerts, stamped, update_risk
@@ -37,8 +37,7 @@ def score_week(
 ) -> DataFrame:
     """Score one week, by default the latest; store its predictions, weekly risk and alerts."""
     week = week or latest_week(features)
-    in_week = F.col("week_start") == F.lit(week).cast("date")
-    scores, batch = _score_batch(features.where(in_week), model, "week")
+    scores, batch = _score_batch(features.where(F.col("week_start") == F.lit(week).cast("date")), model, "week")
     if batch is None:
         raise NoDataError(f"There are no feature rows for week {week}.")
     if not write:
@@ -47,7 +46,7 @@ def score_week(
     def predict_and_alert() -> DataFrame:
         return raise_alerts(warehouse, append_predictions(warehouse, stamped(scores, run_time), batch), batch)
 
-    alerts, _ = concurrently(warehouse.spark, predict_and_alert, lambda: update_risk(warehouse, scores, in_week))
+    alerts, _ = concurrently(warehouse.spark, predict_and_alert, lambda: update_risk(warehouse, scores))
     return scores.join(alerts.selectExpr("student_id", "severity AS alert_severity"), "student_id", "left")
 
 
@@ -86,7 +85,7 @@ def score_newest(
 def backfill_risk(features: DataFrame, model: DropoutModel, warehouse: Warehouse) -> None:
     """Score every feature row and overwrite the weekly table's risk scores with the results."""
     table = warehouse.table("weekly_features")
-    scores = model.score(features).select(*STUDENT_WEEK, "dropout_prob")
+    scores = model.require_source(PLATFORM).score(features).select(*STUDENT_WEEK, "dropout_prob")
     risk = F.coalesce("dropout_prob", "dropout_risk_score")
     table.rewrite(table.read().join(scores, list(STUDENT_WEEK), "left").withColumn("dropout_risk_score", risk))
 
@@ -94,7 +93,7 @@ def backfill_risk(features: DataFrame, model: DropoutModel, warehouse: Warehouse
 def _score_batch(rows: DataFrame, model: DropoutModel, job: str, *kept: str) -> tuple[DataFrame, str | None]:
     """The rows' scores, computed once, and the name of their batch; ``None`` if there are no rows."""
     content = F.xxhash64(*STUDENT_WEEK, *MODEL_FEATURES).alias("_content")
-    scores = checkpoint(model.score(rows).select(*SCORE_COLUMNS, *kept, content))
+    scores = checkpoint(model.require_source(PLATFORM).score(rows).select(*SCORE_COLUMNS, *kept, content))
     digest, *counts = scores.agg(F.hex(F.bit_xor("_content")), *risk_counts()).first()
     log.info("Scored %d rows: %s", sum(counts), dict(zip(RISK_LEVELS, counts, strict=True)))
     return scores.drop("_content"), f"{job}-{model.uid}-{digest}" if digest else None

@@ -7,14 +7,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studytide.columns import DEFAULT_MODEL_VERSION
-from studytide.errors import MissingInputError
+from studytide.columns import DEFAULT_MODEL_VERSION, PLATFORM
+from studytide.errors import MissingInputError, WrongSourceError
 from studytide.functions.numeric import rounded
 from studytide.functions.risk import DEFAULT_THRESHOLD, risk_label
 from studytide.models.scaling import Scaling
 from studytide.sources import files
 from studytide.sources.reports import SUMMARY_FILE
-from studytide.sources.versions import Kind, committed_versions, new_version
+from studytide.sources.versions import new_version, newest_first
 
 TREES_FOLDER = "trees"
 
@@ -31,37 +31,44 @@ def predict(trees: GBTClassificationModel, rows: DataFrame, vector: Column, name
 
 def saved_model_path(spark: SparkSession, folder: str, run_id: str | None = None) -> str:
     """Where the newest model in ``folder`` lies, or the newest one saved under ``run_id``."""
-    saved = [version for version in committed_versions(spark, folder) if run_id in (None, version.batch)]
-    if not saved:
-        wanted = f"dropout model with run id {run_id!r}" if run_id else "dropout model"
-        raise MissingInputError(f"No {wanted} in {folder}. Train one first.")
-    return saved[-1].path
+    for version in newest_first(spark, folder):
+        if run_id in (None, version.facts["run_id"]):
+            return version.path
+    wanted = f"dropout model with run id {run_id!r}" if run_id else "dropout model"
+    raise MissingInputError(f"No {wanted} in {folder}. Train one first.")
 
 
 def training_history(spark: SparkSession, folder: str) -> list[dict]:
     """The run id, threshold, settings and test metrics of every model in ``folder``, newest first."""
     history = []
-    for version in reversed(committed_versions(spark, folder)):
+    for version in newest_first(spark, folder):
         saved = files.read_json(spark, f"{version.path}/{SUMMARY_FILE}")
         facts = {name: saved.get(name) for name in ("threshold", "settings", "metrics")}
-        history.append({"run_id": version.batch or DEFAULT_MODEL_VERSION, **facts})
+        history.append({"run_id": version.facts["run_id"] or DEFAULT_MODEL_VERSION, **facts})
     return history
 
 
 @dataclass(frozen=True)
 class DropoutModel:
-    """Scores feature rows. ``version`` is stored with every prediction that it makes."""
+    """Scores the feature rows of ``source``. ``version`` is stored with every prediction that it makes."""
 
     scaling: Scaling
     trees: GBTClassificationModel
     threshold: float = DEFAULT_THRESHOLD
     version: str = DEFAULT_MODEL_VERSION
+    source: str = PLATFORM
 
     @property
     def uid(self) -> str:
         """A name that no other fit shares, and that survives saving and loading."""
         return self.trees.uid
 
+    def require_source(self, source: str) -> "DropoutModel":
+        """This model, if it was trained on the people of ``source``."""
+        if source != self.source:
+            raise WrongSourceError(f"The dropout model was trained on source {self.source!r}, not on {source!r}.")
+        return self
+
     def with_probability(self, features: DataFrame) -> DataFrame:
         """Add ``dropout_prob`` at full precision. Rows are scored where they lie, each on its own."""
         return predict(self.trees, features, self.scaling.vector())
@@ -80,14 +87,15 @@ class DropoutModel:
     def save(self, spark: SparkSession, folder: str, report: dict, run_id: str | None = None) -> None:
         """Add this model to ``folder``, with ``report`` in its JSON. Earlier models stay loadable."""
         document = {
+            "source": self.source,
             "threshold": self.threshold,
             "features": list(self.scaling.features),
             **report,
             "scaling": self.scaling.to_document(),
         }
-        with new_version(spark, folder, Kind.APPEND, run_id or "") as path:
-            self.trees.save(f"{path}/{TREES_FOLDER}")
-            files.write_json(spark, f"{path}/{SUMMARY_FILE}", document)
+        with new_version(spark, folder, run_id=run_id) as version:
+            self.trees.save(f"{version.path}/{TREES_FOLDER}")
+            files.write_json(spark, f"{version.path}/{SUMMARY_FILE}", document)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, run_id: str | None = None) -> "DropoutModel":
@@ -95,4 +103,4 @@ class DropoutModel:
         saved = files.read_json(spark, f"{path}/{SUMMARY_FILE}")
         scaling = Scaling.from_document(saved["scaling"])
         trees = GBTClassificationModel.load(f"{path}/{TREES_FOLDER}")
-        return cls(scaling, trees, saved["threshold"], run_id or DEFAULT_MODEL_VERSION)
+        return cls(scaling, trees, saved["threshold"], run_id or DEFAULT_MODEL_VERSION, saved["source"])

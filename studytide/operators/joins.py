@@ -71,6 +71,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
         marked = rows.withColumn("_key", key_hash).join(F.broadcast(hot), "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
-    spread = salted(facts, F.pmod(F.xxhash64(*facts.columns), salts))
+    # The partition tells apart rows that are equal in every column, and is the same when a task is retried.
+    spread = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -33,7 +33,12 @@ def number_rows(rows: DataFrame, order: Order, name: str = "position", start: in
     it. Only those sizes are collected. The sort is checkpointed, since its ranges are sampled and
     must be the same when they are counted and when they are read.
     """
-    ranged = checkpoint(rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
+    return number_in_place(rows.orderBy(*order), name, start)
+
+
+def number_in_place(rows: DataFrame, name: str, start: int = 1) -> Numbered:
+    """Checkpoint ``rows`` and number them without gaps in the order in which they lie, moving none."""
+    ranged = checkpoint(rows.withColumn("_slot", F.monotonically_increasing_id()))
     part = F.shiftright("_slot", _ROW_BITS).cast("int")
     sizes = dict(ranged.groupBy(part).count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)

@@ -9,6 +9,7 @@ from studytide.columns import STUDENT_WEEK
 from studytide.functions.dates import utc_midnight, utc_monday
 from studytide.functions.numeric import TICKS, or_zero, ratio, round_ratio, rounded, ticks
 from studytide.functions.text import recode
+from studytide.session import spread
 from studytide.sources.schemas import WEEKLY_MEASURES, conform
 
 # The event types behind each weekly count.
@@ -34,6 +35,7 @@ NOMINAL_SCORES = {
     "assignment_submit": 65,
     "assignment_late": 50,
 }
+EVENTS_PER_CHUNK = 100_000
 
 
 def latest_week(weekly: DataFrame) -> date | None:
@@ -131,24 +133,28 @@ def _given_score() -> Column:
 
 
 def expand_to_events(totals: DataFrame) -> DataFrame:
-    """An event log that stands for weekly totals; ``seq`` numbers a week's events of one type."""
+    """An event log that stands for weekly totals; ``seq`` numbers a week's events of one type.
+
+    A very busy week is cut into chunks that different tasks expand. Other weeks are not moved.
+    """
     runs = [
         F.struct(F.lit(kind).alias("event_type"), count.cast("int").alias("n"))
         for kind, count in _implied_counts().items()
     ]
     nominal_score = recode("event_type", NOMINAL_SCORES)
-    return (
-        totals.select(*STUDENT_WEEK, _given_score().alias("given"), F.array(*runs).alias("runs"))
-        .select(*STUDENT_WEEK, "given", F.inline("runs"))
-        .where(F.col("n") > 0)
-        .select(
-            *STUDENT_WEEK,
-            "event_type",
-            F.explode(F.sequence(F.lit(1), "n")).alias("seq"),
-            utc_midnight("week_start").alias("event_ts"),
-            recode("event_type", NOMINAL_SECONDS).alias("duration_sec"),
-            F.when(nominal_score.isNotNull(), F.coalesce("given", nominal_score)).alias("score"),
-        )
+    given = _given_score().alias("given")
+    counted = totals.select(*STUDENT_WEEK, given, F.inline(F.array(*runs)))
+    ordinary = counted.where(F.col("n").between(1, EVENTS_PER_CHUNK)).withColumn("first", F.lit(1))
+    firsts = F.explode(F.sequence(F.lit(1), "n", F.lit(EVENTS_PER_CHUNK)))
+    chunks = counted.where(F.col("n") > EVENTS_PER_CHUNK).withColumn("first", firsts)
+    last = F.col("first") + F.least(F.col("n") - F.col("first"), F.lit(EVENTS_PER_CHUNK - 1))
+    return ordinary.union(spread(chunks, *STUDENT_WEEK, "event_type", "first")).select(
+        *STUDENT_WEEK,
+        "event_type",
+        F.explode(F.sequence("first", last)).alias("seq"),
+        utc_midnight("week_start").alias("event_ts"),
+        recode("event_type", NOMINAL_SECONDS).alias("duration_sec"),
+        F.when(nominal_score.isNotNull(), F.coalesce("given", nominal_score)).alias("score"),
     )
 
 

@@ -81,10 +81,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` over all cores, for work that is heavy although its rows are few."""
+    """Partition by ``keys`` into tasks that Spark will not merge, for heavy work on few rows."""
     spark = rows.sparkSession
     cores, configured = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(min(max(configured, cores), 4 * cores), *keys)
+    return rows.repartition(max(configured, cores), *keys)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:

@@ -19,15 +19,13 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-# A value may span lines, so a file is read by one task. Small files keep the reading parallel.
-ROWS_PER_FILE = 100_000
+UNREADABLE = "unreadable"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Publish ``rows`` as the new contents of ``folder``."""
-    writer = rows.write.options(**DIALECT, timeZone="UTC", maxRecordsPerFile=ROWS_PER_FILE)
-    with new_version(rows.sparkSession, folder) as path:
-        writer.csv(path, timestampFormat=TIMESTAMP_FORMAT)
+    """Publish ``rows`` as the new contents of ``folder``: a file per partition, which Spark sizes by bytes."""
+    with new_version(rows.sparkSession, folder) as version:
+        rows.write.options(**DIALECT, timeZone="UTC").csv(version.path, timestampFormat=TIMESTAMP_FORMAT)
 
 
 def read_csv(
@@ -36,26 +34,43 @@ def read_csv(
     schema: Schema,
     aliases: Mapping[str, str] | None = None,
     position: str | None = None,
+    *,
+    keep_unreadable: bool = False,
 ) -> DataFrame:
     """Read a file or folder into ``schema``, matching columns by their header or its entry in ``aliases``.
 
     Columns that the schema lacks are dropped. An absent column, empty text and a value that cannot
     be read as its type all become null; the row is kept. Only an absent ``position`` column is made
     up: it numbers the rows in the order of the files. Files whose headers differ are an error.
+
+    ``keep_unreadable`` adds the column ``UNREADABLE``: a JSON object with the text of every number
+    or flag in the row that could not be read, or null if there is none.
     """
     current = current_path(spark, path)
     if current is None:
         raise MissingInputError(f"No CSV at {path}.")
-    text = spark.read.options(**DIALECT).csv(current, multiLine=True, enforceSchema=False)
+    text = spark.read.options(**DIALECT).csv(current, multiLine=_spans_lines(spark, current), enforceSchema=False)
     headers = text.columns
     if renamed := {old: new for old, new in (aliases or {}).items() if old in headers and new not in headers}:
         text = text.withColumnsRenamed(renamed)
     if position and position not in headers:
-        place = {"_file": F.input_file_name(), "_line": F.monotonically_increasing_id()}
+        place = {"_file": F.input_file_name(), "_split": F.input_file_block_start()}
+        place["_line"] = F.monotonically_increasing_id()
         text = number_rows(text.withColumns(place), list(place), position).rows
     present = set(text.columns)
-    typed = (_parse(F.col(name), kind).alias(name) for name, kind in schema.items() if name in present)
-    return conform(text.select(*typed), schema)
+    typed = {name: _parse(F.col(name), kind) for name, kind in schema.items() if name in present}
+    if keep_unreadable:
+        strict = [name for name in typed if schema[name] not in ("string", "date", "timestamp")]
+        lost = (F.when(typed[name].isNull() & (F.col(name) != ""), F.col(name)).alias(name) for name in strict)
+        typed[UNREADABLE] = F.nullif(F.to_json(F.struct(*lost), {"ignoreNullFields": "true"}), F.lit("{}"))
+        schema = {**schema, UNREADABLE: "string"}
+    return conform(text.select(*(value.alias(name) for name, value in typed.items())), schema)
+
+
+def _spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a line ends inside quotes. Only then must each file be read by a single task."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
 
 def _parse(text: Column, kind: str) -> Column:

@@ -9,8 +9,8 @@ from studytide.columns import STUDENT_WEEK
 from studytide.errors import MissingInputError
 from studytide.sources import files
 from studytide.sources.schemas import FEATURE_STORE
-from studytide.sources.table import Table
-from studytide.sources.versions import current_path, live_versions
+from studytide.sources.table import BY_WEEK, Table
+from studytide.sources.versions import current_path
 
 log = logging.getLogger(__name__)
 
@@ -18,13 +18,21 @@ _PREFIX = "weekly_features_"
 
 
 def feature_store(spark: SparkSession, folder: str, source: str) -> Table:
-    """The store of ``source`` in ``folder``, for writing."""
-    path = f"{folder}/{_PREFIX}{source}"
-    return Table(spark, path, FEATURE_STORE, STUDENT_WEEK, partition_by=("week_start",))
+    """The store of ``source`` in ``folder``."""
+    return Table(spark, f"{folder}/{_PREFIX}{source}", FEATURE_STORE, STUDENT_WEEK, BY_WEEK)
+
+
+def source_of(path: str) -> str | None:
+    """The source that a feature store is named after, if it is."""
+    name = path.rstrip("/").rpartition("/")[2]
+    return name.removeprefix(_PREFIX) if name.startswith(_PREFIX) else None
 
 
 def find_feature_store(spark: SparkSession, folder: str, source: str) -> str:
-    """The path of the source's store or, if that is missing, of the first other store in the folder."""
+    """The path of the source's store or, if that is missing, of the first other store in the folder.
+
+    Another store holds other people, so this is not for jobs that write the platform's tables.
+    """
     default = feature_store(spark, folder, source).path
     if current_path(spark, default):
         return default
@@ -43,8 +51,6 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     current = current_path(spark, path)
     if current is None:
         raise MissingInputError(f"No feature store at {path}. Run the feature job first.")
-    if len(live_versions(spark, path)) > 1:
-        raise ValueError(f"{path} is a table with appends or upserts. Compact it to read it as a feature store.")
-    rows = spark.read.parquet(current)
+    rows = spark.read.parquet(path) if current == path else Table(spark, path, FEATURE_STORE).read()
     floats = {name: F.nanvl(name, F.lit(None)) for name, kind in rows.dtypes if kind in ("float", "double")}
     return rows.withColumns(floats | {"week_start": F.col("week_start").cast("date")})

@@ -1,10 +1,11 @@
 """Small-file access through Hadoop, so that every path may be local, HDFS or object storage."""
 
-import hashlib
 import json
+import uuid
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _jvm_class(spark: SparkSession, name: str) -> JavaClass:
@@ -40,12 +41,14 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short name for a file or folder as it stands; it changes when any file in it does."""
+    listing = spark.read.format("binaryFile").load(path)
+    digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return listing.agg(digest).first()[0] or "empty"
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
-    listing = sorted(
-        (status.getPath().toString(), status.getLen(), status.getModificationTime())
-        for status in system.listStatus(location)
-    )
-    return hashlib.sha256(repr(listing).encode()).hexdigest()[:16]
+    system.mkdirs(location)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
@@ -60,13 +63,16 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a new file; an existing one is an error."""
+    """Write a new file, which appears whole or not at all; an existing one is an error."""
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
+    _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(path)
 
 
 def write_json(spark: SparkSession, path: str, document: dict) -> None:

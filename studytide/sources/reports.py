@@ -17,10 +17,10 @@ def write_report(
     spark: SparkSession, folder: str, summary: dict, tables: Mapping[str, DataFrame] | None = None
 ) -> None:
     """Publish a report in ``folder``. Readers see the earlier one until all of it is written."""
-    with new_version(spark, folder) as path:
-        writes = (partial(rows.write.parquet, f"{path}/{name}") for name, rows in (tables or {}).items())
+    with new_version(spark, folder) as version:
+        writes = (partial(rows.write.parquet, f"{version.path}/{name}") for name, rows in (tables or {}).items())
         concurrently(spark, *writes)
-        files.write_json(spark, f"{path}/{SUMMARY_FILE}", summary)
+        files.write_json(spark, f"{version.path}/{SUMMARY_FILE}", summary)
 
 
 def read_summary(spark: SparkSession, folder: str) -> dict:

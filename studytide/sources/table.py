@@ -1,57 +1,97 @@
-"""A Parquet table that can be replaced, appended to and upserted without losing rows to a stop."""
+"""A partitioned Parquet table that can be replaced, appended to and upserted without losing rows to a stop.
 
+A commit lists the folders that make up each partition. A write touches only the partitions that its
+rows fall in, and a read is always a plain scan.
+"""
+
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from itertools import takewhile
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studytide.session import checkpoint
+from studytide.sources import files
 from studytide.sources.schemas import Schema, conform, ddl
-from studytide.sources.versions import CHANGES, VERSION, Kind, Version, committed_versions, live_versions, new_version
+from studytide.sources.versions import VERSION, new_version, newest
+
+DEFAULT_BUCKETS = 16
+IDS_PER_PARTITION = 10_000_000
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class Partitioning(NamedTuple):
+    """The partition column, which need not be one of the table's, and the SQL that gives its date or number."""
+
+    column: str
+    sql: str
+
+
+WHOLE = Partitioning("part", "0")
+BY_WEEK = Partitioning("week_start", "week_start")
+BY_EVENT_WEEK = Partitioning("event_week", "trunc(date_from_unix_date(int(unix_seconds(event_ts) div 86400)), 'week')")
+
+
+def by_bucket(key: str, buckets: int = DEFAULT_BUCKETS) -> Partitioning:
+    return Partitioning("bucket", f"pmod(xxhash64(bigint({key})), {buckets})")
+
+
+def by_id_range(serial: str) -> Partitioning:
+    return Partitioning("id_range", f"{serial} div {IDS_PER_PARTITION}")
+
+
+class _State(NamedTuple):
+    """What a commit holds: the versions that make up each partition, and each writer's last batch."""
+
+    schema: Schema
+    partitioning: Partitioning
+    partitions: dict[str, list[str]]
+    batches: dict[str, dict]
 
 
 @dataclass(frozen=True)
 class Table:
-    """Each write adds one folder of Parquet files, so it costs what it changes.
+    """``append`` and ``upsert`` take a ``batch`` name and do nothing if that batch is already stored.
 
-    ``append`` and ``upsert`` take a ``batch`` name and do nothing if that batch is already stored,
-    which makes a restarted job or a replayed micro-batch harmless. ``keys`` say which stored rows
-    an upsert replaces. Filters on ``partition_by`` skip folders, those on ``sort_by`` skip pages.
+    That makes a restarted job or a replayed micro-batch harmless. Of the names ``writer@number`` only
+    each writer's last is remembered. ``keys`` say which stored rows an upsert replaces, and equal keys
+    must fall in one partition. A table keeps its partitioning until it is replaced or truncated.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
     keys: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
+    partitioning: Partitioning = WHOLE
     sort_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
-        return bool(self._live())
+        return newest(self.spark, self.path) is not None
 
-    def has_batch(self, batch: str) -> bool:
-        return bool(self._versions_of(batch))
+    def partitions(self) -> list[str]:
+        """The partitions that hold rows, named like their folders."""
+        return list(self._state().partitions)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` fall in."""
+        column, sql = self._state().partitioning
+        values = rows.select(F.expr(sql)).distinct().collect()
+        return [f"{column}={_NULL_PARTITION if value is None else value}" for (value,) in values]
 
-    def read(self, flag_last_write: str | None = None) -> DataFrame:
-        """The rows as of now; later writes do not change the returned frame.
+    def has_batch(self, batch: str) -> bool:
+        return _stored_batch(self._state(), batch) is not None
 
-        ``flag_last_write`` names an extra column that is true for the rows of the newest write.
-        """
-        live = self._live()
-        if flag_last_write is None:
-            return self._merge(live).select(*self.schema)
-        from_last = F.col(VERSION) == (live[-1].name if live else "")
-        return self._merge(live).select(*self.schema, from_last.alias(flag_last_write))
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The rows as of now, of all partitions or the given ones; later writes do not change the frame."""
+        state = self._state()
+        wanted = state.partitions if partitions is None else partitions
+        return self._scan(state, [f"{name}/{part}" for part in wanted for name in state.partitions.get(part, ())])
 
     def read_batch(self, batch: str) -> DataFrame:
-        """The rows that were written under the name ``batch``."""
-        return self._scan(self._versions_of(batch)).select(*self.schema)
-
-    def read_last_added(self) -> DataFrame:
-        """The rows of the newest write that could only add rows, and of the upserts since."""
-        live = self._live()
-        start = max((i for i, version in enumerate(live) if not version.replaces_by_key), default=0)
-        return self._scan(live[start:]).select(*self.schema)
+        """The rows that were appended under the name ``batch``."""
+        state = self._state()
+        return self._scan(state, _stored_batch(state, batch) or [])
 
     def create_if_absent(self) -> None:
         if not self.exists():
@@ -59,75 +99,86 @@ class Table:
 
     def truncate(self) -> None:
         """Empty the table and forget its batches."""
-        with new_version(self.spark, self.path):
+        with new_version(self.spark, self.path, **self._blank()._asdict()):
             pass
 
     def replace(self, rows: DataFrame) -> None:
         """Start afresh with ``rows``, forgetting all earlier batches."""
-        self._write(rows, Kind.REPLACE)
+        self._write(rows, self._blank())
 
     def rewrite(self, rows: DataFrame) -> None:
-        """Store a corrected copy of the whole table. Its batches still count as stored."""
-        self._write(rows, Kind.REWRITE)
+        """Store a corrected copy of the whole table. Text stays text, and its batches still count as stored."""
+        text = {name: kind for name, kind in rows.dtypes if kind == "string" and name in self.schema}
+        self._write(rows, self._state()._replace(schema={**self.schema, **text}, partitions={}))
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        self._write(rows, Kind.APPEND, batch)
+        if not self.has_batch(batch):
+            self._write(rows, self._state(), (), batch)
 
     def upsert(self, rows: DataFrame, batch: str = "") -> None:
         """Store ``rows`` in place of all stored rows that have one of their keys."""
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to upsert by.")
-        self._write(rows, Kind.UPSERT, batch)
-
-    def fold(self) -> None:
-        """Merge the appends and upserts since the last fold into one folder, leaving older rows alone."""
-        recent = list(takewhile(lambda version: version.kind in CHANGES, reversed(self._live())))[::-1]
-        if len(recent) > 1:
-            by_key = any(version.replaces_by_key for version in recent)
-            self._write(self._merge(recent), Kind.FOLDED_UPSERTS if by_key else Kind.FOLDED_APPENDS)
-
-    def compact(self) -> None:
-        """Merge the whole table into one folder, so that reading it is a plain scan again."""
-        if len(self._live()) > 1:
-            self.rewrite(self.read())
-
-    def _live(self) -> list[Version]:
-        return live_versions(self.spark, self.path)
-
-    def _versions_of(self, batch: str) -> list[Version]:
-        newest_first = reversed(committed_versions(self.spark, self.path))
-        remembered = takewhile(lambda version: version.kind != Kind.REPLACE, newest_first)
-        return [version for version in remembered if version.batch == batch]
-
-    def _merge(self, versions: list[Version]) -> DataFrame:
-        """The rows of ``versions``, less those whose key a later upsert among them holds."""
-        rows = self._scan(versions)
-        upserts = [version for version in versions[1:] if version.replaces_by_key]
-        if not upserts:
-            return rows
-        newest = self._scan(upserts).groupBy(*self.keys).agg(F.max(_version_number()).alias("_newest"))
-        same_key = [rows[key] == newest[key] for key in self.keys]
-        return rows.join(newest, [*same_key, _version_number() < F.col("_newest")], "left_anti")
-
-    def _scan(self, versions: list[Version]) -> DataFrame:
-        schema = {**self.schema, VERSION: "string"}
-        if not versions:
-            return conform(self.spark.range(0).limit(0), schema)
-        reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
-        return reader.parquet(*(version.path for version in versions))
-
-    def _write(self, rows: DataFrame, kind: Kind, batch: str = "") -> None:
-        if batch and self.has_batch(batch):
+        if self.has_batch(batch):
             return
-        rows = conform(rows, self.schema)
-        if self.partition_by:
-            # Rebalancing gives each partition few files, and splits one that is too large for a task.
-            rows = rows.hint("rebalance", *self.partition_by)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        with new_version(self.spark, self.path, kind, batch) as path:
-            rows.write.partitionBy(*self.partition_by).parquet(path)
-
-
-def _version_number() -> Column:
-    return F.substring_index(VERSION, "-", 1).cast("int")
+        state, touched = self._state(), []
+        if state.partitions:
+            rows = checkpoint(conform(rows, state.schema))
+            touched = self.partitions_of(rows)
+            rows = rows.unionByName(self.read(touched).join(rows, list(self.keys), "left_anti"))
+        self._write(rows, state, touched, batch)
+
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite the partitions that appends have spread over more than ``max_folders``."""
+        state = self._state()
+        if scattered := [part for part, names in state.partitions.items() if len(names) > max_folders]:
+            self._write(self.read(scattered), state, scattered)
+
+    def _blank(self) -> _State:
+        return _State(dict(self.schema), self.partitioning, {}, {})
+
+    def _state(self) -> _State:
+        version = newest(self.spark, self.path)
+        return _State(**version.facts) if version else self._blank()
+
+    def _scan(self, state: _State, folders: list[str]) -> DataFrame:
+        if not folders:
+            return conform(self.spark.range(0).limit(0), state.schema)
+        reader = self.spark.read.schema(ddl({**state.schema, VERSION: "string"})).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*state.schema)
+
+    def _write(self, rows: DataFrame, base: _State, replaced: Collection[str] = (), batch: str = "") -> None:
+        column, sql = base.partitioning
+        # Rebalancing gives each partition few files, and splits one that is too large for a task.
+        rows = conform(rows, base.schema).withColumn(column, F.expr(sql)).hint("rebalance", column)
+        with new_version(self.spark, self.path, **base._asdict()) as version:
+            rows.sortWithinPartitions(column, *self.sort_by).write.partitionBy(column).parquet(version.path)
+            written = [path.rpartition("/")[2] for path in files.glob(self.spark, version.path, f"{column}=*")]
+            kept = {part: names for part, names in base.partitions.items() if part not in replaced}
+            version.facts["partitions"] = kept | {part: [*kept.get(part, ()), version.name] for part in written}
+            if batch:
+                stored = {"name": batch, "folders": [version.name] if written else []}
+                version.facts["batches"] = base.batches | {batch.partition("@")[0]: stored}
+
+
+def superseded_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The subfolders of a table or report that are no longer read, for a retention policy to remove."""
+    current = newest(spark, folder)
+    if current is None:
+        return []
+    partitions = current.facts.get("partitions", {})
+    live = {(name, part) for part, names in partitions.items() for name in names}
+    in_use, number = {name for name, _ in live}, current.name.partition("-")[0]
+    superseded = []
+    for path in files.glob(spark, folder, f"{VERSION}=*"):
+        name = path.rpartition("/")[2]
+        if name in in_use:
+            superseded += [old for old in files.glob(spark, path, "*=*") if (name, old.rpartition("/")[2]) not in live]
+        elif name != current.name and name.partition("-")[0] <= number:
+            superseded.append(path)
+    return superseded
+
+
+def _stored_batch(state: _State, batch: str) -> list[str] | None:
+    stored = state.batches.get(batch.partition("@")[0])
+    return stored["folders"] if stored and stored["name"] == batch else None

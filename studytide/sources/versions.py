@@ -1,14 +1,14 @@
 """All-or-nothing output on plain files.
 
-Every write goes to a new numbered subfolder of its destination and counts only once a marker file
-is in it. A job that stops half way therefore leaves the previous output intact, and no job has to
+Every write goes to a new subfolder of its destination and counts only once a numbered commit file
+names it. A job that stops half way therefore leaves the previous output intact, and no job has to
 overwrite or remove anything. A destination takes one writer at a time.
 """
 
-import re
+import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
-from enum import StrEnum
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -16,93 +16,59 @@ from pyspark.sql import SparkSession
 from studytide.sources import files
 
 VERSION = "version"
-MARKER = "_COMMITTED"
-_FOLDER_NAME = re.compile(rf".*/{VERSION}=(\d+)-([a-z_]+)-?([^/]*)")
-_BATCH_NAME = re.compile(r"[\w.-]*", re.ASCII)
-
-
-class Kind(StrEnum):
-    """How a version relates to those before it."""
-
-    REPLACE = "replace"
-    REWRITE = "rewrite"
-    APPEND = "append"
-    UPSERT = "upsert"
-    FOLDED_APPENDS = "folded_appends"
-    FOLDED_UPSERTS = "folded_upserts"
-
-
-# A snapshot stands in for everything before it; a fold stands in for the changes just before it.
-SNAPSHOTS = (Kind.REPLACE, Kind.REWRITE)
-CHANGES = (Kind.APPEND, Kind.UPSERT)
-FOLDS = (Kind.FOLDED_APPENDS, Kind.FOLDED_UPSERTS)
+COMMITS = "_commits"
 
 
 class Version(NamedTuple):
-    """One write to a destination; ``batch`` is empty if it was given no name."""
-
-    number: int
-    kind: Kind
-    batch: str
-    path: str
+    """One write to ``folder``, and the ``facts`` that are committed with it."""
 
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("=")[2]
+    folder: str
+    name: str
+    facts: dict
 
     @property
-    def replaces_by_key(self) -> bool:
-        return self.kind in (Kind.UPSERT, Kind.FOLDED_UPSERTS)
+    def path(self) -> str:
+        return f"{self.folder}/{self.name}"
 
 
-def _parse(paths: list[str]) -> list[Version]:
-    matches = filter(None, map(_FOLDER_NAME.fullmatch, paths))
-    return sorted(Version(int(match[1]), Kind(match[2]), match[3], match[0]) for match in matches)
+def newest_first(spark: SparkSession, folder: str) -> Iterator[Version]:
+    """The finished writes to ``folder``. Only as many are read as the caller takes."""
+    for number in range(_count_commits(spark, folder), 0, -1):
+        yield Version(folder, **files.read_json(spark, _commit_path(folder, number)))
 
 
-def started_versions(spark: SparkSession, folder: str) -> list[Version]:
-    """Every write to ``folder``, finished or not, oldest first."""
-    return _parse(files.glob(spark, folder, f"{VERSION}=*"))
+def newest(spark: SparkSession, folder: str) -> Version | None:
+    return next(newest_first(spark, folder), None)
 
 
-def committed_versions(spark: SparkSession, folder: str) -> list[Version]:
-    """The finished writes to ``folder``, oldest first."""
-    markers = files.glob(spark, folder, f"{VERSION}=*/{MARKER}")
-    return _parse([marker.removesuffix(f"/{MARKER}") for marker in markers])
+def current_path(spark: SparkSession, folder: str) -> str | None:
+    """The newest finished write, or ``folder`` itself if another tool made it; else ``None``."""
+    if version := newest(spark, folder):
+        return version.path
+    return folder if files.exists(spark, folder) and not files.exists(spark, f"{folder}/{COMMITS}") else None
 
 
-def live_versions(spark: SparkSession, folder: str) -> list[Version]:
-    """The finished writes that no later one stands in for, oldest first."""
-    live: list[Version] = []
-    for version in committed_versions(spark, folder):
-        if version.kind in SNAPSHOTS:
-            live.clear()
-        while version.kind in FOLDS and live and live[-1].kind in CHANGES:
-            live.pop()
-        live.append(version)
-    return live
+@contextmanager
+def new_version(spark: SparkSession, folder: str, **facts: object) -> Iterator[Version]:
+    """Yield an unused subfolder, and commit it with its facts if the block succeeds."""
+    number = _count_commits(spark, folder) + 1
+    version = Version(folder, f"{VERSION}={number:08d}-{uuid.uuid4().hex[:8]}", facts)
+    files.make_folder(spark, f"{folder}/{COMMITS}")
+    yield version
+    files.write_json(spark, _commit_path(folder, number), {"name": version.name, "facts": version.facts})
 
 
-def superseded_paths(spark: SparkSession, folder: str) -> list[str]:
-    """The subfolders that are no longer read, for a retention policy to remove."""
-    live = set(live_versions(spark, folder))
-    newest = max((version.number for version in live), default=0)
-    return [old.path for old in started_versions(spark, folder) if old.number < newest and old not in live]
+def _commit_path(folder: str, number: int) -> str:
+    return f"{folder}/{COMMITS}/{number:08d}.json"
 
 
-def current_path(spark: SparkSession, folder: str) -> str | None:
-    """The newest finished write, or ``folder`` itself if another tool made it; else ``None``."""
-    if committed := committed_versions(spark, folder):
-        return committed[-1].path
-    return folder if files.exists(spark, folder) and not started_versions(spark, folder) else None
+def _count_commits(spark: SparkSession, folder: str) -> int:
+    """Commits are numbered without gaps, so bisection finds the last without listing any."""
 
+    def missing(number: int) -> bool:
+        return not files.exists(spark, _commit_path(folder, number))
 
-@contextmanager
-def new_version(spark: SparkSession, folder: str, kind: Kind = Kind.REPLACE, batch: str = "") -> Iterator[str]:
-    """Yield an unused path under ``folder`` and commit it if the block succeeds."""
-    if not _BATCH_NAME.fullmatch(batch):
-        raise ValueError(f"A batch name may hold letters, digits, '.', '_' and '-' only: {batch!r}")
-    number = 1 + max((version.number for version in started_versions(spark, folder)), default=0)
-    path = f"{folder}/{VERSION}={number:08d}-{kind}" + (f"-{batch}" if batch else "")
-    yield path
-    files.write_text(spark, f"{path}/{MARKER}", "")
+    beyond = 1
+    while not missing(beyond):
+        beyond *= 4
+    return bisect_left(range(1, beyond), True, lo=beyond // 4, key=missing)

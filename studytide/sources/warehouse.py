@@ -1,6 +1,6 @@
 """The platform's writable tables, kept together in one folder."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Protocol
 
@@ -9,18 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from studytide.columns import STUDENT_WEEK
 from studytide.session import concurrently, scratch_folder
 from studytide.sources import schemas
-from studytide.sources.table import Table
+from studytide.sources.table import BY_EVENT_WEEK, BY_WEEK, Table, by_bucket, by_id_range
 
 FORECAST_TABLE = "engagement_forecasts"
 LAYOUTS = {
     "cohorts": {"schema": schemas.COHORTS, "keys": ("cohort_id",)},
     "modules": {"schema": schemas.MODULES, "keys": ("module_id",)},
     "students": {"schema": schemas.STUDENTS, "keys": ("student_id",)},
-    "lms_events": {"schema": schemas.EVENTS, "keys": ("event_id",), "sort_by": ("event_ts",)},
-    "weekly_features": {"schema": schemas.WEEKLY, "keys": STUDENT_WEEK, "sort_by": ("week_start",)},
-    "predictions": {"schema": schemas.STORED_PREDICTIONS, "keys": ("prediction_id",)},
-    "alerts": {"schema": schemas.STORED_ALERTS, "keys": ("alert_id",)},
-    FORECAST_TABLE: {"schema": schemas.FORECASTS, "keys": ("cohort_id",)},
+    "lms_events": {
+        "schema": schemas.EVENTS,
+        "keys": ("event_id",),
+        "partitioning": BY_EVENT_WEEK,
+        "sort_by": ("event_ts",),
+    },
+    "weekly_features": {"schema": schemas.WEEKLY, "keys": STUDENT_WEEK, "partitioning": BY_WEEK},
+    "predictions": {
+        "schema": schemas.STORED_PREDICTIONS,
+        "keys": ("prediction_id",),
+        "partitioning": by_id_range("prediction_id"),
+    },
+    "alerts": {"schema": schemas.STORED_ALERTS, "keys": ("alert_id",), "partitioning": by_id_range("alert_id")},
+    FORECAST_TABLE: {"schema": schemas.FORECASTS, "keys": ("cohort_id",), "partitioning": by_bucket("cohort_id")},
 }
 
 
@@ -47,9 +56,9 @@ class Warehouse:
         return Table(self.spark, f"{self.folder}/{name}", **LAYOUTS[name])
 
     def rejects(self, name: str) -> Table:
-        """The rows that the table refused, with their ``reasons`` and the ``copies`` that came."""
-        schema = LAYOUTS[name]["schema"] | {"reasons": "string", "copies": "bigint"}
-        return Table(self.spark, f"{self.folder}/rejected_{name}", schema)
+        """The rows that the table refused: their ``reasons``, any ``unreadable`` text, and the ``copies`` that came."""
+        schema = LAYOUTS[name]["schema"] | {"reasons": "string", "unreadable": "string", "copies": "bigint"}
+        return replace(self.table(name), path=f"{self.folder}/rejected_{name}", schema=schema)
 
 
 def scratch_copy(spark: SparkSession, source: Tables, *names: str) -> Warehouse:

@@ -3,16 +3,16 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from studytide.operators.joins import Lookup
 from studytide.sources import files
 from studytide.sources.schemas import Schema, ddl
-from studytide.sources.table import Table
+from studytide.sources.table import BY_WEEK, Partitioning, Table
 
-# After this many micro-batches, their folders are merged so that a table stays quick to read.
-FOLD_EVERY = 100
+# A partition that this many micro-batches have appended to is rewritten, so that it stays quick to read.
+MAX_FOLDERS = 100
 
 
 def read_arrivals(spark: SparkSession, path: str, schema: Schema, max_files: int | None = None) -> DataFrame:
@@ -24,21 +24,23 @@ def read_arrivals(spark: SparkSession, path: str, schema: Schema, max_files: int
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(path)
 
 
-def stored_for(table: Table, arrived: DataFrame, keys: Sequence[str], within: Column | None = None) -> DataFrame:
+def stored_for(table: Table, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``table`` that share their ``keys`` with a row that ``arrived``.
 
-    Only rows that meet ``within`` are read. A micro-batch is small beside the table, so its keys go
-    to the table, and the table stays in place.
+    Only the partitions that those rows fall in are read. A micro-batch is small beside the table, so
+    its keys go to the table, and the table stays in place.
     """
-    stored = table.read() if within is None else table.read().where(within)
-    return Lookup(arrived.select(*keys).distinct(), keys).join(stored, "left_semi") if table.exists() else stored
+    if not table.partitions():
+        return table.read()
+    stored = table.read(table.partitions_of(arrived))
+    return Lookup(arrived.select(*keys).distinct(), keys).join(stored, "left_semi")
 
 
-def not_yet_stored(table: Table, arrived: DataFrame, keys: Sequence[str], within: Column) -> DataFrame:
+def not_yet_stored(table: Table, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that ``arrived`` for which ``stored_for`` finds nothing."""
-    if not table.exists():
+    if not table.partitions():
         return arrived
-    return Lookup(stored_for(table, arrived, keys, within).select(*keys), keys).join(arrived, "left_anti")
+    return Lookup(stored_for(table, arrived, keys).select(*keys), keys).join(arrived, "left_anti")
 
 
 class StreamJob(ABC):
@@ -62,11 +64,10 @@ class StreamJob(ABC):
         progress = f"{self.folder}/progress"
 
         def run(rows: DataFrame, number: int) -> None:
-            if number and number % FOLD_EVERY == 0:
-                for table in self._written:
-                    table.fold()
+            for table in self._written:
+                table.compact(MAX_FOLDERS)
             query_id = files.read_json(self.spark, f"{progress}/metadata")["id"]
-            self.process(rows, f"{query_id}-{number}")
+            self.process(rows, f"{query_id}@{number}")
 
         writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", progress)
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
@@ -75,9 +76,9 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, and return."""
         self.start(stream).awaitTermination()
 
-    def _own_table(self, name: str, schema: Schema, keys: tuple[str, ...] = ()) -> Table:
-        """A table in the job's folder. It is partitioned by week, so a batch reads only its own weeks."""
-        by_week = ("week_start",) if "week_start" in schema else ()
-        table = Table(self.spark, f"{self.folder}/{name}", schema, keys, by_week)
+    def _own_table(
+        self, name: str, schema: Schema, keys: tuple[str, ...] = (), partitioning: Partitioning = BY_WEEK
+    ) -> Table:
+        table = Table(self.spark, f"{self.folder}/{name}", schema, keys, partitioning)
         self._written.append(table)
         return table

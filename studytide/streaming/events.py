@@ -1,12 +1,12 @@
 """Tables that follow the event log as it arrives, in any order and at least once.
 
-Copies of an event share its time, so a batch is only compared with stored events of its own times.
+Copies of an event share its time, so a batch is only compared with stored events of its own weeks.
 """
 
 from abc import abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytide.columns import STUDENT_WEEK, TRENDS
@@ -14,10 +14,10 @@ from studytide.functions.numeric import ratio
 from studytide.operators.cohorts import with_cohort
 from studytide.operators.constraints import screen_events
 from studytide.operators.features import trend_window, with_trends
-from studytide.operators.weekly import TALLIES, distinct_weeks, event_facts, tally_facts, with_measures
+from studytide.operators.weekly import TALLIES, event_facts, tally_facts, with_measures
 from studytide.session import checkpoint, concurrently
 from studytide.sources.schemas import WEEKLY_MEASURES
-from studytide.sources.table import Table
+from studytide.sources.table import DEFAULT_BUCKETS, by_bucket
 from studytide.sources.warehouse import Tables, Warehouse
 from studytide.streaming.base import StreamJob, not_yet_stored, stored_for
 
@@ -46,15 +46,18 @@ class EventIngest(StreamJob):
         super().__init__(warehouse.spark, folder, self.accepted, self.refused)
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        span = rows.agg(F.unix_micros(F.min("event_ts")), F.unix_micros(F.max("event_ts")))
-        micros, (accepted, refused) = concurrently(self.spark, span.first, lambda: screen_events(rows, self.parents))
-        first, last = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in micros)
-        same_times = F.col("event_ts").between(first, last) | F.col("event_ts").isNull()
+        accepted, refused = screen_events(rows, self.parents)
 
-        def append_new(table: Table, arrived: DataFrame) -> None:
-            table.append(not_yet_stored(table, arrived, ["event_id"], same_times), batch)
+        def accept() -> None:
+            self.accepted.append(not_yet_stored(self.accepted, checkpoint(accepted), ["event_id"]), batch)
 
-        concurrently(self.spark, lambda: append_new(self.accepted, accepted), lambda: append_new(self.refused, refused))
+        def refuse() -> None:
+            arrived = checkpoint(refused)
+            both = stored_for(self.refused, arrived, ["event_id"]).unionByName(arrived, allowMissingColumns=True)
+            alike = both.groupBy(*(name for name in both.columns if name != "copies"))
+            self.refused.upsert(alike.agg(F.sum("copies").alias("copies")), batch)
+
+        concurrently(self.spark, accept, refuse)
 
 
 class _TallyJob(StreamJob):
@@ -65,14 +68,12 @@ class _TallyJob(StreamJob):
         self._seen = self._own_table("seen_events", {"event_id": "bigint", "week_start": "date"})
 
     @abstractmethod
-    def add(self, tallies: DataFrame, in_weeks: Column, batch: str) -> None:
-        """Add new tallies per student-week; ``in_weeks`` selects the weeks that they may belong to."""
+    def add(self, tallies: DataFrame, batch: str) -> None:
+        """Add new tallies per student-week."""
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        facts = event_facts(rows)
-        in_weeks = F.col("week_start").isin(distinct_weeks(facts))
-        new = checkpoint(not_yet_stored(self._seen, facts, ["event_id"], in_weeks).distinct())
-        self.add(tally_facts(new, F.lit(1)), in_weeks, batch)
+        new = checkpoint(not_yet_stored(self._seen, event_facts(rows), ["event_id"]).distinct())
+        self.add(tally_facts(new, F.lit(1)), batch)
         # Written last: until it succeeds, a replay finds the same events to be new.
         self._seen.append(new, batch)
 
@@ -84,21 +85,24 @@ class WeeklyMeasures(_TallyJob):
         super().__init__(spark, folder)
         self.table = self._own_table("weekly_measures", _TALLIED_WEEKS, STUDENT_WEEK)
 
-    def add(self, tallies: DataFrame, in_weeks: Column, batch: str) -> None:
-        stored = stored_for(self.table, tallies, STUDENT_WEEK, in_weeks)
+    def add(self, tallies: DataFrame, batch: str) -> None:
+        stored = stored_for(self.table, tallies, STUDENT_WEEK)
         self.table.upsert(with_measures(_added_up(stored, tallies, STUDENT_WEEK, TALLIES)), batch)
 
 
 class WeeklyTrends(_TallyJob):
-    """Keeps measures, trends and deltas in ``table``. A late event also rewrites the rows after its own."""
+    """Keeps measures, trends and deltas in ``table``. A late event also rewrites the rows after its own.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    A student's previous rows may lie any number of idle weeks back, so the table is partitioned into
+    ``buckets`` of students instead of weeks.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, folder)
         schema = _TALLIED_WEEKS | dict.fromkeys(TRENDS, "double")
-        self.table = self._own_table("weekly_trends", schema, STUDENT_WEEK)
+        self.table = self._own_table("weekly_trends", schema, STUDENT_WEEK, by_bucket("student_id", buckets))
 
-    def add(self, tallies: DataFrame, in_weeks: Column, batch: str) -> None:
-        # A student's previous rows may lie any number of idle weeks back, so no week is ruled out.
+    def add(self, tallies: DataFrame, batch: str) -> None:
         stored = stored_for(self.table, tallies, ["student_id"])
         rows = with_trends(with_measures(_added_up(stored, tallies, STUDENT_WEEK, TALLIES)))
         changed = F.max("touched").over(trend_window())
@@ -116,13 +120,13 @@ class CohortEngagement(_TallyJob):
         self.table = self._own_table("cohort_engagement", schema, _COHORT_WEEK)
         self._counted = self._own_table("counted_students", {"student_id": "bigint", "week_start": "date"})
 
-    def add(self, tallies: DataFrame, in_weeks: Column, batch: str) -> None:
+    def add(self, tallies: DataFrame, batch: str) -> None:
         # A student adds to a week's active students only the first time they appear in it.
-        counted = stored_for(self._counted, tallies, STUDENT_WEEK, in_weeks).withColumn("active_students", F.lit(0))
+        counted = stored_for(self._counted, tallies, STUDENT_WEEK).withColumn("active_students", F.lit(0))
         members = with_cohort(tallies, self.parents["students"]).join(counted, list(STUDENT_WEEK), "left")
         members = members.fillna({"active_students": 1})
         increments = checkpoint(members.select("student_id", *_COHORT_WEEK, *_COHORT_SUMS))
-        sums = _added_up(self.table.read().where(in_weeks), increments, _COHORT_WEEK, _COHORT_SUMS)
+        sums = _added_up(self.table.read(self.table.partitions_of(increments)), increments, _COHORT_WEEK, _COHORT_SUMS)
         means = {
             "avg_logins": ratio("login_count", "active_students"),
             "avg_time_min": ratio("login_seconds", F.col("active_students") * 60),

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studytide.columns import PLATFORM
 from studytide.jobs.records import append_predictions, raise_alerts, stamped
 from studytide.jobs.scoring import SCORE_COLUMNS
 from studytide.models.dropout import DropoutModel
 from studytide.operators.predictions import latest_predictions
 from studytide.sources.schemas import PREDICTIONS
+from studytide.sources.table import DEFAULT_BUCKETS, by_bucket
 from studytide.sources.warehouse import Warehouse
 from studytide.streaming.base import StreamJob, stored_for
 
@@ -27,10 +29,10 @@ class RiskAlerts(StreamJob):
 class LatestRisk(StreamJob):
     """Keeps each student's newest prediction in ``table``; an older one that comes later changes nothing."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, folder)
         schema = {name: PREDICTIONS[name] for name in _CURRENT_RISK}
-        self.table = self._own_table("latest_risk", schema, ("student_id",))
+        self.table = self._own_table("latest_risk", schema, ("student_id",), by_bucket("student_id", buckets))
 
     def process(self, rows: DataFrame, batch: str) -> None:
         stored = stored_for(self.table, rows, ["student_id"])
@@ -43,7 +45,7 @@ class ScoreAndAlert(StreamJob):
     def __init__(self, warehouse: Warehouse, folder: str, model_dir: str, run_id: str | None = None):
         super().__init__(warehouse.spark, folder, warehouse.table("predictions"), warehouse.table("alerts"))
         self.warehouse = warehouse
-        self.model = DropoutModel.load(self.spark, model_dir, run_id)
+        self.model = DropoutModel.load(self.spark, model_dir, run_id).require_source(PLATFORM)
 
     def process(self, rows: DataFrame, batch: str) -> None:
         scores = stamped(self.model.score(rows).select(*SCORE_COLUMNS))

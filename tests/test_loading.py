@@ -4,11 +4,12 @@ import pytest
 
 from studytide.errors import MissingInputError
 from studytide.jobs.deletion import delete_cascading
-from studytide.jobs.loading import EXPORTED_TABLES, load_export, quarantine_events
+from studytide.jobs.loading import EXPORTED_TABLES, load_export, quarantine_events, reset_and_reload
 from studytide.operators import joins
 from studytide.operators.audits import orphan_counts
 from studytide.plans.quality_sql import REFUSED_EVENTS
 from studytide.session import small_frame
+from studytide.sources.warehouse import scratch_copy
 from tests.comparing import assert_same_rows, run_sql, to_pandas
 from tests.odd_tables import UNKNOWN
 
@@ -74,6 +75,27 @@ def test_a_later_export_adds_only_new_keys_unless_truncating(warehouse, tmp_path
     assert warehouse["students"].count() == 3 and reasons(warehouse, "students") == []
 
 
+def test_an_unreadable_number_is_refused_with_its_text(warehouse, tmp_path):
+    lines = ["module_id,cohort_id,name,difficulty", "1,,A,70000", "2,,B,6.5", "2,,B,6.5", "3,C-17,C,", "4,,D,5.0"]
+    assert load_export(write_export(tmp_path / "export", {"modules": lines}), warehouse) == [("modules", 5, 1, 3, 1)]
+    assert reasons(warehouse, "modules") == ["unreadable_value"] * 3
+    unreadable = [row.unreadable for row in sorted(warehouse.rejects("modules").read().collect())]
+    assert unreadable == ['{"difficulty":"70000"}', '{"difficulty":"6.5"}', '{"cohort_id":"C-17"}']
+
+
+def test_truncating_empties_every_dependent_table_also_after_a_stop(spark, odd, tmp_path, stop_once):
+    platform, export = scratch_copy(spark, odd, "modules", "students", "alerts"), write_export(tmp_path / "in", EXPORT)
+    stop_once("lms_events")
+    with pytest.raises(InterruptedError):
+        reset_and_reload(export, platform)
+    assert reset_and_reload(export, platform).collect() == [
+        *(("cohorts", 1, "request", 1), ("modules", 0, "request", 0), ("students", 2, "request", 2)),
+        ("lms_events", 0, "request", 1),
+        *((name, 0, "cascade", 0) for name in ("weekly_features", "predictions", "alerts")),
+    ]
+    assert set(odd["alerts"].columns) <= set(platform["alerts"].columns)
+
+
 def test_a_wrong_input_folder_empties_nothing(odd, warehouse, tmp_path):
     warehouse.table("cohorts").replace(odd["cohorts"])
     with pytest.raises(MissingInputError):
@@ -87,7 +109,7 @@ def test_every_event_lands_on_exactly_one_side(odd, warehouse, monkeypatch, broa
     quarantine_events(odd["lms_events"], odd, warehouse)
     refused, expected = warehouse.rejects("lms_events").read(), run_sql(REFUSED_EVENTS, odd.folder)
     assert_same_rows(refused.select(*expected.column_names), expected)
-    both = warehouse["lms_events"].unionByName(refused.drop("reasons", "copies"))
+    both = warehouse["lms_events"].unionByName(refused.drop("reasons", "unreadable", "copies"))
     assert_same_rows(both, odd["lms_events"].distinct())
 
 
@@ -97,6 +119,7 @@ def test_deletion_cascades_makes_no_orphan_and_can_be_repeated(spark, odd, wareh
         "cohorts": small_frame(spark, [(1,)], "cohort_id bigint"),
         "modules": small_frame(spark, [(3,)], "module_id bigint"),
     }
+    warehouse.rejects("students").replace(odd["students"].where("student_id <= 3"))
     counts = to_pandas(delete_cascading(odd, requests, warehouse)).set_index("table_name")
     events = to_pandas(odd["lms_events"])
     gone = events.student_id.isin([1, 2])
@@ -104,6 +127,8 @@ def test_deletion_cascades_makes_no_orphan_and_can_be_repeated(spark, odd, wareh
     assert counts.loc["lms_events"].tolist() == expected
     assert (counts.rows_after == counts.rows_before - counts.rows_deleted).all()
     assert to_pandas(orphan_counts(warehouse)).missing_keys.max() == len([UNKNOWN])
+    assert_same_rows(warehouse["students"].drop("cohort_id"), odd["students"].where("student_id > 2").drop("cohort_id"))
+    assert [row.student_id for row in warehouse.rejects("students").read().collect()] == [3]
 
     again = to_pandas(delete_cascading(warehouse, requests, warehouse)).set_index("table_name")
     assert again.rows_deleted.sum() == again.rows_nulled.sum() == 0

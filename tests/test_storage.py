@@ -11,21 +11,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from studytide.errors import MissingInputError
-from studytide.session import scratch_folder, shared_folder, small_frame
+from studytide.session import scratch_folder, shared_folder, small_frame, spread
+from studytide.sources import files
 from studytide.sources.csv_files import read_csv, write_csv
 from studytide.sources.database import Database
 from studytide.sources.dataset import Dataset
 from studytide.sources.deliveries import bind_by_position
 from studytide.sources.feature_store import feature_store, find_feature_store, read_features
 from studytide.sources.schemas import ddl
-from studytide.sources.table import Table
-from studytide.sources.versions import live_versions, superseded_paths
+from studytide.sources.table import WHOLE, Partitioning, Table, by_bucket, superseded_paths
 from tests.comparing import assert_same_rows
 
-SCHEMA = {"key": "int", "part": "int", "text": "string"}
+SCHEMA = {"key": "int", "half": "int", "text": "string"}
 
 
-@pytest.fixture(params=[(), ("part",)], ids=["plain", "partitioned"])
+@pytest.fixture(params=[WHOLE, Partitioning("half", "half"), by_bucket("key", 4)], ids=["plain", "column", "bucket"])
 def table(spark, tmp_path, request):
     return Table(spark, str(tmp_path / "table"), SCHEMA, ("key",), request.param)
 
@@ -44,34 +44,47 @@ def test_appends_and_upserts_apply_once_and_survive_compaction(spark, table):
     table.upsert(rows(spark, k2="B", k3="C"), "second")
     table.upsert(rows(spark), "nothing")
     table.upsert(rows(spark, k3="CC"))
-    assert [row.key for row in table.read("newest").where("newest").collect()] == [3]
     for _ in range(2):
         table.append(rows(spark, k1="a", k2="b"), "first")
         table.upsert(rows(spark, k2="B", k3="C"), "second")
         assert contents(table) == [(1, "a"), (2, "B"), (3, "CC")]
         table.compact()
-    superseded = superseded_paths(spark, table.path)
-    assert len(superseded) == 4 and all(Path(folder.removeprefix("file:")).exists() for folder in superseded)
-
-
-def test_folding_merges_recent_changes_and_leaves_older_folders_alone(spark, table):
-    table.replace(rows(spark, k1="a", k2="b"))
+    superseded = {Path(folder.removeprefix("file:")) for folder in superseded_paths(spark, table.path)}
+    remaining = {file.name for file in Path(table.path).rglob("*.parquet") if superseded.isdisjoint(file.parents)}
+    assert superseded and remaining == {Path(file).name for file in table.read().inputFiles()}
+
+
+def test_an_upsert_rewrites_its_own_partition_and_reads_stay_plain_scans(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path), SCHEMA, ("key",), by_bucket("key", 8))
+    table.replace(rows(spark, **{f"k{key}": "old" for key in range(100)}))
+    for key in range(20):
+        before = set(table.read().inputFiles())
+        table.upsert(rows(spark, **{f"k{key}": "new"}), f"stream@{key}")
+        assert len(set(table.read().inputFiles()) - before) == 1
+
+    monkeypatch.delattr(files, "glob")
+    assert contents(table) == [(key, "new" if key < 20 else "old") for key in range(100)]
+    assert "Exchange" not in table.read()._jdf.queryExecution().executedPlan().toString()
+    assert len(table.read().inputFiles()) == 8 and table.has_batch("stream@19")
+    assert len(table.read(table.partitions_of(rows(spark, k7="any"))).inputFiles()) == 1
+
+
+def test_compaction_merges_scattered_partitions_and_leaves_the_others_alone(spark, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA, ("key",), Partitioning("half", "half"))
+    table.replace(rows(spark, k1="a", k2="b").union(small_frame(spark, [(9, None, "z")], ddl(SCHEMA))))
+    before = set(table.read().inputFiles())
     table.append(rows(spark, k3="c"), "first")
-    table.append(rows(spark, k4="d"), "second")
-    table.fold()
-    table.upsert(rows(spark, k1="A", k3="C"))
-    table.append(rows(spark, k5="e"), "third")
-    table.upsert(rows(spark, k1="AA"))
-    table.fold()
-    table.append(rows(spark, k4="again"), "second")
-    assert contents(table) == [(1, "AA"), (2, "b"), (3, "C"), (4, "d"), (5, "e")]
-    assert [version.number for version in live_versions(spark, table.path)] == [1, 4, 8]
-    assert max(row.key for row in table.read_last_added().collect()) == 5
+    table.append(rows(spark, k5="e"), "second")
+    table.compact(max_folders=2)
+    table.append(rows(spark, k5="again"), "second")
+    assert contents(table) == [(1, "a"), (2, "b"), (3, "c"), (5, "e"), (9, "z")]
+    assert len(table.read().inputFiles()) == 3 and len(before & set(table.read().inputFiles())) == 2
+    assert table.read_batch("first").collect() == [(3, 1, "c")]
 
 
 def test_a_failed_write_changes_nothing(spark, table):
     table.replace(rows(spark, k1="a"))
-    failing = spark.range(4).selectExpr("id AS key", "0 AS part", "IF(id = 3, raise_error('stop'), 'x') AS text")
+    failing = spark.range(4).selectExpr("id AS key", "0 AS half", "IF(id = 3, raise_error('stop'), 'x') AS text")
     with pytest.raises(Exception, match="stop"):
         table.replace(failing)
     assert contents(table) == [(1, "a")]
@@ -87,9 +100,10 @@ def test_truncating_forgets_rows_and_batches(spark, table):
     assert table.exists() and contents(table) == [] and not table.has_batch("first")
 
 
-def test_a_batch_name_cannot_leave_the_table_folder(spark, table):
-    with pytest.raises(ValueError, match="batch name"):
-        table.append(rows(spark, k1="a"), "../elsewhere")
+def test_a_batch_name_cannot_leave_the_table_folder(spark, table, tmp_path):
+    table.append(rows(spark, k1="a"), "../elsewhere")
+    assert table.has_batch("../elsewhere") and not list(tmp_path.rglob("*elsewhere*"))
+    assert list(tmp_path.iterdir()) == [Path(table.path)]
 
 
 def test_csv_keeps_awkward_text_and_microseconds(spark, tmp_path):
@@ -102,6 +116,21 @@ def test_csv_keeps_awkward_text_and_microseconds(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path), schema), original)
 
 
+def test_one_large_csv_is_read_by_several_tasks_unless_a_value_spans_lines(spark, tmp_path):
+    schema, lines = {"n": "int", "text": "string"}, ["n,text", *(f'{n},"say ""{n}"", twice"' for n in range(3000))]
+    (tmp_path / "plain.csv").write_text("\n".join(lines))
+    (tmp_path / "wrapped.csv").write_text("\n".join([*lines, '3000,"two\nlines"']))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    try:
+        plain, wrapped = (read_csv(spark, f"{tmp_path}/{name}.csv", schema) for name in ("plain", "wrapped"))
+        assert [read.select(F.spark_partition_id()).distinct().count() for read in (plain, wrapped)] == [8, 1]
+        assert wrapped.collect() == [*plain.collect(), (3000, "two\nlines")]
+        numbered = read_csv(spark, f"{tmp_path}/plain.csv", schema | {"line": "bigint"}, position="line")
+        assert sorted(numbered.collect()) == [(n, f'say "{n}", twice', n + 1) for n in range(3000)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_csv_columns_are_matched_by_header(spark, tmp_path):
     with open(tmp_path / "cohorts.csv", "w", newline="") as file:
         lines = [["capacity", "extra", "cohort_id", "start_date"], ["12.0", "x", 1, "2024-09-02"], ["?", "", 2, "no"]]
@@ -135,9 +164,8 @@ def test_another_feature_store_stands_in_for_a_missing_one(spark, tmp_path):
     found = read_features(spark, find_feature_store(spark, str(tmp_path), "degree"))
     assert found.select(*row.columns).collect() == [(1, date(2025, 1, 6), None)]
 
-    feature_store(spark, str(tmp_path), "vle").upsert(row)
-    with pytest.raises(ValueError, match="Compact it"):
-        read_features(spark, find_feature_store(spark, str(tmp_path), "vle"))
+    feature_store(spark, str(tmp_path), "vle").upsert(row.withColumn("week_start", F.lit(date(2025, 1, 13))))
+    assert read_features(spark, find_feature_store(spark, str(tmp_path), "vle")).count() == 2
 
 
 def deliver(folder, column, values, cuts):
@@ -162,6 +190,12 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert first != second and first.startswith(shared_folder(spark))
 
 
+def test_heavy_work_gets_at_least_the_configured_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "20000")
+    assert "20000" in spread(session.range(1), "id")._jdf.queryExecution().logical().toString()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = MagicMock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

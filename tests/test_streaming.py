@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from studytide.functions.dates import utc_monday
 from studytide.plans import quality_sql, streams_sql
 from studytide.sources.schemas import INPUT_TABLES
+from studytide.sources.table import Table
 from studytide.streaming import base
 from studytide.streaming.base import read_arrivals
 from studytide.streaming.events import CohortEngagement, EventIngest, WeeklyMeasures, WeeklyTrends
@@ -18,7 +19,7 @@ from tests.comparing import assert_same_rows, run_sql
 @pytest.fixture
 def run_roughly(spark, tmp_path, stop_once, monkeypatch):
     """Feeds a job three uneven files, stopping it in the second before it writes ``last_table``."""
-    monkeypatch.setattr(base, "FOLD_EVERY", 2)
+    monkeypatch.setattr(base, "MAX_FOLDERS", 1)
 
     def run(job, source, last_table):
         rows, inbox = odd_tables.build()[source], tmp_path / "inbox"
@@ -47,8 +48,29 @@ def test_event_ingest(odd, warehouse, tmp_path, run_roughly):
     run_roughly(EventIngest(warehouse, str(tmp_path), odd), "lms_events", "lms_events")
     accepted = warehouse["lms_events"].withColumn("week_start", utc_monday("event_ts"))
     assert_matches(accepted, streams_sql.ACCEPTED_EVENTS, odd.folder)
-    refused = f"SELECT * EXCLUDE (copies) FROM ({quality_sql.REFUSED_EVENTS})"
-    assert_matches(warehouse.rejects("lms_events").read(), refused, odd.folder)
+    assert_matches(warehouse.rejects("lms_events").read(), quality_sql.REFUSED_EVENTS, odd.folder)
+
+
+def test_refused_copies_add_up_across_micro_batches(odd, warehouse, tmp_path):
+    job, bad = EventIngest(warehouse, str(tmp_path), odd), odd["lms_events"].where("event_ts IS NULL").limit(1)
+    for batch in ("stream@0", "stream@1", "stream@1"):
+        job.process(bad, batch)
+    assert [row.copies for row in warehouse.rejects("lms_events").read().collect()] == [2]
+
+
+def test_a_batch_of_one_student_touches_only_that_students_partition(spark, odd, tmp_path, monkeypatch):
+    job, events = WeeklyTrends(spark, str(tmp_path)), odd["lms_events"]
+    job.process(events, "stream@0")
+    opened, read = set(), Table.read
+
+    def recording(table, *partitions):
+        rows = read(table, *partitions)
+        opened.update(file for file in rows.inputFiles() if "/weekly_trends/" in file)
+        return rows
+
+    monkeypatch.setattr(Table, "read", recording)
+    job.process(events.where("student_id = 2").withColumn("event_id", -events.event_id), "stream@1")
+    assert len(job.table.partitions()) > 4 and len(opened) == 1
 
 
 def test_weekly_measures(spark, odd_dir, tmp_path, run_roughly):
