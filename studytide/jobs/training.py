@@ -1,18 +1,25 @@
 """Training and saving the dropout model and the student profiles."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studytide.columns import MODEL_FEATURES, STUDENT_WEEK
+from studytide.columns import MODEL_FEATURES, PLATFORM, STUDENT_WEEK
 from studytide.errors import NoDataError
 from studytide.models import training
-from studytide.models.profiles import StudentVectors, candidate_profiles, fit_profiles, with_silhouettes
+from studytide.models.profiles import (
+    StudentVectors,
+    candidate_profiles,
+    fit_profiles,
+    trained_members,
+    with_silhouettes,
+)
 from studytide.models.scaling import Scaling, Subset
-from studytide.models.training import DEFAULT_PASSES, DEFAULT_TRIALS, Training, TrainingData
+from studytide.models.training import Search, Training, TrainingData
 from studytide.operators.splits import TEST, TRAIN, VALIDATION, split_in_time, split_sizes
-from studytide.session import small_frame
+from studytide.session import checkpoint, small_frame
 from studytide.sources.reports import write_report
 
 log = logging.getLogger(__name__)
@@ -20,16 +27,16 @@ log = logging.getLogger(__name__)
 
 def prepare_matrix(features: DataFrame, output_dir: str) -> DataFrame:
     """Every row filled and standardised by statistics of the non-test rows, which are saved as JSON."""
-    rows, n = split_in_time(features)
+    rows, n = split_in_time(checkpoint(features))
     [scaling] = Scaling.fit(rows, MODEL_FEATURES, [Subset(F.col("split") != TEST, n - split_sizes(n)[TEST])])
     write_report(features.sparkSession, output_dir, scaling.to_document())
     return rows.select(*STUDENT_WEEK, *scaling.columns())
 
 
-def tune_dropout(features: DataFrame, output_dir: str, trials: int, passes: int = DEFAULT_PASSES) -> DataFrame:
+def tune_dropout(features: DataFrame, output_dir: str, search: Search = Search()) -> DataFrame:
     """Search tree settings, record the best as JSON and list every trial."""
-    candidates, data = training.draw_settings(trials, passes), TrainingData.of(features)
-    tried = training.search(data, *data.scalings((TRAIN,)), candidates)
+    data = TrainingData.of(features)
+    tried = training.search(data, *data.scalings((TRAIN,)), search)
     best, sizes = training.best_trial(tried), (data.sizes[TRAIN], data.sizes[VALIDATION])
     write_report(features.sparkSession, output_dir, training.search_report(tried))
     log.info("Best validation ROC AUC: %.4f, with %s.", best.validation_auc, best.settings)
@@ -44,12 +51,13 @@ def tune_dropout(features: DataFrame, output_dir: str, trials: int, passes: int
 def train_dropout(
     features: DataFrame,
     model_dir: str,
-    trials: int = DEFAULT_TRIALS,
-    passes: int = DEFAULT_PASSES,
+    search: Search = Search(),
     run_id: str | None = None,
+    source: str = PLATFORM,
 ) -> Training:
-    """Train the classifier and save it with its preprocessing, threshold, settings and test metrics."""
-    result = training.train(features, trials, passes)
+    """Train the classifier and save it with its source, preprocessing, threshold, settings and test metrics."""
+    result = training.train(features, search)
+    result = result._replace(model=replace(result.model, source=source))
     result.model.save(features.sparkSession, model_dir, result.report(), run_id)
     log.info("Saved the dropout model; threshold %.4f, on test rows: %s", result.model.threshold, result.metrics)
     return result
@@ -62,8 +70,8 @@ def train_profiles(features: DataFrame, model_dir: str, k: int = 0) -> DataFrame
     if not models:
         raise NoDataError("Choosing a number of profiles takes at least three students who differ.")
     model = models[0]
-    model.save(features.sparkSession, model_dir)
+    model.save(model_dir, model.assign(students.rows))
     sizes = dict(zip(model.names, model.clusters.sizes.tolist(), strict=True))
     log.info("Saved %d profiles with silhouette %s: %s", model.k, model.silhouette, sizes)
-    assigned = model.assign(students.rows)
+    assigned = trained_members(features.sparkSession, model_dir)
     return assigned.select("student_id", F.lit(model.k).alias("k"), "cluster_id", "cluster_name")

@@ -27,18 +27,18 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def member_totals(points: np.ndarray, weights: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
-    """Per cluster, its members' weighted coordinates, squared length and weight, summed."""
-    terms = np.column_stack([points, (points**2).sum(axis=1), np.ones(len(points))]) * weights[:, None]
+    """Per cluster, its members' weighted coordinates and weight, summed."""
+    terms = np.column_stack([points, np.ones(len(points))]) * weights[:, None]
     return (labels[..., None, :] == np.arange(k)[:, None]).astype(float) @ terms
 
 
 def member_means(totals: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Each centre moved to its members' mean; one without members stays."""
-    return np.divide(totals[..., :-2], totals[..., -1:], out=centres.copy(), where=totals[..., -1:] > 0)
+    return np.divide(totals[..., :-1], totals[..., -1:], out=centres.copy(), where=totals[..., -1:] > 0)
 
 
-def best_of_starts(points: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int) -> np.ndarray:
-    """The tightest of several converged k-means++ runs on distinct, weighted points."""
+def converged_starts(points: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int) -> np.ndarray:
+    """The different outcomes of several k-means++ runs on distinct, weighted points."""
     random = np.random.default_rng(seed)
     centres = np.empty((starts, k, points.shape[1]))
     odds = np.tile(weights, (starts, 1))
@@ -53,25 +53,29 @@ def best_of_starts(points: np.ndarray, weights: np.ndarray, k: int, starts: int,
         moving = moving[(centres[moving] != before).any(axis=(1, 2))]
         if not len(moving):
             break
-    distances = squared_distances(points, centres)
-    unused = [k - len(np.unique(labels)) for labels in distances.argmin(axis=1)]
-    return centres[np.lexsort((distances.min(axis=1) @ weights, unused))[0]]
-
-
-def silhouettes(points: np.ndarray, groups: np.ndarray, subjects: np.ndarray) -> np.ndarray:
-    """The silhouette, among all ``points``, of those at the indexes ``subjects``. Groups run from 0."""
-    members = (groups[:, None] == np.arange(groups.max() + 1)).astype(float)
-    sizes, lengths = members.sum(axis=0), (points**2).sum(axis=1)
-    scores = []
-    for chosen in np.array_split(subjects, len(subjects) // _ROWS_AT_ONCE + 1):
-        squared = points[chosen] @ (-2 * points.T)
-        squared += lengths
-        squared += lengths[chosen, None]
+    return np.unique([sorted(found) for found in centres.tolist()], axis=0)
+
+
+def mean_distances(points: np.ndarray, groups: np.ndarray, judged: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each ``judged`` point: its mean distance to its own group, and to the nearest other one.
+
+    The points not judged are the peers; any of a judged point's group include that point itself. A
+    distance is NaN where there is no peer to measure it to.
+    """
+    subjects, own_groups = points[judged], groups[judged]
+    inside, outside = np.full((2, len(subjects)), np.nan)
+    by_group = np.argsort(groups[~judged], kind="stable")
+    names, starts, sizes = np.unique(groups[~judged][by_group], return_index=True, return_counts=True)
+    peers = points[~judged][by_group]
+    for start in range(0, len(subjects) if len(peers) else 0, _ROWS_AT_ONCE):
+        rows = slice(start, start + _ROWS_AT_ONCE)
+        squared = subjects[rows] @ (-2 * peers.T)
+        squared += (peers**2).sum(axis=1)
+        squared += (subjects[rows] ** 2).sum(axis=1)[:, None]
         squared[squared < 1e-12] = 0
-        own = members[chosen] > 0
-        means = np.sqrt(squared, out=squared) @ members / np.maximum(sizes - own, 1)
-        inside, outside = means[own], np.where(own | (sizes == 0), np.inf, means).min(axis=1)
-        defined = (sizes[groups[chosen]] > 1) & np.isfinite(outside) & (inside + outside > 0)
-        gain = np.where(defined, outside - inside, 0)
-        scores.append(gain / np.where(defined, np.maximum(inside, outside), 1))
-    return np.concatenate(scores)
+        own = own_groups[rows, None] == names
+        others = np.where(sizes > own, sizes - own, np.nan)
+        means = np.add.reduceat(np.sqrt(squared, out=squared), starts, axis=1) / others
+        inside[rows] = np.fmin.reduce(np.where(own, means, np.nan), axis=1)
+        outside[rows] = np.fmin.reduce(np.where(own, np.nan, means), axis=1)
+    return inside, outside

@@ -37,12 +37,12 @@ def pattern_table(leaf: Leaf) -> np.ndarray:
     return leaf.value * steps * ((factors.prod(axis=0) / factors) @ weights / 2)
 
 
-def contributions(rows: np.ndarray, leaves: Sequence[Leaf], tables: Sequence[np.ndarray]) -> np.ndarray:
+def contributions(rows: np.ndarray, leaves: Sequence[Leaf]) -> np.ndarray:
     """Per row and feature, its share of the difference between the row's score and the expected one."""
     columns = np.ascontiguousarray(rows.T)
     total = np.zeros_like(columns)
-    for leaf, table in zip(leaves, tables, strict=True):
+    for leaf in leaves:
         values = columns[leaf.features]
         met = (values > leaf.above[:, None]) & (values <= leaf.up_to[:, None])
-        total[leaf.features] += table[:, (met << np.arange(len(met))[:, None]).sum(axis=0)]
+        total[leaf.features] += pattern_table(leaf)[:, (met << np.arange(len(met))[:, None]).sum(axis=0)]
     return total.T

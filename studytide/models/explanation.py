@@ -90,11 +90,9 @@ def explain(features: DataFrame, model_dir: str, run_id: str | None = None) -> D
     names, base = list(model.scaling.features), shapley.expected_value(leaves)
 
     @F.arrow_udf("array<double>")
-    def contributions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tables = [shapley.pattern_table(leaf) for leaf in leaves]
-        for vectors in batches:
-            values = shapley.contributions(geometry.as_matrix(vectors), leaves, tables)
-            yield pa.ListArray.from_arrays(np.arange(len(values) + 1) * len(names), values.ravel())
+    def contributions(vectors: pa.Array) -> pa.Array:
+        values = shapley.contributions(geometry.as_matrix(vectors), leaves)
+        return pa.ListArray.from_arrays(np.arange(len(values) + 1) * len(names), values.ravel())
 
     scored = model.with_probability(spread(features, *STUDENT_WEEK))
     scored = scored.withColumn("risk_label", risk_label(rounded("dropout_prob", 4), model.threshold))

@@ -19,7 +19,7 @@ from studytide.operators.joins import Lookup
 from studytide.operators.ordering import number_rows
 from studytide.operators.silhouette import silhouette_by_group
 from studytide.session import checkpoint, small_frame
-from studytide.sources.reports import read_summary, write_report
+from studytide.sources.reports import read_report_table, read_summary, write_report
 
 PROFILE_BEHAVIOURS = tuple(name for name in MEASURES if name != "assignments_late")
 # Profile names from the most to the least engaged; further profiles are numbered.
@@ -81,6 +81,11 @@ class ProfileModel:
         nearest = clustering.assign(vectors, self.clusters.centres)
         return nearest.select("student_id", "cluster_id", _name_of_cluster(self.names))
 
+    def place(self, means: DataFrame) -> DataFrame:
+        """For behaviour that the model never saw: the profile whose members' mean is nearest, and the ``distance``."""
+        nearest = clustering.assign(means.withColumn("vector", self.scaling.vector()), self.clusters.means)
+        return nearest.select("student_id", "cluster_id", _name_of_cluster(self.names), "distance")
+
     def describe(self, spark: SparkSession) -> DataFrame:
         """Each profile's size and centre, and how strongly each behaviour separates the profiles."""
         means, sizes = self.clusters.means, self.clusters.sizes.tolist()
@@ -97,11 +102,13 @@ class ProfileModel:
             "share double, importance double",
         )
 
-    def save(self, spark: SparkSession, folder: str) -> None:
+    def save(self, folder: str, members: DataFrame) -> None:
+        """Publish the model together with the profile that each of its training students had."""
         document = {
             "k": self.k,
             "silhouette": self.silhouette,
             "inertia": self.clusters.inertia,
+            "settled": self.clusters.settled,
             "features": list(self.scaling.features),
             "names": self.names,
             "sizes": self.clusters.sizes.tolist(),
@@ -109,15 +116,21 @@ class ProfileModel:
             "centres": self.clusters.centres.tolist(),
             "means": self.clusters.means.tolist(),
         }
-        write_report(spark, folder, document)
+        write_report(members.sparkSession, folder, document, {"members": members})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ProfileModel":
         saved = read_summary(spark, folder)
-        clusters = Clustering(*(np.array(saved[part]) for part in ("centres", "means", "sizes")), saved["inertia"])
+        arrays = (np.array(saved[part]) for part in ("centres", "means", "sizes"))
+        clusters = Clustering(*arrays, saved["inertia"], saved["settled"])
         return cls(Scaling.from_document(saved["scaling"]), clusters, saved["silhouette"])
 
 
+def trained_members(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``cluster_id`` and ``cluster_name`` of every student that the saved model was fitted on."""
+    return read_report_table(spark, folder, "members")
+
+
 def _name_of_cluster(names: Sequence[str]) -> Column:
     return recode("cluster_id", dict(enumerate(names))).alias("cluster_name")
 
@@ -132,7 +145,7 @@ def fit_profiles(students: StudentVectors, k: int = len(PROFILE_NAMES)) -> Profi
     """``k`` profiles, or as many as there are distinct students if that is fewer."""
     if k < 1:
         raise ValueError("k must be positive.")
-    fitted = clustering.fit(students.rows, [k])
+    fitted = clustering.fit(students.rows, [k], len(students.scaling.features))
     if not fitted:
         raise NoDataError("There are no students to cluster.")
     return _by_engagement(students.scaling, fitted[k])
@@ -155,7 +168,7 @@ def with_silhouettes(students: StudentVectors, models: Sequence[ProfileModel]) -
 
 def candidate_profiles(students: StudentVectors, ks: Sequence[int] = PROFILE_COUNTS) -> list[ProfileModel]:
     """A scored model for each k below the number of distinct students; the best one comes first."""
-    fitted = clustering.fit(students.rows, ks, skip_trivial=True)
+    fitted = clustering.fit(students.rows, ks, len(students.scaling.features), skip_trivial=True)
     models = with_silhouettes(students, [_by_engagement(students.scaling, one) for one in fitted.values()])
     return sorted(models, key=lambda model: (-model.silhouette, model.k))
 
@@ -195,5 +208,5 @@ def profiles_within(weekly: DataFrame, keys: Sequence[str], k: int = len(PROFILE
     ), false).centre AS centres"""
     fitted = clustering.fit_per_group(vectors, keys, k, len(CORE_MEASURES)).selectExpr(*keys, by_engagement)
     placed = Lookup(fitted, keys).join(vectors)
-    nearest = clustering.with_nearest(placed, F.col("centres"), k, len(CORE_MEASURES))
+    nearest = clustering.with_nearest(placed, F.col("centres"), len(CORE_MEASURES))
     return nearest.select("student_id", *keys, "cluster_id", _name_of_cluster(profile_names(k)))

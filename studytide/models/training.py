@@ -13,26 +13,33 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studytide.columns import LABEL, MODEL_FEATURES
+from studytide.columns import LABEL, MODEL_FEATURES, TIME_ORDER
 from studytide.errors import NoDataError
 from studytide.models.dropout import DropoutModel, predict
 from studytide.models.scaling import Scaling, Subset
 from studytide.operators.evaluation import RAW_SCORE_BAND, evaluate, roc_areas
 from studytide.operators.splits import TEST, TRAIN, VALIDATION, split_in_time, split_sizes
-from studytide.session import cached, for_each
+from studytide.session import cached, checkpoint, concurrently, for_each
 
 SEED = 42
-DEFAULT_TRIALS = 3
-# Spark grows one tree level per pass over the rows. Every trial gets the same number of passes, so
-# deep trees are few and shallow ones many, and trials that run side by side finish together.
-DEFAULT_PASSES = 30
 DEPTHS = range(3, 9)
 LEARNING_RATES = (0.01, 0.3)
 ROW_SHARES = (0.6, 1.0)
 FEATURE_SHARES = (0.5, 1.0)
 LEAF_ROWS = (1, 50)
-# A training task is worth starting for the first number of rows, and should not exceed the second.
-ROWS_PER_TASK = (40_000, 1_000_000)
+# Every trial starts with this many trees. The best third, if they still gain, go on with three times as many.
+FIRST_TREES = 16
+GROWTH = 3
+# A trial still gains if each of its last third of trees took this share, on average, off the validation loss.
+MIN_GAIN_PER_TREE = 5e-4
+MAX_ROWS_PER_TASK = 1_000_000
+
+
+class Search(NamedTuple):
+    """How many settings are tried, and how many trees a trial may reach if its validation loss keeps falling."""
+
+    trials: int = len(DEPTHS)
+    max_trees: int = 800
 
 
 class TreeSettings(NamedTuple):
@@ -64,7 +71,7 @@ class TrainingData:
 
     @classmethod
     def of(cls, features: DataFrame) -> "TrainingData":
-        rows, n = split_in_time(features)
+        rows, n = split_in_time(checkpoint(features))
         sizes = split_sizes(n)
         if not sizes[TRAIN]:
             raise NoDataError(f"{n} feature rows are too few to train on.")
@@ -83,11 +90,11 @@ class TrainingData:
     @contextmanager
     def matrix(self, scaling: Scaling, *splits: str) -> Iterator[DataFrame]:
         """The rows as MLlib wants them, in a layout that depends on the data alone, as sampling needs."""
-        n, (fewest, most) = sum(self.sizes[split] for split in splits), ROWS_PER_TASK
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(math.ceil(n / fewest), cores), math.ceil(n / most))
+        n = sum(self.sizes[split] for split in splits)
+        # The square root weighs the cost of starting a task against the work in it.
+        tasks = math.ceil(max(math.sqrt(n) / 100, n / MAX_ROWS_PER_TASK))
         weight = F.when(F.col(LABEL) == 1, self.positive_weight).otherwise(1.0).alias("weight")
-        laid_out = self.part(*splits).repartition(tasks, "position").sortWithinPartitions("position")
+        laid_out = self.part(*splits).repartition(tasks, *TIME_ORDER).sortWithinPartitions(*TIME_ORDER)
         vector = array_to_vector(scaling.vector()).alias("features")
         with cached(laid_out.select(vector, LABEL, weight)) as matrix:
             yield matrix
@@ -113,21 +120,20 @@ class Training(NamedTuple):
         }
 
 
-def draw_settings(trials: int, passes: int = DEFAULT_PASSES) -> list[TreeSettings]:
-    """Reproducible random settings. Depths are tried in turn, the cheap shallow ones first."""
-    if trials < 1 or passes < 1:
-        raise ValueError("At least one trial and one pass are needed.")
-    chance = random.Random(SEED)
+def draw_settings(extent: Search) -> list[TreeSettings]:
+    """Reproducible settings. Depths are tried in turn, and learning rates cover their range evenly in logarithm."""
+    if min(extent) < 1:
+        raise ValueError("At least one trial and one tree are needed.")
+    chance, (slowest, fastest) = random.Random(SEED), LEARNING_RATES
 
-    def draw(depth: int) -> TreeSettings:
-        n_trees = max(passes // depth, 1)
-        # A few trees cannot make up for a small learning rate, so its floor rises as they get fewer.
-        slowest = min(max(LEARNING_RATES[0], 1 / n_trees), LEARNING_RATES[1] / 2)
-        rate = math.exp(chance.uniform(math.log(slowest), math.log(LEARNING_RATES[1])))
+    def draw(trial: int) -> TreeSettings:
+        golden_step = trial * (3 - math.sqrt(5)) / 2 % 1
+        rate = round(fastest * (slowest / fastest) ** golden_step, 4)
         shares = (round(chance.uniform(*bounds), 4) for bounds in (ROW_SHARES, FEATURE_SHARES))
-        return TreeSettings(n_trees, depth, round(rate, 4), *shares, chance.randint(*LEAF_ROWS))
+        n_trees, depth = min(FIRST_TREES, extent.max_trees), DEPTHS[trial % len(DEPTHS)]
+        return TreeSettings(n_trees, depth, rate, *shares, chance.randint(*LEAF_ROWS))
 
-    return [draw(DEPTHS[trial % len(DEPTHS)]) for trial in range(trials)]
+    return [draw(trial) for trial in range(extent.trials)]
 
 
 def fit_trees(matrix: DataFrame, settings: TreeSettings) -> GBTClassificationModel:
@@ -146,20 +152,46 @@ def fit_trees(matrix: DataFrame, settings: TreeSettings) -> GBTClassificationMod
     return classifier.fit(matrix)
 
 
-def search(data: TrainingData, scaling: Scaling, candidates: Sequence[TreeSettings]) -> list[Trial]:
-    """Fit every candidate on the training rows and measure its ROC AUC on the validation rows.
+def search(data: TrainingData, scaling: Scaling, extent: Search) -> list[Trial]:
+    """Every trial at the tree count that gave it the best validation ROC AUC, found by successive halving.
 
-    Validation rows of one class cannot tell models apart; all trials then score 0.5.
+    MLlib's own stop ends at the first tree that does not lower the validation loss, which with
+    subsampling is often the second. So the loss is judged over a stretch of trees instead.
     """
-    with data.matrix(scaling, TRAIN) as matrix:
-        fitted = for_each(matrix.sparkSession, partial(fit_trees, matrix), candidates)
+    growing, fitted = dict(enumerate(draw_settings(extent), 1)), []
+    with data.matrix(scaling, TRAIN) as matrix, data.matrix(scaling, VALIDATION) as held_out:
+        spark = matrix.sparkSession
+        while growing:
+            trees = for_each(spark, lambda number: fit_trees(matrix, growing[number]), growing)
+            areas, gaining = concurrently(
+                spark,
+                partial(_validation_areas, data, scaling, trees),
+                partial(for_each, spark, lambda number: _still_gains(trees[number], held_out), growing),
+            )
+            fitted += [Trial(number, settings, areas[number]) for number, settings in growing.items()]
+            leaders = sorted(growing, key=lambda number: -areas[number])[: math.ceil(len(growing) / GROWTH)]
+            growing = {
+                number: growing[number]._replace(n_trees=min(GROWTH * growing[number].n_trees, extent.max_trees))
+                for number in leaders
+                if gaining[number] and growing[number].n_trees < extent.max_trees
+            }
+    return [best_trial([trial for trial in fitted if trial.number == number + 1]) for number in range(extent.trials)]
+
+
+def _still_gains(trees: GBTClassificationModel, held_out: DataFrame) -> bool:
+    losses = trees.evaluateEachIteration(held_out)
+    stretch = len(losses) // GROWTH
+    return stretch > 0 and min(losses[-stretch:]) < min(losses[:-stretch]) * (1 - MIN_GAIN_PER_TREE * stretch)
+
+
+def _validation_areas(data: TrainingData, scaling: Scaling, trees: dict[int, GBTClassificationModel]) -> dict:
+    """Each model's ROC AUC. Validation rows of one class cannot tell models apart; all then score 0.5."""
     rows = data.part(VALIDATION).select(LABEL, scaling.vector().alias("vector"))
-    columns = [f"trial_{i}" for i in range(len(candidates))]
-    for column, settings in zip(columns, candidates, strict=True):
-        rows = predict(fitted[settings], rows, F.col("vector"), column)
-    scores = rows.select(LABEL, F.posexplode(F.array(*columns)).alias("trial", "dropout_prob"))
+    for number, model in trees.items():
+        rows = predict(model, rows, F.col("vector"), str(number))
+    scores = rows.unpivot(LABEL, list(map(str, trees)), "trial", "dropout_prob")
     areas = dict(roc_areas(scores, ["trial"]).dropna().collect())
-    return [Trial(i + 1, settings, areas.get(i, 0.5)) for i, settings in enumerate(candidates)]
+    return {number: areas.get(str(number), 0.5) for number in trees}
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:
@@ -174,11 +206,11 @@ def search_report(trials: Sequence[Trial]) -> dict:
     return {"settings": best.settings._asdict(), "validation_auc": best.validation_auc, "trials": listed}
 
 
-def train(features: DataFrame, trials: int = DEFAULT_TRIALS, passes: int = DEFAULT_PASSES) -> Training:
+def train(features: DataFrame, extent: Search = Search()) -> Training:
     """Choose settings, refit on training and validation rows, and set the threshold on the test rows."""
-    candidates, data = draw_settings(trials, passes), TrainingData.of(features)
+    data = TrainingData.of(features)
     trial_scaling, scaling = data.scalings((TRAIN,), (TRAIN, VALIDATION))
-    tried = search(data, trial_scaling, candidates)
+    tried = search(data, trial_scaling, extent)
     with data.matrix(scaling, TRAIN, VALIDATION) as matrix:
         model = DropoutModel(scaling, fit_trees(matrix, best_trial(tried).settings))
     metrics = evaluate(model.with_probability(data.part(TEST)), band_width=RAW_SCORE_BAND).first().asDict()

@@ -1,11 +1,12 @@
 """K-means on a ``vector`` column, for several k at once or for many groups at once.
 
-Restarts are what makes k-means reliable, and on all rows they are what makes it slow. So they run
-on a small importance sample, and only the winning centres are refined by Lloyd's passes over all
-rows. Every candidate shares the same passes.
+Starts are prepared on a small importance sample. All of them are then compared by their cost on all
+rows, and the best is refined by Lloyd's passes over all rows until it has settled. A pass is one
+aggregate, which every k and every group share.
 """
 
-from collections.abc import Iterator, Sequence
+import logging
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -16,9 +17,11 @@ from pyspark.sql import functions as F
 
 from studytide.kernels import geometry
 from studytide.operators.joins import Lookup
-from studytide.operators.ordering import top_per_key
+from studytide.operators.ordering import first_per_key, top_per_key
 from studytide.session import checkpoint, spread
 
+log = logging.getLogger(__name__)
+
 SEED = 42
 SEED_SAMPLE = 1000
 STARTS = 20
@@ -34,18 +37,16 @@ class Clustering(NamedTuple):
     means: np.ndarray
     sizes: np.ndarray
     inertia: float
+    settled: bool
 
     def reordered(self, order: np.ndarray) -> "Clustering":
-        return Clustering(self.centres[order], self.means[order], self.sizes[order], self.inertia)
+        return self._replace(centres=self.centres[order], means=self.means[order], sizes=self.sizes[order])
 
 
-def with_nearest(rows: DataFrame, centres: Column, k: int, dimensions: int) -> DataFrame:
+def with_nearest(rows: DataFrame, centres: Column, dimensions: int) -> DataFrame:
     """Add the nearest centre's ``cluster_id``, the lowest on ties, and the ``distance`` to it."""
-    squares = (
-        " + ".join(f"pow(vector[{axis}] - _centres[{j}][{axis}], 2)" for axis in range(dimensions))
-        for j in range(k)
-    )
-    measured = rows.withColumn("_centres", centres).selectExpr("*", f"array({', '.join(squares)}) AS _all")
+    squares = " + ".join(f"pow(vector[{axis}] - centre[{axis}], 2)" for axis in range(dimensions))
+    measured = rows.withColumn("_centres", centres).selectExpr("*", f"transform(_centres, centre -> {squares}) AS _all")
     return measured.selectExpr(
         "* EXCEPT (_centres, _all)",
         "CAST(array_position(_all, array_min(_all)) - 1 AS int) AS cluster_id",
@@ -56,145 +57,118 @@ def with_nearest(rows: DataFrame, centres: Column, k: int, dimensions: int) -> D
 def assign(rows: DataFrame, centres: np.ndarray) -> DataFrame:
     """``with_nearest`` for centres that are the same for all rows."""
     literal = ", ".join(f"array({', '.join(f'{x!r}D' for x in centre)})" for centre in centres.tolist())
-    return with_nearest(rows, F.expr(f"array({literal})"), *centres.shape)
+    return with_nearest(rows, F.expr(f"array({literal})"), centres.shape[1])
 
 
-def fit(vectors: DataFrame, ks: Sequence[int], *, skip_trivial: bool = False) -> dict[int, Clustering]:
+def fit(vectors: DataFrame, ks: Sequence[int], dimensions: int, *, skip_trivial: bool = False) -> dict[int, Clustering]:
     """A clustering for each k.
 
     With no more than k distinct vectors each is a cluster of its own; ``skip_trivial`` omits such a k.
     """
-    points = _distinct_points(vectors, [])
-    seeds = _seeds(points, [], ks, STARTS).collect()
-    moving = {row.k: np.array(row.centres) for row in seeds if row.sampled > row.k or not skip_trivial}
-    fitted: dict[int, Clustering] = {}
-    for done in range(MAX_PASSES):
-        if not moving:
-            break
-        candidates = [(centres, fitted[k].centres if done else centres) for k, centres in moving.items()]
-        for k, (step, moved) in zip(list(moving), _lloyd_pass(points, candidates), strict=True):
-            # A pass that moves few rows proves the clustering before it, which is therefore the one kept.
-            if done and (moved <= SETTLED_SHARE or not step.sizes.all()):
-                del moving[k]
-            else:
-                fitted[k], moving[k] = step, step.means
-    return dict(sorted(fitted.items()))
+    wanted = F.col("sampled") > F.col("k") if skip_trivial else F.lit(True)
+    fitted = _settled(vectors.withColumn("everybody", F.lit(0)), ["everybody"], ks, dimensions, wanted)
+    return {
+        row.k: Clustering(np.array(row.centres), np.array(row.means), np.array(row.sizes), row.inertia, row.settled)
+        for row in sorted(fitted.collect(), key=lambda row: row.k)
+    }
+
+
+def fit_per_group(vectors: DataFrame, keys: Sequence[str], k: int, dimensions: int) -> DataFrame:
+    """The fields of a ``Clustering`` for every group that has at least ``k`` distinct vectors."""
+    return _settled(vectors, keys, [k], dimensions, F.col("sampled") >= k)
 
 
 def refine(vectors: DataFrame, centres: np.ndarray, passes: int) -> np.ndarray:
-    """The centres after ``passes`` of Lloyd's algorithm from the given ones. Each pass reads ``vectors``."""
-    points, previous = vectors.withColumn("weight", F.lit(1)), centres
-    for done in range(passes):
-        [(step, moved)] = _lloyd_pass(points, [(centres, previous)])
-        if done and not moved:
+    """The centres after ``passes`` of Lloyd's algorithm from the given ones. One without members stays."""
+    mean = F.array(*(F.avg(F.col("vector")[axis]) for axis in range(centres.shape[1])))
+    for _ in range(passes):
+        means = dict(assign(vectors, centres).groupBy("cluster_id").agg(mean).collect())
+        previous, centres = centres, np.array([means.get(i, centre) for i, centre in enumerate(centres)])
+        if np.allclose(previous, centres, rtol=0, atol=1e-13):
             break
-        previous, centres = centres, step.means
     return centres
 
 
-def fit_per_group(vectors: DataFrame, keys: Sequence[str], k: int, dimensions: int) -> DataFrame:
-    """The ``centres`` and member ``means`` of every group that has at least ``k`` distinct vectors.
+def _settled(vectors: DataFrame, keys: Sequence[str], ks: Sequence[int], dimensions: int, wanted: Column) -> DataFrame:
+    """Per group and k that is ``wanted``, its best start after as many passes as it needs.
 
-    A group that fits in the seed sample is finished with it. Larger ones are refined together by
-    joins and aggregates, so no task ever holds a whole group.
+    A pass that moves few rows proves the clustering before it, which is therefore the one kept. So is
+    a clustering whose next pass would empty a cluster, but it is reported as not ``settled``.
     """
-    points = _distinct_points(vectors, keys)
-    seeds = checkpoint(_seeds(points, keys, [k], STARTS // 2).where(F.size("centres") == k))
-    start = seeds.select(*keys, "centres", F.col("centres").alias("means"), "sampled")
-    finished = [start.where(F.col("sampled") < SEED_SAMPLE).drop("sampled")]
-    moving = Lookup(start.where(F.col("sampled") == SEED_SAMPLE).drop("sampled"), keys)
-    if not moving.is_empty:
-        points = checkpoint(moving.join(points, "left_semi"))
-    for done in range(MAX_PASSES):
-        if moving.is_empty:
+    points, fit_key = _distinct_points(vectors, keys), [*keys, "k"]
+    described = [*fit_key, "centres", "means", "sizes", "inertia"]
+    tried = _lloyd_pass(points, _starts(points, keys, ks).where(wanted), keys, dimensions)
+    moving, finished = checkpoint(first_per_key(tried, fit_key, [F.desc(F.size("means")), "inertia", "start"])), []
+    for done in range(1, MAX_PASSES + 1):
+        proposed = moving.selectExpr(*fit_key, "start", "means AS centres", "centres AS previous")
+        following = _lloyd_pass(points, proposed, keys, dimensions).select(*fit_key, F.struct("*").alias("next"))
+        step = checkpoint(moving.join(following, fit_key).withColumn("settled", F.col("next.moved") <= SETTLED_SHARE))
+        ends = F.col("settled") | (F.size("next.means") < F.size("means")) | F.lit(done == MAX_PASSES)
+        finished.append(step.where(ends).select(*described, "settled"))
+        n_moving, n_unsettled = step.agg(F.count_if(~ends), F.count_if(ends & ~F.col("settled"))).first()
+        if n_unsettled:
+            log.warning("%d clusterings did not settle and are kept as they stood after %d passes.", n_unsettled, done)
+        if not n_moving:
             break
-        step = checkpoint(_grouped_lloyd_pass(points, moving, k, dimensions))
-        settled = F.lit(done > 0) & ((F.col("moved") <= SETTLED_SHARE) | (F.size("next") < k))
-        finished.append(step.where(settled).select(*keys, "centres", "means"))
-        moving = Lookup(step.where(~settled).selectExpr(*keys, "means AS centres", "next AS means"), keys)
-    return reduce(DataFrame.unionByName, finished, moving.rows)
+        moving = step.where(~ends).select("next.*")
+    return reduce(DataFrame.unionByName, finished)
 
 
 def _distinct_points(vectors: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Equal vectors as one weighted point, with a reproducible random number in (0, 1]."""
     chance = (F.pmod(F.xxhash64(F.min("student_id")), 2**32) + 1) / 2**32
-    return checkpoint(vectors.groupBy(*keys, "vector").agg(F.count("*").alias("weight"), chance.alias("chance")))
+    points = vectors.groupBy(*keys, "vector").agg(F.count("*").alias("weight"), chance.alias("chance"))
+    return checkpoint(spread(points, "chance"))
 
 
-def _seeds(points: DataFrame, keys: Sequence[str], ks: Sequence[int], starts: int) -> DataFrame:
-    """Per group and k, the best centres on a priority sample, and the number of points ``sampled``.
+def _starts(points: DataFrame, keys: Sequence[str], ks: Sequence[int]) -> DataFrame:
+    """Per group and k, the ``centres`` of each different ``start``, and the number of points ``sampled``.
 
     Heavy and outlying points are the likeliest to be drawn, as they move centres most (Bachem et
     al., "Scalable k-Means Clustering via Lightweight Coresets", 2018).
     """
     reach = F.expr("1 + aggregate(vector, 0D, (total, x) -> total + x * x) / size(vector)")
     ranked = points.withColumn("reach", reach).withColumn("priority", F.expr("weight * reach / chance"))
-    order, size = [F.desc("priority")], SEED_SAMPLE
-    sample = top_per_key(ranked, keys, order, size) if keys else ranked.orderBy(*order).limit(size)
+    size, starts = SEED_SAMPLE, STARTS
+    sample = top_per_key(ranked, keys, [F.desc("priority")], size)
 
-    def seed(group: pa.Table) -> pa.Table:
+    def prepare(group: pa.Table) -> pa.Table:
         group = group.sort_by("priority")
         weights, reaches, priorities = (group[name].to_numpy() for name in ("weight", "reach", "priority"))
         weights = np.maximum(weights, priorities[0] / reaches if len(group) == size else 0.0)
         k = min(group["k"][0].as_py(), len(group))
-        centres = geometry.best_of_starts(geometry.as_matrix(group["vector"]), weights, k, starts, SEED)
-        identity = {name: group[name][:1] for name in (*keys, "k")}
-        return pa.table(identity | {"centres": [centres.tolist()], "sampled": [len(group)]})
+        found = geometry.converged_starts(geometry.as_matrix(group["vector"]), weights, k, starts, SEED)
+        identity = {name: pa.repeat(group[name][0], len(found)) for name in (*keys, "k")}
+        figures = {"start": range(len(found)), "centres": found.tolist(), "sampled": [len(group)] * len(found)}
+        return pa.table(identity | figures)
 
     tasks = sample.select(*keys, F.explode(F.lit(list(ks))).alias("k"), "vector", "weight", "reach", "priority")
     key_types = "".join(f"{name} {kind}, " for name, kind in tasks.dtypes if name in keys)
-    schema = f"{key_types}k int, centres array<array<double>>, sampled bigint"
-    return spread(tasks, *keys, "k").groupBy(*keys, "k").applyInArrow(seed, schema)
-
-
-def _lloyd_pass(
-    points: DataFrame, candidates: Sequence[tuple[np.ndarray, np.ndarray]]
-) -> list[tuple[Clustering, float]]:
-    """For each (centres, previous centres): the clustering, and the share of rows that changed cluster.
-
-    This is one scan and no shuffle; each task returns a few sums per cluster.
-    """
-    width = candidates[0][0].shape[1] + 2
-
-    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = [np.zeros((len(centres), width)) for centres, _ in candidates]
-        moved = np.zeros(len(candidates))
-        for batch in batches:
-            vectors, weights = geometry.as_matrix(batch["vector"]), batch["weight"].to_numpy()
-            for i, (centres, previous) in enumerate(candidates):
-                labels = geometry.nearest(vectors, centres)
-                totals[i] += geometry.member_totals(vectors, weights, labels, len(centres))
-                moved[i] += weights[labels != geometry.nearest(vectors, previous)].sum()
-        yield pa.record_batch({"totals": [np.concatenate(totals).ravel()], "moved": [moved]})
-
-    parts = points.select("vector", "weight").mapInArrow(sum_up, "totals array<double>, moved array<double>")
-    totals, moved = (np.sum(column, axis=0) for column in zip(*parts.collect(), strict=True))
-    blocks = np.split(totals.reshape(-1, width), np.cumsum([len(centres) for centres, _ in candidates[:-1]]))
-    results = []
-    for (centres, _), block, leavers in zip(candidates, blocks, moved, strict=True):
-        means, sizes = geometry.member_means(block, centres), block[:, -1]
-        inertia = max(block[:, -2].sum() - sizes @ (means**2).sum(axis=1), 0.0)
-        results.append((Clustering(centres, means, sizes.astype(int), float(inertia)), leavers / sizes.sum()))
-    return results
-
-
-def _grouped_lloyd_pass(points: DataFrame, state: Lookup, k: int, dimensions: int) -> DataFrame:
-    """Per group: the share ``moved`` by assigning to ``means`` instead of ``centres``, and the ``next`` means."""
-    before = with_nearest(state.join(points), F.col("centres"), k, dimensions)
-    before = before.withColumnRenamed("cluster_id", "before").drop("distance")
-    mean = ", ".join(f"sum(vector[{axis}] * weight) / sum(weight)" for axis in range(dimensions))
-    return (
-        with_nearest(before, F.col("means"), k, dimensions)
-        .groupBy(*state.keys, "cluster_id")
-        .agg(
-            F.expr(f"array({mean})").alias("mean"),
-            F.sum("weight").alias("weight"),
-            F.expr("sum(IF(cluster_id = before, 0, weight))").alias("moved"),
-        )
-        .groupBy(*state.keys)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("cluster_id", "mean")))["mean"].alias("next"),
-            (F.sum("moved") / F.sum("weight")).alias("moved"),
-        )
-        .join(state.rows, state.keys)
+    schema = f"{key_types}k int, start bigint, centres array<array<double>>, sampled bigint"
+    return spread(tasks, *keys, "k").groupBy(*keys, "k").applyInArrow(prepare, schema)
+
+
+def _lloyd_pass(points: DataFrame, candidates: DataFrame, keys: Sequence[str], dimensions: int) -> DataFrame:
+    """For each candidate's ``centres``: the clusters that they make, and the share ``moved`` since ``previous``."""
+    lookup, candidate = Lookup(candidates, keys), [*keys, "k", "start"]
+    paired = lookup.join(points).withColumn("before", F.lit(None))
+    if "previous" in candidates.columns:
+        paired = with_nearest(paired.drop("before"), F.col("previous"), dimensions)
+        paired = paired.withColumnRenamed("cluster_id", "before").drop("distance")
+    sums = [f"sum(vector[{axis}] * weight)" for axis in range(dimensions)]
+    squares = " + ".join(f"pow(vector[{axis}], 2)" for axis in range(dimensions))
+    around_mean = f"sum(({squares}) * weight) - ({' + '.join(f'pow({total}, 2)' for total in sums)}) / sum(weight)"
+    clusters = with_nearest(paired, F.col("centres"), dimensions).groupBy(*candidate, "cluster_id").agg(
+        F.expr(f"array({', '.join(f'{total} / sum(weight)' for total in sums)})").alias("mean"),
+        F.sum("weight").alias("size"),
+        F.expr(around_mean).alias("inertia"),
+        F.expr("sum(IF(cluster_id = before, 0, weight))").alias("moved"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("cluster_id", "mean", "size")))
+    summed = clusters.groupBy(*candidate).agg(
+        in_order["mean"].alias("means"),
+        in_order["size"].alias("sizes"),
+        F.greatest(F.sum("inertia"), F.lit(0.0)).alias("inertia"),
+        (F.sum("moved") / F.sum("size")).alias("moved"),
     )
+    return summed.join(lookup.rows.select(*candidate, "centres"), candidate)

@@ -1,58 +1,66 @@
 """The mean Euclidean silhouette of groups of students, in time linear in their number.
 
 The exact figure needs every pair of students. Here each group is dealt at random into slices of
-about ``PEERS`` members at most, and students are judged in blocks that hold one slice of every
-group. Every student is judged once and serves as a peer equally often, so errors largely cancel;
-when no group exceeds ``PEERS`` the result is exact.
+bounded size, and a student is measured against one slice of every group. Students come in blocks
+and groups in panels, and a task compares one block with one panel, so there may be any number of both.
 """
 
-import math
-
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studytide.kernels import geometry
+from studytide.operators.joins import Lookup
 from studytide.session import spread
 
 PEERS = 1024
-MAX_GROUPS = 100
+SLICES_PER_TASK = 4
 
 
-def silhouette_by_group(members: DataFrame) -> DataFrame:
+def silhouette_by_group(members: DataFrame, peers: int = PEERS) -> DataFrame:
     """``n_students`` and ``silhouette`` per ``grouping`` and ``group``; null for a lone group.
 
     ``members`` has ``student_id``, ``vector``, a ``group`` and an integer ``grouping`` that tells
     alternative groupings of the same students apart.
-    """
-    sizes = members.groupBy("grouping", "group").count().orderBy("grouping", "group").take(MAX_GROUPS + 1)
-    if len(sizes) > MAX_GROUPS:
-        raise ValueError(f"Silhouettes compare a few groups, not more than {MAX_GROUPS}.")
-    # Slice counts are powers of two, so that each divides the number of blocks.
-    slices = [2 ** math.ceil(math.log2(max(size["count"] / PEERS, 1))) for size in sizes]
-    layout = F.lit(None).cast("array<int>")
-    for index, size in enumerate(sizes):
-        rivals = [i for i, other in enumerate(sizes) if other.grouping == size.grouping]
-        entry = [rivals.index(index), slices[index], max(slices[i] for i in rivals)]
-        matches = (F.col("grouping") == size.grouping) & (F.col("group") == size.group)
-        layout = F.when(matches, F.expr(f"array{tuple(entry)}")).otherwise(layout)
 
+    Distances to a group of up to ``peers`` members are exact. For a larger group, a student's mean
+    distance has a standard error of at most the distances' deviation times ``sqrt(2 / peers)``: 4% of
+    it by default. Every member serves as a peer equally often, so these errors largely cancel in the mean.
+    """
+    sizes = members.groupBy("grouping", "group").count().withColumn("slices", _power_of_two(F.col("count") / peers))
+    task_rows, place = SLICES_PER_TASK * peers, ["grouping", "block", "panel"]
+    extent = sizes.groupBy("grouping").agg(
+        F.greatest(F.max("slices"), _power_of_two(F.sum("count") / task_rows)).alias("blocks"),
+        F.ceil(F.sum(F.col("count") / F.col("slices")) / task_rows).alias("panels"),
+    )
+    roles = """concat(
+        transform(sequence(0, panels - 1), panel -> named_struct('block', home, 'panel', panel, 'judged', true)),
+        transform(sequence(home % slices, blocks - 1, slices), block ->
+            named_struct('block', block, 'panel', pmod(code, panels), 'judged', false))
+    )"""
     placed = (
-        members.withColumn("layout", layout)
-        .selectExpr("*", "pmod(xxhash64(student_id), layout[2]) AS home")
-        .selectExpr("*", "explode(sequence(home % layout[1], layout[2] - 1, layout[1])) AS block")
-        .selectExpr("grouping", "block", "group", "layout[0] AS index", "vector", "block = home AS judged")
+        Lookup(sizes.join(extent, "grouping"), ["grouping", "group"])
+        .join(members)
+        .selectExpr("*", "pmod(xxhash64(student_id), blocks) AS home", "xxhash64(group) AS code")
+        .selectExpr("grouping", "group", "code", "student_id", "vector", f"inline({roles})")
     )
 
-    def judge(block: pa.Table) -> pa.Table:
-        groups, subjects = block["index"].to_numpy(), np.flatnonzero(block["judged"].to_numpy())
-        scores = geometry.silhouettes(geometry.as_matrix(block["vector"]), groups, subjects)
-        judged = block.select(["grouping", "group"]).take(subjects)
-        return judged.append_column("score", pa.array(scores, mask=np.full(len(scores), not groups.any())))
+    def measure(cell: pa.Table) -> pa.Table:
+        judged = cell["judged"].to_numpy()
+        inside, outside = geometry.mean_distances(geometry.as_matrix(cell["vector"]), cell["code"].to_numpy(), judged)
+        subjects = {name: cell[name].filter(judged) for name in ("grouping", "group", "student_id")}
+        distances = {"inside": pa.array(inside, from_pandas=True), "outside": pa.array(outside, from_pandas=True)}
+        return pa.table(subjects | distances)
 
-    schema = f"grouping int, group {dict(members.dtypes)['group']}, score double"
-    scores = spread(placed, "grouping", "block").groupBy("grouping", "block").applyInArrow(judge, schema)
-    return scores.groupBy("grouping", "group").agg(
-        F.count("*").alias("n_students"), F.avg("score").alias("silhouette")
-    )
+    kinds = dict(members.dtypes)
+    schema = f"grouping int, group {kinds['group']}, student_id {kinds['student_id']}, inside double, outside double"
+    measured = spread(placed, *place).groupBy(*place).applyInArrow(measure, schema)
+    inside, outside = F.max("inside"), F.min("outside")
+    score = F.coalesce(F.try_divide(outside - inside, F.greatest(inside, outside)), F.lit(0.0))
+    scores = measured.groupBy("grouping", "group", "student_id").agg(F.when(outside.isNotNull(), score).alias("score"))
+    return scores.groupBy("grouping", "group").agg(F.count("*").alias("n_students"), F.avg("score").alias("silhouette"))
+
+
+def _power_of_two(at_least: Column) -> Column:
+    """Slice counts are powers of two, so that each divides the number of blocks."""
+    return F.pow(2, F.ceil(F.log2(F.greatest(at_least, F.lit(1))))).cast("bigint")

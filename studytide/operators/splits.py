@@ -1,11 +1,15 @@
 """Splitting student-weeks in time order, so that a model is never judged on its own past."""
 
-from pyspark.sql import DataFrame
+from bisect import bisect_left
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studytide.columns import LABEL, TIME_ORDER
+from studytide.columns import LABEL, STUDENT_WEEK, TIME_ORDER
 from studytide.functions.numeric import ratio
 from studytide.operators.ordering import Numbered, number_rows
+from studytide.session import for_each
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
@@ -19,11 +23,38 @@ def split_sizes(n: int, validation_pct: int = 15, test_pct: int = 15) -> dict[st
 
 
 def split_in_time(weekly: DataFrame, validation_pct: int = 15, test_pct: int = 15) -> Numbered:
-    """Add each row's ``position`` by week and student, and the ``split`` that it falls in."""
-    numbered, n = number_rows(weekly, TIME_ORDER)
+    """Add the ``split`` that each row falls in when rows are ordered by week and student.
+
+    Rows are counted per week, and only the student ids of the two weeks that a cut runs through are
+    ranked. The split is then a condition on the keys, so no row is moved.
+    """
+    weeks = sorted(weekly.groupBy("week_start").count().collect())
+    before = list(accumulate((count for _, count in weeks), initial=0))
+
+    def among_first(n: int) -> Column:
+        if n == 0:
+            return F.lit(False)
+        cut = bisect_left(before, n) - 1
+        in_week = F.col("week_start") == weeks[cut].week_start
+        ranked = number_rows(weekly.where(in_week).select("student_id"), ["student_id"]).rows
+        last = ranked.where(F.col("position") == n - before[cut]).first().student_id
+        return (F.col("week_start") < weeks[cut].week_start) | in_week & (F.col("student_id") <= last)
+
+    sizes = split_sizes(before[-1], validation_pct, test_pct)
+    ends = sizes[TRAIN], sizes[TRAIN] + sizes[VALIDATION]
+    within = for_each(weekly.sparkSession, among_first, set(ends))
+    return Numbered(weekly.withColumn("split", _split(*map(within.get, ends))), before[-1])
+
+
+def time_positions(weekly: DataFrame, validation_pct: int = 15, test_pct: int = 15) -> DataFrame:
+    """The keys of every row with its ``position`` by week and student, and its ``split``."""
+    numbered, n = number_rows(weekly.select(*STUDENT_WEEK), TIME_ORDER)
     sizes, position = split_sizes(n, validation_pct, test_pct), F.col("position")
-    split = F.when(position <= sizes[TRAIN], TRAIN).when(position <= n - sizes[TEST], VALIDATION)
-    return Numbered(numbered.withColumn("split", split.otherwise(TEST)), n)
+    return numbered.withColumn("split", _split(position <= sizes[TRAIN], position <= n - sizes[TEST]))
+
+
+def _split(in_training: Column, before_test: Column) -> Column:
+    return F.when(in_training, TRAIN).when(before_test, VALIDATION).otherwise(TEST)
 
 
 def class_balance(labelled: DataFrame) -> DataFrame:

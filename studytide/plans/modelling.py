@@ -7,9 +7,10 @@ from studytide.columns import LABEL, STUDENT_WEEK
 from studytide.jobs.training import prepare_matrix, train_dropout, tune_dropout
 from studytide.models import explanation, training
 from studytide.models.dropout import DropoutModel
+from studytide.models.training import Search
 from studytide.operators import evaluation
 from studytide.operators.features import feature_rows, with_outcome
-from studytide.operators.splits import TEST, class_balance, split_in_time
+from studytide.operators.splits import TEST, class_balance, split_in_time, time_positions
 from studytide.session import scratch_folder
 from studytide.sources.dataset import Dataset
 
@@ -19,22 +20,22 @@ def stored_features(data: Dataset) -> DataFrame:
     return feature_rows(data["weekly_features"], data["students"])
 
 
-def train_and_reload(data: Dataset) -> tuple[DropoutModel, training.TrainingData]:
+def train_and_reload(data: Dataset, search: Search) -> tuple[DropoutModel, training.TrainingData]:
     """A model trained on the stored weeks, saved and loaded again, and the rows that it was made from."""
     model_dir = scratch_folder(data.spark)
-    trained = train_dropout(stored_features(data), model_dir)
+    trained = train_dropout(stored_features(data), model_dir, search)
     return DropoutModel.load(data.spark, model_dir), trained.data
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every student-week's place in time order, and its side of a 70/15/15 split."""
-    return split_in_time(Dataset(spark, data_dir)["weekly_features"].select(*STUDENT_WEEK)).rows
+    return time_positions(Dataset(spark, data_dir)["weekly_features"])
 
 
 def training_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, time span, label prevalence and class weight of each chronological split."""
     data = Dataset(spark, data_dir)
-    return class_balance(split_in_time(with_outcome(data["weekly_features"], data["students"])).rows)
+    return class_balance(with_outcome(split_in_time(data["weekly_features"]).rows, data["students"], "split"))
 
 
 def impute_and_scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,35 +43,35 @@ def impute_and_scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_matrix(stored_features(Dataset(spark, data_dir)), scratch_folder(spark))
 
 
-def tune_dropout_model(spark: SparkSession, data_dir: str, trials: int = 5) -> DataFrame:
+def tune_dropout_model(spark: SparkSession, data_dir: str, search: Search = Search(trials=5)) -> DataFrame:
     """Each trial of a search over tree settings, with its validation ROC AUC."""
     features = stored_features(Dataset(spark, data_dir))
-    return tune_dropout(features, scratch_folder(spark), trials).drop("min_leaf_rows")
+    return tune_dropout(features, scratch_folder(spark), search).drop("min_leaf_rows")
 
 
-def train_dropout_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_dropout_model(spark: SparkSession, data_dir: str, search: Search = Search()) -> DataFrame:
     """The test rows as a freshly tuned, trained and saved model scores them, with its alert threshold."""
-    model, rows = train_and_reload(Dataset(spark, data_dir))
+    model, rows = train_and_reload(Dataset(spark, data_dir), search)
     scored = model.with_probability(rows.part(TEST))
     return scored.select(*STUDENT_WEEK, LABEL, "dropout_prob", F.lit(model.threshold).alias("threshold"))
 
 
-def dropout_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def dropout_feature_importance(spark: SparkSession, data_dir: str, search: Search = Search()) -> DataFrame:
     """The features ranked by how much test ROC AUC is lost when each is shuffled."""
-    trained = training.train(stored_features(Dataset(spark, data_dir)))
+    trained = training.train(stored_features(Dataset(spark, data_dir)), search)
     return explanation.permutation_importance(trained.model, trained.data.part(TEST))
 
 
-def explain_student_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_student_risk(spark: SparkSession, data_dir: str, search: Search = Search()) -> DataFrame:
     """Each test row's score as a sum of exact Shapley contributions, with the main reason for its risk."""
     model_dir = scratch_folder(spark)
-    trained = train_dropout(stored_features(Dataset(spark, data_dir)), model_dir)
+    trained = train_dropout(stored_features(Dataset(spark, data_dir)), model_dir, search)
     return explanation.explain(trained.data.part(TEST), model_dir)
 
 
-def risk_factor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_factor_summary(spark: SparkSession, data_dir: str, search: Search = Search()) -> DataFrame:
     """Per feature, how far it moves the test rows' scores and how often it raises them."""
-    return explanation.summarise_contributions(explain_student_risk(spark, data_dir))
+    return explanation.summarise_contributions(explain_student_risk(spark, data_dir, search))
 
 
 def ranking_quality_by_version(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from studytide.jobs import scoring
 from studytide.jobs.training import train_dropout, tune_dropout
 from studytide.models import explanation, training
 from studytide.models.dropout import DropoutModel, saved_model_path, training_history
+from studytide.models.training import Search
 from studytide.operators.splits import TEST
 from studytide.operators.weekly import distinct_weeks
 from studytide.plans.modelling import stored_features
@@ -37,7 +38,7 @@ def model_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def trained(given, model_dir):
-    return train_dropout(stored_features(given), model_dir, trials=2, run_id="run-1")
+    return train_dropout(stored_features(given), model_dir, Search(trials=2, max_trees=10), run_id="run-1")
 
 
 @pytest.fixture(scope="module")
@@ -79,22 +80,37 @@ def test_test_rows_never_influence_the_fit(trained):
     rows, held_out = trained.data.rows, F.col("split") == TEST
     changes = {LABEL: 1 - F.col(LABEL), "avg_score": F.lit(1e4), "login_count": F.lit(None)}
     tampered = rows.withColumns({x: F.when(held_out, value).otherwise(F.col(x)) for x, value in changes.items()})
-    honest, misled = (training.train(x.select(*FEATURE_STORE), 1, passes=8).model for x in (rows, tampered))
+    honest, misled = (training.train(x.select(*FEATURE_STORE), Search(1, 2)).model for x in (rows, tampered))
     assert_same_rows(honest.with_probability(rows.where(held_out)), misled.with_probability(rows.where(held_out)))
 
 
-def test_drawn_settings_are_distinct_and_in_range():
-    for passes in (1, 32, 2400):
-        drawn = training.draw_settings(30, passes)
-        assert len(set(drawn)) == 30 and drawn == training.draw_settings(30, passes)
+def test_drawn_settings_are_distinct_and_cover_their_ranges():
+    for max_trees in (1, 32, 800):
+        drawn = training.draw_settings(Search(30, max_trees))
+        assert len(set(drawn)) == 30 and drawn == training.draw_settings(Search(30, max_trees))
         for one in drawn:
-            assert one.n_trees > 0 and 3 <= one.max_depth <= 8 and 0.01 <= one.learning_rate <= 0.3
+            assert 0 < one.n_trees <= max_trees and 3 <= one.max_depth <= 8 and 0.01 <= one.learning_rate <= 0.3
             assert 0.6 <= one.row_share <= 1 and 0.5 <= one.feature_share <= 1
+    _, depths, rates, *_ = zip(*training.draw_settings(Search()))
+    assert sorted(depths) == [3, 4, 5, 6, 7, 8] and min(rates) < 0.015 and max(rates) == 0.3
+
+
+def test_trees_are_added_while_they_gain_and_beat_a_ten_tree_model(spark):
+    # Made-up rows in which every feature adds a little to the risk, so that a few trees cannot see it all.
+    noise = {name: F.pmod(F.xxhash64("id", F.lit(name)), F.lit(2)) for name in MODEL_FEATURES}
+    keys = {"student_id": F.col("id"), "week_start": F.lit(date(2025, 1, 6))}
+    rows = spark.range(4000).withColumns(keys | noise | {LABEL: (sum(noise.values()) > 11).cast("int")})
+    small, grown = (training.train(rows, Search(trials=1, max_trees=most)) for most in (10, 48))
+    assert (small.model.trees.getNumTrees, grown.model.trees.getNumTrees) == (10, 48)
+    assert grown.metrics["roc_auc"] > small.metrics["roc_auc"] + 0.05
+
+    coin = rows.withColumn(LABEL, F.pmod(F.xxhash64("id"), F.lit(2)).cast("int"))
+    assert training.train(coin, Search(trials=1)).model.trees.getNumTrees == training.FIRST_TREES
 
 
 def test_tuning_copes_with_odd_rows_of_one_class(spark, odd, tmp_path):
     rows = stored_features(odd).withColumns({LABEL: F.lit(1), "avg_score": F.lit(None).cast("double")})
-    trials = to_pandas(tune_dropout(rows, str(tmp_path), trials=2, passes=3))
+    trials = to_pandas(tune_dropout(rows, str(tmp_path), Search(trials=2, max_trees=1)))
     assert trials.validation_auc.tolist() == [0.5, 0.5] and trials.is_best.tolist() == [True, False]
     assert trials.n_train[0] == rows.count() * 70 // 100
     assert read_summary(spark, str(tmp_path))["settings"]["max_depth"] == trials.max_depth[0]
@@ -137,7 +153,7 @@ def test_contributions_add_up_to_the_score(trained, model_dir):
 def test_contributions_equal_shapley_values_over_all_feature_orders(spark, odd, tmp_path):
     varying = ["login_count", "avg_score", "age", "gender_enc"]
     rows = stored_features(odd).withColumns({name: F.lit(0.0) for name in MODEL_FEATURES if name not in varying})
-    small = train_dropout(rows, str(tmp_path), trials=1, passes=16).model
+    small = train_dropout(rows, str(tmp_path), Search(trials=1, max_trees=5)).model
     saved = spark.read.parquet(f"{saved_model_path(spark, str(tmp_path))}/trees/data")
     nodes = {(node.treeID, node.id): node for node in saved.select("treeID", "nodeData.*").collect()}
     weights = small.trees.treeWeights

@@ -12,6 +12,8 @@ from studytide.jobs.features import build_features, merge_weekly, refresh_weekly
 from studytide.jobs.ingest import ingest_vle
 from studytide.operators.degree import degree_snapshots, number_records
 from studytide.operators.features import has_dropout_dates, with_student_attributes
+from studytide.operators.splits import split_in_time, time_positions
+from studytide.operators.weekly import expand_to_events
 from studytide.plans import features, features_sql
 from studytide.plans.common_sql import EVENT_WEEKS
 from studytide.sources.dataset import Dataset
@@ -81,6 +83,24 @@ def test_status_alone_decides_without_dropout_dates_and_a_given_label_is_kept(od
     assert with_student_attributes(weekly.withColumn(LABEL, F.lit(1)), students).where(f"{LABEL} = 0").isEmpty()
 
 
+def test_one_very_busy_week_is_expanded_by_several_tasks(odd):
+    busy = odd["weekly_features"].limit(1).withColumn("login_count", F.lit(1_000_001))
+    logins = expand_to_events(busy).withColumn("task", F.spark_partition_id()).where("event_type = 'login'")
+    count, distinct, last, tasks = logins.selectExpr(
+        "count(*)", "count(DISTINCT seq)", "max(seq)", "count(DISTINCT task)"
+    ).first()
+    assert count == distinct == last == 1_000_001 and tasks > 1
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 3, 100_000])
+def test_splitting_by_boundary_keys_equals_splitting_by_position_and_moves_no_row(odd, tmp_path, n_rows):
+    odd["weekly_features"].limit(n_rows).write.parquet(str(tmp_path / "weekly"))
+    weekly = odd.spark.read.parquet(str(tmp_path / "weekly"))
+    rows, _ = split_in_time(weekly)
+    assert_same_rows(rows.select(*STUDENT_WEEK, "split"), time_positions(weekly).drop("position"))
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_absent_semester_columns_count_as_null(odd):
     snapshots = degree_snapshots(number_records(odd["degree_records"].select("record_no")))
     assert snapshots.drop(*STUDENT_WEEK).distinct().collect() == [(0, 0.0, 0, 0, 0.0, 0.0, 0, 0, 1, 0)]
