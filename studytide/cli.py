@@ -10,7 +10,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studytide.errors import MissingInputError, NoDataError
+from studytide.columns import PLATFORM
+from studytide.errors import MissingInputError, NoDataError, WrongSourceError
 from studytide.functions.risk import DEFAULT_THRESHOLD
 from studytide.functions.sql import register_functions
 from studytide.jobs import (
@@ -24,14 +25,16 @@ from studytide.jobs import (
     scoring,
     serving,
     training,
+    updating,
 )
 from studytide.jobs.project import Project
 from studytide.models.dropout import training_history
 from studytide.models.explanation import explain
 from studytide.models.forecasting import HORIZON_WEEKS
-from studytide.models.training import DEFAULT_PASSES, DEFAULT_TRIALS
+from studytide.models.training import Search
+from studytide.operators.cohorts import METRICS
 from studytide.operators.drift import BASELINE_WEEKS
-from studytide.operators.weekly import latest_week
+from studytide.operators.weekly import latest_week, weekly_measures
 from studytide.plans.catalogue import named_queries
 from studytide.session import build_session
 from studytide.sources import schemas
@@ -50,15 +53,15 @@ Command = Callable[[Project, Namespace], None]
 OPTIONS = {
     "--input": {"required": True, "help": "folder to read from"},
     "--output": {"help": "folder to write to, if not the usual one in the project"},
-    "--source": {"choices": features.SOURCES, "default": features.PLATFORM},
+    "--source": {"choices": features.SOURCES, "default": PLATFORM},
     "--features": {"help": "feature store to read, if not the project's for --source"},
     "--weeks-back": {"type": int, "default": 0, "help": "weeks before the newest to keep; 0 keeps all"},
     "--week": {"type": date.fromisoformat, "help": "a Monday as YYYY-MM-DD; by default the latest week"},
-    "--trials": {"type": int, "default": DEFAULT_TRIALS, "help": "tree settings to try"},
-    "--passes": {"type": int, "default": DEFAULT_PASSES, "help": "trees times depth of each trial"},
+    "--trials": {"type": int, "default": Search().trials, "help": "tree settings to try"},
+    "--max-trees": {"type": int, "default": Search().max_trees, "help": "trees that a trial may grow to"},
     "--run-id": {"help": "name of a saved model; by default the newest, as version 'local'"},
     "--k": {"type": int, "default": 0, "help": "number of profiles; 0 picks the best"},
-    "--truncate": {"action": "store_true", "help": "empty the tables first"},
+    "--truncate": {"action": "store_true", "help": "first empty the tables, and all that refer to them"},
     "--no-write": {"action": "store_true", "help": "report the scores but store nothing"},
     "--students": {"help": "CSV with a student_id column"},
     "--cohorts": {"help": "CSV with a cohort_id column"},
@@ -66,6 +69,10 @@ OPTIONS = {
     "--alerts": {"required": True, "help": "CSV with an alert_id column"},
     "--by": {"required": True, "help": "who resolves the alerts"},
     "--within-cohorts": {"action": "store_true", "help": "take peers from the student's own cohort only"},
+    "--cohort": {"type": int, "help": "a cohort_id"},
+    "--student": {"type": int, "help": "a student_id"},
+    "--metric": {"choices": list(METRICS)},
+    "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the query"},
     "--horizon": {"type": int, "default": HORIZON_WEEKS, "help": "weeks to forecast"},
     "--backtest": {"action": "store_true", "help": "also measure the errors at rolling cut-offs"},
     "--baseline-weeks": {"type": int, "default": BASELINE_WEEKS},
@@ -92,8 +99,16 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
-def _feature_rows(project: Project, args: Namespace) -> DataFrame:
-    return read_features(project.spark, args.features) if args.features else project.features(args.source)
+def _search(args: Namespace) -> Search:
+    return Search(args.trials, args.max_trees)
+
+
+def _parameter(setting: str) -> tuple[str, object]:
+    name, _, value = setting.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
 
 
 def _ids(project: Project, path: str, column: str) -> DataFrame:
@@ -135,7 +150,7 @@ def _features(project: Project, args: Namespace) -> None:
         args.source,
         weeks_back=args.weeks_back,
         raw_dir=project.raw_dir,
-        warehouse=project.warehouse if args.source == features.PLATFORM else None,
+        warehouse=project.warehouse if args.source == PLATFORM else None,
     )
 
 
@@ -152,18 +167,24 @@ def _merge_weeks(project: Project, args: Namespace) -> None:
     features.merge_weekly(inputs["lms_events"], inputs["students"], project.warehouse)
 
 
-@_command("train", "--features", "--source", "--trials", "--passes", "--run-id")
+@_command("update", "--input", "--run-id")
+def _update(project: Project, args: Namespace) -> None:
+    """Merge new events, score them with the saved model, and renew alerts, forecasts and reports."""
+    updating.update_platform(project, Dataset(project.spark, args.input)["lms_events"], args.run_id)
+
+
+@_command("train", "--features", "--source", "--trials", "--max-trees", "--run-id")
 def _train(project: Project, args: Namespace) -> None:
     """Tune, train, test and save the dropout model."""
-    rows = _feature_rows(project, args)
-    training.train_dropout(rows, project.dropout_dir, args.trials, args.passes, args.run_id)
+    rows = project.features(args.features)
+    training.train_dropout(rows, project.dropout_dir, _search(args), args.run_id)
 
 
-@_command("tune", "--features", "--source", "--trials", "--passes")
+@_command("tune", "--features", "--source", "--trials", "--max-trees")
 def _tune(project: Project, args: Namespace) -> None:
     """Search tree settings and list every trial, without saving a model."""
     folder = f"{project.reports_dir}/tuning"
-    training.tune_dropout(_feature_rows(project, args), folder, args.trials, args.passes).show(args.trials)
+    training.tune_dropout(project.features(args.features), folder, _search(args)).show(args.trials)
 
 
 @_command("models")
@@ -175,40 +196,49 @@ def _models(project: Project, args: Namespace) -> None:
 @_command("profiles", "--features", "--source", "--k")
 def _profiles(project: Project, args: Namespace) -> None:
     """Fit and save the student profiles, and publish each student's."""
-    project.publish("profiles", training.train_profiles(_feature_rows(project, args), project.profiles_dir, args.k))
+    rows = project.features(args.features)
+    project.publish("profiles", training.train_profiles(rows, project.profiles_dir, args.k))
+
 
+@_command("assign-profiles", "--input", "--students", "--output")
+def _assign_profiles(project: Project, args: Namespace) -> None:
+    """Place the students of an event log, or the listed ones, in the saved profiles."""
+    weeks = weekly_measures(Dataset(project.spark, args.input)["lms_events"])
+    students = _ids(project, args.students, "student_id") if args.students else None
+    _deliver(serving.assign_profiles(weeks, project.profiles_dir, students), args.output)
 
-@_command("score", "--features", "--source", "--week", "--run-id", "--no-write")
+
+@_command("score", "--features", "--week", "--run-id", "--no-write")
 def _score(project: Project, args: Namespace) -> None:
     """Score one week; store its predictions, weekly risk and alerts."""
-    inputs = _feature_rows(project, args), project.dropout_model(args.run_id), project.warehouse
+    inputs = project.features(args.features), project.dropout_model(args.run_id), project.warehouse
     scoring.score_week(*inputs, week=args.week, write=not args.no_write)
 
 
-@_command("score-request", "--features", "--source", "--week", "--students", "--run-id")
+@_command("score-request", "--features", "--week", "--students", "--run-id")
 def _score_request(project: Project, args: Namespace) -> None:
     """Score one week of the listed students, or of all, and store only the predictions."""
-    inputs = _feature_rows(project, args), project.dropout_model(args.run_id), project.warehouse
+    inputs = project.features(args.features), project.dropout_model(args.run_id), project.warehouse
     students = _ids(project, args.students, "student_id") if args.students else None
     scoring.score_request(*inputs, week=args.week, students=students)
 
 
-@_command("score-newest", "--features", "--source", "--run-id")
+@_command("score-newest", "--features", "--run-id")
 def _score_newest(project: Project, args: Namespace) -> None:
     """Score every student's own newest week, and store each prediction with its inputs."""
-    scoring.score_newest(_feature_rows(project, args), project.dropout_model(args.run_id), project.warehouse)
+    scoring.score_newest(project.features(args.features), project.dropout_model(args.run_id), project.warehouse)
 
 
-@_command("backfill", "--features", "--source", "--run-id")
+@_command("backfill", "--features", "--run-id")
 def _backfill(project: Project, args: Namespace) -> None:
     """Rescore every week of the weekly table."""
-    scoring.backfill_risk(_feature_rows(project, args), project.dropout_model(args.run_id), project.warehouse)
+    scoring.backfill_risk(project.features(args.features), project.dropout_model(args.run_id), project.warehouse)
 
 
 @_command("explain", "--features", "--source", "--week", "--run-id")
 def _explain(project: Project, args: Namespace) -> None:
     """Publish what each feature contributes to every student's score in one week."""
-    rows = _feature_rows(project, args)
+    rows = project.features(args.features)
     rows = rows.where(F.col("week_start") == (args.week or latest_week(rows)))
     project.publish("explanations", explain(rows, project.dropout_dir, args.run_id))
 
@@ -232,13 +262,21 @@ def _delete(project: Project, args: Namespace) -> None:
 @_command("recommend", "--features", "--source", "--within-cohorts")
 def _recommend(project: Project, args: Namespace) -> None:
     """Publish up to three habits for every student."""
-    rows = _feature_rows(project, args)
+    rows = project.features(args.features)
+    if args.within_cohorts and project.source != PLATFORM:
+        raise WrongSourceError("Only the platform's students are in its cohorts.")
     if args.within_cohorts:
         project.publish("recommendations", serving.recommend_within_cohorts(rows, project.warehouse["students"]))
     else:
         project.publish("recommendations", serving.recommend_by_profile(rows))
 
 
+@_command("advise", "--cohort", "--student", "--output")
+def _advise(project: Project, args: Namespace) -> None:
+    """Answer a request for one cohort's or one student's habits, from that cohort alone."""
+    _deliver(serving.answer_request(project.warehouse, cohort_id=args.cohort, student_id=args.student), args.output)
+
+
 @_command("forecast", "--horizon", "--backtest", "--output")
 def _forecast(project: Project, args: Namespace) -> None:
     """Forecast every cohort's engagement and store the forecasts."""
@@ -246,6 +284,13 @@ def _forecast(project: Project, args: Namespace) -> None:
     forecasting.run_forecasts(tables, tables, folder, args.horizon, backtest=args.backtest)
 
 
+@_command("charts", "--cohort", "--metric", "--output")
+def _charts(project: Project, args: Namespace) -> None:
+    """Give the observed weeks and the stored forecast of cohort metrics as chart series."""
+    tables = project.warehouse
+    _deliver(forecasting.forecast_charts(tables, tables, args.cohort, args.metric), args.output)
+
+
 @_command("drift", "--features", "--week", "--baseline-weeks", "--output")
 def _drift(project: Project, args: Namespace) -> None:
     """Write the drift report of one week, from the weekly table or a given feature store."""
@@ -267,16 +312,16 @@ def _dashboard(project: Project, args: Namespace) -> None:
     serving.publish_dashboard(project.warehouse, args.output or project.reports_dir)
 
 
-@_command("run-platform", "--input", "--stage", "--trials", "--passes")
+@_command("run-platform", "--input", "--stage", "--trials", "--max-trees")
 def _run_platform(project: Project, args: Namespace) -> None:
     """Run everything from the platform's CSV export to forecasts and reports."""
-    full_runs.run_platform(project, args.input, only=args.stage, trials=args.trials, passes=args.passes)
+    full_runs.run_platform(project, args.input, only=args.stage, search=_search(args))
 
 
-@_command("run-source", "outside_source", "--input", "--trials", "--passes", "--skip-monitoring")
+@_command("run-source", "outside_source", "--input", "--trials", "--max-trees", "--skip-monitoring")
 def _run_source(project: Project, args: Namespace) -> None:
     """Run everything from an outside source to models, scores and reports."""
-    settings = {"trials": args.trials, "passes": args.passes, "skip_monitoring": args.skip_monitoring}
+    settings = {"search": _search(args), "skip_monitoring": args.skip_monitoring}
     full_runs.run_source(project, args.input, args.outside_source, **settings)
 
 
@@ -319,7 +364,7 @@ def _adopt(project: Project, args: Namespace) -> None:
 
 @_command("compact", "tables")
 def _compact(project: Project, args: Namespace) -> None:
-    """Merge each table's folders into one, so that reading it is a plain scan again."""
+    """Rewrite the partitions that appends have spread over several folders."""
     for name in args.tables:
         project.warehouse.table(name).compact()
 
@@ -331,10 +376,11 @@ def _superseded(project: Project, args: Namespace) -> None:
         print(path)
 
 
-@_command("query", "query", "--input", "--output")
+@_command("query", "query", "--input", "--set", "--output")
 def _query(project: Project, args: Namespace) -> None:
     """Run a ready-made query; show its first rows, or write all to a new folder."""
-    _deliver(named_queries()[args.query](project.spark, args.input), args.output)
+    parameters = dict(map(_parameter, args.set))
+    _deliver(named_queries()[args.query](project.spark, args.input, **parameters), args.output)
 
 
 @_command("sql", "statement", "--input", "--output")
@@ -359,13 +405,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if its input is missing or empty."""
+    """Run one command. The exit status is 1 if its input is missing, empty or of another source."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("studytide").setLevel(logging.INFO)
     try:
-        args.run(Project(build_session(), args.project), args)
-    except (MissingInputError, NoDataError) as failure:
+        args.run(Project(build_session(), args.project, getattr(args, "source", PLATFORM)), args)
+    except (MissingInputError, NoDataError, WrongSourceError) as failure:
         log.error("%s", failure)
         return 1
     return 0

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studytide.errors import NoDataError
-from studytide.models.forecasting import HORIZON_WEEKS, backtest_errors, seasonal_backtest, seasonal_forecast
+from studytide.models.forecasting import (
+    HORIZON_WEEKS,
+    backtest_errors,
+    seasonal_backtest,
+    seasonal_forecast,
+    with_anchors,
+)
+from studytide.operators.cohorts import METRICS, weekly_engagement, with_cohort
 from studytide.operators.listings import matching
 from studytide.operators.series import SERIES, clean_series, scored_cohort_weeks, skipped_series
 from studytide.session import checkpoint, concurrently
@@ -31,6 +38,26 @@ def read_forecasts(
     return matching(warehouse[FORECAST_TABLE], **filters).orderBy(*SERIES, "ds")
 
 
+def forecast_charts(
+    tables: Tables, warehouse: Warehouse, cohort_id: int | None = None, metric: str | None = None
+) -> DataFrame:
+    """Each cohort metric's ``observed`` weeks and its stored forecast with the band, by ``kind``. Nothing is fitted.
+
+    A series without a stored forecast has its history alone. A filter of ``None`` is unset.
+    """
+    students, cohorts = (matching(tables[name], cohort_id=cohort_id) for name in ("students", "cohorts"))
+    weeks = weekly_engagement(with_cohort(tables["weekly_features"], students), ["cohort_id"])
+    listed = weeks.join(cohorts, "cohort_id", "left_semi").withColumnRenamed("week_start", "ds")
+    history = listed.unpivot(["cohort_id", "ds"], list(METRICS), "metric", "observed")
+    stored = matching(warehouse[FORECAST_TABLE], cohort_id=cohort_id, is_future=True)
+    band = ["yhat", "yhat_lower", "yhat_upper"]
+    future = stored.join(cohorts, "cohort_id", "left_semi").select(*SERIES, "ds", *band)
+    points = history.withColumn("kind", F.lit("history")).unionByName(
+        future.withColumn("kind", F.lit("forecast")), allowMissingColumns=True
+    )
+    return with_anchors(matching(points, metric=metric), SERIES).select(*SERIES, "kind", "ds", "observed", *band)
+
+
 def run_backtest(series: DataFrame, output_dir: str, horizon: int = HORIZON_WEEKS) -> DataFrame:
     """Backtest the seasonal model, write each series' errors and return the tested points."""
     tested = checkpoint(seasonal_backtest(series, horizon))

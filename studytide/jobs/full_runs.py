@@ -3,24 +3,29 @@
 import logging
 import time
 from collections.abc import Callable, Collection, Mapping
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studytide.columns import LABEL
+from studytide.columns import LABEL, PLATFORM
 from studytide.jobs import forecasting, monitoring, scoring, training
 from studytide.jobs.features import OUTSIDE_SOURCES, build_features
-from studytide.jobs.loading import EXPORTED_TABLES, load_export
+from studytide.jobs.loading import load_export
 from studytide.jobs.project import Project
 from studytide.jobs.records import stamped
-from studytide.models.training import DEFAULT_PASSES, DEFAULT_TRIALS
+from studytide.models.dropout import DropoutModel
+from studytide.models.profiles import ProfileModel
+from studytide.models.training import Search
+from studytide.operators.degree import LAST_SNAPSHOT
+from studytide.operators.features import whole_week
 from studytide.operators.splits import TEST
 from studytide.operators.weekly import latest_week
 from studytide.session import small_frame
 from studytide.sources.dataset import Dataset
+from studytide.sources.feature_store import find_feature_store, read_features, source_of
 from studytide.sources.reports import write_report
-from studytide.sources.warehouse import LAYOUTS
 
 log = logging.getLogger(__name__)
 
@@ -44,29 +49,22 @@ def results_frame(spark: SparkSession, results: list[StageResult]) -> DataFrame:
 
 
 def run_platform(
-    project: Project,
-    export_dir: str,
-    *,
-    only: str | None = None,
-    trials: int = DEFAULT_TRIALS,
-    passes: int = DEFAULT_PASSES,
+    project: Project, export_dir: str, *, only: str | None = None, search: Search = Search()
 ) -> list[StageResult]:
     """From the platform's CSV export to forecasts and reports; ``only`` names a single stage to run."""
     if only not in (None, *PLATFORM_STAGES):
         raise ValueError(f"Unknown stage {only!r}; choose from {', '.join(PLATFORM_STAGES)}.")
+    project = replace(project, source=PLATFORM)
     tables, reports = project.warehouse, project.reports_dir
 
     def load() -> int:
-        accounts = load_export(export_dir, tables, truncate=True)
-        for derived in LAYOUTS.keys() - EXPORTED_TABLES:
-            tables.table(derived).truncate()
-        return sum(account.rows_loaded for account in accounts)
+        return sum(account.rows_loaded for account in load_export(export_dir, tables, truncate=True))
 
     def features() -> int:
         return build_features(tables, project.features_dir, warehouse=tables).summary.n_rows
 
     def train() -> int:
-        return training.train_dropout(project.features(), project.dropout_dir, trials, passes).data.sizes[TEST]
+        return training.train_dropout(project.features(), project.dropout_dir, search).data.sizes[TEST]
 
     def score() -> int:
         rows, model = project.features(), project.dropout_model()
@@ -94,21 +92,28 @@ def run_source(
     input_dir: str,
     source: str = "degree",
     *,
-    trials: int = DEFAULT_TRIALS,
-    passes: int = DEFAULT_PASSES,
+    search: Search = Search(),
     skip_monitoring: bool = False,
 ) -> list[StageResult]:
     """From an outside source to both models, scores and reports. A failed report does not stop the run.
 
     The source's people are not the platform's, so their scores and profiles are published as the
-    reports ``scores`` and ``profiles`` and stay out of the platform's tables.
+    reports ``scores`` and ``profiles`` and stay out of the platform's tables. Everybody gets a profile.
+    The degree register is scored whole at its second semester, other sources at their latest week.
     """
     if source not in OUTSIDE_SOURCES:
         raise ValueError(f"Unknown source {source!r}; choose from {', '.join(OUTSIDE_SOURCES)}.")
+    project = replace(project, source=source)
     inputs, reports = Dataset(project.spark, input_dir), project.reports_dir
     locate, ingest_source = OUTSIDE_SOURCES[source]
     students = locate(project.spark, project.raw_dir).read_students
 
+    def store() -> str:
+        return find_feature_store(project.spark, project.features_dir, source)
+
+    def rows() -> DataFrame:
+        return read_features(project.spark, store())
+
     def ingest() -> int:
         return ingest_source(inputs, project.raw_dir).read_students().count()
 
@@ -116,19 +121,26 @@ def run_source(
         return build_features(inputs, project.features_dir, source, raw_dir=project.raw_dir).summary.n_rows
 
     def train() -> int:
-        result = training.train_dropout(project.features(source), project.dropout_dir, trials, passes)
-        return result.data.sizes[TEST]
+        return training.train_dropout(rows(), project.dropout_dir, search, source=source_of(store())).data.sizes[TEST]
 
     def profiles() -> int:
-        return project.publish("profiles", training.train_profiles(project.features(source), project.profiles_dir))
+        trained = training.train_profiles(rows(), project.profiles_dir).drop("k")
+        model = ProfileModel.load(project.spark, project.profiles_dir)
+        unseen = students().select("student_id").join(trained, "student_id", "left_anti")
+        idle = model.place(unseen.withColumns(dict.fromkeys(model.scaling.features, F.lit(0))))
+        return project.publish("profiles", trained.unionByName(idle.drop("distance")))
 
     def score() -> int:
-        rows = project.features(source)
-        scores = project.dropout_model().score(rows.where(F.col("week_start") == latest_week(rows)))
+        stored = rows()
+        if source == "degree":
+            week = whole_week(stored, students(), LAST_SNAPSHOT)
+        else:
+            week = stored.where(F.col("week_start") == latest_week(stored))
+        scores = DropoutModel.load(project.spark, project.dropout_dir).score(week)
         return project.publish("scores", stamped(scores.select(*scoring.SCORE_COLUMNS, LABEL)))
 
     def drift() -> int:
-        return _figure(monitoring.report_drift(project.features(source), students(), reports), "n_features")
+        return _figure(monitoring.report_drift(rows(), students(), reports), "n_features")
 
     def fairness() -> int:
         scores = project.published("scores")

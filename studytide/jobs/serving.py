@@ -1,17 +1,34 @@
 """What dashboards and the student portal read: prepared tables and personal recommendations."""
 
+import logging
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from studytide.functions.engagement import engagement_score
-from studytide.models.profiles import engagement_profiles, profiles_within
+from studytide.models.profiles import (
+    ProfileModel,
+    behaviour_means,
+    engagement_profiles,
+    profiles_within,
+    trained_members,
+)
 from studytide.operators.cohorts import with_cohort
 from studytide.operators.dashboards import student_overview
 from studytide.operators.listings import list_alerts, matching
 from studytide.operators.predictions import latest_predictions
 from studytide.operators.recommendations import recommend
+from studytide.session import checkpoint
 from studytide.sources.reports import read_report_table, write_report
 from studytide.sources.warehouse import Tables
 
+log = logging.getLogger(__name__)
+
+_HABIT_FIELDS = (
+    *("rank", "action_type", "title", "description"),
+    *("current_value", "target_value", "correlation", "unit", "expected_improvement"),
+)
+
 
 def publish_dashboard(tables: Tables, output_dir: str) -> DataFrame:
     """Write the tables behind all dashboards together, so that none mixes two runs; return ``students``.
@@ -49,3 +66,52 @@ def recommend_within_cohorts(weekly: DataFrame, students: DataFrame) -> DataFram
     profiles = profiles_within(with_cohort(weekly, students), ["cohort_id"])
     clustered = weekly.drop("cohort_id", "cluster_id", "cluster_name").join(profiles, "student_id")
     return recommend(clustered, ["cohort_id", "cluster_id"], carry=["cluster_name"])
+
+
+def answer_request(tables: Tables, *, cohort_id: int | None = None, student_id: int | None = None) -> DataFrame:
+    """Recommendations for the students of one cohort, or for one student, from that cohort alone.
+
+    ``outcome`` is ``no_cohort_data`` if there is no cohort or it has no weekly rows, ``not_computable``
+    if the student has none or too few classmates differ, and else ``ok``. An unknown student gets no row.
+    """
+    if (cohort_id is None) == (student_id is None):
+        raise ValueError("A request names either a cohort or a student.")
+    students = tables["students"].select("student_id", "cohort_id")
+    asking = matching(students, cohort_id=cohort_id, student_id=student_id)
+    if student_id is not None:
+        if known := asking.first():
+            cohort_id = known.cohort_id
+        else:
+            log.warning("There is no student %d.", student_id)
+
+    members = students.where(F.col("cohort_id") == F.lit(cohort_id).cast("bigint"))
+    weekly = checkpoint(tables["weekly_features"].join(members, "student_id", "left_semi"))
+    habits = F.sort_array(F.collect_list(F.struct(*_HABIT_FIELDS))).alias("habits")
+    cards = recommend_within_cohorts(weekly, members).groupBy("student_id", "cluster_id", "cluster_name").agg(habits)
+    refusal = "no_cohort_data" if weekly.isEmpty() else "not_computable"
+    return asking.join(cards, "student_id", "left").select(
+        "student_id",
+        "cohort_id",
+        F.when(F.col("habits").isNull(), refusal).otherwise("ok").alias("outcome"),
+        "cluster_id",
+        "cluster_name",
+        F.coalesce("habits", F.array()).alias("recommendations"),
+    )
+
+
+def assign_profiles(new_weeks: DataFrame, model_dir: str, students: DataFrame | None = None) -> DataFrame:
+    """Place students in the saved profiles by their ``new_weeks`` alone, beside their profile in training.
+
+    There is a row for everybody in training or in the new weeks, or for the listed ``students`` among
+    them. Nothing is fitted, so no student's activity changes another's row.
+    """
+    spark = new_weeks.sparkSession
+    model, trained = ProfileModel.load(spark, model_dir), trained_members(spark, model_dir)
+    if students is not None:
+        new_weeks, trained = (rows.join(students, "student_id", "left_semi") for rows in (new_weeks, trained))
+    new_weeks = checkpoint(new_weeks)
+    counts = new_weeks.groupBy("student_id").agg(F.count("*").alias("n_new_weeks"))
+    placed = counts.join(model.place(behaviour_means(new_weeks, list(model.scaling.features))), "student_id")
+    both = placed.join(trained.selectExpr("student_id", "cluster_id AS trained_cluster_id"), "student_id", "full")
+    shown = ["student_id", "n_new_weeks", "trained_cluster_id", "cluster_id", "cluster_name", "distance"]
+    return both.fillna({"n_new_weeks": 0}).select(*shown)

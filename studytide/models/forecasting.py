@@ -1,5 +1,7 @@
 """Forecasts and backtests of all cohort series at once, by a straight line or by trend and season."""
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -148,7 +150,12 @@ def chart_series(cohort_rows: DataFrame, forecasts: DataFrame, metric: str = "av
     future = forecasts.where((F.col("metric") == metric) & F.col("is_future")).select(
         "cohort_id", "ds", F.lit("forecast").alias("kind"), F.col("yhat").alias("value")
     )
-    cohort, past = Window.partitionBy("cohort_id"), F.col("kind") == "history"
-    joint = past & F.bool_or(~past).over(cohort) & (F.col("ds") == F.max(F.when(past, F.col("ds"))).over(cohort))
-    kinds = "explode(IF(joint, array(kind, 'anchor'), array(kind))) AS kind"
-    return history.unionByName(future).withColumn("joint", joint).selectExpr("cohort_id", kinds, "ds", "value")
+    return with_anchors(history.unionByName(future), ["cohort_id"]).select("cohort_id", "kind", "ds", "value")
+
+
+def with_anchors(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Repeat the last history point of each series that has a forecast, as the ``kind`` anchor."""
+    series, past = Window.partitionBy(*keys), F.col("kind") == "history"
+    joint = past & F.bool_or(~past).over(series) & (F.col("ds") == F.max(F.when(past, F.col("ds"))).over(series))
+    kinds = F.explode(F.expr("IF(joint, array(kind, 'anchor'), array(kind))"))
+    return points.withColumn("joint", joint).withColumn("kind", kinds).drop("joint")

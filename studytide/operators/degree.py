@@ -22,6 +22,7 @@ OUTCOMES = {"Dropout": DROPPED_OUT, "Graduate": "graduated"}
 # Each semester is filed under the week in which it ends, counted from the start of the year.
 YEAR_START = date(2022, 9, 5)
 SEMESTER_END_WEEKS = {1: 16, 2: 32}
+LAST_SNAPSHOT = YEAR_START + timedelta(weeks=SEMESTER_END_WEEKS[2])
 # The register records no activity; an evaluation stands for a login of this length and content.
 MAX_LOGINS = 15
 MINUTES_PER_LOGIN = 45

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +13,15 @@ from pyspark.sql import functions as F
 from studytide.columns import BEHAVIOUR_FEATURES, MEASURES, TRENDS
 from studytide.functions.dates import week_label
 from studytide.functions.numeric import TICKS, clip, or_zero, ratio, round_ratio, ticks
+from studytide.kernels import kolmogorov
 from studytide.operators.features import trended_week, with_trends
 from studytide.operators.histograms import count_values, running_totals
 from studytide.operators.weekly import distinct_weeks
 from studytide.session import checkpoint, small_frame
 
 BASELINE_WEEKS = 8
+# Up to this many values on either side, the p-value is exact.
+MAX_EXACT_VALUES = 10_000
 MIN_VALUES = 5
 # The Kolmogorov distribution's critical value at the 5% level.
 CRITICAL_VALUE = 1.3581
@@ -127,6 +131,22 @@ def kolmogorov_p_value(statistic: Column) -> Column:
     return F.when(statistic < 0.2, 1.0).otherwise(clip(series, 0, 1))
 
 
+def _exact_p_value(gap: Column) -> Column:
+    """The exact chance of the ``gap`` between small samples; null for large ones."""
+
+    @F.arrow_udf("double")
+    def exact(sizes: pa.Array, other_sizes: pa.Array, gaps: pa.Array) -> pa.Array:
+        tests = zip(sizes.to_pylist(), other_sizes.to_pylist(), gaps.to_pylist(), strict=True)
+        return pa.array([None if None in test else kolmogorov.exact_p_value(*test) for test in tests], pa.float64())
+
+    return exact("n_baseline", "n_current", F.when(F.greatest("n_baseline", "n_current") <= MAX_EXACT_VALUES, gap))
+
+
+def with_exact_p_values(tests: DataFrame) -> DataFrame:
+    """Replace the asymptotic ``p_value``, by which drift is detected, with the exact one where samples are small."""
+    return tests.withColumn("p_value", F.coalesce(_exact_p_value(F.col("gap")), "p_value"))
+
+
 def _has_trends(weekly: DataFrame) -> bool:
     return set(TRENDS) <= set(weekly.columns)
 
@@ -183,5 +203,6 @@ def _verdicts(steps: DataFrame) -> DataFrame:
         "drift_detected": statistic > CRITICAL_VALUE,
         "alerted": score > ALERT_SCORE,
         "p_value": kolmogorov_p_value(statistic),
+        "gap": tested_gap,
     }
-    return widest.withColumns(verdict).drop("gap")
+    return widest.withColumns(verdict)

@@ -98,6 +98,17 @@ def feature_rows(weekly: DataFrame, students: DataFrame, *, by_date: bool = True
     return with_student_attributes(trended, students, by_date=by_date).select(*FEATURE_STORE)
 
 
+def whole_week(features: DataFrame, students: DataFrame, week: date) -> DataFrame:
+    """A feature row of ``week`` for every student. One who has none gets an idle row, with trends as usual."""
+    present = features.where(F.col("week_start") == week).select(*FEATURE_STORE)
+    absent = students.select("student_id").join(present, "student_id", "left_anti")
+    nothing = {name: F.lit(0) for name in MEASURE_TYPES if name not in ("quiz_pass_rate", "avg_score")}
+    idle = conform(absent.withColumns({"week_start": F.lit(week), **nothing}), WEEKLY_MEASURES)
+    earlier = features.where(F.col("week_start") < week).join(absent, "student_id").select(*WEEKLY_MEASURES)
+    completed = feature_rows(earlier.unionByName(idle), students, by_date=has_dropout_dates(features, students))
+    return present.unionByName(completed.where(F.col("week_start") == week))
+
+
 def recent_rows(weekly: DataFrame, n: int) -> DataFrame:
     """Each student's ``n`` newest rows."""
     return top_per_key(weekly, ["student_id"], [F.desc("week_start")], n, "_age").drop("_age")
@@ -125,10 +136,10 @@ def last_known_measures(weekly: DataFrame) -> DataFrame:
     return per_student.withColumn("risk_level", fixed_risk_level("dropout_risk_score"))
 
 
-def with_outcome(weekly: DataFrame, students: DataFrame) -> DataFrame:
+def with_outcome(weekly: DataFrame, students: DataFrame, *carried: str) -> DataFrame:
     """The keys of every weekly row with its label and the student's own cohort, null if unknown."""
-    joined = weekly.select(*STUDENT_WEEK).join(students, "student_id", "left")
-    return joined.select(*STUDENT_WEEK, "cohort_id", drops_out_from("week_start").cast("int").alias(LABEL))
+    joined = weekly.select(*STUDENT_WEEK, *carried).join(students, "student_id", "left")
+    return joined.select(*STUDENT_WEEK, *carried, "cohort_id", drops_out_from("week_start").cast("int").alias(LABEL))
 
 
 def summarise(labelled: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 """Cohort engagement over time, and where it is heading."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
-from studytide.jobs.forecasting import run_backtest, run_forecasts
+from studytide.errors import NoDataError
+from studytide.jobs.forecasting import forecast_charts, run_backtest, run_forecasts
 from studytide.models import forecasting
 from studytide.models.forecasting import HORIZON_WEEKS
 from studytide.operators.cohorts import weekly_engagement, with_cohort
@@ -61,3 +64,14 @@ def forecast_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     observed = with_cohort(data["weekly_features"], data["students"])
     chart = forecasting.chart_series(observed, forecasting.linear_forecast(_series(spark, data_dir)))
     return chart.join(data["cohorts"].select("cohort_id"), "cohort_id")
+
+
+def stored_forecast_charts(
+    spark: SparkSession, data_dir: str, cohort_id: int | None = None, metric: str | None = None
+) -> DataFrame:
+    """All four metrics of every cohort as chart series: the observed weeks, then the stored forecast and its band."""
+    data = Dataset(spark, data_dir)
+    warehouse = scratch_copy(spark, data)
+    with suppress(NoDataError):
+        run_forecasts(data, warehouse, scratch_folder(spark))
+    return forecast_charts(data, warehouse, cohort_id, metric)

@@ -70,3 +70,10 @@ WITH history AS (
 SELECT * FROM history UNION ALL SELECT * FROM future UNION ALL
 SELECT cohort_id, 'anchor', ds, value FROM history SEMI JOIN future USING (cohort_id)
 QUALIFY ds = max(ds) OVER (PARTITION BY cohort_id)"""
+
+OBSERVED_METRICS = """
+FROM (
+    SELECT cohort_id, week_start AS ds, avg(login_count) AS avg_logins, avg(total_time_min) AS avg_time_min,
+        avg(quiz_pass_rate) AS avg_quiz_pass_rate, median(dropout_risk_score::DOUBLE) AS dropout_risk_p50
+    FROM weekly_features JOIN students USING (student_id) JOIN cohorts USING (cohort_id) GROUP BY ALL
+) UNPIVOT INCLUDE NULLS (observed FOR metric IN (avg_logins, avg_time_min, avg_quiz_pass_rate, dropout_risk_p50))"""

@@ -7,6 +7,7 @@ from studytide.jobs.features import build_features
 from studytide.jobs.full_runs import run_source
 from studytide.jobs.ingest import STUDENTS, WEEKS, ingest_degree, ingest_vle
 from studytide.jobs.project import Project
+from studytide.models.training import Search
 from studytide.session import scratch_folder
 from studytide.sources import schemas
 from studytide.sources.csv_files import read_csv, write_csv
@@ -43,10 +44,10 @@ def build_features_from_vle(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_features(Dataset(spark, data_dir), scratch_folder(spark), "vle").store.read()
 
 
-def full_run_degree_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_run_degree_source(spark: SparkSession, data_dir: str, search: Search = Search()) -> DataFrame:
     """Each degree student's latest score and profile, from a whole run on the register."""
-    project = Project(spark, scratch_folder(spark))
-    run_source(project, data_dir, "degree")
+    project = Project(spark, scratch_folder(spark), "degree")
+    run_source(project, data_dir, "degree", search=search)
     results = project.published("scores").join(project.published("profiles"), "student_id")
     return results.select(*STUDENT_WEEK, LABEL, "dropout_prob", "threshold", "risk_label", "cluster_name")
 

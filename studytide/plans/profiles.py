@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytide.functions.numeric import rounded
-from studytide.jobs.serving import recommend_by_profile, recommend_within_cohorts
+from studytide.jobs.serving import answer_request, assign_profiles, recommend_by_profile, recommend_within_cohorts
 from studytide.jobs.training import train_profiles
 from studytide.models.profiles import StudentVectors, candidate_profiles, fit_profiles, refined_profiles
 from studytide.operators import recommendations
 from studytide.operators.cohorts import with_cohort
 from studytide.operators.predictions import latest_predictions
 from studytide.operators.silhouette import silhouette_by_group
+from studytide.operators.weekly import weekly_measures
 from studytide.session import checkpoint, scratch_folder, small_frame
 from studytide.sources.dataset import Dataset
 
@@ -53,6 +54,13 @@ def train_student_profiles(spark: SparkSession, data_dir: str, k: int = 0) -> Da
     return train_profiles(Dataset(spark, data_dir)["weekly_features"], scratch_folder(spark), k)
 
 
+def assign_saved_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log's students, newcomers too, placed in the profiles that were saved from the stored weeks."""
+    data, model_dir = Dataset(spark, data_dir), scratch_folder(spark)
+    train_profiles(data["weekly_features"], model_dir)
+    return assign_profiles(weekly_measures(data["lms_events"]), model_dir)
+
+
 def refine_profiles_from_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four clusters refined from fixed starting students, so that every run assigns alike."""
     return refined_profiles(Dataset(spark, data_dir)["weekly_features"])
@@ -110,3 +118,14 @@ def cohort_scoped_recommendations(spark: SparkSession, data_dir: str) -> DataFra
     data = Dataset(spark, data_dir)
     advice = recommend_within_cohorts(data["weekly_features"], data["students"])
     return advice.select("student_id", "rank", "cohort_id", "cluster_id", "cluster_name", *_ADVICE)
+
+
+def answer_recommendation_request(
+    spark: SparkSession, data_dir: str, cohort_id: int | None = None, student_id: int | None = None
+) -> DataFrame:
+    """One cohort's or one student's worded habits, or why there are none; by default for the largest cohort."""
+    data = Dataset(spark, data_dir)
+    if cohort_id is None and student_id is None:
+        sizes = data["students"].groupBy("cohort_id").count().dropna()
+        cohort_id, *_ = sizes.orderBy(F.desc("count"), "cohort_id").first() or [0]
+    return answer_request(data, cohort_id=cohort_id, student_id=student_id)

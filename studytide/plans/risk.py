@@ -1,45 +1,51 @@
 """Scoring students, and what follows from their scores."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytide.columns import LABEL, STUDENT_WEEK
 from studytide.functions.risk import DEFAULT_THRESHOLD, risk_label
 from studytide.jobs import records, scoring
+from studytide.jobs.project import Project
+from studytide.jobs.training import train_dropout
+from studytide.jobs.updating import update_platform
 from studytide.models.dropout import DropoutModel
+from studytide.models.training import Search
 from studytide.operators import predictions
-from studytide.plans.modelling import train_and_reload
-from studytide.session import concurrently
+from studytide.plans.modelling import stored_features, train_and_reload
+from studytide.session import checkpoint, concurrently, scratch_folder
 from studytide.sources.dataset import Dataset
 from studytide.sources.warehouse import Warehouse, scratch_copy
 
 ALERT_COLUMNS = ("prediction_id", "student_id", "alert_type", "severity", "message", "triggered_at")
 
 
-def scoring_inputs(data: Dataset, *tables: str) -> tuple[DataFrame, DropoutModel, Warehouse]:
+def scoring_inputs(data: Dataset, search: Search, *tables: str) -> tuple[DataFrame, DropoutModel, Warehouse]:
     """What a scoring job needs: feature rows, a model trained on them, and copies of ``tables`` to write."""
     (model, features), warehouse = concurrently(
-        data.spark, lambda: train_and_reload(data), lambda: scratch_copy(data.spark, data, *tables)
+        data.spark, lambda: train_and_reload(data, search), lambda: scratch_copy(data.spark, data, *tables)
     )
     return features.rows, model, warehouse
 
 
-def score_latest_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_latest_week(spark: SparkSession, data_dir: str, search: Search = Search()) -> DataFrame:
     """The latest week's scores, after storing them as predictions, weekly risk and alerts."""
-    inputs = scoring_inputs(Dataset(spark, data_dir), "weekly_features", "predictions", "alerts")
+    inputs = scoring_inputs(Dataset(spark, data_dir), search, "weekly_features", "predictions", "alerts")
     shown = ["dropout_prob", "threshold", "risk_label", "alert_severity", "model_version"]
     return scoring.score_week(*inputs).select(*STUDENT_WEEK, *shown)
 
 
-def score_students_with_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_students_with_snapshot(spark: SparkSession, data_dir: str, search: Search = Search()) -> DataFrame:
     """Every student scored on their own most recent week, and stored with the inputs behind the score."""
-    return scoring.score_newest(*scoring_inputs(Dataset(spark, data_dir), "predictions"))
+    return scoring.score_newest(*scoring_inputs(Dataset(spark, data_dir), search, "predictions"))
 
 
-def backfill_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_risk_scores(spark: SparkSession, data_dir: str, search: Search = Search()) -> DataFrame:
     """Every stored week rescored by one model, so that risk history has no gaps, beside its old score."""
     data = Dataset(spark, data_dir)
-    features, model, warehouse = scoring_inputs(data, "weekly_features")
+    features, model, warehouse = scoring_inputs(data, search, "weekly_features")
     scoring.backfill_risk(features, model, warehouse)
     score, keys = F.col("dropout_risk_score").cast("double"), list(STUDENT_WEEK)
     return (
@@ -52,6 +58,16 @@ def backfill_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weekly_platform_update(spark: SparkSession, data_dir: str, search: Search = Search()) -> DataFrame:
+    """The event log's weeks, merged into a running platform and scored by the model trained on its history."""
+    data, project = Dataset(spark, data_dir), Project(spark, scratch_folder(spark))
+    stored = ("cohorts", "students", "weekly_features", "predictions", "alerts")
+    copies = (partial(project.warehouse.table(name).replace, data[name]) for name in stored)
+    concurrently(spark, partial(train_dropout, stored_features(data), project.dropout_dir, search), *copies)
+    shown = ["merge_action", "login_count_trend4", "avg_score_delta", LABEL, "dropout_prob", "threshold", "risk_label"]
+    return update_platform(project, data["lms_events"]).select(*STUDENT_WEEK, *shown, "alert_severity")
+
+
 def relabel_predictions(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """All stored predictions on the risk scale of one threshold, showing which labels change."""
     return predictions.relabel(Dataset(spark, data_dir)["predictions"], threshold)
@@ -68,8 +84,10 @@ def update_weekly_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly risk scores after each student-week has taken its newest prediction, if it has one."""
     data = Dataset(spark, data_dir)
     warehouse = scratch_copy(spark, data, "weekly_features")
-    records.update_risk(warehouse, predictions.weekly_risk(data["predictions"]))
-    weekly = warehouse.table("weekly_features").read(flag_last_write="updated")
+    scores = checkpoint(predictions.weekly_risk(data["predictions"]))
+    records.update_risk(warehouse, scores)
+    marks = scores.select(*STUDENT_WEEK, F.lit(True).alias("updated"))
+    weekly = warehouse["weekly_features"].join(marks, list(STUDENT_WEEK), "left").fillna({"updated": False})
     return weekly.select(*STUDENT_WEEK, "dropout_risk_score", "updated")
 
 

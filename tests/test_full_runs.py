@@ -1,5 +1,7 @@
 """Whole runs, started from the command line."""
 
+from dataclasses import replace
+
 import pytest
 
 from studytide.cli import COMMANDS, build_parser, main
@@ -12,7 +14,7 @@ from studytide.sources.reports import read_summary
 from tests import brute_force
 from tests.comparing import data_folder, to_pandas
 
-QUICK = ["--trials", "1", "--passes", "8"]
+QUICK = ["--trials", "1", "--max-trees", "3"]
 
 
 @pytest.fixture
@@ -48,10 +50,12 @@ def test_the_platform_runs_from_its_export_and_a_stage_can_be_repeated(project,
 
 def test_a_failed_stage_stops_the_run(project, tmp_path):
     assert run(project, "run-source", "degree", "--input", str(tmp_path)) == 1
-    assert stages(project, "outcome") == {"ingest": "failed"}
+    assert stages(replace(project, source="degree"), "outcome") == {"ingest": "failed"}
+
 
+def test_a_source_run_survives_a_failed_report_and_stays_out_of_the_platform(project, given, monkeypatch, caplog):
+    platform, project = project, replace(project, source="degree")
 
-def test_a_source_run_scores_and_profiles_everybody_even_if_a_report_fails(project, given, monkeypatch):
     def broken(*_):
         raise RuntimeError("no report today")
 
@@ -62,10 +66,23 @@ def test_a_source_run_scores_and_profiles_everybody_even_if_a_report_fails(proje
     assert counts["score"] == counts["profiles"] == counts["fairness"] == given["degree_records"].count()
     assert brute_force.roc_auc(scores[LABEL], scores.dropout_prob) > 0.8
 
+    degree_store, stage = f"{project.features_dir}/weekly_features_degree", ["run-platform", "--input", "-", "--stage"]
+    for command in (["score"], ["backfill"], [*stage, "train"], [*stage, "score"]):
+        assert run(platform, *command) == 1
+    assert run(platform, "score", "--features", degree_store) == 1
+    assert "No feature store" in caplog.text and "holds the people of source 'degree'" in caplog.text
+    project.dropout_model().save(project.spark, platform.dropout_dir, {})
+    assert run(platform, "backfill", "--features", f"{given.folder}/weekly_features.parquet") == 1
+    assert "trained on source 'degree'" in caplog.text
+    assert not any(name in platform.warehouse for name in ("predictions", "alerts", "weekly_features"))
+
 
 def test_queries_and_sql_run_on_any_folder_of_tables(project, odd_dir, tmp_path, capsys):
     assert run(project, "query", "cohort_directory", "--input", odd_dir, "--output", str(tmp_path / "out")) == 0
     assert project.spark.read.parquet(str(tmp_path / "out")).count() == 6
+    request = ["query", "answer_recommendation_request", "--input", odd_dir, "--set", "student_id=2"]
+    assert run(project, *request, "--output", str(tmp_path / "one")) == 0
+    assert [row.student_id for row in project.spark.read.parquet(str(tmp_path / "one")).collect()] == [2]
     assert run(project, "sql", "SELECT risk_label(max(dropout_prob)) FROM predictions", "--input", odd_dir) == 0
     assert "critical" in capsys.readouterr().out
 

@@ -1,11 +1,13 @@
 """The drift and fairness jobs, beyond the results that SQL states."""
 
 from datetime import date
+from itertools import accumulate, combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from studytide.jobs.monitoring import report_drift, report_fairness
+from studytide.kernels.kolmogorov import exact_p_value
 from studytide.operators.drift import CRITICAL_VALUE, kolmogorov_p_value
 from studytide.plans import monitoring, monitoring_sql
 from studytide.sources.reports import read_report_table, read_summary
@@ -31,6 +33,21 @@ def test_p_values_follow_the_kolmogorov_distribution(spark):
     assert list(found) == pytest.approx(list(tails.values()), abs=1e-4)
 
 
+@pytest.mark.parametrize(("n", "m"), [(5, 5), (8, 5), (6, 9)])
+def test_exact_p_values_equal_a_count_over_all_orders(n, m):
+    orders = combinations(range(n + m), n)
+    gaps = [max(map(abs, accumulate(m if place in first else -n for place in range(n + m)))) for first in orders]
+    for gap in {0, *gaps}:
+        assert exact_p_value(n, m, gap) == pytest.approx(sum(other >= gap for other in gaps) / len(gaps))
+
+
+def test_small_samples_get_exact_p_values(spark, odd_dir):
+    rows = monitoring.drift_significance(spark, odd_dir).collect()
+    assert len({row.feature for row in rows}) == len(rows) == 17
+    for _, n, m, score, p_value in rows:
+        assert p_value == pytest.approx(exact_p_value(n, m, (score - 5e-5) * n * m), rel=0.01)
+
+
 def test_a_shifted_feature_is_reported_under_its_week(spark, odd, tmp_path, caplog):
     week = date(2024, 12, 30)
     shifted = odd["weekly_features"].withColumn("forum_posts", F.when(F.col("week_start") == week, 9).otherwise(2))

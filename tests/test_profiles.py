@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from studytide.columns import CORE_MEASURES
-from studytide.errors import NoDataError
-from studytide.jobs.serving import publish_dashboard, recommend_by_profile
+from studytide.errors import MissingInputError, NoDataError
+from studytide.jobs.serving import answer_request, assign_profiles, publish_dashboard, recommend_by_profile
 from studytide.jobs.training import train_profiles
 from studytide.models.profiles import (
     PROFILE_BEHAVIOURS,
@@ -22,7 +22,7 @@ from studytide.models.profiles import (
 from studytide.operators import clustering, silhouette
 from studytide.operators.recommendations import HABITS, as_cards
 from studytide.plans import dashboards, profiles
-from studytide.plans.common_sql import LATEST_PREDICTIONS
+from studytide.plans.common_sql import EVENT_WEEKS, LATEST_PREDICTIONS
 from studytide.plans.dashboards_sql import STUDENT_OVERVIEW
 from studytide.plans.profiles_sql import advice_among
 from studytide.session import small_frame
@@ -129,6 +129,73 @@ def test_silhouettes_of_large_groups_are_close_and_a_lone_group_has_none(spark):
     assert found.silhouette[1].isna().all()
 
 
+def test_any_number_of_groups_gets_silhouettes(spark):
+    groups = pd.Series([*range(150)] * 6 + [0] * 900)
+    vectors = pd.DataFrame(np.random.default_rng(0).normal(size=(len(groups), 4))).add(groups, axis=0)
+    rows = [(n, 0, f"label {groups[n]}", vector) for n, vector in enumerate(vectors.to_numpy().tolist())]
+    members = small_frame(spark, rows, "student_id long, grouping int, group string, vector array<double>")
+    found = dict(silhouette.silhouette_by_group(members, peers=128).select("group", "silhouette").collect())
+    expected = brute_force.silhouettes(vectors, groups).groupby(groups).mean()
+    assert found == pytest.approx(expected.add_prefix("label ").to_dict(), abs=0.01)
+
+
+def test_starts_are_compared_on_all_rows_and_an_unsettled_fit_is_reported(spark, monkeypatch, caplog):
+    corners = [(n, [10.0 * (n % 2), n // 2 % 2 + n / 1e4]) for n in range(400)]
+    vectors = small_frame(spark, corners, "student_id long, vector array<double>")
+
+    def fit_from(*starts):
+        rows = [(0, 2, number, centres, 400) for number, centres in enumerate(starts)]
+        columns = "everybody int, k int, start long, centres array<array<double>>, sampled long"
+        monkeypatch.setattr(clustering, "_starts", lambda *_: small_frame(spark, rows, columns))
+        return clustering.fit(vectors, [2], 2)[2]
+
+    best = fit_from([[5, 0], [5, 1]], [[0, 0.5], [10, 0.5]])
+    assert best.means[:, 0].tolist() == [0, 10] and best.settled and "settle" not in caplog.text
+    monkeypatch.setattr(clustering, "MAX_PASSES", 1)
+    assert not fit_from([[0, -9], [1, 10]]).settled and "1 clusterings did not settle" in caplog.text
+
+
+def test_saved_profiles_place_new_weeks_without_fitting(spark, odd, tmp_path):
+    rows = to_pandas(profiles.assign_saved_profiles(spark, odd.folder)).set_index("student_id").sort_index()
+    trained, behaviours = brute_force.student_vectors(odd.folder, PROFILE_BEHAVIOURS, "mean"), list(PROFILE_BEHAVIOURS)
+    new_weeks = to_pandas(run_sql(EVENT_WEEKS, odd.folder)).groupby("student_id")
+    assert rows.index.tolist() == sorted({*trained.index, *new_weeks.groups})
+    assert rows.n_new_weeks.to_dict() == dict.fromkeys(trained.index, 0) | new_weeks.size().to_dict()
+
+    def scaled(means):
+        return (means - trained.mean()) / trained.std(ddof=0).replace(0, 1)
+
+    centres = scaled(trained).groupby(rows.trained_cluster_id).mean().to_numpy()
+    expected = brute_force.distances(scaled(new_weeks[behaviours].mean().fillna(0)).to_numpy(), centres)
+    placed = rows.dropna(subset="cluster_id")
+    assert placed.cluster_id.tolist() == expected.argmin(axis=1).tolist()
+    assert np.allclose(placed.distance, expected.min(axis=1))
+    assert placed.cluster_name.tolist() == [profile_names(len(centres))[int(n)] for n in placed.cluster_id]
+    with pytest.raises(MissingInputError):
+        assign_profiles(odd["weekly_features"], str(tmp_path / "none"))
+
+
+def test_a_request_is_answered_from_its_cohort_alone(spark, odd, caplog):
+    answer = sorted(profiles.answer_recommendation_request(spark, odd.folder).collect())
+    cohorts = to_pandas(odd["students"]).set_index("student_id").cohort_id
+    assert [row.student_id for row in answer] == sorted(cohorts.index[cohorts == cohorts.mode()[0]])
+    everybody = profiles.cohort_scoped_recommendations(spark, odd.folder).where(f"cohort_id = {answer[0].cohort_id}")
+    figures = ("rank", "correlation", "current_value", "target_value")
+    assert sorted(everybody.select("student_id", "cluster_name", *figures).collect()) == [
+        (row.student_id, row.cluster_name, *(habit[name] for name in figures))
+        for row in answer
+        for habit in row.recommendations
+    ]
+    assert all(row.outcome == ("ok" if row.recommendations else "not_computable") for row in answer)
+    assert answer_request(odd, student_id=answer[0].student_id).collect() == answer[:1]
+
+    students = small_frame(spark, [(1, 8), (2, None)], "student_id bigint, cohort_id bigint")
+    few = {"students": students, "weekly_features": odd["weekly_features"]}
+    assert answer_request(few, cohort_id=8).collect() == [(1, 8, "not_computable", None, None, [])]
+    assert answer_request(few, student_id=2).collect() == [(2, None, "no_cohort_data", None, None, [])]
+    assert answer_request(few, student_id=3).isEmpty() and "There is no student 3" in caplog.text
+
+
 def test_recommendations_follow_from_the_behaviour_clusters(spark, odd_dir):
     advice = profiles.student_recommendations(spark, odd_dir).toArrow()
     clusters = to_pandas(advice).groupby("student_id").cluster_id.first()
