@@ -2,40 +2,64 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
 works on all that the stage before it kept. All but the last return the columns of ``docs``.
+Only ``doc_id`` and ``text`` are read, so other columns may have any name and hold nulls. Texts of any
+length are processed whole, and a stage that gets no rows returns none.
+
+As a script it takes that folder and a new one, to which it writes the sequences with their token ids.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from studytide.llm.decontamination import drop_contaminated
 from studytide.llm.frames import settle
+from studytide.llm.packing import assemble_sequences, pack_pieces, token_pieces
 from studytide.llm.quality import keep_quality
 from studytide.llm.queries import benchmark_items, packing_manifest, read_table
 from studytide.llm.simhash import drop_near_duplicates
 from studytide.llm.substrings import remove_repeats
+from studytide.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, and with them null and empty ones."""
+    """Drop short and repetitive documents, and with them null and empty ones.
+
+    Each row is judged alone, so rows with null or repeated ids stay if their text passes.
+    """
     return keep_quality(docs)
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id out of each group of copies and near copies, once."""
+    """Keep the document with the least id out of each group of copies and near copies.
+
+    Repeated rows leave one, and a null id counts as the greatest. Null and empty texts form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes or more that occurs twice, and drop documents that this empties."""
+    """Cut out every passage of 200 bytes or more that occurs twice, and drop documents that this empties.
+
+    ``n_chars`` is corrected. Null and empty texts stay, ids may be null, and repeated rows repeat each other.
+    """
     return remove_repeats(docs, min_length=200)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the ``benchmark`` table; null and empty ones hold none."""
+    """Drop documents that hold an item of the ``benchmark`` table.
+
+    Null and empty texts hold none. Each row is judged alone, whatever its id.
+    """
     return drop_contaminated(docs, benchmark_items(spark, sf_dir))
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document, null and empty ones too, its place in a sequence."""
+    """Give every piece of every document its place in a sequence of 2048 tokens.
+
+    A null or empty text is one end token. Rows with null or repeated ids are each packed.
+    """
     return packing_manifest(docs)
 
 
@@ -48,9 +72,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]] = STAGES) -> DataFrame:
     """Apply the stages to the ``documents`` table, writing each result to the shared folder for the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
+    for _, apply_stage in stages:
         docs = settle(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Like ``run``, but the packing keeps the token ids and joins them into one row per sequence."""
+    return assemble_sequences(pack_pieces(token_pieces(run(spark, sf_dir, STAGES[:-1]))))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("input", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args(argv)
+    training_sequences(build_session(), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,7 +1,7 @@
 """Main-text extraction from HTML by a conditional random field over the leaf blocks of each page.
 
-The field is fitted on a bounded sample of labelled pages. It has about a hundred weights, and every
-page is then decoded where it is read, so nothing is shuffled.
+The field is fitted on a bounded sample of labelled pages. It has a few hundred weights at most, and
+every page is then decoded where it is read, so nothing is shuffled.
 """
 
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from studytide.errors import NoDataError
 from studytide.llm.frames import per_text
 from studytide.llm.kernels.crf import Chains, Crf, fit
-from studytide.llm.kernels.dom import Page, describe, label_blocks, marked_article
+from studytide.llm.kernels.dom import describe, label_blocks, marked_article, parse
 from studytide.sources import files
 
 MAX_TRAINING_PAGES = 2000
@@ -37,7 +37,7 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
     """``html`` and ``main_text`` of the pages that mark their own article, as labels where there are no others."""
 
     def articles(htmls: pa.Array) -> pa.Array:
-        return pa.array([marked_article(Page(html)) for html in htmls.to_pylist()], pa.string())
+        return pa.array([marked_article(parse(html)) for html in htmls.to_pylist()], pa.string())
 
     return pages.select("html", per_text(articles, "string", _html()).alias("main_text")).dropna()
 
@@ -55,10 +55,10 @@ def train_extractor(
     """
 
     def chains(examples: pa.Array, main_texts: pa.Array) -> pa.Array:
-        pages = map(Page, examples.to_pylist())
+        pages = map(parse, examples.to_pylist())
         rows = [(*describe(page), label_blocks(page, text)) for page, text in zip(pages, main_texts.to_pylist())]
-        numbers = pa.list_(pa.int64())
-        return pa.array(rows, pa.struct({"features": pa.list_(pa.list_(pa.utf8())), "links": numbers, "labels": numbers}))
+        name_lists, numbers = pa.list_(pa.list_(pa.string())), pa.list_(pa.int64())
+        return pa.array(rows, pa.struct({"features": name_lists, "links": numbers, "labels": numbers}))
 
     sample = sample_pages(labelled.select("html", "main_text").dropna(), max_pages, max_bytes)
     described = sample.select(F.xxhash64("html").alias("draw"), F.arrow_udf(chains, _CHAIN)(_html(), "main_text"))
@@ -88,7 +88,7 @@ def extract_main_text(pages: DataFrame, extractor: Crf) -> DataFrame:
     """
 
     def main_text(html: str | None) -> str:
-        page = Page(html)
+        page = parse(html)
         return " ".join(block.text for block, label in zip(page.blocks, extractor.decode(*describe(page))) if label)
 
     def main_texts(htmls: pa.Array) -> pa.Array:

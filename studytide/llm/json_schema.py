@@ -48,13 +48,13 @@ def violations(value: Column, schema: Schema, path: Column | None = None) -> Col
     if unknown := set(schema) - CHECKED - ANNOTATIONS - set(LIMITS):
         raise ValueError(f"Unsupported JSON Schema keywords: {', '.join(sorted(unknown))}.")
     path = F.lit("$") if path is None else path
-    own = [F.when(broken, F.concat(path, F.lit(f": {keyword}"))) for keyword, broken in _checks(value, schema)]
+    own = [F.when(broken, F.concat(path, F.lit(f": {keyword}"))) for keyword, broken in _tests(value, schema)]
     found = [F.array(*own).cast("array<string>"), *_inner_violations(value, schema, path)]
     listed = F.when(value.isNotNull(), F.array_compact(F.flatten(F.array_compact(F.array(*found)))))
     return F.coalesce(listed, F.array())
 
 
-def _checks(value: Column, schema: Schema) -> Iterator[tuple[str, Column]]:
+def _tests(value: Column, schema: Schema) -> Iterator[tuple[str, Column]]:
     if "type" in schema:
         kinds = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
         yield "type", ~reduce(operator.or_, (_is(value, kind) for kind in kinds))

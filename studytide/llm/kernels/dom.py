@@ -3,6 +3,7 @@
 import re
 from bisect import bisect_right
 from collections import Counter
+from collections.abc import Collection
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -38,6 +39,9 @@ LANDMARK_WORDS = {
     "content": "article main content post entry story",
 }
 LANDMARK_OF = {word: landmark for landmark, words in LANDMARK_WORDS.items() for word in words.split()}
+# A "form" or "sidebar" with the headline and this share of the text merely wraps the page.
+WRAPPER_SHARE = 0.6
+MAX_WRAPPERS = 3
 WORD_COUNT_STEPS = (2, 4, 8, 16, 32, 64)
 LINK_SHARE_STEPS = (0.01, 0.3, 0.6, 0.9)
 _LAYOUT_SWITCH = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
@@ -46,7 +50,10 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Element(NamedTuple):
-    """An open element with all that it inherits, so that no step has to walk up the tree."""
+    """An open element with all that it inherits, so that no step has to walk up the tree.
+
+    ``frame`` is the outermost container around it that announces a part of the page beside the article.
+    """
 
     tag: str = ""
     block_depth: int = 0
@@ -54,6 +61,7 @@ class Element(NamedTuple):
     tags: frozenset[str] = frozenset()
     landmarks: frozenset[str] = frozenset()
     nearest_landmark: str = "none"
+    frame: int = 0
     linked: bool = False
     unseen: bool = False
 
@@ -72,10 +80,14 @@ class Block(NamedTuple):
 
 
 class Page(HTMLParser):
-    """The ``title`` and the leaf ``blocks`` of a page. Broken markup is read as far as it makes sense."""
+    """The ``title`` and the leaf ``blocks`` of a page. Broken markup is read as far as it makes sense.
+
+    What the containers numbered in ``wrappers`` announce about themselves is ignored.
+    """
 
-    def __init__(self, html: str | None):
+    def __init__(self, html: str | None, wrappers: Collection[int] = ()):
         super().__init__()
+        self._wrappers = wrappers
         self.title, self.blocks = "", []
         self.container_parents = [0]
         self._open, self._open_tags = [Element()], Counter()
@@ -123,18 +135,22 @@ class Page(HTMLParser):
 
     def _child(self, tag: str, values: dict[str, str], is_block: bool, landmark: str | None) -> Element:
         parent = self._open[-1]
-        _, block_depth, container, tags, landmarks, nearest, linked, unseen = parent
+        _, block_depth, container, tags, landmarks, nearest, frame, linked, unseen = parent
         if is_block:
             block_depth, tags = len(self._open), tags | {tag} & BLOCKS
+        if tag in CONTAINERS and (tag != "section" or values):
+            container = len(self.container_parents)
+            self.container_parents.append(parent.container)
+            landmark = None if container in self._wrappers else landmark
+            if not frame and landmark not in (None, "content", "header", "comments"):
+                frame = container
         if is_block and landmark:
             nearest = "heading" if landmark == "header" and "article" in tags else landmark
             landmarks |= {nearest}
-        if tag in CONTAINERS:
-            container = len(self.container_parents)
-            self.container_parents.append(parent.container)
-        hidden = tag in UNSEEN or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-        is_link = tag == "a" and "href" in values
-        return Element(tag, block_depth, container, tags, landmarks, nearest, linked or is_link, unseen or hidden)
+        hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+        unseen = unseen or tag in UNSEEN or hidden and tag not in ("html", "body")
+        linked = linked or tag == "a" and "href" in values
+        return Element(tag, block_depth, container, tags, landmarks, nearest, frame, linked, unseen)
 
     def _block(self) -> Element:
         return self._open[self._open[-1].block_depth]
@@ -149,15 +165,21 @@ class Page(HTMLParser):
         self._pieces, self._linked_chars = [], 0
 
 
+def parse(html: str | None) -> Page:
+    """The page, read again if what seemed to stand beside the article turns out to be around it."""
+    page, wrappers = Page(html), []
+    while len(wrappers) < MAX_WRAPPERS and (wrapper := _wrapper(page)):
+        wrappers.append(wrapper)
+        page = Page(html, wrappers)
+    return page
+
+
 def describe(page: Page) -> tuple[list[list[str]], list[int]]:
     """The features of each block, and whether it shares its container with the block before it."""
-    core = _core_containers(page)
-    in_core = [place for place, block in enumerate(page.blocks) if block.element.container in core]
     has_article = any("article" in block.element.tags and not block.furniture for block in page.blocks)
     features, joined, previous = [], [], None
-    for place, block in enumerate(page.blocks):
+    for block, region in zip(page.blocks, _regions(page), strict=True):
         text, link_share, element = block
-        region = "core" if element.container in core else "before" if place < in_core[0] else "after"
         setting = "furniture" if block.furniture else "content" if element.landmarks else "plain"
         own = [
             f"tag={element.tag if element.tag in BLOCKS else 'other'},{region}",
@@ -206,15 +228,44 @@ def _landmark(tag: str, values: dict[str, str]) -> str | None:
     return next((landmark for landmark in LANDMARK_WORDS if landmark in found), None)
 
 
-def _core_containers(page: Page) -> set[int]:
-    """The container with the most unlinked text near it, and all containers inside that one."""
+def _wrapper(page: Page) -> int | None:
     weights = Counter()
+    for block in page.blocks:
+        weights[block.element.frame] += len(block.text) * (1 - block.link_share)
+    headlined = {block.element.frame for block in page.blocks if "h1" in block.element.tags} - {0}
+    return next((frame for frame in headlined if weights[frame] > WRAPPER_SHARE * weights.total()), None)
+
+
+def _regions(page: Page) -> list[str]:
+    """Where each block lies in relation to the core, the container with the most unlinked text near it.
+
+    The smallest container that also holds the last headline before the core's end is the story.
+    """
+    parents, weights = page.container_parents, Counter()
     for block in page.blocks:
         weight = len(block.text) * (1 - block.link_share) * (0.01 if block.furniture else 1)
+        # A container with bare text may be no more than a paragraph of its parent.
         weights[block.element.container] += weight
-        weights[page.container_parents[block.element.container]] += weight / 2
-    core = {container for container, _ in weights.most_common(1)}
-    for container, parent in enumerate(page.container_parents):
-        if parent in core:
-            core.add(container)
-    return core
+        weights[parents[block.element.container]] += weight * (0.9 if block.element.tag in CONTAINERS else 0.5)
+    if not weights:
+        return []
+
+    def places_in(container: int) -> range:
+        inside = {container}
+        for child, parent in enumerate(parents):
+            if parent in inside:
+                inside.add(child)
+        places = [place for place, block in enumerate(page.blocks) if block.element.container in inside]
+        return range(places[0], places[-1] + 1)
+
+    [(around, _)] = weights.most_common(1)
+    core = places_in(around)
+    for block in reversed(page.blocks[: core.stop]):
+        if block.element.tag == "h1" and not block.furniture:
+            # Containers are numbered as they open, so the first ancestor opened by then holds the headline.
+            while around > block.element.container:
+                around = parents[around]
+            break
+    story = places_in(around)
+    sides = ("before" if place < core.start else "after" for place in range(len(page.blocks)))
+    return ["core" if at in core else f"story {side}" if at in story else side for at, side in enumerate(sides)]

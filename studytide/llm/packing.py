@@ -60,6 +60,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}.")
 
+    # The plan has a few layouts per length, and a layout at most sqrt(2 * capacity) different lengths.
     runs = small_frame(pieces.sparkSession, list(_runs(plan_layouts(histogram, capacity))), _RUN)
     numbered = number_within(stored, "length", ["turn"], "rank")
     placed = numbered.join(F.broadcast(runs), "length").where("first_rank <= rank AND rank < stop_rank")

@@ -180,8 +180,8 @@ def _described(exchanges: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
 
 def _numbered(rows: DataFrame) -> DataFrame:
     """Sort all conversations together by ranges, and count each one's places from its first."""
-    order = ["conversation", "cyclic", "ready", F.asc_nulls_last("depth"), "call_turn", "index", F.md5("canonical_json")]
-    placed = settle(number_rows(rows, order, "place").rows)
+    order = ["conversation", "cyclic", "ready", F.asc_nulls_last("depth"), "call_turn", "index"]
+    placed = settle(number_rows(rows, [*order, F.md5("canonical_json")], "place").rows)
     firsts = settle(placed.groupBy("conversation").agg(F.min("place").alias("first")))
     return placed.join(firsts, "conversation").select(
         "conv_id",

@@ -23,7 +23,7 @@ _LISTED = ["list_name", "pattern"]
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
-    """Each ``list_name`` and normalised ``pattern`` with its ``action`` from ``valid_from`` until before ``valid_to``.
+    """Per ``list_name`` and normalised ``pattern``: the ``action`` from ``valid_from`` until before ``valid_to``.
 
     ``entries`` has ``list_name``, ``pattern`` (a host, optionally with a path), ``action`` (``block``,
     ``allow`` or ``remove``) and the timestamp ``dated_at``. Of entries at the same instant the
@@ -42,13 +42,14 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     dated = instants.agg(F.element_at(F.lit(ACTIONS), F.max("strength")).alias("action")).withColumn("period", period)
 
     periods = dated.groupBy(*_LISTED, "period").agg(F.min("valid_from").alias("period_from"))
-    periods = periods.withColumn("period_to", F.lead("period_from").over(Window.partitionBy(*_LISTED).orderBy("period")))
+    in_turn = Window.partitionBy(*_LISTED).orderBy("period")
+    periods = periods.withColumn("period_to", F.lead("period_from").over(in_turn))
     following = F.lead("valid_from").over(Window.partitionBy(*_LISTED, "period").orderBy("valid_from"))
     return dated.join(periods, [*_LISTED, "period"]).withColumn("valid_to", F.coalesce(following, "period_to"))
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
-    """One row per capture: ``page_id``, ``url``, ``fetched_at``, ``host``, ``verdict``, ``kept`` and the deciding entry.
+    """Per capture: ``page_id``, ``url``, ``fetched_at``, ``host``, ``verdict``, ``kept`` and the deciding entry.
 
     A pattern covers its host with all subdomains, and its path with all below it; scheme, port, query
     and the case of the host do not matter. Among the entries valid at ``fetched_at``, that with the

@@ -20,12 +20,13 @@ from studytide.llm.extraction import (
     train_extractor,
 )
 from studytide.llm.kernels.crf import Chains, Crf, negative_log_likelihood
-from studytide.llm.kernels.dom import Page, describe, label_blocks, marked_article
+from studytide.llm.kernels.dom import Page, describe, label_blocks, marked_article, parse
 from studytide.llm.queries import read_table
 from studytide.session import small_frame
 from tests.llm.texts import in_order, prose, tuples, with_clashing_columns
 
 PAGES = "page_id bigint, url string, html string"
+TAGS = [f"<{end}{tag}>" for end in ("", "/") for tag in ("p", "b", "li", "td", "tr", "div", "a")]
 
 
 def table_page(seed: int) -> tuple[str, str]:
@@ -55,7 +56,7 @@ def test_leaf_blocks(markup, blocks):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*(f"<{end}{tag}>" for end in ("", "/") for tag in "p b li td tr div a".split()), "x"])))
+@given(st.lists(st.sampled_from([*TAGS, "x"])))
 def test_no_tangle_of_tags_loses_text(pieces):
     page = Page("".join(pieces))
     assert "".join(block.text for block in page.blocks).count("x") == pieces.count("x")
@@ -71,6 +72,13 @@ def test_labels_come_from_markup_or_from_the_main_text():
     assert label_blocks(page, "News\nNews of the day") == [0, 0, 1, 1, 0, 0]
 
 
+def test_a_form_or_layout_class_around_the_whole_page_is_not_furniture():
+    inner = f"<nav>Home</nav><h1>Title</h1><p>{prose(1, 40)}<div class=sidebar>Beside</div>"
+    page = parse(f'<body style="display:none"><form><div class="sidebar-left">{inner}</div></form>')
+    assert [set(block.furniture) for block in page.blocks] == [{"menu"}, set(), set(), {"sidebar"}]
+    assert parse(f"<aside>{prose(1, 40)}</aside>").blocks[0].furniture == {"sidebar"}
+
+
 def test_loss_gradient_and_decoding_equal_enumeration():
     rng = np.random.default_rng(0)
     lengths, names = np.array([1, 5, 3]), list("abcd")
@@ -88,11 +96,13 @@ def test_loss_gradient_and_decoding_equal_enumeration():
             assert tuple(field.decode(np.array(names)[ids[rows]], links[rows])) == max(scores, key=scores.get)
         value, gradient = loss(parameters)
         assert value == pytest.approx(expected)
-        assert gradient == pytest.approx([(loss(parameters + 1e-6 * step)[0] - value) / 1e-6 for step in np.eye(12)], abs=1e-4)
+        slopes = [(loss(parameters + 1e-6 * step)[0] - value) / 1e-6 for step in np.eye(12)]
+        assert gradient == pytest.approx(slopes, abs=1e-4)
 
 
 def test_a_layout_without_markup_is_learnt_from_labels(spark, tmp_path):
-    labelled = small_frame(spark, [*map(table_page, range(80)), (None, "a"), ("a", None)], "html string, main_text string")
+    examples = [*map(table_page, range(80)), (None, "a"), ("a", None)]
+    labelled = small_frame(spark, examples, "html string, main_text string")
     extractor = train_extractor(labelled, max_pages=50)
     assert train_extractor(labelled.union(labelled).repartition(5), max_pages=50) == extractor
     save_extractor(spark, extractor, f"{tmp_path}/field.json")
@@ -115,7 +125,8 @@ def test_held_out_and_odd_pages(spark, given_dir):
     extractor = train_extractor(label_by_markup(pages), max_pages=40)
 
     def article(markup: str) -> str:
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", markup)[0])).split())
+        inner = re.search("(?s)<article>.*</article>", markup)[0]
+        return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
 
     expected = [(row.page_id, row.url, article(row.html)) for row in pages.collect()]
     assert tuples(extract_main_text(pages, extractor)) == in_order(expected)

@@ -58,6 +58,6 @@ def test_odd_rows_and_a_catalogue_of_ones_own(spark):
 
 def test_query_finds_every_notice_line(spark, given_dir):
     docs = queries.read_table(spark, given_dir, "documents").select("doc_id", "text").collect()
-    expected = [(doc_id, sorted({NOTICES[line] for line in text.split("\n") if line in NOTICES})) for doc_id, text in docs]
+    expected = [(doc_id, sorted(map(NOTICES.get, NOTICES.keys() & text.split("\n")))) for doc_id, text in docs]
     assert any(licenses for _, licenses in expected)
     assert tuples(queries.license_scan(spark, given_dir).select("doc_id", "licenses")) == in_order(expected)

@@ -1,7 +1,12 @@
+import os
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from studytide.llm.packing import TOKENIZER_FILE
 from studytide.llm.queries import packing_manifest
 from studytide.session import small_frame, stage
 from tests.llm.texts import documents, prose, tuples, with_clashing_columns
@@ -50,3 +55,14 @@ def test_every_stage_takes_null_empty_and_no_rows(spark, folder, number, rows_le
     docs = with_clashing_columns(documents(spark, [(1, None), (1, None), (2, ""), (None, None)]))
     assert len(apply_stage(spark, docs, folder).collect()) == rows_left
     assert apply_stage(spark, docs.limit(0), folder).collect() == []
+
+
+def test_the_script_writes_sequences_that_decode_to_the_kept_documents(spark, folder):
+    texts = [prose(20, 90), prose(21, 120)]
+    documents(spark, list(enumerate([*texts, *texts, "too short"]))).write.parquet(f"{folder}/documents.parquet")
+    corpus_pipeline.main([folder, f"{folder}/sequences"])
+    [sequence] = spark.read.parquet(f"{folder}/sequences").collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    ids = np.frombuffer(sequence.ids, "<u4").tolist()
+    decoded = {piece.doc_id: tokenizer.decode(ids[piece.offset :][: piece.length - 1]) for piece in sequence.pieces}
+    assert decoded == dict(enumerate(texts))

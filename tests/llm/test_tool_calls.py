@@ -55,7 +55,7 @@ def evaluate(spark, expression, texts) -> dict:
 def test_json_is_parsed_strictly_and_spelt_one_way(spark):
     broken = [None, "", "{", '{"a": 1}}', '{"a": 1} x', "1]", "1, 2", '1, "b": 2', '{"a": 1, "a": 2}', "{'a': 1}"]
     expected = dict.fromkeys(broken) | {
-        ' { "b": [1.0, 1e2, 0.50], "a": {"z": null, "y": "\\u00e9\\n"} } ': '{"a":{"y":"é\\n","z":null},"b":[1,100,0.5]}',
+        ' {"b": [1.0, 1e2, 0.50], "a": {"z": null, "y": "\\u00e9\\n"}}': '{"a":{"y":"é\\n","z":null},"b":[1,100,0.5]}',
         "null": "null",
     }
     assert evaluate(spark, lambda value: F.to_json(canonical(value)), expected) == expected

@@ -42,7 +42,8 @@ def test_entries_become_intervals(spark):
         *(("spam", "*.a.test", "allow", 12), ("spam", "a.test.", "Block", 12)),
         ("spam", "a.test", "remove", 400),
         (None, "a.test/x//y/", "allow", 5),
-        *(("spam", None, "block", 1), ("spam", "", "block", 1), ("spam", "a.test", None, 11), ("spam", "a.test", "?", 11)),
+        *(("spam", None, "block", 1), ("spam", "", "block", 1)),
+        *(("spam", "a.test", None, 11), ("spam", "a.test", "?", 11)),
     ]
     days = [F.unix_seconds(edge) / DAY for edge in ("valid_from", "valid_to")]
     assert tuples(validity_intervals(entries(spark, history)).select("list_name", "pattern", "action", *days)) == [
