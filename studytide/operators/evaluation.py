@@ -9,7 +9,6 @@ from studytide.columns import DEFAULT_MODEL_VERSION, LABEL
 from studytide.functions.numeric import or_zero, ratio, round_ratio, rounded
 from studytide.functions.risk import DEFAULT_THRESHOLD, dropped_out
 from studytide.operators.histograms import running_totals
-from studytide.operators.joins import Lookup
 
 # Missing a student at risk costs more than a false alarm, so recall is maximised at this precision.
 MIN_PRECISION = 0.5
@@ -19,9 +18,9 @@ RAW_SCORE_BAND = 1e-4
 
 def with_outcomes(predictions: DataFrame, students: DataFrame) -> DataFrame:
     """Stored predictions of known students, each labelled by whether the student dropped out."""
-    outcomes = Lookup(students.select("student_id", dropped_out().cast("int").alias(LABEL)), ["student_id"])
+    outcomes = students.select("student_id", dropped_out().cast("int").alias(LABEL))
     version = F.coalesce("model_version", F.lit(DEFAULT_MODEL_VERSION)).alias("model_version")
-    return outcomes.join(predictions.select("prediction_id", "student_id", version, "dropout_prob"))
+    return predictions.select("prediction_id", "student_id", version, "dropout_prob").join(outcomes, "student_id")
 
 
 def _score_totals(scored: DataFrame, keys: Sequence[str], band_width: float | None) -> DataFrame:

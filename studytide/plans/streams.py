@@ -1,4 +1,7 @@
-"""The streaming jobs, each run over the files that are there until it has caught up."""
+"""The streaming jobs, each run over the files that are there until it has caught up.
+
+``max_files`` limits the files of one micro-batch; results do not depend on it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,49 +17,49 @@ from studytide.streaming.events import CohortEngagement, EventIngest, WeeklyMeas
 from studytide.streaming.risk import LatestRisk, RiskAlerts
 
 
-def _arrivals(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_arrivals(spark, f"{data_dir}/{table}.parquet", INPUT_TABLES[table])
+def _arrivals(spark: SparkSession, data_dir: str, table: str, max_files: int | None) -> DataFrame:
+    return read_arrivals(spark, f"{data_dir}/{table}.parquet", INPUT_TABLES[table], max_files)
 
 
-def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_events(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """The checked event table that continuous loading builds: every valid event, once."""
     warehouse = Warehouse(spark, scratch_folder(spark))
     job = EventIngest(warehouse, scratch_folder(spark), Dataset(spark, data_dir))
-    job.catch_up(_arrivals(spark, data_dir, "lms_events"))
+    job.catch_up(_arrivals(spark, data_dir, "lms_events", max_files))
     identity, week = ["event_id", "student_id", "module_id", "event_type"], utc_monday("event_ts").alias("week_start")
     return warehouse["lms_events"].select(*identity, "event_ts", week, "duration_sec", "score")
 
 
-def stream_weekly_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_features(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """The nine measures of every student-week, kept current as events arrive, however late."""
     job = WeeklyMeasures(spark, scratch_folder(spark))
-    job.catch_up(_arrivals(spark, data_dir, "lms_events"))
+    job.catch_up(_arrivals(spark, data_dir, "lms_events", max_files))
     return job.table.read().select(*WEEKLY_MEASURES)
 
 
-def stream_weekly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_trends(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Trailing means and changes kept current; a late event repairs the weeks after its own."""
     job = WeeklyTrends(spark, scratch_folder(spark))
-    job.catch_up(_arrivals(spark, data_dir, "lms_events"))
+    job.catch_up(_arrivals(spark, data_dir, "lms_events", max_files))
     return job.table.read().select(*STUDENT_WEEK, *CORE_MEASURES, *TRENDS)
 
 
-def stream_cohort_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cohort_engagement(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Each cohort's weekly active students and their mean activity, kept current as events arrive."""
     job = CohortEngagement(spark, scratch_folder(spark), Dataset(spark, data_dir))
-    job.catch_up(_arrivals(spark, data_dir, "lms_events"))
+    job.catch_up(_arrivals(spark, data_dir, "lms_events", max_files))
     return job.table.read().select("cohort_id", "week_start", "active_students", "avg_logins", "avg_time_min")
 
 
-def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_risk_alerts(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """The alerts raised, once each, as high and critical predictions arrive."""
     warehouse = Warehouse(spark, scratch_folder(spark))
-    RiskAlerts(warehouse, scratch_folder(spark)).catch_up(_arrivals(spark, data_dir, "predictions"))
+    RiskAlerts(warehouse, scratch_folder(spark)).catch_up(_arrivals(spark, data_dir, "predictions", max_files))
     return warehouse["alerts"].select(*ALERT_COLUMNS)
 
 
-def stream_latest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_risk(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Each student's current risk, kept as predictions arrive in any order."""
     job = LatestRisk(spark, scratch_folder(spark))
-    job.catch_up(_arrivals(spark, data_dir, "predictions"))
+    job.catch_up(_arrivals(spark, data_dir, "predictions", max_files))
     return job.table.read()

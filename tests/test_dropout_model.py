@@ -95,17 +95,19 @@ def test_drawn_settings_are_distinct_and_cover_their_ranges():
     assert sorted(depths) == [3, 4, 5, 6, 7, 8] and min(rates) < 0.015 and max(rates) == 0.3
 
 
-def test_trees_are_added_while_they_gain_and_beat_a_ten_tree_model(spark):
+def test_trees_are_added_while_they_gain_and_beat_a_ten_tree_model(spark, tmp_path):
     # Made-up rows in which every feature adds a little to the risk, so that a few trees cannot see it all.
     noise = {name: F.pmod(F.xxhash64("id", F.lit(name)), F.lit(2)) for name in MODEL_FEATURES}
     keys = {"student_id": F.col("id"), "week_start": F.lit(date(2025, 1, 6))}
     rows = spark.range(4000).withColumns(keys | noise | {LABEL: (sum(noise.values()) > 11).cast("int")})
-    small, grown = (training.train(rows, Search(trials=1, max_trees=most)) for most in (10, 48))
-    assert (small.model.trees.getNumTrees, grown.model.trees.getNumTrees) == (10, 48)
-    assert grown.metrics["roc_auc"] > small.metrics["roc_auc"] + 0.05
 
+    def tuned(labelled, max_trees):
+        return tune_dropout(labelled, str(tmp_path), Search(1, max_trees)).first()
+
+    small, grown = tuned(rows, 10), tuned(rows, 32)
+    assert (small.n_trees, grown.n_trees) == (10, 32) and grown.validation_auc > small.validation_auc + 0.05
     coin = rows.withColumn(LABEL, F.pmod(F.xxhash64("id"), F.lit(2)).cast("int"))
-    assert training.train(coin, Search(trials=1)).model.trees.getNumTrees == training.FIRST_TREES
+    assert tuned(coin, 800).n_trees == training.FIRST_TREES
 
 
 def test_tuning_copes_with_odd_rows_of_one_class(spark, odd, tmp_path):
