@@ -1,10 +1,9 @@
 """The Spark session, its shared scratch folder and helpers for running work on it."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -47,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = files.make_temporary_folder(spark, tempfile.gettempdir(), f"studytide-{uuid.uuid4().hex}")
+        folder = files.make_temporary_folder(spark, tempfile.gettempdir())
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -55,7 +54,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts as long as the application."""
-    return files.make_temporary_folder(spark, shared_folder(spark), f"studytide-{uuid.uuid4().hex}")
+    return files.make_temporary_folder(spark, shared_folder(spark))
+
+
+def interim_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new, empty shared folder that lasts as long as the ``with`` block."""
+    return files.temporary_folder(spark, shared_folder(spark))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

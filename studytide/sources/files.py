@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -51,9 +53,9 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create ``parent/name``, which must be new, and have it removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{name}"
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new folder in ``parent``, and have it removed when the application ends."""
+    path = f"{parent.rstrip('/')}/studytide-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
@@ -62,6 +64,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder in ``parent`` that is removed when the block ends."""
+    made = make_temporary_folder(spark, parent)
+    system, location = _locate(spark, made)
+    try:
+        yield made
+    finally:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new file, which appears whole or not at all; an existing one is an error."""
     system, location = _locate(spark, path)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from studytide.errors import MissingInputError
-from studytide.session import scratch_folder, shared_folder, small_frame, spread
+from studytide.session import interim_folder, scratch_folder, shared_folder, small_frame, spread
 from studytide.sources import files
 from studytide.sources.csv_files import read_csv, write_csv
 from studytide.sources.database import Database
@@ -188,6 +188,9 @@ def test_deliveries_are_paired_by_position(spark, tmp_path):
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark), scratch_folder(spark)
     assert first != second and first.startswith(shared_folder(spark))
+    with interim_folder(spark) as interim:
+        files.write_text(spark, f"{interim}/note", "")
+    assert files.exists(spark, first) and not files.exists(spark, interim)
 
 
 def test_heavy_work_gets_at_least_the_configured_partitions(spark):
