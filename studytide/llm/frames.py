@@ -1,5 +1,6 @@
 """DataFrame helpers that several text operators share."""
 
+import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -11,7 +12,6 @@ from studytide.session import scratch_folder
 
 DOCUMENT = ["doc_key", "text_hash"]
 MISSING_ID = 2**63 - 1
-NUMBERING_LANES = 4096
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -61,10 +61,11 @@ def keys_with_more_than(rows: DataFrame, key: str, limit: int) -> DataFrame:
 def number_within(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 0 without gaps, in a repeatable pseudo-random order.
 
-    A group is dealt into lanes by a hash of ``order``. Lanes are numbered apart and laid end to end,
-    so no task sorts a whole group. ``rows`` is read twice and ``group`` must not be null.
+    A group is dealt into lanes by a hash of ``order``. Lanes are numbered apart and laid end to end.
+    Their number is the square root of the row count, so neither a lane nor a group's list of lanes
+    is ever long. ``rows`` is read several times, and ``group`` must not be null.
     """
-    laned = rows.withColumn("_lane", F.pmod(F.xxhash64(*order), F.lit(NUMBERING_LANES)))
+    laned = rows.withColumn("_lane", F.pmod(F.xxhash64(*order), F.lit(math.isqrt(rows.count()) + 1)))
     so_far = F.sum("count").over(Window.partitionBy(group).orderBy("_lane"))
     starts = laned.groupBy(group, "_lane").count().select(group, "_lane", (so_far - F.col("count")).alias("_start"))
     in_lane = F.row_number().over(Window.partitionBy(group, "_lane").orderBy(*order))
