@@ -2,11 +2,12 @@
 
 A window's anchor is its substring of a fixed size with the least hash, so it depends on nothing but
 the window. A segment is a run of consecutive windows with the same anchor, which begins ``lead``
-bytes into the segment. Every window belongs to exactly one segment.
+bytes into the segment. Every window belongs to exactly one segment. Periodic text makes a long row
+of equal segments; two of them are kept, and the second stands for the ``further`` bytes of the others.
 """
 
-import hashlib
 from collections.abc import Iterable, Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ _SEGMENTS = pa.schema(
         "start": pa.int32(),
         "key": pa.int64(),
         "lead": pa.int16(),
+        "further": pa.int32(),
         "digest": pa.binary(),
         "content": pa.binary(),
     }
@@ -47,16 +49,18 @@ def locate(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
             rows = np.searchsorted(offsets, base + starts, "right") - 1
             in_one_text = base + starts + window <= offsets[rows + 1]
             starts, sizes, rows = starts[in_one_text], sizes[in_one_text], rows[in_one_text]
-            yield pa.record_batch(
-                {
-                    "doc_key": batch["doc_key"].take(rows),
-                    "text_hash": batch["text_hash"].take(rows),
-                    "start": (base + starts - offsets[rows]).astype(np.int32),
-                    "key": hashes[anchors[starts]].view(np.int64),
-                    "lead": (anchors[starts] - starts).astype(np.int16),
-                    "size": sizes.astype(np.int16),
-                }
-            )
+            keys, leads = hashes[anchors[starts]].view(np.int64), anchors[starts] - starts
+            further = _fold_periods(data, base + starts, sizes, window, rows, keys)
+            places = {
+                "doc_key": batch["doc_key"].take(rows),
+                "text_hash": batch["text_hash"].take(rows),
+                "start": (base + starts - offsets[rows]).astype(np.int32),
+                "key": keys,
+                "lead": leads.astype(np.int16),
+                "further": further,
+                "size": sizes.astype(np.int16),
+            }
+            yield pa.record_batch(places).filter(further >= 0)
 
 
 def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -64,7 +68,7 @@ def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in chunks(batch["text"]):
             yield _segment_batch(
-                (doc, place["start"], place["key"], place["lead"], doc["text"][place["start"] : place["end"]])
+                (doc | place, place["start"], place["key"], place["lead"], doc["text"][place["start"] : place["end"]])
                 for doc in batch[part].to_pylist()
                 for place in doc["wanted"]
             )
@@ -142,6 +146,19 @@ def _repeated_windows(data: np.ndarray, offsets: np.ndarray, leads: np.ndarray,
     return repeated
 
 
+def _fold_periods(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, window: int, *labels) -> np.ndarray:
+    """Each segment's ``further`` bytes, or -1 if an equal segment with the same ``labels`` stands for it."""
+    further = np.zeros(len(starts), np.int32)
+    firsts = np.flatnonzero(np.logical_or.reduce([run_starts(column) for column in (sizes, *labels)]))
+    counts = np.diff(firsts, append=len(starts))
+    for first, count in zip(firsts[counts > 2].tolist(), counts[counts > 2].tolist(), strict=True):
+        period = sizes[first] - window + 1
+        text = data[starts[first] : starts[first] + count * period + window - 1]
+        if np.array_equal(text[period:], text[:-period]):
+            further[first + 1], further[first + 2 : first + count] = (count - 2) * period, -1
+    return further
+
+
 def _anchors(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the anchor of each window begins, and the hash of the substring at each position."""
     size = 1 << max((window // 3).bit_length() - 1, 0)
@@ -170,8 +187,8 @@ def _low_bytes(count: int) -> np.uint64:
 
 def _segment_batch(segments: Iterable[tuple]) -> pa.RecordBatch:
     rows = [
-        (doc["doc_key"], doc["text_hash"], start, key, lead, hashlib.sha256(content).digest()[:16], content)
-        for doc, start, key, lead, content in segments
+        (of["doc_key"], of["text_hash"], start, key, lead, of["further"], sha256(content).digest()[:16], content)
+        for of, start, key, lead, content in segments
     ]
     return pa.record_batch(list(zip(*rows, strict=True)), schema=_SEGMENTS)
 

@@ -23,7 +23,7 @@ from studytide.session import scratch_folder
 MIN_LENGTH = 200
 MAX_KEY_SEGMENTS = 2048
 BAND_FAN_OUT = 6
-_PLACE = "doc_key bigint, text_hash bigint, start int, key bigint, lead smallint"
+_PLACE = "doc_key bigint, text_hash bigint, start int, key bigint, lead smallint, further int"
 _SEGMENT = f"{_PLACE}, digest binary, content binary"
 
 
@@ -82,7 +82,7 @@ def _with_spans(docs: DataFrame, window: int, max_key_segments: int) -> DataFram
 def _candidates(texts: DataFrame, window: int) -> DataFrame:
     """Every segment whose key occurs more than once, with its bytes."""
     places = settle(texts.mapInArrow(partial(locate, window=window), f"{_PLACE}, size smallint"))
-    place = F.struct("start", (F.col("start") + F.col("size")).alias("end"), "key", "lead")
+    place = F.struct("start", (F.col("start") + F.col("size")).alias("end"), "key", "lead", "further")
     shared = places.join(keys_with_more_than(places, "key", 1), "key", "left_semi")
     wanted = settle(shared.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set(place)).alias("wanted")))
     return settle(texts.join(wanted, DOCUMENT).mapInArrow(cut, _SEGMENT))
@@ -109,8 +109,7 @@ def _spans(segments: DataFrame, window: int) -> DataFrame:
     by_key = distinct.repartition("key").sortWithinPartitions("key")
     repeats = settle(by_key.mapInArrow(search, "digest binary, first int, stop int"))
 
-    start = F.col("start")
-    covered = F.struct((start + F.col("first")).alias("start"), (start + F.col("stop")).alias("end"))
+    covered = F.expr("named_struct('start', start + first, 'end', start + stop + further)")
     ranges = segments.join(repeats, "digest").groupBy(*DOCUMENT).agg(F.collect_set(covered).alias("ranges"))
     edges = ranges.select(*DOCUMENT, *(F.sort_array(f"ranges.{edge}").alias(edge) for edge in ("start", "end")))
     opening = F.filter("start", lambda at, i: F.coalesce(at > F.get("end", i - 1), F.lit(True)))

@@ -77,6 +77,19 @@ def test_planted_repeats_and_odd_rows_equal_brute_force(spark, many_partitions,
     assert found(docs, 200, max_key_segments) == brute_force(rows, 200)
 
 
+@pytest.mark.parametrize("max_key_segments", [2048, 1])
+def test_periodic_texts_with_flaws_equal_brute_force(spark, max_key_segments):
+    rng = random.Random(1)
+    stretches = ["".join(rng.choices("abc", k=period)) * rng.randint(1, 900 // period) for period in range(1, 150)]
+    rows = [(n, "".join(part[: rng.randrange(900)] for part in rng.choices(stretches, k=4))) for n in range(60)]
+    assert found(documents(spark, rows), 200, max_key_segments) == brute_force(rows, 200)
+
+
+def test_an_endless_run_of_one_letter_is_cheap(spark):
+    size = 20_000_000
+    assert found(documents(spark, [(1, f"<{'a' * size}>")])) == [(1, size + 2, [(1, size + 1)], b"<>")]
+
+
 def test_removal_leaves_whole_characters_and_other_columns(spark):
     passage = prose(1, 60)
     rows = [(1, f"one ä{passage}é end"), (2, f"two Ĥ{passage}è fin"), (3, passage), (4, None), (5, ""), (6, "alone")]
