@@ -5,11 +5,12 @@ task, however long it is.
 """
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studytide.llm.frames import settle
+from studytide.llm.frames import keys_with_more_than, settle
 from studytide.llm.json_schema import Schema, canonical, parse_strictly, violations
 from studytide.operators.ordering import number_rows
 
@@ -109,31 +110,35 @@ def _dependency_order(events: DataFrame, identifiers: DataFrame) -> DataFrame:
     nodes = settle(ends.groupBy("conversation", "node").agg(F.max("lacks_source").alias("lacks_source")))
     sizes = settle(nodes.groupBy("conversation").agg(F.count("*").alias("n_nodes")))
     start = nodes.join(called, "node").join(sizes, "conversation")
-    paths = longest_paths(start.select("node", F.col("last_call_turn").alias("ready"), "n_nodes"), edges)
+    paths = _longest_paths(start.selectExpr("conversation", "node", "last_call_turn AS ready", "n_nodes"), edges)
     return paths.join(nodes.drop("conversation"), "node")
 
 
-def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def _longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Per ``node``: the ``depth`` of the longest path to it, the greatest ``ready`` on any, and if it is ``cyclic``.
 
     Every node knows a path that ends at it. In each pass it extends the paths of its sources by one
     edge, or puts its own behind the path of the node where that begins, which doubles the length. A
-    path with ``n_nodes`` edges must have gone round a cycle.
+    path with ``n_nodes`` edges must hold a cycle. A conversation leaves once a pass changes nothing in it.
     """
-    paths, progress = settle(nodes.withColumns({"depth": F.lit(0).cast("bigint"), "origin": F.col("node")})), None
+    paths = settle(nodes.withColumns({"depth": F.lit(0).cast("bigint"), "origin": F.col("node")}))
+    finished, open_edges = [], edges
     while True:
-        hops = edges.select("node", "source", F.lit(1).alias("steps"), F.lit(None).alias("own_ready")).union(
-            paths.select("node", "origin", "depth", "ready")
+        hops = open_edges.selectExpr("node", "source", "1 AS steps", "NULL AS own_depth", "NULL AS own_ready").union(
+            paths.select("node", "origin", "depth", "depth", "ready")
         )
         extended = hops.join(paths.withColumnRenamed("node", "source"), "source")
         depth = F.least(F.col("depth") + F.col("steps"), F.col("n_nodes")).alias("depth")
-        best = extended.groupBy("node", "n_nodes").agg(
-            F.max(F.struct(depth, "origin")).alias("path"), F.max(F.greatest("ready", "own_ready")).alias("ready")
-        )
-        paths, before = settle(best.select("node", "n_nodes", "ready", "path.*")), progress
-        progress = paths.agg(F.sum("depth"), F.count("ready"), F.sum(F.col("ready").cast("decimal(38)"))).first()
-        if progress == before:
-            return paths.select("node", "depth", "ready", (F.col("depth") == F.col("n_nodes")).alias("cyclic"))
+        path, ready = F.max(F.struct(depth, "origin")), F.max(F.greatest("ready", "own_ready"))
+        changed = (path.depth > F.max("own_depth")) | ~ready.eqNullSafe(F.max("own_ready"))
+        found = {"depth": path.depth, "origin": path.origin, "ready": ready, "changed": changed}
+        step = settle(extended.groupBy("conversation", "node", "n_nodes").agg(*(found[n].alias(n) for n in found)))
+        moving = keys_with_more_than(step.where("changed"), "conversation", 0)
+        if moving.isEmpty():
+            done = reduce(DataFrame.unionByName, finished, step)
+            return done.select("node", "depth", "ready", (F.col("depth") == F.col("n_nodes")).alias("cyclic"))
+        finished.append(step.join(moving, "conversation", "left_anti"))
+        paths, open_edges = (rows.join(moving, "conversation", "left_semi") for rows in (step, edges))
 
 
 def _described(exchanges: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
