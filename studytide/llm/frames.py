@@ -1,6 +1,7 @@
 """DataFrame helpers that several text operators share."""
 
 import math
+import uuid
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -37,14 +38,14 @@ def per_text(kernel: Callable[[pa.Array], pa.Array], result_type: str, text: Col
     return F.arrow_udf(in_chunks, result_type).asNondeterministic()(text)
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder, free the shuffle files behind them and read them back.
+def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``rows`` to a shared ``folder``, free the shuffle files behind them and read them back.
 
     The result outlives any executor. A join with it also has a plain shuffle on that side, which
     adaptive execution needs in order to split a hot key of the other side over several tasks.
     """
     spark = rows.sparkSession
-    path, before = f"{scratch_folder(spark)}/rows", spark.conf.get(_RELEASE_SHUFFLES)
+    path, before = f"{folder or scratch_folder(spark)}/{uuid.uuid4().hex}", spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         rows.write.parquet(path, compression="zstd")

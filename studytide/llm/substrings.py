@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from studytide.llm.frames import DOCUMENT, keyed, keys_with_more_than, settle
 from studytide.llm.kernels.collection_bwt import MAX_SYMBOLS
 from studytide.llm.kernels.segments import cut, find_repeats, locate, narrow
-from studytide.session import scratch_folder
+from studytide.session import interim_folder
 
 MIN_LENGTH = 200
 MAX_KEY_SEGMENTS = 2048
@@ -74,21 +74,23 @@ def _with_spans(docs: DataFrame, window: int, max_key_segments: int) -> DataFram
     if not 2 <= window <= MAX_SYMBOLS // 2:
         raise ValueError(f"min_length must lie between 2 and {MAX_SYMBOLS // 2}.")
     rows = keyed(docs)
-    candidates = _candidates(rows.select(*DOCUMENT, _bytes().alias("text")), window)
-    spans = _spans(_uncrowded(candidates, window, max_key_segments), window)
+    texts = rows.select(*DOCUMENT, _bytes().alias("text"))
+    with interim_folder(docs.sparkSession) as folder:
+        candidates = settle(texts.join(_wanted(texts, window, folder), DOCUMENT).mapInArrow(cut, _SEGMENT), folder)
+        spans = _spans(_uncrowded(candidates, window, max_key_segments, folder), window, folder)
     return rows.join(spans, DOCUMENT, "left").select("doc", F.coalesce("spans", F.array()).alias("spans"))
 
 
-def _candidates(texts: DataFrame, window: int) -> DataFrame:
-    """Every segment whose key occurs more than once, with its bytes."""
-    places = settle(texts.mapInArrow(partial(locate, window=window), f"{_PLACE}, size smallint"))
+def _wanted(texts: DataFrame, window: int, folder: str) -> DataFrame:
+    """Per document, the places of its segments whose key occurs more than once."""
     place = F.struct("start", (F.col("start") + F.col("size")).alias("end"), "key", "lead", "further")
-    shared = places.join(keys_with_more_than(places, "key", 1), "key", "left_semi")
-    wanted = settle(shared.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set(place)).alias("wanted")))
-    return settle(texts.join(wanted, DOCUMENT).mapInArrow(cut, _SEGMENT))
+    with interim_folder(texts.sparkSession) as own:
+        places = settle(texts.mapInArrow(partial(locate, window=window), f"{_PLACE}, size smallint"), own)
+        shared = places.join(keys_with_more_than(places, "key", 1), "key", "left_semi")
+        return settle(shared.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set(place)).alias("wanted")), folder)
 
 
-def _uncrowded(segments: DataFrame, window: int, limit: int) -> DataFrame:
+def _uncrowded(segments: DataFrame, window: int, limit: int, folder: str) -> DataFrame:
     """The same windows, with the segments of crowded keys split until no key is crowded."""
     done, band = [], window
     while band > 1:
@@ -98,16 +100,16 @@ def _uncrowded(segments: DataFrame, window: int, limit: int) -> DataFrame:
         band = max(band // BAND_FAN_OUT, 1)
         done.append(segments.join(crowded, "key", "left_anti"))
         split = partial(narrow, window=window, band=band)
-        segments = settle(segments.join(crowded, "key", "left_semi").mapInArrow(split, _SEGMENT))
+        segments = settle(segments.join(crowded, "key", "left_semi").mapInArrow(split, _SEGMENT), folder)
     return reduce(DataFrame.unionByName, done, segments)
 
 
-def _spans(segments: DataFrame, window: int) -> DataFrame:
+def _spans(segments: DataFrame, window: int, folder: str) -> DataFrame:
     """The merged spans of every document that holds a repeated window."""
-    search = partial(find_repeats, window=window, folder=scratch_folder(segments.sparkSession))
+    search = partial(find_repeats, window=window, folder=folder)
     distinct = segments.groupBy("key", "digest", "lead", "content").agg(F.count("*").alias("copies"))
     by_key = distinct.repartition("key").sortWithinPartitions("key")
-    repeats = settle(by_key.mapInArrow(search, "digest binary, first int, stop int"))
+    repeats = settle(by_key.mapInArrow(search, "digest binary, first int, stop int"), folder)
 
     covered = F.expr("named_struct('start', start + first, 'end', start + stop + further)")
     ranges = segments.join(repeats, "digest").groupBy(*DOCUMENT).agg(F.collect_set(covered).alias("ranges"))
