@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studytide.llm.frames import per_text, settle
+from studytide.llm.batches import per_text
+from studytide.llm.frames import settle
 from studytide.llm.kernels.arrays import chunks
 from studytide.llm.kernels.leaks import LeakFinder, LeakRules, term_lists
 

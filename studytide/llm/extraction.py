@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytide.errors import NoDataError
-from studytide.llm.frames import per_text
+from studytide.llm.batches import per_text
 from studytide.llm.kernels.crf import Chains, Crf, fit
 from studytide.llm.kernels.dom import describe, label_blocks, marked_article, parse
 from studytide.sources import files

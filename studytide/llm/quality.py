@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studytide.llm.frames import per_text
+from studytide.llm.batches import per_text
 from studytide.llm.kernels.repetition import MEASURES, measure
 
 

@@ -14,8 +14,9 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from studytide.llm.batches import per_text
 from studytide.llm.components import connected_components
-from studytide.llm.frames import DOCUMENT, keyed, keys_with_more_than, per_text, settle
+from studytide.llm.frames import DOCUMENT, keyed, keys_with_more_than, settle
 from studytide.llm.kernels.fingerprints import fingerprints
 
 SHINGLE_WORDS = 3
