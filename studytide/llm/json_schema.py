@@ -3,7 +3,9 @@
 import json
 import operator
 from collections.abc import Iterator, Mapping
+from decimal import Decimal
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,11 +22,21 @@ LIMITS = {
     "maxLength": ("string", operator.gt),
     "minItems": ("array", operator.lt),
     "maxItems": ("array", operator.gt),
+    "minProperties": ("object", operator.lt),
+    "maxProperties": ("object", operator.gt),
+}
+# Keywords that hold plain values, one schema, a list of schemas, and schemas by name.
+ASSERTIONS = {"type", "enum", "const", "pattern", "multipleOf", "uniqueItems", "required", "dependentRequired", *LIMITS}
+ONE_SCHEMA = {"not", "if", "then", "else", "items", "contains", "additionalProperties", "propertyNames"}
+SCHEMA_LISTS = {"allOf", "anyOf", "oneOf", "prefixItems"}
+NAMED_SCHEMAS = {"properties", "patternProperties"}
+# Keywords that say nothing about validity by themselves.
+ANNOTATIONS = {
+    *("$schema", "$comment", "$defs", "definitions", "title", "description", "default", "examples", "format"),
+    *("deprecated", "readOnly", "writeOnly", "discriminator"),
 }
-CHECKED = {"type", "enum", "const", "pattern", "anyOf", "items", "required", "properties", "additionalProperties"}
-ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
 
-Schema = Mapping[str, object]
+Schema = Mapping[str, object] | bool
 
 
 def parse_strictly(text: Column) -> Column:
@@ -40,65 +52,166 @@ def canonical(value: Column) -> Column:
     return F.try_parse_json(F.to_json(value))
 
 
-def violations(value: Column, schema: Schema, path: Column | None = None) -> Column:
+def violations(value: Column, schema: Schema) -> Column:
     """The keywords of ``schema`` that a variant breaks, as an array of texts like ``$.limit: maximum``.
 
-    A schema with a keyword that is neither checked here nor a mere annotation is refused.
+    A schema is refused if it has a keyword that is neither checked here nor a mere annotation, or a
+    ``$ref`` that is recursive or points outside it. ``multipleOf`` is decided in decimals of twenty
+    digits before the point and eighteen after it, and in floating point for greater numbers.
     """
-    if unknown := set(schema) - CHECKED - ANNOTATIONS - set(LIMITS):
-        raise ValueError(f"Unsupported JSON Schema keywords: {', '.join(sorted(unknown))}.")
-    path = F.lit("$") if path is None else path
-    own = [F.when(broken, F.concat(path, F.lit(f": {keyword}"))) for keyword, broken in _tests(value, schema)]
-    found = [F.array(*own).cast("array<string>"), *_inner_violations(value, schema, path)]
+    return _violations(value, _expanded(schema, schema, ()), F.lit("$"))
+
+
+def _expanded(schema: Schema, root: Schema, trail: tuple[str, ...]) -> Schema:
+    """``schema`` with what each ``$ref`` points to put in ``allOf``. ``trail`` has the references being expanded."""
+    if isinstance(schema, bool):
+        return schema
+    if not isinstance(schema, Mapping):
+        raise ValueError(f"A JSON Schema must be an object or a boolean, not {schema!r}.")
+    expanded = {}
+    for keyword, held in schema.items():
+        if keyword in ASSERTIONS:
+            expanded[keyword] = held
+        elif keyword in ONE_SCHEMA:
+            expanded[keyword] = _expanded(held, root, trail)
+        elif keyword in SCHEMA_LISTS:
+            expanded[keyword] = [_expanded(inner, root, trail) for inner in held]
+        elif keyword in NAMED_SCHEMAS:
+            expanded[keyword] = {name: _expanded(inner, root, trail) for name, inner in held.items()}
+        elif keyword != "$ref" and keyword not in ANNOTATIONS:
+            raise ValueError(f"Unsupported JSON Schema keyword: {keyword}.")
+    if "$ref" in schema:
+        if (reference := schema["$ref"]) in trail:
+            raise ValueError(f"The reference {reference} is recursive.")
+        target = _expanded(_pointed_to(reference, root), root, (*trail, reference))
+        expanded["allOf"] = [target, *expanded.get("allOf", ())]
+    return expanded
+
+
+def _pointed_to(reference: str, root: Schema) -> Schema:
+    found = {"#": root}
+    try:
+        for step in unquote(reference).split("/"):
+            found = found[int(step) if isinstance(found, list) else step.replace("~1", "/").replace("~0", "~")]
+    except (LookupError, TypeError, ValueError):
+        raise ValueError(f"The reference {reference} points to nothing in its schema.") from None
+    return found
+
+
+def _violations(value: Column, schema: Schema, path: Column) -> Column:
+    if isinstance(schema, bool):
+        schema = {} if schema else {"not": {}}
+    own = [F.when(broken, _broken(path, keyword)) for keyword, broken in _tests(value, schema)]
+    inner = (find(value, schema, path) for find in (_of_parts, _of_elements, _of_members))
+    found = [F.array(*own).cast("array<string>"), *(texts for lists in inner for texts in lists)]
     listed = F.when(value.isNotNull(), F.array_compact(F.flatten(F.array_compact(F.array(*found)))))
     return F.coalesce(listed, F.array())
 
 
 def _tests(value: Column, schema: Schema) -> Iterator[tuple[str, Column]]:
+    """Each keyword that judges the value as a whole, with the condition that breaks it."""
+    number, text, elements = (value.try_cast(kind) for kind in ("double", "string", "array<variant>"))
     if "type" in schema:
         kinds = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
         yield "type", ~reduce(operator.or_, (_is(value, kind) for kind in kinds))
     for keyword, choices in (("enum", schema.get("enum")), ("const", [schema.get("const")])):
         if keyword in schema:
-            spellings = [F.to_json(canonical(F.parse_json(F.lit(json.dumps(choice))))) for choice in choices]
-            yield keyword, ~F.to_json(canonical(value)).isin(spellings)
+            yield keyword, ~_spelling(value).isin([_spelling(F.parse_json(F.lit(json.dumps(x)))) for x in choices])
     measures = {
-        "number": value.try_cast("double"),
-        "string": F.length(value.try_cast("string")),
-        "array": F.array_size(value.try_cast("array<variant>")),
+        "number": number,
+        "string": F.length(text),
+        "array": F.array_size(elements),
+        "object": F.array_size(F.map_keys(value.try_cast("map<string, variant>"))),
     }
     for keyword, (kind, breaks) in LIMITS.items():
         if keyword in schema:
             yield keyword, _is(value, kind) & breaks(measures[kind], schema[keyword])
     if "pattern" in schema:
-        yield "pattern", _is(value, "string") & ~value.try_cast("string").rlike(schema["pattern"])
+        yield "pattern", _is(value, "string") & ~text.rlike(schema["pattern"])
+    if step := schema.get("multipleOf"):
+        exact = value.try_cast("decimal(38, 18)") % F.lit(Decimal(str(step)))
+        yield "multipleOf", _is(value, "number") & F.coalesce(exact != 0, number % step != 0)
+    if schema.get("uniqueItems"):
+        yield "uniqueItems", F.array_size(F.array_distinct(F.transform(elements, _spelling))) < measures["array"]
+    if "contains" in schema:
+        yield "contains", ~F.exists(elements, lambda element: _meets(element, schema["contains"]))
     if "anyOf" in schema:
-        yield "anyOf", reduce(operator.and_, (F.size(violations(value, option)) > 0 for option in schema["anyOf"]))
+        yield "anyOf", ~reduce(operator.or_, (_meets(value, option) for option in schema["anyOf"]), F.lit(False))
+    if "oneOf" in schema:
+        yield "oneOf", sum((_meets(value, option).cast("int") for option in schema["oneOf"]), F.lit(0)) != 1
+    if "not" in schema:
+        yield "not", _meets(value, schema["not"])
+
+
+def _of_parts(value: Column, schema: Schema, path: Column) -> Iterator[Column]:
+    """Arrays of violations of the further schemas that the value itself must meet."""
+    for part in schema.get("allOf", ()):
+        yield _violations(value, part, path)
+    if "if" in schema:
+        then, otherwise = (_violations(value, schema.get(branch, True), path) for branch in ("then", "else"))
+        yield F.when(_meets(value, schema["if"]), then).otherwise(otherwise)
+
+
+def _of_elements(value: Column, schema: Schema, path: Column) -> Iterator[Column]:
+    """Arrays of violations by the elements; null or empty where the value is no array."""
+    elements, leading = value.try_cast("array<variant>"), schema.get("prefixItems", ())
+
+    def later(element: Column, index: Column) -> Column:
+        return _violations(F.when(index >= len(leading), element), schema["items"], place(index))
+
+    def place(index: Column) -> Column:
+        return F.format_string("%s[%d]", path, index)
+
+    for index, inner in enumerate(leading):
+        yield _violations(F.get(elements, index), inner, place(F.lit(index)))
+    if "items" in schema:
+        yield F.flatten(F.transform(elements, later))
 
 
-def _inner_violations(value: Column, schema: Schema, path: Column) -> Iterator[Column]:
-    """Arrays of violations by elements and members; null where the value has none."""
-    members, declared = value.try_cast("map<string, variant>"), schema.get("properties", {})
+def _of_members(value: Column, schema: Schema, path: Column) -> Iterator[Column]:
+    """Arrays of violations by the members; null or empty where the value is no object."""
+    members = value.try_cast("map<string, variant>")
+    names, declared, patterns = F.map_keys(members), schema.get("properties", {}), schema.get("patternProperties", {})
 
     def below(name: Column) -> Column:
         return F.concat(path, F.lit("."), name)
 
-    def element(item: Column, index: Column) -> Column:
-        return violations(item, schema["items"], F.format_string("%s[%d]", path, index))
+    def missing(name: str, keyword: str) -> Column:
+        return F.array(F.when(~F.map_contains_key(members, name), _broken(below(F.lit(name)), keyword)))
 
-    def undeclared(name: Column) -> Column:
-        if schema["additionalProperties"] is False:
-            return F.array(F.concat(below(name), F.lit(": additionalProperties")))
-        return violations(members[name], schema["additionalProperties"], below(name))
+    def each(chosen: Column, inner: Schema, keyword: str) -> Column:
+        if inner is False:
+            return F.transform(chosen, lambda name: _broken(below(name), keyword))
+        return F.flatten(F.transform(chosen, lambda name: _violations(members[name], inner, below(name))))
+
+    def is_undeclared(name: Column) -> Column:
+        return ~reduce(operator.or_, map(name.rlike, patterns), name.isin(*declared))
 
-    if "items" in schema:
-        yield F.flatten(F.transform(value.try_cast("array<variant>"), element))
     for name in schema.get("required", ()):
-        yield F.array(F.when(~F.map_contains_key(members, name), F.concat(below(F.lit(name)), F.lit(": required"))))
+        yield missing(name, "required")
+    for present, needed in schema.get("dependentRequired", {}).items():
+        yield from (F.when(F.map_contains_key(members, present), missing(name, "dependentRequired")) for name in needed)
     for name, inner in declared.items():
-        yield violations(members[name], inner, below(F.lit(name)))
+        yield _violations(members[name], inner, below(F.lit(name)))
+    for pattern, inner in patterns.items():
+        yield each(F.filter(names, lambda name: name.rlike(pattern)), inner, "patternProperties")
     if schema.get("additionalProperties", True) is not True:
-        yield F.flatten(F.transform(F.filter(F.map_keys(members), lambda name: ~name.isin(*declared)), undeclared))
+        yield each(F.filter(names, is_undeclared), schema["additionalProperties"], "additionalProperties")
+    if "propertyNames" in schema:
+        misnamed = F.filter(names, lambda name: ~_meets(name.cast("variant"), schema["propertyNames"]))
+        yield each(misnamed, False, "propertyNames")
+
+
+def _meets(value: Column, schema: Schema) -> Column:
+    return F.size(_violations(value, schema, F.lit(""))) == 0
+
+
+def _broken(path: Column, keyword: str) -> Column:
+    return F.concat(path, F.lit(f": {keyword}"))
+
+
+def _spelling(value: Column) -> Column:
+    return F.to_json(canonical(value))
 
 
 def _is(value: Column, kind: str) -> Column:

@@ -75,8 +75,60 @@ def test_every_schema_keyword_is_checked(spark):
         '{"guests": 1, "dishes": [{"name": "a"}, {}, 3]}': ["$.dishes[1].name: required", "$.dishes[2]: type"],
     }
     assert evaluate(spark, lambda value: violations(value, TOOLS["book"]), expected) == expected
-    with pytest.raises(ValueError, match="oneOf"):
-        violations(F.col("value"), {"oneOf": []})
+
+
+def test_references_and_combined_schemas_are_checked(spark):
+    point = {"type": "array", "prefixItems": [{"maximum": 90}, {"maximum": 180}], "items": False}
+    schema = {
+        "$defs": {"geo/point": point, "stop": {"$ref": "#/$defs/geo~1point", "minItems": 2}},
+        "properties": {
+            "start": {"$ref": "#/$defs/stop"},
+            "fare": {"multipleOf": 0.01, "not": {"const": 0}},
+            "seats": {"oneOf": [{"type": "integer"}, {"minimum": 2}]},
+            "tags": {"uniqueItems": True, "contains": {"type": "string"}},
+            "$ref": {"const": {"$ref": "plain data"}},
+            "mode": True,
+        },
+        "patternProperties": {"^x_": {"type": "boolean"}},
+        "additionalProperties": False,
+        "propertyNames": {"maxLength": 5},
+        "dependentRequired": {"seats": ["mode"]},
+        "if": {"required": ["mode"], "properties": {"mode": {"const": "taxi"}}},
+        "then": {"required": ["fare"]},
+        "else": {"allOf": [{"minProperties": 1}, {"maxProperties": 2}]},
+    }
+    expected = {
+        '{"mode": "taxi", "start": [1, 99], "fare": 19.99, "seats": 1, "tags": ["1", 1], "x_a": true}': [],
+        '{"$ref": {"$ref": "plain data"}, "fare": "free"}': [],
+        '"no object"': [],
+        "{}": ["$: minProperties"],
+        '{"x_a": true, "x_b": true, "x_c": true}': ["$: maxProperties"],
+        '{"start": [91, 181, null]}': ["$.start[0]: maximum", "$.start[1]: maximum", "$.start[2]: not"],
+        '{"start": [1]}': ["$.start: minItems"],
+        '{"fare": 0.075}': ["$.fare: multipleOf"],
+        '{"fare": 0.0}': ["$.fare: not"],
+        '{"mode": "bus", "seats": 3}': ["$.seats: oneOf"],
+        '{"seats": 1.5}': ["$.mode: dependentRequired", "$.seats: oneOf"],
+        '{"tags": [{"a": 1, "b": 2}, {"b": 2.0, "a": 1}]}': ["$.tags: uniqueItems", "$.tags: contains"],
+        '{"x_long": 1, "y": 1}': ["$.x_long: type", "$.y: additionalProperties", "$.x_long: propertyNames"],
+        '{"mode": "taxi"}': ["$.fare: required"],
+    }
+    assert evaluate(spark, lambda value: violations(value, schema), expected) == expected
+
+
+@pytest.mark.parametrize(
+    ("schema", "reason"),
+    [
+        ({"items": {"unevaluatedProperties": False}}, "unevaluatedProperties"),
+        ({"properties": {"child": {"$ref": "#"}}}, "recursive"),
+        ({"$ref": "#/$defs/absent"}, "points to nothing"),
+        ({"$ref": "other.json#/a"}, "points to nothing"),
+        ({"items": [{}]}, "object or a boolean"),
+    ],
+)
+def test_a_schema_that_cannot_be_checked_is_refused(spark, schema, reason):
+    with pytest.raises(ValueError, match=reason):
+        violations(F.col("value"), schema)
 
 
 def test_equal_exchanges_are_spelt_alike(spark):
