@@ -51,11 +51,12 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Per capture: ``page_id``, ``url``, ``fetched_at``, ``host``, ``verdict``, ``kept`` and the deciding entry.
 
-    A pattern covers its host with all subdomains, and its path with all below it; scheme, port, query
-    and the case of the host do not matter. Among the entries valid at ``fetched_at``, that with the
-    most path segments decides, then that with the most host labels, then a block, then the last list
-    name. The verdict is ``block``, ``allow``, ``unlisted``, or ``invalid`` for a null or unreadable
-    URL; the first and last are not kept.
+    A pattern covers its host with all subdomains, and its path with all below it. Scheme, port, query
+    and the case of the host do not matter, international hosts equal their punycode, and ``.`` and
+    ``..`` in a path are resolved. Among the entries valid at ``fetched_at``, that with the most path
+    segments decides, then that with the most host labels, then a block, then the last list name. The
+    verdict is ``block``, ``allow``, ``unlisted``, or ``invalid`` for a null or unreadable URL; the
+    first and last are not kept.
 
     A capture without a time is judged by the newest entries. Repeated rows are each returned, and
     further columns are ignored. With no entries all is unlisted, and no captures give no rows.
@@ -86,11 +87,35 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _host_and_path(url: Column) -> tuple[Column, Column]:
-    """The lower-case host, null if there is none, and the decoded segments of the path."""
-    host = F.btrim(F.lower(F.regexp_extract(url, _URL, 1)), F.lit("."))
+    """The lower-case host, null if there is none, and the decoded, resolved segments of the path."""
+    host = F.btrim(_in_ascii(F.lower(F.regexp_extract(url, _URL, 1))), F.lit("."))
     path = F.btrim(F.regexp_extract(url, _URL, 2), F.lit(" \t\r\n"))
     decoded = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
-    return F.when(host.rlike(_HOST), host), F.array_remove(F.split(decoded, r"[/\\]"), "")
+    return F.when(host.rlike(_HOST), host), _resolved(F.split(decoded, r"[/\\]"))
+
+
+def _in_ascii(host: Column) -> Column:
+    """An international host as it is looked up, in punycode. One that has no such form stays as it is."""
+    encoded = F.try_reflect(F.lit("java.net.IDN"), F.lit("toASCII"), host)
+    return F.coalesce(F.when(F.octet_length(host) > F.length(host), encoded), host)
+
+
+def _resolved(segments: Column) -> Column:
+    """``segments`` without empty ones and ``.``, and with each ``..`` taking away the segment before it."""
+
+    def state(to_skip: Column, path: Column) -> Column:
+        return F.struct(to_skip.alias("to_skip"), path.alias("path"))
+
+    def step_back(after: Column, segment: Column) -> Column:
+        return (
+            F.when(segment.isin("", "."), after)
+            .when(segment == "..", state(after.to_skip + 1, after.path))
+            .when(after.to_skip > 0, state(after.to_skip - 1, after.path))
+            .otherwise(state(after.to_skip, F.concat(F.lit("/"), segment, after.path)))
+        )
+
+    walked = F.aggregate(F.reverse(segments), state(F.lit(0), F.lit("")), step_back)
+    return F.array_remove(F.split(walked.path, "/"), "")
 
 
 def _patterns(parsed: DataFrame, listed: DataFrame) -> DataFrame:

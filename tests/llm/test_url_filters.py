@@ -1,6 +1,8 @@
 """All hosts and lists here are made up for the tests."""
 
+import posixpath
 import random
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -91,3 +93,31 @@ def test_odd_captures(spark):
     assert tuples(judge_captures(rows, lists).select("url", "verdict", "kept")) == in_order(expected)
     assert judge_captures(rows, lists.limit(0)).where("kept").count() == len(verdicts) - 4
     assert judge_captures(rows.limit(0), lists).collect() == []
+
+
+def test_other_spellings_of_a_listed_url_do_not_slip_through(spark):
+    history = [
+        *(("spam", pattern, "block", 0) for pattern in ("bücher.test", "xn--caf-dma.test", "bad.test", "a.test/x")),
+        ("spam", "bad.test/open", "allow", 0),
+    ]
+    verdicts = {
+        "http://xn--bcher-kva.test/": "block",
+        "http://www.CAFÉ.test/": "block",
+        "http://cafe.test/": "unlisted",
+        "http://ｂａｄ。test/": "block",
+        f"http://{'é' * 300}.bad.test/": "block",
+        "http://a.test/y/../x/z": "block",
+        "http://a.test/../.././x": "block",
+        "http://a.test/x/..": "unlisted",
+        "http://bad.test/open/%2e%2E/closed": "block",
+        "http://bad.test/open/.../page": "allow",
+    }
+    judged = judge_captures(captures(spark, [(1, url, 1) for url in verdicts]), entries(spark, history))
+    assert dict(judged.select("url", "verdict").collect()) == verdicts
+
+
+def test_paths_are_resolved_like_file_paths(spark):
+    paths = ["/".join(segments) for segments in product(["a", "b", "", ".", ".."], repeat=4)]
+    intervals = validity_intervals(entries(spark, [(path, f"a.test/{path}", "block", 0) for path in paths]))
+    expected = {path: f"a.test{posixpath.normpath(f'/./{path}')}".rstrip("/") for path in paths}
+    assert dict(intervals.select("list_name", "pattern").collect()) == expected
