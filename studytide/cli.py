@@ -59,6 +59,7 @@ OPTIONS = {
     "--week": {"type": date.fromisoformat, "help": "a Monday as YYYY-MM-DD; by default the latest week"},
     "--trials": {"type": int, "default": Search().trials, "help": "tree settings to try"},
     "--max-trees": {"type": int, "default": Search().max_trees, "help": "trees that a trial may grow to"},
+    "--min-gain": {"type": float, "default": Search().min_gain, "help": "share of the loss that a tree must remove"},
     "--run-id": {"help": "name of a saved model; by default the newest, as version 'local'"},
     "--k": {"type": int, "default": 0, "help": "number of profiles; 0 picks the best"},
     "--truncate": {"action": "store_true", "help": "first empty the tables, and all that refer to them"},
@@ -100,7 +101,7 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
 
 
 def _search(args: Namespace) -> Search:
-    return Search(args.trials, args.max_trees)
+    return Search(args.trials, args.max_trees, args.min_gain)
 
 
 def _parameter(setting: str) -> tuple[str, object]:
@@ -173,14 +174,14 @@ def _update(project: Project, args: Namespace) -> None:
     updating.update_platform(project, Dataset(project.spark, args.input)["lms_events"], args.run_id)
 
 
-@_command("train", "--features", "--source", "--trials", "--max-trees", "--run-id")
+@_command("train", "--features", "--source", "--trials", "--max-trees", "--min-gain", "--run-id")
 def _train(project: Project, args: Namespace) -> None:
     """Tune, train, test and save the dropout model."""
     rows = project.features(args.features)
     training.train_dropout(rows, project.dropout_dir, _search(args), args.run_id)
 
 
-@_command("tune", "--features", "--source", "--trials", "--max-trees")
+@_command("tune", "--features", "--source", "--trials", "--max-trees", "--min-gain")
 def _tune(project: Project, args: Namespace) -> None:
     """Search tree settings and list every trial, without saving a model."""
     folder = f"{project.reports_dir}/tuning"
@@ -312,13 +313,13 @@ def _dashboard(project: Project, args: Namespace) -> None:
     serving.publish_dashboard(project.warehouse, args.output or project.reports_dir)
 
 
-@_command("run-platform", "--input", "--stage", "--trials", "--max-trees")
+@_command("run-platform", "--input", "--stage", "--trials", "--max-trees", "--min-gain")
 def _run_platform(project: Project, args: Namespace) -> None:
     """Run everything from the platform's CSV export to forecasts and reports."""
     full_runs.run_platform(project, args.input, only=args.stage, search=_search(args))
 
 
-@_command("run-source", "outside_source", "--input", "--trials", "--max-trees", "--skip-monitoring")
+@_command("run-source", "outside_source", "--input", "--trials", "--max-trees", "--min-gain", "--skip-monitoring")
 def _run_source(project: Project, args: Namespace) -> None:
     """Run everything from an outside source to models, scores and reports."""
     settings = {"search": _search(args), "skip_monitoring": args.skip_monitoring}

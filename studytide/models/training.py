@@ -1,5 +1,6 @@
 """Fitting the dropout classifier: search settings on validation rows, refit, then test once."""
 
+import logging
 import math
 import random
 from collections.abc import Iterator, Sequence
@@ -21,6 +22,8 @@ from studytide.operators.evaluation import RAW_SCORE_BAND, evaluate, roc_areas
 from studytide.operators.splits import TEST, TRAIN, VALIDATION, split_in_time, split_sizes
 from studytide.session import cached, checkpoint, concurrently, for_each
 
+log = logging.getLogger(__name__)
+
 SEED = 42
 DEPTHS = range(3, 9)
 LEARNING_RATES = (0.01, 0.3)
@@ -30,16 +33,19 @@ LEAF_ROWS = (1, 50)
 # Every trial starts with this many trees. The best third, if they still gain, go on with three times as many.
 FIRST_TREES = 16
 GROWTH = 3
-# A trial still gains if each of its last third of trees took this share, on average, off the validation loss.
-MIN_GAIN_PER_TREE = 5e-4
 MAX_ROWS_PER_TASK = 1_000_000
 
 
 class Search(NamedTuple):
-    """How many settings are tried, and how many trees a trial may reach if its validation loss keeps falling."""
+    """How many settings are tried, and how many trees a trial may reach while it still gains.
+
+    It still gains if each of its last third of trees took, on average, the share ``min_gain`` off the
+    validation loss. The default is a quarter of MLlib's own tolerance; less buys more trees with more time.
+    """
 
     trials: int = len(DEPTHS)
     max_trees: int = 800
+    min_gain: float = 0.0025
 
 
 class TreeSettings(NamedTuple):
@@ -122,7 +128,7 @@ class Training(NamedTuple):
 
 def draw_settings(extent: Search) -> list[TreeSettings]:
     """Reproducible settings. Depths are tried in turn, and learning rates cover their range evenly in logarithm."""
-    if min(extent) < 1:
+    if min(extent.trials, extent.max_trees) < 1:
         raise ValueError("At least one trial and one tree are needed.")
     chance, (slowest, fastest) = random.Random(SEED), LEARNING_RATES
 
@@ -166,9 +172,10 @@ def search(data: TrainingData, scaling: Scaling, extent: Search) -> list[Trial]:
             areas, gaining = concurrently(
                 spark,
                 partial(_validation_areas, data, scaling, trees),
-                partial(for_each, spark, lambda number: _still_gains(trees[number], held_out), growing),
+                partial(for_each, spark, lambda number: _still_gains(trees[number], held_out, extent), growing),
             )
             fitted += [Trial(number, settings, areas[number]) for number, settings in growing.items()]
+            log.info("Best after %d fits: %s", len(fitted), best_trial(fitted))
             leaders = sorted(growing, key=lambda number: -areas[number])[: math.ceil(len(growing) / GROWTH)]
             growing = {
                 number: growing[number]._replace(n_trees=min(GROWTH * growing[number].n_trees, extent.max_trees))
@@ -178,10 +185,10 @@ def search(data: TrainingData, scaling: Scaling, extent: Search) -> list[Trial]:
     return [best_trial([trial for trial in fitted if trial.number == number + 1]) for number in range(extent.trials)]
 
 
-def _still_gains(trees: GBTClassificationModel, held_out: DataFrame) -> bool:
+def _still_gains(trees: GBTClassificationModel, held_out: DataFrame, extent: Search) -> bool:
     losses = trees.evaluateEachIteration(held_out)
     stretch = len(losses) // GROWTH
-    return stretch > 0 and min(losses[-stretch:]) < min(losses[:-stretch]) * (1 - MIN_GAIN_PER_TREE * stretch)
+    return stretch > 0 and min(losses[-stretch:]) < min(losses[:-stretch]) * (1 - extent.min_gain * stretch)
 
 
 def _validation_areas(data: TrainingData, scaling: Scaling, trees: dict[int, GBTClassificationModel]) -> dict:

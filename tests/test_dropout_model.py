@@ -101,11 +101,12 @@ def test_trees_are_added_while_they_gain_and_beat_a_ten_tree_model(spark, tmp_pa
     keys = {"student_id": F.col("id"), "week_start": F.lit(date(2025, 1, 6))}
     rows = spark.range(4000).withColumns(keys | noise | {LABEL: (sum(noise.values()) > 11).cast("int")})
 
-    def tuned(labelled, max_trees):
-        return tune_dropout(labelled, str(tmp_path), Search(1, max_trees)).first()
+    def tuned(labelled, max_trees, **stopping):
+        return tune_dropout(labelled, str(tmp_path), Search(1, max_trees, **stopping)).first()
 
     small, grown = tuned(rows, 10), tuned(rows, 32)
     assert (small.n_trees, grown.n_trees) == (10, 32) and grown.validation_auc > small.validation_auc + 0.05
+    assert tuned(rows, 32, min_gain=0.1).n_trees == training.FIRST_TREES
     coin = rows.withColumn(LABEL, F.pmod(F.xxhash64("id"), F.lit(2)).cast("int"))
     assert tuned(coin, 800).n_trees == training.FIRST_TREES
 
