@@ -1,5 +1,6 @@
 """The licences known by default: their full texts or standard headers, and one-line notices of them."""
 
+import re
 from collections.abc import Iterator
 from itertools import product
 
@@ -98,7 +99,9 @@ def known_wordings() -> Iterator[tuple[str, str, str]]:
     for license_id, category, names, text in _licenses():
         notices = map(" ".join, product(SUBJECTS, VERBS, ARTICLES, names))
         titles = ["", *names, *(f"The {name}" for name in names), *(f"The {name} ({license_id})" for name in names)]
-        whole = [f"{title}\n{text}" for title in titles if text]
+        # Numbered clauses are set both with and without blank lines between them.
+        layouts = dict.fromkeys([text, re.sub(r"\n+(?=\d\. )", "\n\n", text)] if text else [])
+        whole = map("\n".join, product(titles, layouts))
         for wording in (f"SPDX-License-Identifier: {license_id}", *notices, *whole):
             yield license_id, category, wording
 

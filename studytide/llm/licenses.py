@@ -1,7 +1,8 @@
 """Recognise licences by the digest of a canonical form, after the SPDX matching guidelines.
 
 A text matches only if it is a known wording from end to end. Each document is looked up whole, and
-so is each of its paragraphs and lines, since that is how notices stand in other text.
+so is each of its paragraphs and lines, since that is how notices stand in other text. A wording of
+several paragraphs is also found inside a document, where all their digests follow each other in order.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,7 @@ EQUIVALENT_SPELLINGS = {
 _MARGIN = r"[ \t#*/;>!<-]*+"
 _COPYRIGHT = rf"(?:copyright:? *+(?:\(c\)|©|\d{{4}}|[\[<]y)|©|\(c\) *+\d{{4}}).*+(?:\n{_MARGIN}all rights reserved)?"
 _LIST_MARK = r"\(?[0-9a-z][.)][ \t]"
+_BLANK_LINES = "\n\n+"
 
 
 def canonical_text(text: Column) -> Column:
@@ -58,23 +60,54 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     text are reported once, null ids too, and further columns are ignored. No rows give no rows.
     """
     catalogue = known_licenses(docs.sparkSession) if catalogue is None else catalogue
-    known = catalogue.select("license_id", "category", _digest(canonical_text(F.col("text"))).alias("digest"))
-    known = Lookup(known.where(F.col("digest") != _digest(F.lit(""))).distinct(), ["digest"])
+    known = Lookup(_known_parts(catalogue), ["digest"])
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), canonical_text(F.col("text")).alias("text"))
-    units = F.concat(F.array("text"), F.split("text", "\n\n"), F.split("text", "\n"))
+    gap = F.array(F.lit(""))
+    units = F.concat(F.array("text"), gap, F.split("text", _BLANK_LINES), gap, F.split("text", "\n"))
     digests = texts.select("doc_id", "text_hash", F.posexplode(F.transform(units, _digest)).alias("unit", "digest"))
 
-    whole, matched = F.col("unit") == 0, F.col("license_id").isNotNull()
-    place = F.nullif(F.array_position(F.lit(CATEGORIES), F.col("category")), F.lit(0))
-    strictness = F.struct(F.coalesce(place, F.lit(len(CATEGORIES) + 1)), "category")
+    whole, matched, in_one = F.col("unit") == 0, F.col("license_id").isNotNull(), F.col("n_parts") == 1
+    start = F.when(in_one, 0).otherwise(F.col("unit") - F.col("part")).alias("start")
+    hit = F.struct("license_id", "category", "wording", start, "n_parts", "part")
     by_document = known.join(digests, "left").where(whole | matched).groupBy("doc_id", "text_hash")
-    return by_document.agg(
+    scanned = by_document.agg(
         F.max(F.when(whole, F.col("digest"))).alias("digest"),
-        F.array_sort(F.collect_set("license_id")).alias("licenses"),
-        F.coalesce(F.max(F.when(matched, strictness)).category, F.lit("unknown")).alias("category"),
-        F.max(whole & matched).alias("is_license_text"),
-    ).drop("text_hash")
+        F.array_sort(F.collect_set(F.when(matched, hit))).alias("hits"),
+        F.max(whole & matched & in_one).alias("is_license_text"),
+    )
+    return scanned.withColumn("found", F.filter("hits", _opens_whole_wording)).select(
+        "doc_id",
+        "digest",
+        F.array_distinct("found.license_id").alias("licenses"),
+        F.coalesce(F.array_max(F.transform("found", _strictness)).category, F.lit("unknown")).alias("category"),
+        "is_license_text",
+    )
+
+
+def _known_parts(catalogue: DataFrame) -> DataFrame:
+    """The ``digest`` of each numbered ``part`` of every ``wording``, taken once whole and once by paragraphs."""
+    texts = catalogue.select("license_id", "category", F.btrim(canonical_text(F.col("text")), F.lit("\n")).alias("text"))
+    cuts = F.array_distinct(F.array(F.array("text"), F.split("text", _BLANK_LINES)))
+    wordings = texts.where(F.col("text") != "").withColumn("parts", F.explode(cuts))
+    return wordings.select(
+        "license_id",
+        "category",
+        F.xxhash64("parts").alias("wording"),
+        F.size("parts").alias("n_parts"),
+        F.posexplode(F.transform("parts", _digest)).alias("part", "digest"),
+    ).distinct()
+
+
+def _opens_whole_wording(hit: Column, index: Column) -> Column:
+    """The hits are sorted and distinct, so no part is missing if the last one stands where it should."""
+    last = hit.n_parts - 1
+    return (hit.part == 0) & F.get("hits", index + last).eqNullSafe(hit.withField("part", last))
+
+
+def _strictness(hit: Column) -> Column:
+    place = F.array_position(F.lit(CATEGORIES), hit.category)
+    return F.struct(F.when(place > 0, place).otherwise(len(CATEGORIES) + 1), hit.category.alias("category"))
 
 
 def _digest(canonical: Column) -> Column:

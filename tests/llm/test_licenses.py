@@ -36,6 +36,25 @@ def test_only_differences_of_form_are_ignored(spark):
     assert tuples(scanned) == in_order((n, *found) for n, found in enumerate(cases.values()))
 
 
+def test_a_licence_inside_a_longer_document_needs_all_its_paragraphs_in_order(spark):
+    # The holder and the source files are made up, and some licence texts are altered on purpose.
+    grant, condition, disclaimer = MIT.split("\n\n")
+    header = textwrap.indent(f"Copyright 2020 Nobody\n\n{APACHE_HEADER}", " * ", lambda line: True)
+    spaced = BSD.format(third_clause=BSD_THIRD_CLAUSE).replace("\n2.", "\n\n2.").replace("\n3.", "\n\n\n3.")
+    cases = {
+        f"/*\n{header}\n */\nint main() {{}}": ["Apache-2.0"],
+        "\n\n".join([prose(1, 30), MIT, prose(2, 30), spaced, MIT]): ["BSD-3-Clause", "MIT"],
+        "\n".join(["Readme", *(part.replace("\n", " ") for part in (grant, condition, disclaimer))]): ["MIT"],
+        "\n\n".join([MIT, "Another package"] * 2000): ["MIT"],
+        "\n\n".join([grant, condition, "The Software shall be used for Good.", disclaimer]): [],
+        "\n\n".join([grant, "No condition applies.", disclaimer]): [],
+        "\n\n".join([condition, grant, disclaimer]): [],
+        grant: [],
+    }
+    scanned = scan_licenses(documents(spark, list(enumerate(cases)))).select("doc_id", "licenses", "is_license_text")
+    assert tuples(scanned) == [(n, licenses, False) for n, licenses in enumerate(cases.values())]
+
+
 def test_every_known_wording_names_its_own_licence_only(spark):
     known = known_licenses(spark)
     scanned = scan_licenses(known.withColumn("doc_id", F.xxhash64("license_id"))).where("is_license_text")
