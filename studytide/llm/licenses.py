@@ -87,7 +87,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
 def _known_parts(catalogue: DataFrame) -> DataFrame:
     """The ``digest`` of each numbered ``part`` of every ``wording``, taken once whole and once by paragraphs."""
-    texts = catalogue.select("license_id", "category", F.btrim(canonical_text(F.col("text")), F.lit("\n")).alias("text"))
+    text = F.btrim(canonical_text(F.col("text")), F.lit("\n"))
+    texts = catalogue.select("license_id", "category", text.alias("text"))
     cuts = F.array_distinct(F.array(F.array("text"), F.split("text", _BLANK_LINES)))
     wordings = texts.where(F.col("text") != "").withColumn("parts", F.explode(cuts))
     return wordings.select(
