@@ -54,8 +54,8 @@ class _Delivery(NamedTuple):
 
 
 def export_tables(spark: SparkSession, tables: Tables, folder: str) -> None:
-    """Write the four platform tables as the CSV export that ``load_export`` reads."""
-    for_each(spark, lambda name: write_csv(tables[name], f"{folder}/{name}.csv"), EXPORTED_TABLES)
+    """Write the four platform tables as the gzipped CSV export that ``load_export`` reads."""
+    for_each(spark, lambda name: write_csv(tables[name], f"{folder}/{name}.csv", compress=True), EXPORTED_TABLES)
 
 
 def load_export(input_dir: str, warehouse: Warehouse, *, truncate: bool = False) -> list[Account]:

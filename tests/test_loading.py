@@ -1,14 +1,20 @@
 """Loading, quarantining and deleting. The people in these files are made up for the tests."""
 
+import csv
+import gzip
+import io
+
 import pytest
 
 from studytide.errors import MissingInputError
 from studytide.jobs.deletion import delete_cascading
-from studytide.jobs.loading import EXPORTED_TABLES, load_export, quarantine_events, reset_and_reload
+from studytide.jobs.loading import EXPORTED_TABLES, export_tables, load_export, quarantine_events, reset_and_reload
 from studytide.operators import joins
 from studytide.operators.audits import orphan_counts
 from studytide.plans.quality_sql import REFUSED_EVENTS
 from studytide.session import small_frame
+from studytide.sources import csv_files
+from studytide.sources.dataset import Dataset
 from studytide.sources.warehouse import scratch_copy
 from tests.comparing import assert_same_rows, run_sql, to_pandas
 from tests.odd_tables import UNKNOWN
@@ -65,6 +71,15 @@ def test_a_stopped_load_resumes_and_accounts_for_every_row(warehouse, tmp_path,
     ]
 
 
+def test_an_export_is_gzipped_in_short_files_and_keeps_every_row(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setitem(csv_files.GZIPPED, "maxRecordsPerFile", 50)
+    export_tables(spark, odd, str(tmp_path))
+    texts = [gzip.decompress(part.read_bytes()).decode() for part in tmp_path.glob("lms_events.csv/*/part-*")]
+    lengths = [len(list(csv.DictReader(io.StringIO(text, newline="")))) for text in texts]
+    assert max(lengths) == 50 and sum(lengths) == odd["lms_events"].count()
+    assert_same_rows(Dataset(spark, str(tmp_path))["lms_events"], odd["lms_events"].replace("", None))
+
+
 def test_a_later_export_adds_only_new_keys_unless_truncating(warehouse, tmp_path):
     load_export(write_export(tmp_path / "first", {"students": ["student_id,email", "1,a@example.org"]}), warehouse)
     lines = ["student_id,email", "1,b@example.org", "2,a@example.org", "3,c@example.org"]
