@@ -1,6 +1,7 @@
 """Tables, CSV, feature stores, deliveries and the scratch folder."""
 
 import csv
+import re
 from datetime import UTC, date, datetime
 from pathlib import Path
 from unittest.mock import MagicMock
@@ -18,7 +19,7 @@ from studytide.sources.database import Database
 from studytide.sources.dataset import Dataset
 from studytide.sources.deliveries import bind_by_position
 from studytide.sources.feature_store import feature_store, find_feature_store, read_features
-from studytide.sources.schemas import ddl
+from studytide.sources.schemas import EVENTS, ddl
 from studytide.sources.table import WHOLE, Partitioning, Table, by_bucket, superseded_paths
 from tests.comparing import assert_same_rows
 
@@ -131,6 +132,13 @@ def test_one_large_csv_is_read_by_several_tasks_unless_a_value_spans_lines(spark
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_checked_events_are_parsed_by_code_short_enough_to_be_compiled(spark, odd, tmp_path, capsys):
+    write_csv(odd["lms_events"], str(tmp_path))
+    read_csv(spark, str(tmp_path), EVENTS, keep_unreadable=True).explain("codegen")
+    # The JVM only ever interprets a method of more than 8,000 bytes.
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_csv_columns_are_matched_by_header(spark, tmp_path):
     with open(tmp_path / "cohorts.csv", "w", newline="") as file:
         lines = [["capacity", "extra", "cohort_id", "start_date"], ["12.0", "x", 1, "2024-09-02"], ["?", "", 2, "no"]]
