@@ -34,6 +34,8 @@ LEAF_ROWS = (1, 50)
 FIRST_TREES = 16
 GROWTH = 3
 MAX_ROWS_PER_TASK = 1_000_000
+# Every running fit keeps a copy of its rows on the heap, at a few hundred bytes a row.
+MAX_FITTED_ROWS_PER_CORE = 1_000_000
 
 
 class Search(NamedTuple):
@@ -168,7 +170,8 @@ def search(data: TrainingData, scaling: Scaling, extent: Search) -> list[Trial]:
     with data.matrix(scaling, TRAIN) as matrix, data.matrix(scaling, VALIDATION) as held_out:
         spark = matrix.sparkSession
         while growing:
-            trees = for_each(spark, lambda number: fit_trees(matrix, growing[number]), growing)
+            room = spark.sparkContext.defaultParallelism * MAX_FITTED_ROWS_PER_CORE // data.sizes[TRAIN]
+            trees = for_each(spark, lambda number: fit_trees(matrix, growing[number]), growing, at_once=max(room, 1))
             areas, gaining = concurrently(
                 spark,
                 partial(_validation_areas, data, scaling, trees),
