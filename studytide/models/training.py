@@ -6,7 +6,6 @@ import random
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -20,7 +19,7 @@ from studytide.models.dropout import DropoutModel, predict
 from studytide.models.scaling import Scaling, Subset
 from studytide.operators.evaluation import RAW_SCORE_BAND, evaluate, roc_areas
 from studytide.operators.splits import TEST, TRAIN, VALIDATION, split_in_time, split_sizes
-from studytide.session import cached, checkpoint, concurrently, for_each
+from studytide.session import cached, checkpoint, for_each
 
 log = logging.getLogger(__name__)
 
@@ -172,18 +171,16 @@ def search(data: TrainingData, scaling: Scaling, extent: Search) -> list[Trial]:
         while growing:
             room = spark.sparkContext.defaultParallelism * MAX_FITTED_ROWS_PER_CORE // data.sizes[TRAIN]
             trees = for_each(spark, lambda number: fit_trees(matrix, growing[number]), growing, at_once=max(room, 1))
-            areas, gaining = concurrently(
-                spark,
-                partial(_validation_areas, data, scaling, trees),
-                partial(for_each, spark, lambda number: _still_gains(trees[number], held_out, extent), growing),
-            )
+            areas = _validation_areas(data, scaling, trees)
             fitted += [Trial(number, settings, areas[number]) for number, settings in growing.items()]
             log.info("Best after %d fits: %s", len(fitted), best_trial(fitted))
             leaders = sorted(growing, key=lambda number: -areas[number])[: math.ceil(len(growing) / GROWTH)]
+            unfinished = [number for number in leaders if growing[number].n_trees < extent.max_trees]
+            gaining = for_each(spark, lambda number: _still_gains(trees[number], held_out, extent), unfinished)
             growing = {
                 number: growing[number]._replace(n_trees=min(GROWTH * growing[number].n_trees, extent.max_trees))
-                for number in leaders
-                if gaining[number] and growing[number].n_trees < extent.max_trees
+                for number in unfinished
+                if gaining[number]
             }
     return [best_trial([trial for trial in fitted if trial.number == number + 1]) for number in range(extent.trials)]
 

@@ -1,6 +1,7 @@
 """How much work the search over tree settings does, and how much of it at once."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,3 +38,11 @@ def test_fits_too_large_to_share_the_memory_take_turns_and_give_the_same_trials(
     monkeypatch.setattr(training, "MAX_FITTED_ROWS_PER_CORE", 10)
     assert training.search(data, scaling, Search(3, 2)) == side_by_side
     assert events == ["start", "end"] * 3
+
+
+def test_the_loss_curve_is_read_only_for_trials_that_may_grow(data, scaling, monkeypatch):
+    still_gains = Mock(return_value=True)
+    monkeypatch.setattr(training, "FIRST_TREES", 1)
+    monkeypatch.setattr(training, "_still_gains", still_gains)
+    assert len(training.search(data, scaling, Search(3, 3))) == 3
+    assert [call.args[0].getNumTrees for call in still_gains.call_args_list] == [1]
