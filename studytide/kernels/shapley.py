@@ -7,6 +7,7 @@ product game over the features on its path, whose Shapley values are integrals o
 """
 
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -27,11 +28,13 @@ def expected_value(leaves: Sequence[Leaf]) -> float:
     return float(sum(leaf.value * leaf.shares.prod() for leaf in leaves))
 
 
-def pattern_table(leaf: Leaf) -> np.ndarray:
-    """The leaf's contributions (feature x pattern) for every pattern of met and unmet conditions."""
+def pattern_table(leaf: Leaf, nodes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The leaf's contributions (feature x pattern) for every pattern of met and unmet conditions.
+
+    ``nodes`` and ``weights`` are a Gauss-Legendre rule with more nodes than half the leaf's features.
+    """
     depth = len(leaf.features)
     met = (np.arange(2**depth) >> np.arange(depth)[:, None]) & 1
-    nodes, weights = np.polynomial.legendre.leggauss(depth // 2 + 1)
     steps = met - leaf.shares[:, None]
     factors = leaf.shares[:, None, None] + steps[..., None] * (nodes + 1) / 2
     return leaf.value * steps * ((factors.prod(axis=0) / factors) @ weights / 2)
@@ -41,8 +44,16 @@ def contributions(rows: np.ndarray, leaves: Sequence[Leaf]) -> np.ndarray:
     """Per row and feature, its share of the difference between the row's score and the expected one."""
     columns = np.ascontiguousarray(rows.T)
     total = np.zeros_like(columns)
+    # Thousands of leaves share a few rules and a few cuts per feature.
+    rule = cache(np.polynomial.legendre.leggauss)
+    exceeds = cache(lambda feature, cut: columns[feature] > cut)
     for leaf in leaves:
-        values = columns[leaf.features]
-        met = (values > leaf.above[:, None]) & (values <= leaf.up_to[:, None])
-        total[leaf.features] += pattern_table(leaf)[:, (met << np.arange(len(met))[:, None]).sum(axis=0)]
+        depth = len(leaf.features)
+        bits = np.zeros(len(rows), np.min_scalar_type(2**depth - 1))
+        for feature, above, up_to in zip(leaf.features[::-1], leaf.above[::-1], leaf.up_to[::-1], strict=True):
+            bits += bits
+            bits += (exceeds(feature, above) & ~exceeds(feature, up_to)).view(np.uint8)
+        patterns = bits.astype(np.intp)
+        for feature, parts in zip(leaf.features, pattern_table(leaf, *rule(depth // 2 + 1)), strict=True):
+            total[feature] += parts.take(patterns)
     return total.T
