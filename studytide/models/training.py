@@ -4,7 +4,7 @@ import logging
 import math
 import random
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from studytide.columns import LABEL, MODEL_FEATURES, TIME_ORDER
 from studytide.errors import NoDataError
+from studytide.models.boosting import SEED, WEIGHT, Booster, TreeSettings
 from studytide.models.dropout import DropoutModel, predict
 from studytide.models.scaling import Scaling, Subset
 from studytide.operators.evaluation import RAW_SCORE_BAND, evaluate, roc_areas
@@ -23,7 +24,6 @@ from studytide.session import cached, checkpoint, for_each
 
 log = logging.getLogger(__name__)
 
-SEED = 42
 DEPTHS = range(3, 9)
 LEARNING_RATES = (0.01, 0.3)
 ROW_SHARES = (0.6, 1.0)
@@ -35,6 +35,10 @@ GROWTH = 3
 MAX_ROWS_PER_TASK = 1_000_000
 # Every running fit keeps a copy of its rows on the heap, at a few hundred bytes a row.
 MAX_FITTED_ROWS_PER_CORE = 1_000_000
+# A fit on binned rows keeps two copies, at 33 bytes a row.
+MAX_BINNED_ROWS_PER_CORE = 6_000_000
+# MLlib starts a tree level sooner, as it needs no Python worker, but spends far longer on each row.
+MAX_MLLIB_ROWS = 2_500_000
 
 
 class Search(NamedTuple):
@@ -49,17 +53,6 @@ class Search(NamedTuple):
     min_gain: float = 0.0025
 
 
-class TreeSettings(NamedTuple):
-    """What the search varies. Each tree sees ``row_share`` of the rows, each split ``feature_share`` of features."""
-
-    n_trees: int
-    max_depth: int
-    learning_rate: float
-    row_share: float
-    feature_share: float
-    min_leaf_rows: int
-
-
 class Trial(NamedTuple):
     """One candidate of a search, numbered from 1."""
 
@@ -100,12 +93,19 @@ class TrainingData:
         n = sum(self.sizes[split] for split in splits)
         # The square root weighs the cost of starting a task against the work in it.
         tasks = math.ceil(max(math.sqrt(n) / 100, n / MAX_ROWS_PER_TASK))
-        weight = F.when(F.col(LABEL) == 1, self.positive_weight).otherwise(1.0).alias("weight")
+        weight = F.when(F.col(LABEL) == 1, self.positive_weight).otherwise(1.0).alias(WEIGHT)
         laid_out = self.part(*splits).repartition(tasks, *TIME_ORDER).sortWithinPartitions(*TIME_ORDER)
         vector = array_to_vector(scaling.vector()).alias("features")
         with cached(laid_out.select(vector, LABEL, weight)) as matrix:
             yield matrix
 
+    def fitting(self, scaling: Scaling, *splits: str) -> AbstractContextManager[DataFrame | Booster]:
+        """The rows in the form that ``fit_trees`` is quicker on, given their number."""
+        n = sum(self.sizes[split] for split in splits)
+        if n <= MAX_MLLIB_ROWS:
+            return self.matrix(scaling, *splits)
+        return nullcontext(Booster(self.part(*splits), n, scaling, self.positive_weight))
+
 
 class Training(NamedTuple):
     """A fitted model, what it was made from, and its ``metrics`` on the test rows."""
@@ -143,11 +143,13 @@ def draw_settings(extent: Search) -> list[TreeSettings]:
     return [draw(trial) for trial in range(extent.trials)]
 
 
-def fit_trees(matrix: DataFrame, settings: TreeSettings) -> GBTClassificationModel:
-    """Boosted trees on a ``TrainingData.matrix``."""
+def fit_trees(matrix: DataFrame | Booster, settings: TreeSettings) -> GBTClassificationModel:
+    """Boosted trees on the rows of ``TrainingData.fitting``."""
+    if isinstance(matrix, Booster):
+        return matrix.fit(settings)
     classifier = GBTClassifier(
         labelCol=LABEL,
-        weightCol="weight",
+        weightCol=WEIGHT,
         maxIter=settings.n_trees,
         maxDepth=settings.max_depth,
         stepSize=settings.learning_rate,
@@ -166,10 +168,11 @@ def search(data: TrainingData, scaling: Scaling, extent: Search) -> list[Trial]:
     subsampling is often the second. So the loss is judged over a stretch of trees instead.
     """
     growing, fitted = dict(enumerate(draw_settings(extent), 1)), []
-    with data.matrix(scaling, TRAIN) as matrix, data.matrix(scaling, VALIDATION) as held_out:
-        spark = matrix.sparkSession
+    with data.fitting(scaling, TRAIN) as matrix, data.matrix(scaling, VALIDATION) as held_out:
+        spark = held_out.sparkSession
+        rows_per_core = MAX_BINNED_ROWS_PER_CORE if isinstance(matrix, Booster) else MAX_FITTED_ROWS_PER_CORE
         while growing:
-            room = spark.sparkContext.defaultParallelism * MAX_FITTED_ROWS_PER_CORE // data.sizes[TRAIN]
+            room = spark.sparkContext.defaultParallelism * rows_per_core // data.sizes[TRAIN]
             trees = for_each(spark, lambda number: fit_trees(matrix, growing[number]), growing, at_once=max(room, 1))
             areas = _validation_areas(data, scaling, trees)
             fitted += [Trial(number, settings, areas[number]) for number, settings in growing.items()]
@@ -218,7 +221,7 @@ def train(features: DataFrame, extent: Search = Search()) -> Training:
     data = TrainingData.of(features)
     trial_scaling, scaling = data.scalings((TRAIN,), (TRAIN, VALIDATION))
     tried = search(data, trial_scaling, extent)
-    with data.matrix(scaling, TRAIN, VALIDATION) as matrix:
+    with data.fitting(scaling, TRAIN, VALIDATION) as matrix:
         model = DropoutModel(scaling, fit_trees(matrix, best_trial(tried).settings))
     metrics = evaluate(model.with_probability(data.part(TEST)), band_width=RAW_SCORE_BAND).first().asDict()
     return Training(replace(model, threshold=metrics.pop("threshold")), data, tried, metrics)
