@@ -16,7 +16,7 @@ from studytide.kernels.shapley import Leaf
 from studytide.models.dropout import TREES_FOLDER, DropoutModel, predict, saved_model_path
 from studytide.operators.evaluation import roc_areas
 from studytide.operators.histograms import aggregate_each
-from studytide.session import small_frame, spread
+from studytide.session import checkpoint, small_frame, spread
 
 SHUFFLE_BLOCK_ROWS = 1_000
 CONTRIBUTION = "_contribution"
@@ -37,13 +37,16 @@ def with_donors(rows: DataFrame, n_rows: int) -> DataFrame:
 def permutation_importance(model: DropoutModel, labelled: DataFrame) -> DataFrame:
     """Each feature ranked by the ROC AUC that is lost when its values are shuffled among the rows.
 
-    The unchanged rows and all shuffled variants are scored in one pass.
+    All shuffled variants are scored in one pass. A row that is handed its own value again keeps its score.
     """
     features, n = list(model.scaling.features), labelled.count()
     rows = with_donors(labelled.select(*STUDENT_WEEK, LABEL, model.scaling.vector().alias("vector")), n)
+    rows = checkpoint(predict(model.trees, rows.drop(*STUDENT_WEEK), F.col("vector")))
     variants = rows.selectExpr("*", f"explode(sequence(-1, {len(features) - 1})) AS shuffled")
+    unchanged = F.expr("get(donor, shuffled) <=> get(vector, shuffled)")
     mixed = ", ".join(f"IF(shuffled = {i}, donor[{i}], vector[{i}])" for i in range(len(features)))
-    scored = predict(model.trees, variants, F.expr(f"array({mixed})"))
+    rescored = predict(model.trees, variants.where(~unchanged).drop("dropout_prob"), F.expr(f"array({mixed})"))
+    scored = variants.where(unchanged).unionByName(rescored)
     areas = dict(roc_areas(scored, ["shuffled"]).collect())
 
     baseline = areas.get(-1)
