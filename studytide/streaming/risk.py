@@ -7,6 +7,7 @@ from studytide.jobs.records import append_predictions, raise_alerts, stamped
 from studytide.jobs.scoring import SCORE_COLUMNS
 from studytide.models.dropout import DropoutModel
 from studytide.operators.predictions import latest_predictions
+from studytide.session import cached
 from studytide.sources.schemas import PREDICTIONS
 from studytide.sources.table import DEFAULT_BUCKETS, by_bucket
 from studytide.sources.warehouse import Warehouse
@@ -48,6 +49,7 @@ class ScoreAndAlert(StreamJob):
         self.model = DropoutModel.load(self.spark, model_dir, run_id).require_source(PLATFORM)
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        scores = stamped(self.model.score(rows).select(*SCORE_COLUMNS))
-        # Alerts come from the stored predictions, so the two agree even if a restart brings a new model.
-        raise_alerts(self.warehouse, append_predictions(self.warehouse, scores, batch), batch)
+        # The sort that numbers predictions reads them twice, and the trees should be walked only once.
+        with cached(stamped(self.model.score(rows).select(*SCORE_COLUMNS))) as scores:
+            # Alerts come from the stored predictions, so the two agree even if a restart brings a new model.
+            raise_alerts(self.warehouse, append_predictions(self.warehouse, scores, batch), batch)
