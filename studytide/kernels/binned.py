@@ -16,6 +16,8 @@ BLOCK_ROWS = 50_000
 PACKED = ("codes", "labels", "lots")
 # Residuals are multiples of this, so that their sums are exact and the same in any order.
 RESIDUAL_STEP = 2.0**-22
+# A tally is this many times a residual's steps, plus 1 for its row. Fewer rows than this add up within 64 bits.
+TALLY_ROWS = 1 << 19
 
 Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 # Per inner node: its feature, and the last bin that goes left.
@@ -27,7 +29,7 @@ Moves = tuple[Splits, np.ndarray]
 def pack(batches: Iterable[pa.RecordBatch], cuts: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Rows of features, label and lot as one row of bytes per block."""
     waiting = []
-    for batch in batches:
+    for batch in (whole.slice(start, BLOCK_ROWS) for whole in batches for start in range(0, len(whole), BLOCK_ROWS)):
         *features, labels, lots = (column.to_numpy() for column in batch.columns)
         codes = np.zeros(((len(cuts) + 1) // 2, len(batch)), np.uint16)
         for feature, values in enumerate(features):
@@ -94,24 +96,35 @@ def histograms(
 ) -> Iterator[np.ndarray]:
     """One array of node x label x feature x bin, over the ``share`` of rows that the odd ``salt`` draws.
 
-    The real part sums the residuals of the logistic loss and the imaginary part counts the rows, so
-    one addition per code serves both figures of two features. ``pending`` trees are not in the margins yet.
+    The real part sums the residuals of the logistic loss and the imaginary part counts the rows. One
+    addition of a tally per code serves both figures of two features. ``pending`` trees are not in the margins yet.
     """
-    cells = np.zeros(((n_features + 1) // 2, len(nodes) * 2 * BINS**2), complex)
+    cells, tallied = np.zeros(((n_features + 1) // 2, len(nodes) * 2 * BINS**2), np.int64), 0
+    total, cell_type = 0, np.min_scalar_type(cells.shape[1] - 1)
     for codes, labels, lots, margins in blocks:
         drawn = lots * np.uint32(salt) <= int(share * (2**32 - 1))
-        wanted, places = np.zeros(len(labels), bool), np.zeros(len(labels), np.min_scalar_type(2 * len(nodes)))
+        wanted, places = np.zeros(len(labels), bool), labels.astype(np.min_scalar_type(2 * len(nodes)))
         for node, reached in _walk(codes, splits, drawn):
             if node in nodes:
                 wanted |= reached
                 places += reached.view(np.uint8) * places.dtype.type(2 * nodes.index(node))
         [rows] = wanted.nonzero()
-        chosen, label = codes.take(rows, axis=1), labels.take(rows)
-        residuals = 2 * (2 * label - 1 - np.tanh(_moved(chosen, margins.take(rows), pending)))
-        tallies = (np.rint(residuals / RESIDUAL_STEP) * RESIDUAL_STEP + 1j).astype(complex)
-        offsets = (places.take(rows) + label).astype(np.intp) * BINS**2
+        if tallied + len(rows) >= TALLY_ROWS:
+            total, tallied = total + _by_feature(cells), 0
+            cells.fill(0)
+        tallied += len(rows)
+        chosen = codes.take(rows, axis=1)
+        residuals = 2 * (2 * labels.take(rows) - 1 - np.tanh(_moved(chosen, margins.take(rows), pending)))
+        tallies = np.rint(residuals / RESIDUAL_STEP).astype(np.int64) * TALLY_ROWS + 1
+        offsets = places.take(rows).astype(cell_type) * BINS**2
         for sums, pair in zip(cells, chosen, strict=True):
-            np.add.at(sums, offsets + pair, tallies)
-    grids = cells.reshape(len(cells), len(nodes), 2, BINS, BINS)
-    by_feature = np.stack([grids.sum(axis=3), grids.sum(axis=4)], axis=1).reshape(-1, len(nodes), 2, BINS)
-    yield np.moveaxis(by_feature[:n_features], 0, 2)
+            np.add.at(sums, (offsets + pair).astype(np.intp), tallies)
+    yield np.moveaxis((total + _by_feature(cells))[:n_features], 0, 2)
+
+
+def _by_feature(cells: np.ndarray) -> np.ndarray:
+    """Tallies per code as complex sums by feature x node x label x bin."""
+    grids = cells.reshape(len(cells), -1, 2, BINS, BINS)
+    tallies = np.stack([grids.sum(axis=3), grids.sum(axis=4)], axis=1).reshape(2 * len(cells), -1, 2, BINS)
+    steps, counts = np.divmod(tallies, TALLY_ROWS)
+    return steps * RESIDUAL_STEP + counts * 1j

@@ -34,6 +34,8 @@ MAX_DIRECT_RESULTS = 64
 TREES_PER_UPDATE = 2
 # Margins are computed afresh after this many updates, which keeps their lineage short without a checkpoint.
 MAX_LINEAGE = 24
+# PySpark compresses what is stored serialized, and every tree level would have to unpack it again.
+BLOCK_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 _NODE_DATA = (
     "struct<id: int, prediction: double, impurity: double, impurityStats: array<double>, rawCount: bigint,"
     " gain: double, leftChild: int, rightChild: int,"
@@ -106,7 +108,7 @@ class Booster:
                 if not waiting:
                     start, first = (kept[-1], stored) if updates % MAX_LINEAGE else (self._blocks, 0)
                     moved, stored = start.map(partial(binned.add_trees, trees=moves[first:])), len(moves)
-                    kept.append(moved.persist(StorageLevel.MEMORY_AND_DISK))
+                    kept.append(moved.persist(BLOCK_STORAGE))
                 trees.append(self._grow(kept[-1], moves[stored:], settings, len(trees)))
                 moves.append(trees[-1].moves())
                 if len(kept) > 1:

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from studytide.columns import LABEL, MODEL_FEATURES
@@ -91,3 +92,20 @@ def test_many_rows_are_fitted_binned_and_their_model_is_saved_and_explained(data
 def test_rows_of_one_class_give_trees_without_splits(data, scaling):
     rows = data.part(TRAIN).withColumn(LABEL, F.lit(1))
     assert Booster(rows, data.sizes[TRAIN], scaling, 1.0).fit(DRAWING).totalNumNodes == DRAWING.n_trees
+
+
+def test_blocks_are_kept_uncompressed_between_tree_levels(data, scaling, monkeypatch):
+    persist, levels = RDD.persist, []
+    monkeypatch.setattr(RDD, "persist", lambda blocks, level: levels.append(level) or persist(blocks, level))
+    booster(data, scaling).fit(DRAWING)
+    assert levels and all(level.deserialized and level.useDisk for level in levels)
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_the_greatest_residuals_add_up_exactly_over_more_rows_than_a_tally_holds(label):
+    n, sign = 2 * binned.TALLY_ROWS + 1, 2 * label - 1
+    batch = pa.record_batch([np.zeros(n), np.full(n, label), np.arange(n)], names=list("abc"))
+    blocks = [binned.unpack(list(one.to_pylist()[0].values())) for one in binned.pack([batch], [np.array([0.5])])]
+    misled = [({}, np.array([-50 * sign], np.float32))]
+    [[sums]] = binned.histograms(blocks, 1, {}, [1], 1.0, 1, misled)
+    assert sums[label, 0, 0] == sums.sum() == n * (4 * sign + 1j)
