@@ -85,6 +85,27 @@ def _walk(codes: np.ndarray, splits: Splits, among: np.ndarray) -> Iterator[tupl
             waiting += (2 * node, left), (2 * node + 1, reached ^ left)
 
 
+def probabilities(batches: Iterable[pa.RecordBatch], fits: Mapping[int, Sequence[Moves]]) -> Iterator[pa.RecordBatch]:
+    """For rows of ``pack``, per fit and row: the fit's number, the label and the probability of a positive one."""
+    for batch in batches:
+        for codes, labels, _, margins in map(unpack, zip(*batch.to_pydict().values(), strict=True)):
+            for number, trees in fits.items():
+                scores = 1 - 1 / (1 + np.exp(2 * _moved(codes, margins, trees)))
+                yield pa.record_batch({"trial": np.full(len(labels), number), "label": labels, "probability": scores})
+
+
+def losses(block: Block, trees: Sequence[Moves], positive_weight: float) -> np.ndarray:
+    """The weight of a block's rows, followed by the weighted sum of their logistic losses after each tree."""
+    codes, labels, _, margins = block
+    weights, slopes = np.where(labels == 1, positive_weight, 1.0), 2.0 - 4 * labels
+    sums = [weights.sum()]
+    for tree in trees:
+        margins = _moved(codes, margins, [tree])
+        errors = slopes * margins
+        sums.append(2 * (weights * (np.maximum(errors, 0) + np.log1p(np.exp(-np.abs(errors))))).sum())
+    return np.array(sums)
+
+
 def histograms(
     blocks: Iterable[Block],
     n_features: int,

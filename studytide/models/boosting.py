@@ -8,7 +8,7 @@ the smaller child of each split only: the other child's sums are what is left of
 import json
 import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from studytide.columns import LABEL, STUDENT_WEEK
 from studytide.kernels import binned
+from studytide.models.dropout import steady
 from studytide.models.scaling import Scaling
-from studytide.session import interim_folder, small_frame
+from studytide.session import checkpoint, interim_folder, small_frame
 from studytide.sources import files
 
 SEED = 42
@@ -70,9 +71,9 @@ class Tree(NamedTuple):
     nodes: dict[int, Node]
     splits: dict[int, tuple[int, int]]
 
-    def moves(self) -> binned.Moves:
+    def moves(self, precision: type = np.float32) -> binned.Moves:
         width = max(self.nodes).bit_length()
-        steps = np.zeros(2 ** (width - 1), np.float32)
+        steps = np.zeros(2 ** (width - 1), precision)
         for leaf in self.nodes.keys() - self.splits.keys():
             steps[(leaf << width - leaf.bit_length()) - len(steps)] = self.rate * self.nodes[leaf].mean
         return self.splits, steps
@@ -86,18 +87,29 @@ class Booster:
 
     def __init__(self, rows: DataFrame, n_rows: int, scaling: Scaling, positive_weight: float):
         self._spark, self._positive_weight, self._grown = rows.sparkSession, positive_weight, {}
-        scaled = rows.select(*scaling.columns(), LABEL, F.xxhash64(*STUDENT_WEEK).alias("_lot"))
-        *features, labels, _ = scaled.where(F.pmod("_lot", F.lit(n_rows)) < ROWS_FOR_CUTS).toArrow().columns
+        self._scaling, self._fitted = scaling, {}
+        sample = self._scaled(rows).where(F.pmod("_lot", F.lit(n_rows)) < ROWS_FOR_CUTS)
+        *features, labels, _ = sample.toArrow().columns
         weights = np.where(labels.to_numpy() == 1, positive_weight, 1.0)
         self._cuts = [find_cuts(values.to_numpy(), weights) for values in features]
 
         cores = self._spark.sparkContext.defaultParallelism
         tasks = min(cores * math.ceil(n_rows / cores / MAX_ROWS_PER_TASK), math.ceil(n_rows / binned.BLOCK_ROWS))
-        schema = ", ".join(f"{name} binary" for name in binned.PACKED)
-        packed = scaled.mapInArrow(partial(binned.pack, cuts=self._cuts), schema)
-        self._blocks = packed.repartition(tasks).rdd.map(binned.unpack)
+        self._blocks = self.packed(rows).repartition(tasks).rdd.map(binned.unpack)
         self._merge_depth = 1 if tasks <= MAX_DIRECT_RESULTS else 2
 
+    def _scaled(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._scaling.columns(), LABEL, F.xxhash64(*STUDENT_WEEK).alias("_lot"))
+
+    def packed(self, rows: DataFrame) -> DataFrame:
+        """Any feature rows in the bins of the fitted ones, as one row per block."""
+        schema = ", ".join(f"{name} binary" for name in binned.PACKED)
+        return self._scaled(rows).mapInArrow(partial(binned.pack, cuts=self._cuts), schema)
+
+    def moves(self, model: GBTClassificationModel) -> list[binned.Moves]:
+        """The trees of a model from ``fit``, as precise as the model is."""
+        return [tree.moves(np.float64) for tree in self._fitted[model.uid]]
+
     def fit(self, settings: TreeSettings) -> GBTClassificationModel:
         """The model of ``settings``. It depends on the rows alone, not on how they are partitioned."""
         trees, kept = self._grown.setdefault(settings._replace(n_trees=0), []), []
@@ -116,7 +128,9 @@ class Booster:
         finally:
             for blocks in kept:
                 blocks.unpersist()
-        return _as_model(self._spark, trees[: settings.n_trees], self._cuts)
+        model = _as_model(self._spark, trees[: settings.n_trees], self._cuts)
+        self._fitted[model.uid] = trees[: settings.n_trees]
+        return model
 
     def _grow(self, blocks: RDD, pending: Sequence[binned.Moves], settings: TreeSettings, number: int) -> Tree:
         chance, n_features = np.random.default_rng([SEED, number]), len(self._cuts)
@@ -168,6 +182,26 @@ class Booster:
         return Node(*map(float, self._moments(by_label)))
 
 
+class HeldOut:
+    """Rows on which the models of one ``Booster`` are judged. Trees split at bin borders, so binning loses nothing."""
+
+    def __init__(self, booster: Booster, rows: DataFrame, positive_weight: float):
+        self._moves, self._positive_weight = booster.moves, positive_weight
+        self._packed = checkpoint(booster.packed(rows))
+
+    def scores(self, models: Mapping[int, GBTClassificationModel]) -> DataFrame:
+        """Every row's label and ``dropout_prob`` under each model, whose number is the ``trial``."""
+        scoring = partial(binned.probabilities, fits={number: self._moves(model) for number, model in models.items()})
+        scored = self._packed.mapInArrow(scoring, "trial bigint, label tinyint, probability double")
+        return scored.select("trial", F.col("label").alias(LABEL), steady(F.col("probability")).alias("dropout_prob"))
+
+    def losses(self, model: GBTClassificationModel) -> list[float]:
+        """The mean loss after each tree, as ``evaluateEachIteration`` gives it."""
+        summing = partial(binned.losses, trees=self._moves(model), positive_weight=self._positive_weight)
+        sums = self._packed.rdd.map(binned.unpack).map(summing).reduce(np.add)
+        return (sums[1:] / sums[0]).tolist()
+
+
 def find_cuts(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Ascending borders, midway between values, of bins with near equal weight. Few values get a bin each."""
     distinct, places = np.unique(values, return_inverse=True)

@@ -19,14 +19,19 @@ from studytide.sources.versions import new_version, newest_first
 TREES_FOLDER = "trees"
 
 
-def predict(trees: GBTClassificationModel, rows: DataFrame, vector: Column, name: str = "dropout_prob") -> DataFrame:
-    """Add the probability that ``trees`` give to an array of scaled features.
+def steady(probability: Column) -> Column:
+    """A model's probability to nine decimals.
 
-    It keeps nine decimals. The last bits depend on the order in which a processor adds up the trees,
-    and equal rows must score equally on every executor.
+    The last bits depend on the order in which a processor adds up the trees, and equal rows must
+    score equally on every executor.
     """
+    return F.rint(probability * 1e9) / 1e9
+
+
+def predict(trees: GBTClassificationModel, rows: DataFrame, vector: Column, name: str = "dropout_prob") -> DataFrame:
+    """Add the ``steady`` probability that ``trees`` give to an array of scaled features."""
     scored = trees.transform(rows.withColumn(trees.getFeaturesCol(), array_to_vector(vector)))
-    return scored.select(*rows.columns, (F.rint(vector_to_array("probability")[1] * 1e9) / 1e9).alias(name))
+    return scored.select(*rows.columns, steady(vector_to_array("probability")[1]).alias(name))
 
 
 def saved_model_path(spark: SparkSession, folder: str, run_id: str | None = None) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from studytide.columns import LABEL, MODEL_FEATURES, TIME_ORDER
 from studytide.errors import NoDataError
-from studytide.models.boosting import SEED, WEIGHT, Booster, TreeSettings
+from studytide.models.boosting import SEED, WEIGHT, Booster, HeldOut, TreeSettings
 from studytide.models.dropout import DropoutModel, predict
 from studytide.models.scaling import Scaling, Subset
 from studytide.operators.evaluation import RAW_SCORE_BAND, evaluate, roc_areas
@@ -106,6 +106,12 @@ class TrainingData:
             return self.matrix(scaling, *splits)
         return nullcontext(Booster(self.part(*splits), n, scaling, self.positive_weight))
 
+    def validation(self, scaling: Scaling, fitted: DataFrame | Booster) -> AbstractContextManager[DataFrame | HeldOut]:
+        """The validation rows, binned if the ``fitted`` rows are."""
+        if isinstance(fitted, Booster):
+            return nullcontext(HeldOut(fitted, self.part(VALIDATION), self.positive_weight))
+        return self.matrix(scaling, VALIDATION)
+
 
 class Training(NamedTuple):
     """A fitted model, what it was made from, and its ``metrics`` on the test rows."""
@@ -168,13 +174,13 @@ def search(data: TrainingData, scaling: Scaling, extent: Search) -> list[Trial]:
     subsampling is often the second. So the loss is judged over a stretch of trees instead.
     """
     growing, fitted = dict(enumerate(draw_settings(extent), 1)), []
-    with data.fitting(scaling, TRAIN) as matrix, data.matrix(scaling, VALIDATION) as held_out:
-        spark = held_out.sparkSession
+    with data.fitting(scaling, TRAIN) as matrix, data.validation(scaling, matrix) as held_out:
+        spark = data.rows.sparkSession
         rows_per_core = MAX_BINNED_ROWS_PER_CORE if isinstance(matrix, Booster) else MAX_FITTED_ROWS_PER_CORE
         while growing:
             room = spark.sparkContext.defaultParallelism * rows_per_core // data.sizes[TRAIN]
             trees = for_each(spark, lambda number: fit_trees(matrix, growing[number]), growing, at_once=max(room, 1))
-            areas = _validation_areas(data, scaling, trees)
+            areas = _validation_areas(data, scaling, trees, held_out)
             fitted += [Trial(number, settings, areas[number]) for number, settings in growing.items()]
             log.info("Best after %d fits: %s", len(fitted), best_trial(fitted))
             leaders = sorted(growing, key=lambda number: -areas[number])[: math.ceil(len(growing) / GROWTH)]
@@ -188,20 +194,25 @@ def search(data: TrainingData, scaling: Scaling, extent: Search) -> list[Trial]:
     return [best_trial([trial for trial in fitted if trial.number == number + 1]) for number in range(extent.trials)]
 
 
-def _still_gains(trees: GBTClassificationModel, held_out: DataFrame, extent: Search) -> bool:
-    losses = trees.evaluateEachIteration(held_out)
+def _still_gains(trees: GBTClassificationModel, held_out: DataFrame | HeldOut, extent: Search) -> bool:
+    losses = held_out.losses(trees) if isinstance(held_out, HeldOut) else trees.evaluateEachIteration(held_out)
     stretch = len(losses) // GROWTH
     return stretch > 0 and min(losses[-stretch:]) < min(losses[:-stretch]) * (1 - extent.min_gain * stretch)
 
 
-def _validation_areas(data: TrainingData, scaling: Scaling, trees: dict[int, GBTClassificationModel]) -> dict:
+def _validation_areas(
+    data: TrainingData, scaling: Scaling, trees: dict[int, GBTClassificationModel], held_out: DataFrame | HeldOut
+) -> dict:
     """Each model's ROC AUC. Validation rows of one class cannot tell models apart; all then score 0.5."""
-    rows = data.part(VALIDATION).select(LABEL, scaling.vector().alias("vector"))
-    for number, model in trees.items():
-        rows = predict(model, rows, F.col("vector"), str(number))
-    scores = rows.unpivot(LABEL, list(map(str, trees)), "trial", "dropout_prob")
-    areas = dict(roc_areas(scores, ["trial"]).dropna().collect())
-    return {number: areas.get(str(number), 0.5) for number in trees}
+    if isinstance(held_out, HeldOut):
+        scores = held_out.scores(trees)
+    else:
+        rows = data.part(VALIDATION).select(LABEL, scaling.vector().alias("vector"))
+        for number, model in trees.items():
+            rows = predict(model, rows, F.col("vector"), str(number))
+        scores = rows.unpivot(LABEL, list(map(str, trees)), "trial", "dropout_prob")
+    areas = {int(trial): area for trial, area in roc_areas(scores, ["trial"]).dropna().collect()}
+    return {number: areas.get(number, 0.5) for number in trees}
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:

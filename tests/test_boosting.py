@@ -13,10 +13,10 @@ from studytide.columns import LABEL, MODEL_FEATURES
 from studytide.jobs.training import train_dropout
 from studytide.kernels import binned
 from studytide.models import boosting, explanation, training
-from studytide.models.boosting import Booster, TreeSettings
+from studytide.models.boosting import Booster, HeldOut, TreeSettings
 from studytide.models.dropout import DropoutModel
 from studytide.models.training import Search, TrainingData
-from studytide.operators.splits import TEST, TRAIN
+from studytide.operators.splits import TEST, TRAIN, VALIDATION
 from tests.comparing import to_pandas
 
 DRAWING = TreeSettings(n_trees=3, max_depth=3, learning_rate=0.3, row_share=0.7, feature_share=0.6, min_leaf_rows=5)
@@ -109,3 +109,24 @@ def test_the_greatest_residuals_add_up_exactly_over_more_rows_than_a_tally_holds
     misled = [({}, np.array([-50 * sign], np.float32))]
     [[sums]] = binned.histograms(blocks, 1, {}, [1], 1.0, 1, misled)
     assert sums[label, 0, 0] == sums.sum() == n * (4 * sign + 1j)
+
+
+def test_binned_validation_rows_get_the_scores_and_losses_that_mllib_gives(data, scaling):
+    fitting, rows = booster(data, scaling), data.part(VALIDATION)
+    models = {n: fitting.fit(DRAWING._replace(n_trees=n)) for n in (1, 3)}
+    held_out = HeldOut(fitting, rows, data.positive_weight)
+    with data.matrix(scaling, VALIDATION) as matrix:
+        for number, trees in models.items():
+            expected = DropoutModel(scaling, trees).with_probability(rows).select(LABEL, "dropout_prob")
+            found = held_out.scores(models).where(F.col("trial") == number).drop("trial")
+            assert sorted(found.collect()) == sorted(expected.collect())
+            assert held_out.losses(trees) == pytest.approx(trees.evaluateEachIteration(matrix), rel=1e-12)
+
+
+def test_a_search_on_binned_rows_builds_no_vector_per_validation_row(data, scaling, monkeypatch):
+    monkeypatch.setattr(training, "MAX_MLLIB_ROWS", 1000)
+    monkeypatch.setattr(training, "FIRST_TREES", 3)
+    monkeypatch.setattr(training, "predict", Mock(side_effect=AssertionError))
+    monkeypatch.setattr(training, "array_to_vector", Mock(side_effect=AssertionError))
+    [trial] = training.search(data, scaling, Search(1, 4))
+    assert trial.validation_auc > 0.7
