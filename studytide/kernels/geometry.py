@@ -3,6 +3,8 @@
 ``centres`` is a k x d matrix, or a stack of such matrices that are all handled at once.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,6 +18,18 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(vectors)).reshape(len(vectors), -1)
 
 
+def as_matrices(batches: Iterable[pa.Array], rows: int) -> Iterator[np.ndarray]:
+    """Batches of such a column, joined into matrices of which all but the last have at least ``rows`` rows."""
+    waiting = []
+    for batch in filter(len, batches):
+        waiting.append(as_matrix(batch))
+        if sum(map(len, waiting)) >= rows:
+            yield np.vstack(waiting)
+            waiting = []
+    if waiting:
+        yield np.vstack(waiting)
+
+
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """A k x n matrix for each set of centres."""
     return sum((centres[..., axis, None] - points[:, axis]) ** 2 for axis in range(points.shape[1]))

@@ -6,12 +6,15 @@ product game over the features on its path, whose Shapley values are integrals o
 (Owen, 1972), which a few Gauss-Legendre nodes give exactly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 
+# Rows fall into at most 2 ** MAX_BRANCH_CUTS classes per branch.
+MAX_BRANCH_CUTS = 14
+
 
 class Leaf(NamedTuple):
     """A leaf's value and, per feature on its path, the interval and the share of rows that lead to it."""
@@ -23,6 +26,27 @@ class Leaf(NamedTuple):
     shares: np.ndarray
 
 
+class Branch(NamedTuple):
+    """Neighbouring leaves, and every feature and cut that decides which of their conditions a row meets."""
+
+    leaves: list[Leaf]
+    cuts: list[tuple[int, float]]
+
+
+def branches(leaves: Iterable[Leaf]) -> Iterator[Branch]:
+    """The leaves in their order, in runs that need few cuts between them."""
+    run, cuts = [], set()
+    for leaf in leaves:
+        bounds = zip(2 * leaf.features.tolist(), [*leaf.above.tolist(), *leaf.up_to.tolist()], strict=True)
+        own = {(feature, cut) for feature, cut in bounds if np.isfinite(cut)}
+        if run and len(cuts | own) > MAX_BRANCH_CUTS:
+            yield Branch(run, sorted(cuts))
+            run, cuts = [], set()
+        run.append(leaf)
+        cuts |= own
+    yield Branch(run, sorted(cuts))
+
+
 def expected_value(leaves: Sequence[Leaf]) -> float:
     """The score when no feature is known: the mean over the training rows."""
     return float(sum(leaf.value * leaf.shares.prod() for leaf in leaves))
@@ -40,12 +64,12 @@ def pattern_table(leaf: Leaf, nodes: np.ndarray, weights: np.ndarray) -> np.ndar
     return leaf.value * steps * ((factors.prod(axis=0) / factors) @ weights / 2)
 
 
-def contributions(rows: np.ndarray, leaves: Sequence[Leaf]) -> np.ndarray:
+def contributions(rows: np.ndarray, leaves: Sequence[Leaf], rule: Callable | None = None) -> np.ndarray:
     """Per row and feature, its share of the difference between the row's score and the expected one."""
     columns = np.ascontiguousarray(rows.T)
     total = np.zeros_like(columns)
     # Thousands of leaves share a few rules and a few cuts per feature.
-    rule = cache(np.polynomial.legendre.leggauss)
+    rule = rule or cache(np.polynomial.legendre.leggauss)
     exceeds = cache(lambda feature, cut: columns[feature] > cut)
     for leaf in leaves:
         depth = len(leaf.features)
@@ -57,3 +81,27 @@ def contributions(rows: np.ndarray, leaves: Sequence[Leaf]) -> np.ndarray:
         for feature, parts in zip(leaf.features, pattern_table(leaf, *rule(depth // 2 + 1)), strict=True):
             total[feature] += parts.take(patterns)
     return total.T
+
+
+def branch_contributions(rows: np.ndarray, parts: Iterable[Branch]) -> np.ndarray:
+    """``contributions``, worked out per branch for one row of each class that its cuts cannot tell apart."""
+    columns, numbers = np.ascontiguousarray(rows.T), np.arange(len(rows))
+    total = np.zeros_like(columns)
+    rule = cache(np.polynomial.legendre.leggauss)
+    exceeds = cache(lambda feature, cut: (columns[feature] > cut).view(np.uint8))
+    # NaN and minus infinity lie in no interval, which no cut shows. Such a row is a class of its own.
+    [outside] = (~(columns > -np.inf).all(axis=0)).nonzero()
+    for leaves, cuts in parts:
+        bits = np.zeros(len(rows), np.min_scalar_type(2 ** len(cuts) - 1))
+        for feature, cut in cuts:
+            bits += bits
+            bits += exceeds(feature, cut)
+        classes, members = bits.astype(np.intp), np.full(2 ** len(cuts) + len(outside), -1)
+        classes[outside] = np.arange(2 ** len(cuts), len(members))
+        members[classes] = numbers
+        [seen], table = (members >= 0).nonzero(), np.empty(len(members))
+        values = contributions(rows[members[seen]], leaves, rule).T
+        for feature in {feature for leaf in leaves for feature in leaf.features.tolist()}:
+            table[seen] = values[feature]
+            total[feature] += table.take(classes)
+    return total.T

@@ -19,6 +19,8 @@ from studytide.operators.histograms import aggregate_each
 from studytide.session import checkpoint, small_frame, spread
 
 SHUFFLE_BLOCK_ROWS = 1_000
+# Every leaf is prepared anew for each lot of rows, so a task gathers about this many before it explains them.
+EXPLAINED_AT_ONCE = 60_000
 CONTRIBUTION = "_contribution"
 
 
@@ -91,11 +93,13 @@ def explain(features: DataFrame, model_dir: str, run_id: str | None = None) -> D
     model = DropoutModel.load(spark, model_dir, run_id)
     leaves = _read_leaves(spark, saved_model_path(spark, model_dir, run_id), model)
     names, base = list(model.scaling.features), shapley.expected_value(leaves)
+    branches = list(shapley.branches(leaves))
 
     @F.arrow_udf("array<double>")
-    def contributions(vectors: pa.Array) -> pa.Array:
-        values = shapley.contributions(geometry.as_matrix(vectors), leaves)
-        return pa.ListArray.from_arrays(np.arange(len(values) + 1) * len(names), values.ravel())
+    def contributions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in geometry.as_matrices(batches, EXPLAINED_AT_ONCE):
+            values = shapley.branch_contributions(vectors, branches)
+            yield pa.ListArray.from_arrays(np.arange(len(values) + 1) * len(names), values.ravel())
 
     scored = model.with_probability(spread(features, *STUDENT_WEEK))
     scored = scored.withColumn("risk_label", risk_label(rounded("dropout_prob", 4), model.threshold))

@@ -5,9 +5,10 @@ import math
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from studytide.kernels import shapley
+from studytide.kernels import geometry, shapley
 
 N_FEATURES = 10
 
@@ -37,3 +38,21 @@ def test_leaves_share_their_integration_rule(monkeypatch):
     expected = sum(shapley.contributions(rows, [leaf]) for leaf in leaves)
     monkeypatch.setattr(np.polynomial.legendre, "leggauss", rule)
     assert np.array_equal(shapley.contributions(rows, leaves), expected) and rule.call_count == 1
+
+
+def test_rows_that_a_branch_cannot_tell_apart_are_worked_out_once(monkeypatch):
+    chance, worked_out = np.random.default_rng(1), Mock(wraps=shapley.contributions)
+    leaves = [random_leaf(chance, depth) for depth in [0, 1, 4, 8, 9] * 8]
+    rows = np.tile(chance.integers(-1, 4, (50, N_FEATURES)).astype(float), (20, 1))
+    rows[:3, 0] = np.nan, -np.inf, np.inf
+    expected = shapley.contributions(rows, leaves)
+    monkeypatch.setattr(shapley, "contributions", worked_out)
+    assert shapley.branch_contributions(rows, shapley.branches(leaves)) == pytest.approx(expected, abs=1e-12)
+    assert max(len(call.args[0]) for call in worked_out.call_args_list) <= 53
+
+
+def test_small_batches_are_joined_in_order():
+    batches = [pa.array([[n, 0.0], [n, 1.0]]) for n in range(5)]
+    matrices = list(geometry.as_matrices([batches[0][:0], *batches], 3))
+    assert list(map(len, matrices)) == [4, 4, 2]
+    assert np.vstack(matrices).tolist() == pa.concat_arrays(batches).to_pylist()
