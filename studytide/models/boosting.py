@@ -22,6 +22,7 @@ from studytide.columns import LABEL, STUDENT_WEEK
 from studytide.kernels import binned
 from studytide.models.dropout import steady
 from studytide.models.scaling import Scaling
+from studytide.operators.ordering import number_in_place
 from studytide.session import checkpoint, interim_folder, small_frame
 from studytide.sources import files
 
@@ -95,7 +96,7 @@ class Booster:
 
         cores = self._spark.sparkContext.defaultParallelism
         tasks = min(cores * math.ceil(n_rows / cores / MAX_ROWS_PER_TASK), math.ceil(n_rows / binned.BLOCK_ROWS))
-        self._blocks = self.packed(rows).repartition(tasks).rdd.map(binned.unpack)
+        self._blocks = deal_out(self.packed(rows), tasks).rdd.map(binned.unpack)
         self._merge_depth = 1 if tasks <= MAX_DIRECT_RESULTS else 2
 
     def _scaled(self, rows: DataFrame) -> DataFrame:
@@ -202,6 +203,16 @@ class HeldOut:
         return (sums[1:] / sums[0]).tolist()
 
 
+def deal_out(blocks: DataFrame, tasks: int) -> DataFrame:
+    """The blocks in ``tasks`` partitions whose counts are at most one apart.
+
+    ``repartition`` deals from random starts, which is uneven for a few large rows. Every tree level
+    waits for the fullest task.
+    """
+    numbered, n = number_in_place(blocks, "_place", start=0)
+    return numbered.repartitionById(tasks, (F.col("_place") * tasks / n).cast("int")).drop("_place")
+
+
 def find_cuts(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Ascending borders, midway between values, of bins with near equal weight. Few values get a bin each."""
     distinct, places = np.unique(values, return_inverse=True)

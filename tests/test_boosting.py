@@ -130,3 +130,10 @@ def test_a_search_on_binned_rows_builds_no_vector_per_validation_row(data, scali
     monkeypatch.setattr(training, "array_to_vector", Mock(side_effect=AssertionError))
     [trial] = training.search(data, scaling, Search(1, 4))
     assert trial.validation_auc > 0.7
+
+
+def test_every_task_of_a_fit_gets_as_many_rows(data, scaling, monkeypatch):
+    monkeypatch.setattr(binned, "BLOCK_ROWS", 100)
+    blocks = booster(data, scaling, partitions=20)._blocks
+    rows = blocks.mapPartitions(lambda held: [sum(len(labels) for _, labels, *_ in held)]).collect()
+    assert sum(rows) == data.sizes[TRAIN] and len(rows) > 1 and max(rows) < 1.03 * min(rows)
