@@ -113,6 +113,13 @@ class Booster:
 
     def fit(self, settings: TreeSettings) -> GBTClassificationModel:
         """The model of ``settings``. It depends on the rows alone, not on how they are partitioned."""
+        trees = self.trees(settings)
+        model = _as_model(self._spark, trees, self._cuts)
+        self._fitted[model.uid] = trees
+        return model
+
+    def trees(self, settings: TreeSettings) -> list[Tree]:
+        """The trees of ``settings``, after growing those that are missing."""
         trees, kept = self._grown.setdefault(settings._replace(n_trees=0), []), []
         moves, stored = [tree.moves() for tree in trees], 0
         try:
@@ -129,9 +136,7 @@ class Booster:
         finally:
             for blocks in kept:
                 blocks.unpersist()
-        model = _as_model(self._spark, trees[: settings.n_trees], self._cuts)
-        self._fitted[model.uid] = trees[: settings.n_trees]
-        return model
+        return trees[: settings.n_trees]
 
     def _grow(self, blocks: RDD, pending: Sequence[binned.Moves], settings: TreeSettings, number: int) -> Tree:
         chance, n_features = np.random.default_rng([SEED, number]), len(self._cuts)

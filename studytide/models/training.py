@@ -6,6 +6,7 @@ import random
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -20,7 +21,7 @@ from studytide.models.dropout import DropoutModel, predict
 from studytide.models.scaling import Scaling, Subset
 from studytide.operators.evaluation import RAW_SCORE_BAND, evaluate, roc_areas
 from studytide.operators.splits import TEST, TRAIN, VALIDATION, split_in_time, split_sizes
-from studytide.session import cached, checkpoint, for_each
+from studytide.session import cached, checkpoint, concurrently, for_each
 
 log = logging.getLogger(__name__)
 
@@ -167,11 +168,14 @@ def fit_trees(matrix: DataFrame | Booster, settings: TreeSettings) -> GBTClassif
     return classifier.fit(matrix)
 
 
-def search(data: TrainingData, scaling: Scaling, extent: Search) -> list[Trial]:
+def search(data: TrainingData, scaling: Scaling, extent: Search, refit: Booster | None = None) -> list[Trial]:
     """Every trial at the tree count that gave it the best validation ROC AUC, found by successive halving.
 
     MLlib's own stop ends at the first tree that does not lower the validation loss, which with
     subsampling is often the second. So the loss is judged over a stretch of trees instead.
+
+    A fit alone leaves the cores idle between tree levels. So once only the best trial still grows,
+    ``refit`` grows the trees of its settings beside it, if the memory holds both.
     """
     growing, fitted = dict(enumerate(draw_settings(extent), 1)), []
     with data.fitting(scaling, TRAIN) as matrix, data.validation(scaling, matrix) as held_out:
@@ -179,7 +183,10 @@ def search(data: TrainingData, scaling: Scaling, extent: Search) -> list[Trial]:
         rows_per_core = MAX_BINNED_ROWS_PER_CORE if isinstance(matrix, Booster) else MAX_FITTED_ROWS_PER_CORE
         while growing:
             room = spark.sparkContext.defaultParallelism * rows_per_core // data.sizes[TRAIN]
-            trees = for_each(spark, lambda number: fit_trees(matrix, growing[number]), growing, at_once=max(room, 1))
+            fits = [partial(fit_trees, matrix, settings) for settings in growing.values()]
+            if refit and fitted and room > 2 and list(growing) == [best_trial(fitted).number]:
+                fits.append(partial(refit.trees, *growing.values()))
+            trees = dict(zip(growing, concurrently(spark, *fits, at_once=max(room, 1)), strict=False))
             areas = _validation_areas(data, scaling, trees, held_out)
             fitted += [Trial(number, settings, areas[number]) for number, settings in growing.items()]
             log.info("Best after %d fits: %s", len(fitted), best_trial(fitted))
@@ -231,8 +238,8 @@ def train(features: DataFrame, extent: Search = Search()) -> Training:
     """Choose settings, refit on training and validation rows, and set the threshold on the test rows."""
     data = TrainingData.of(features)
     trial_scaling, scaling = data.scalings((TRAIN,), (TRAIN, VALIDATION))
-    tried = search(data, trial_scaling, extent)
     with data.fitting(scaling, TRAIN, VALIDATION) as matrix:
+        tried = search(data, trial_scaling, extent, matrix if isinstance(matrix, Booster) else None)
         model = DropoutModel(scaling, fit_trees(matrix, best_trial(tried).settings))
     metrics = evaluate(model.with_probability(data.part(TEST)), band_width=RAW_SCORE_BAND).first().asDict()
     return Training(replace(model, threshold=metrics.pop("threshold")), data, tried, metrics)

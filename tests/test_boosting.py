@@ -137,3 +137,15 @@ def test_every_task_of_a_fit_gets_as_many_rows(data, scaling, monkeypatch):
     blocks = booster(data, scaling, partitions=20)._blocks
     rows = blocks.mapPartitions(lambda held: [sum(len(labels) for _, labels, *_ in held)]).collect()
     assert sum(rows) == data.sizes[TRAIN] and len(rows) > 1 and max(rows) < 1.03 * min(rows)
+
+
+def test_the_final_fit_grows_beside_the_last_trial_and_comes_out_the_same(data, scaling, monkeypatch):
+    monkeypatch.setattr(training, "MAX_MLLIB_ROWS", 1000)
+    monkeypatch.setattr(training, "FIRST_TREES", 1)
+    monkeypatch.setattr(training, "_still_gains", Mock(return_value=True))
+    refit = booster(data, scaling)
+    [trial] = training.search(data, scaling, Search(1, 3), refit)
+    refit._grow = Mock(side_effect=AssertionError)
+    afresh = booster(data, scaling)
+    for settings in (trial.settings._replace(n_trees=n) for n in (1, 3)):
+        assert refit.trees(settings) == afresh.trees(settings)
