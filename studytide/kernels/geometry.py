@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 
 MAX_ITERATIONS = 300
 _ROWS_AT_ONCE = 512
+# So many distances stay in a core's cache while they are rooted and summed.
+_DISTANCES_AT_ONCE = 65_536
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -81,15 +83,24 @@ def mean_distances(points: np.ndarray, groups: np.ndarray, judged: np.ndarray) -
     by_group = np.argsort(groups[~judged], kind="stable")
     names, starts, sizes = np.unique(groups[~judged][by_group], return_index=True, return_counts=True)
     peers = points[~judged][by_group]
+    # One product of these gives |subject|^2 - 2 subject . peer + |peer|^2.
+    left = np.column_stack([subjects, np.ones(len(subjects)), (subjects**2).sum(axis=1)])
+    right = np.vstack([-2 * peers.T, (peers**2).sum(axis=1), np.ones(len(peers))]).copy()
     for start in range(0, len(subjects) if len(peers) else 0, _ROWS_AT_ONCE):
         rows = slice(start, start + _ROWS_AT_ONCE)
-        squared = subjects[rows] @ (-2 * peers.T)
-        squared += (peers**2).sum(axis=1)
-        squared += (subjects[rows] ** 2).sum(axis=1)[:, None]
-        squared[squared < 1e-12] = 0
         own = own_groups[rows, None] == names
-        others = np.where(sizes > own, sizes - own, np.nan)
-        means = np.add.reduceat(np.sqrt(squared, out=squared), starts, axis=1) / others
+        means = _distance_sums(left[rows], right, starts) / np.where(sizes > own, sizes - own, np.nan)
         inside[rows] = np.fmin.reduce(np.where(own, means, np.nan), axis=1)
         outside[rows] = np.fmin.reduce(np.where(own, np.nan, means), axis=1)
     return inside, outside
+
+
+def _distance_sums(left: np.ndarray, right: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The roots of ``left @ right``, summed over the runs of columns that begin at ``starts``."""
+    step, sums = max(_DISTANCES_AT_ONCE // right.shape[1], 1), []
+    space = np.empty((min(step, len(left)), right.shape[1]))
+    for rows in np.split(left, range(step, len(left), step)):
+        squared = np.matmul(rows, right, out=space[: len(rows)])
+        squared[squared < 1e-12] = 0
+        sums.append(np.add.reduceat(np.sqrt(squared, out=squared), starts, axis=1))
+    return np.vstack(sums)

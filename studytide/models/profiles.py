@@ -160,7 +160,7 @@ def with_silhouettes(students: StudentVectors, models: Sequence[ProfileModel]) -
 
     if not models:
         return []
-    groups = silhouette_by_group(reduce(DataFrame.unionByName, map(members, models)))
+    groups = silhouette_by_group(checkpoint(reduce(DataFrame.unionByName, map(members, models))))
     mean = F.expr("round(sum(silhouette * n_students) / sum(n_students), 4)")
     scores = dict(groups.groupBy("grouping").agg(mean).collect())
     return [ProfileModel(model.scaling, model.clusters, scores[model.k]) for model in models]

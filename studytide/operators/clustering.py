@@ -6,7 +6,7 @@ aggregate, which every k and every group share.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -28,6 +28,7 @@ STARTS = 20
 # A clustering has settled when no more than this share would leave if the centres moved once more.
 SETTLED_SHARE = 0.005
 MAX_PASSES = 100
+_ONE_GROUP = "everybody"
 
 
 class Clustering(NamedTuple):
@@ -47,17 +48,21 @@ def with_nearest(rows: DataFrame, centres: Column, dimensions: int) -> DataFrame
     """Add the nearest centre's ``cluster_id``, the lowest on ties, and the ``distance`` to it."""
     squares = " + ".join(f"pow(vector[{axis}] - centre[{axis}], 2)" for axis in range(dimensions))
     measured = rows.withColumn("_centres", centres).selectExpr("*", f"transform(_centres, centre -> {squares}) AS _all")
+    return _with_least(measured.drop("_centres"))
+
+
+def _with_least(measured: DataFrame) -> DataFrame:
     return measured.selectExpr(
-        "* EXCEPT (_centres, _all)",
+        "* EXCEPT (_all)",
         "CAST(array_position(_all, array_min(_all)) - 1 AS int) AS cluster_id",
         "sqrt(array_min(_all)) AS distance",
     )
 
 
 def assign(rows: DataFrame, centres: np.ndarray) -> DataFrame:
-    """``with_nearest`` for centres that are the same for all rows."""
-    literal = ", ".join(f"array({', '.join(f'{x!r}D' for x in centre)})" for centre in centres.tolist())
-    return with_nearest(rows, F.expr(f"array({literal})"), centres.shape[1])
+    """``with_nearest`` for centres that are the same for all rows. They are spelled out, as Spark compiles no lambda."""
+    squares = (" + ".join(f"pow(vector[{axis}] - {x!r}D, 2)" for axis, x in enumerate(one)) for one in centres.tolist())
+    return _with_least(rows.selectExpr("*", f"array({', '.join(squares)}) AS _all"))
 
 
 def fit(vectors: DataFrame, ks: Sequence[int], dimensions: int, *, skip_trivial: bool = False) -> dict[int, Clustering]:
@@ -66,7 +71,7 @@ def fit(vectors: DataFrame, ks: Sequence[int], dimensions: int, *, skip_trivial:
     With no more than k distinct vectors each is a cluster of its own; ``skip_trivial`` omits such a k.
     """
     wanted = F.col("sampled") > F.col("k") if skip_trivial else F.lit(True)
-    fitted = _settled(vectors.withColumn("everybody", F.lit(0)), ["everybody"], ks, dimensions, wanted)
+    fitted = _settled(vectors.withColumn(_ONE_GROUP, F.lit(0)), [_ONE_GROUP], ks, dimensions, wanted)
     return {
         row.k: Clustering(np.array(row.centres), np.array(row.means), np.array(row.sizes), row.inertia, row.settled)
         for row in sorted(fitted.collect(), key=lambda row: row.k)
@@ -151,18 +156,17 @@ def _starts(points: DataFrame, keys: Sequence[str], ks: Sequence[int]) -> DataFr
 def _lloyd_pass(points: DataFrame, candidates: DataFrame, keys: Sequence[str], dimensions: int) -> DataFrame:
     """For each candidate's ``centres``: the clusters that they make, and the share ``moved`` since ``previous``."""
     lookup, candidate = Lookup(candidates, keys), [*keys, "k", "start"]
-    paired = lookup.join(points).withColumn("before", F.lit(None))
-    if "previous" in candidates.columns:
-        paired = with_nearest(paired.drop("before"), F.col("previous"), dimensions)
-        paired = paired.withColumnRenamed("cluster_id", "before").drop("distance")
-    sums = [f"sum(vector[{axis}] * weight)" for axis in range(dimensions)]
-    squares = " + ".join(f"pow(vector[{axis}], 2)" for axis in range(dimensions))
-    around_mean = f"sum(({squares}) * weight) - ({' + '.join(f'pow({total}, 2)' for total in sums)}) / sum(weight)"
-    clusters = with_nearest(paired, F.col("centres"), dimensions).groupBy(*candidate, "cluster_id").agg(
+    if list(keys) == [_ONE_GROUP]:
+        terms = _terms_per_batch(points, lookup.rows, dimensions)
+    else:
+        terms = _terms_per_point(lookup.join(points), dimensions)
+    sums = [f"sum(total{axis})" for axis in range(dimensions)]
+    around_mean = f"sum(squares) - ({' + '.join(f'pow({total}, 2)' for total in sums)}) / sum(weight)"
+    clusters = terms.groupBy(*candidate, "cluster_id").agg(
         F.expr(f"array({', '.join(f'{total} / sum(weight)' for total in sums)})").alias("mean"),
         F.sum("weight").alias("size"),
         F.expr(around_mean).alias("inertia"),
-        F.expr("sum(IF(cluster_id = before, 0, weight))").alias("moved"),
+        F.sum("moved").alias("moved"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("cluster_id", "mean", "size")))
     summed = clusters.groupBy(*candidate).agg(
@@ -172,3 +176,41 @@ def _lloyd_pass(points: DataFrame, candidates: DataFrame, keys: Sequence[str], d
         (F.sum("moved") / F.sum("size")).alias("moved"),
     )
     return summed.join(lookup.rows.select(*candidate, "centres"), candidate)
+
+
+def _terms_per_point(paired: DataFrame, dimensions: int) -> DataFrame:
+    """What each point adds to its cluster under the candidate that it is paired with."""
+    if "previous" in paired.columns:
+        paired = with_nearest(paired, F.col("previous"), dimensions)
+        paired = paired.withColumnRenamed("cluster_id", "before").drop("distance")
+    else:
+        paired = paired.withColumn("before", F.lit(None))
+    return with_nearest(paired, F.col("centres"), dimensions).selectExpr(
+        "*",
+        *(f"vector[{axis}] * weight AS total{axis}" for axis in range(dimensions)),
+        f"({' + '.join(f'pow(vector[{axis}], 2)' for axis in range(dimensions))}) * weight AS squares",
+        "IF(cluster_id = before, 0, weight) AS moved",
+    )
+
+
+def _terms_per_batch(points: DataFrame, candidates: DataFrame, dimensions: int) -> DataFrame:
+    """The same terms for a single group, summed by batch. It has at most ``STARTS`` candidates for each k."""
+    listed = [row.asDict() for row in candidates.collect()]
+    figures = [*(f"total{axis}" for axis in range(dimensions)), "squares", "moved", "weight"]
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            vectors, weights = np.asfortranarray(geometry.as_matrix(batch["vector"])), batch["weight"].to_numpy()
+            squares, found = (vectors**2).sum(axis=1), []
+            for one in listed:
+                labels = geometry.nearest(vectors, np.array(one["centres"]))
+                before = geometry.nearest(vectors, np.array(one["previous"])) if "previous" in one else -1
+                sums = [np.bincount(labels, term * weights) for term in (*vectors.T, squares, labels != before, 1)]
+                found += [(one["k"], one["start"], n, *row) for n, row in enumerate(np.transpose(sums)) if row[-1]]
+            if found:
+                yield pa.record_batch(list(zip(*found, strict=True)), names=["k", "start", "cluster_id", *figures])
+
+    schema = f"k bigint, start bigint, cluster_id bigint, {', '.join(f'{name} double' for name in figures)}"
+    per_core = points.select("vector", "weight").coalesce(points.sparkSession.sparkContext.defaultParallelism)
+    whole = {"k": F.col("k").cast("int"), "weight": F.col("weight").cast("bigint")}
+    return per_core.mapInArrow(add_up, schema).withColumns({_ONE_GROUP: F.lit(0), **whole})
