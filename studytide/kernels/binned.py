@@ -1,11 +1,13 @@
 """Blocks of binned rows, and the sums over them from which a boosted tree chooses its splits.
 
 A block is ``(codes, labels, lots, margins)``, with one column or entry per row. A code holds the bins
-of two features, a lot is the row's own random number, and a margin is half its log-odds so far.
+of three features, a lot is the row's own random number, and a margin is half its log-odds so far.
 The root of a tree is node 1, and node ``n`` has the children ``2n`` and ``2n + 1``.
 """
 
+import gc
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,8 @@ PACKED = ("codes", "labels", "lots")
 RESIDUAL_STEP = 2.0**-22
 # A tally is this many times a residual's steps, plus 1 for its row. Fewer rows than this add up within 64 bits.
 TALLY_ROWS = 1 << 19
+# A task holds far fewer objects than this; imported libraries hold far more.
+MAX_WATCHED_OBJECTS = 10_000
 
 Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 # Per inner node: its feature, and the last bin that goes left.
@@ -31,9 +35,10 @@ def pack(batches: Iterable[pa.RecordBatch], cuts: Sequence[np.ndarray]) -> Itera
     waiting = []
     for batch in (whole.slice(start, BLOCK_ROWS) for whole in batches for start in range(0, len(whole), BLOCK_ROWS)):
         *features, labels, lots = (column.to_numpy() for column in batch.columns)
-        codes = np.zeros(((len(cuts) + 1) // 2, len(batch)), np.uint16)
+        codes = np.zeros(((len(cuts) + 5) // 6 * 2, len(batch)), np.uint16)
         for feature, values in enumerate(features):
-            codes[feature // 2] |= cuts[feature].searchsorted(values).astype(np.uint16) << feature % 2 * BIN_BITS
+            code, shift = _place(feature, len(codes))
+            codes[code] |= cuts[feature].searchsorted(values).astype(np.uint16) << shift
         waiting.append((codes, labels.astype(np.int8), lots.astype(np.uint32)))
         if sum(len(part[1]) for part in waiting) >= BLOCK_ROWS:
             yield _joined(waiting)
@@ -42,6 +47,21 @@ def pack(batches: Iterable[pa.RecordBatch], cuts: Sequence[np.ndarray]) -> Itera
         yield _joined(waiting)
 
 
+def _place(feature: int, n_codes: int) -> tuple[int, int]:
+    """A feature's code and lowest bit. The codes, even in number, first get two features each and then a third."""
+    if feature < 2 * n_codes:
+        return feature // 2, feature % 2 * BIN_BITS
+    return feature - 2 * n_codes, 2 * BIN_BITS
+
+
+def _pairs(codes: np.ndarray) -> Iterator[np.ndarray]:
+    """The bins of features 0 and 1, 2 and 3, and so on, as one number per row."""
+    for code in codes:
+        yield code & BINS**2 - 1
+    for first, second in zip(codes[::2], codes[1::2], strict=True):
+        yield first >> 2 * BIN_BITS | (second >> 2 * BIN_BITS) * BINS
+
+
 def _joined(parts: Sequence[tuple]) -> pa.RecordBatch:
     return pa.record_batch([[np.hstack(arrays).tobytes()] for arrays in zip(*parts, strict=True)], names=PACKED)
 
@@ -60,29 +80,33 @@ def add_trees(block: Block, trees: Sequence[Moves]) -> Block:
 
 def _moved(codes: np.ndarray, margins: np.ndarray, trees: Sequence[Moves]) -> np.ndarray:
     for splits, steps in trees:
-        turns = [np.zeros(len(margins), bool) for _ in range(len(steps).bit_length() - 1)]
-        for node, reached in _walk(codes, splits, np.ones(len(margins), bool)):
-            if node > 1 and node % 2:
-                turns[node.bit_length() - 2] |= reached
-        paths = np.zeros(len(margins), np.min_scalar_type(len(steps) - 1))
-        for turn in turns:
-            paths += paths + turn.view(np.uint8)
-        margins = margins + steps.take(paths)
+        turns = [[] for _ in range(len(steps).bit_length() - 1)]
+        for node in splits:
+            turns[node.bit_length() - 1].append(2 * node + 1)
+        margins = margins + steps.take(_visits(codes, splits, turns))
     return margins
 
 
-def _walk(codes: np.ndarray, splits: Splits, among: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Every node, with a mask of those rows ``among`` that come to it."""
-    waiting = [(1, among)]
-    while waiting:
-        node, reached = waiting.pop()
-        yield node, reached
-        if node in splits:
-            feature, last = splits[node]
-            pair = codes[feature // 2]
-            left = pair < (last + 1) * BINS if feature % 2 else (pair & BINS - 1) <= last
-            left &= reached
-            waiting += (2 * node, left), (2 * node + 1, reached ^ left)
+def _visits(codes: np.ndarray, splits: Splits, groups: Sequence[Sequence[int]]) -> np.ndarray:
+    """Per row, a number whose bits say, from the highest down, whether it comes to a node of each group.
+
+    The rows at a node are a mask of one bit per row, and splits at the same border share their comparison.
+    """
+
+    @cache
+    def bins(feature: int) -> np.ndarray:
+        code, shift = _place(feature, len(codes))
+        return (codes[code] >> shift).astype(np.uint8) & BINS - 1
+
+    goes_left = cache(lambda feature, last: np.packbits(bins(feature) <= last))
+    numbers = np.zeros(codes.shape[1], np.min_scalar_type(2 ** len(groups) - 1))
+    reached = {1: np.full((len(numbers) + 7) // 8, 0xFF, np.uint8)}
+    for node, split in sorted(splits.items()):
+        left = reached[node] & goes_left(*split)
+        reached[2 * node], reached[2 * node + 1] = left, reached[node] ^ left
+    for group in groups:
+        numbers += numbers + np.unpackbits(reduce(np.bitwise_or, map(reached.get, group)), count=len(numbers))
+    return numbers
 
 
 def probabilities(batches: Iterable[pa.RecordBatch], fits: Mapping[int, Sequence[Moves]]) -> Iterator[pa.RecordBatch]:
@@ -106,6 +130,18 @@ def losses(block: Block, trees: Sequence[Moves], positive_weight: float) -> np.n
     return np.array(sums)
 
 
+def freeze_imports(blocks: Iterable[Block]) -> Iterable[Block]:
+    """Hand on ``blocks``, after hiding what the Python worker has imported from its garbage collector.
+
+    A worker collects after every task, and walking its libraries takes about as long as a tree level.
+    Objects made later are collected as usual.
+    """
+    if len(gc.get_objects()) > MAX_WATCHED_OBJECTS:
+        gc.collect()
+        gc.freeze()
+    return blocks
+
+
 def histograms(
     blocks: Iterable[Block],
     n_features: int,
@@ -118,33 +154,32 @@ def histograms(
     """One array of node x label x feature x bin, over the ``share`` of rows that the odd ``salt`` draws.
 
     The real part sums the residuals of the logistic loss and the imaginary part counts the rows. One
-    addition of a tally per code serves both figures of two features. ``pending`` trees are not in the margins yet.
+    addition of a tally serves both figures of two features. ``pending`` trees are not in the margins yet.
     """
     cells, tallied = np.zeros(((n_features + 1) // 2, len(nodes) * 2 * BINS**2), np.int64), 0
     total, cell_type = 0, np.min_scalar_type(cells.shape[1] - 1)
+    # These groups spell the place of a row's node among ``nodes``, from 1; 0 if it comes to none.
+    bits = reversed(range(len(nodes).bit_length()))
+    groups = [[node for place, node in enumerate(nodes, 1) if place >> bit & 1] for bit in bits]
     for codes, labels, lots, margins in blocks:
         drawn = lots * np.uint32(salt) <= int(share * (2**32 - 1))
-        wanted, places = np.zeros(len(labels), bool), labels.astype(np.min_scalar_type(2 * len(nodes)))
-        for node, reached in _walk(codes, splits, drawn):
-            if node in nodes:
-                wanted |= reached
-                places += reached.view(np.uint8) * places.dtype.type(2 * nodes.index(node))
-        [rows] = wanted.nonzero()
+        places = _visits(codes, splits, groups)
+        [rows] = (drawn & (places > 0)).nonzero()
         if tallied + len(rows) >= TALLY_ROWS:
             total, tallied = total + _by_feature(cells), 0
             cells.fill(0)
         tallied += len(rows)
-        chosen = codes.take(rows, axis=1)
-        residuals = 2 * (2 * labels.take(rows) - 1 - np.tanh(_moved(chosen, margins.take(rows), pending)))
+        chosen, labels, margins, places = (part.take(rows, axis=-1) for part in (codes, labels, margins, places))
+        residuals = 2 * (2 * labels - 1 - np.tanh(_moved(chosen, margins, pending)))
         tallies = np.rint(residuals / RESIDUAL_STEP).astype(np.int64) * TALLY_ROWS + 1
-        offsets = places.take(rows).astype(cell_type) * BINS**2
-        for sums, pair in zip(cells, chosen, strict=True):
+        offsets = ((places.astype(cell_type) - 1) * 2 + labels.view(np.uint8)) * BINS**2
+        for sums, pair in zip(cells, _pairs(chosen), strict=False):
             np.add.at(sums, (offsets + pair).astype(np.intp), tallies)
     yield np.moveaxis((total + _by_feature(cells))[:n_features], 0, 2)
 
 
 def _by_feature(cells: np.ndarray) -> np.ndarray:
-    """Tallies per code as complex sums by feature x node x label x bin."""
+    """Tallies per pair of bins as complex sums by feature x node x label x bin."""
     grids = cells.reshape(len(cells), -1, 2, BINS, BINS)
     tallies = np.stack([grids.sum(axis=3), grids.sum(axis=4)], axis=1).reshape(2 * len(cells), -1, 2, BINS)
     steps, counts = np.divmod(tallies, TALLY_ROWS)

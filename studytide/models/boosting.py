@@ -1,7 +1,7 @@
 """Boosted trees on many rows, kept on the executors as blocks of bin numbers.
 
 The method is that of MLlib's ``GBTClassifier``, and the result is its model. MLlib walks several
-objects per row at every tree level. Here a level is one aggregation over 33 bytes a row, which visits
+objects per row at every tree level. Here a level is one aggregation over 25 bytes a row, which visits
 the smaller child of each split only: the other child's sums are what is left of the parent's.
 """
 
@@ -142,10 +142,11 @@ class Booster:
         chance, n_features = np.random.default_rng([SEED, number]), len(self._cuts)
         draw = {"share": settings.row_share, "salt": int(chance.integers(2**32)) | 1, "pending": pending}
         tree = Tree(settings.learning_rate if number else 1.0, {}, {})
+        visited = blocks.mapPartitions(binned.freeze_imports)
 
         def count(nodes: Sequence[int]) -> dict[int, np.ndarray]:
             summing = partial(binned.histograms, n_features=n_features, splits=tree.splits, nodes=nodes, **draw)
-            sums = blocks.mapPartitions(summing).treeReduce(np.add, self._merge_depth)
+            sums = visited.mapPartitions(summing).treeReduce(np.add, self._merge_depth)
             # The first tree is fitted to the labels as -1 and 1, which are half the residuals at margin 0.
             return dict(zip(nodes, sums if number else sums - sums.real / 2, strict=True))
 

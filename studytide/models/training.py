@@ -36,7 +36,7 @@ GROWTH = 3
 MAX_ROWS_PER_TASK = 1_000_000
 # Every running fit keeps a copy of its rows on the heap, at a few hundred bytes a row.
 MAX_FITTED_ROWS_PER_CORE = 1_000_000
-# A fit on binned rows keeps two copies, at 33 bytes a row.
+# A fit on binned rows keeps two copies, at 25 bytes a row.
 MAX_BINNED_ROWS_PER_CORE = 6_000_000
 # MLlib starts a tree level sooner, as it needs no Python worker, but spends far longer on each row.
 MAX_MLLIB_ROWS = 2_500_000

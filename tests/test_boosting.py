@@ -1,5 +1,6 @@
 """Boosting on binned rows, held against MLlib."""
 
+import gc
 from datetime import date
 from unittest.mock import Mock
 
@@ -149,3 +150,28 @@ def test_the_final_fit_grows_beside_the_last_trial_and_comes_out_the_same(data,
     afresh = booster(data, scaling)
     for settings in (trial.settings._replace(n_trees=n) for n in (1, 3)):
         assert refit.trees(settings) == afresh.trees(settings)
+
+
+def test_workers_of_a_fit_stop_walking_their_libraries_after_every_task(spark, data, scaling):
+    booster(data, scaling).fit(DRAWING)
+    assert spark.sparkContext.range(32, numSlices=32).map(lambda _: gc.get_freeze_count()).max() > 10_000
+
+
+@pytest.mark.parametrize("n_features", [1, 5, 6, 7, 23])
+def test_three_bins_share_a_code_and_every_node_of_a_deep_level_is_counted(n_features):
+    chance, n = np.random.default_rng(n_features), 5_001
+    values, labels = chance.integers(binned.BINS, size=(n_features, n)), chance.integers(2, size=n)
+    batch = pa.record_batch({str(i): column for i, column in enumerate([*values, labels, np.arange(n)])})
+    [packed] = binned.pack([batch], [np.arange(binned.BINS - 1) + 0.5] * n_features)
+    block = binned.unpack(list(packed.to_pylist()[0].values()))
+    assert sum(part.nbytes for part in block) <= 25 * n
+
+    features, lasts, reached = chance.integers(n_features, size=128), chance.integers(8, 24, 128), np.ones(n, int)
+    for _ in range(7):
+        reached = 2 * reached + (values[features[reached], np.arange(n)] > lasts[reached])
+    expected = np.zeros((256, 2, n_features, binned.BINS))
+    np.add.at(expected, (reached, labels, np.arange(n_features)[:, None], values), 1)
+    splits = {node: (int(features[node]), int(lasts[node])) for node in range(1, 128)}
+    nodes = [2 * node + node % 2 for node in range(64, 128)]
+    [found] = binned.histograms([block], n_features, splits, nodes, 1.0, 1)
+    assert np.array_equal(found.imag, expected[nodes])
