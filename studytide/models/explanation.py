@@ -83,6 +83,13 @@ def _read_leaves(spark: SparkSession, model_path: str, model: DropoutModel) -> l
     return [leaf for tree, weight in weights for leaf in leaves_under(nodes[tree, 0], weight, {})]
 
 
+def in_lots(features: DataFrame) -> DataFrame:
+    """The rows in the fewest tasks that give every core as many, none with much more than ``EXPLAINED_AT_ONCE``."""
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    waves = max(math.ceil(features.count() / cores / EXPLAINED_AT_ONCE), 1)
+    return features.repartition(cores * waves, *STUDENT_WEEK)
+
+
 def explain(features: DataFrame, model_dir: str, run_id: str | None = None) -> DataFrame:
     """Each row's score, split into one ``<feature>_contribution`` per feature, in log-odds.
 
@@ -101,7 +108,7 @@ def explain(features: DataFrame, model_dir: str, run_id: str | None = None) -> D
             values = shapley.branch_contributions(vectors, branches)
             yield pa.ListArray.from_arrays(np.arange(len(values) + 1) * len(names), values.ravel())
 
-    scored = model.with_probability(spread(features, *STUDENT_WEEK))
+    scored = model.with_probability(in_lots(features))
     scored = scored.withColumn("risk_label", risk_label(rounded("dropout_prob", 4), model.threshold))
     strongest = f"element_at(array({', '.join(map(repr, names))}), int(array_position(parts, array_max(parts))))"
     return scored.withColumn("parts", contributions(model.scaling.vector())).selectExpr(
