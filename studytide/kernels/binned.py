@@ -47,6 +47,17 @@ def pack(batches: Iterable[pa.RecordBatch], cuts: Sequence[np.ndarray]) -> Itera
         yield _joined(waiting)
 
 
+def pack_vectors(batches: Iterable[pa.RecordBatch], cuts: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """``pack`` for rows whose features are one array, which Spark hands over much faster than a column each."""
+
+    def widened(batch: pa.RecordBatch) -> pa.RecordBatch:
+        vectors, labels, lots = batch.columns
+        features = vectors.flatten().to_numpy().reshape(-1, len(cuts)).T
+        return pa.record_batch({str(place): column for place, column in enumerate([*features, labels, lots])})
+
+    return pack(map(widened, batches), cuts)
+
+
 def _place(feature: int, n_codes: int) -> tuple[int, int]:
     """A feature's code and lowest bit. The codes, even in number, first get two features each and then a third."""
     if feature < 2 * n_codes:

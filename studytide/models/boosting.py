@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytide.columns import LABEL, STUDENT_WEEK
-from studytide.kernels import binned
+from studytide.kernels import binned, geometry
 from studytide.models.dropout import steady
 from studytide.models.scaling import Scaling
 from studytide.operators.ordering import number_in_place
@@ -90,9 +90,9 @@ class Booster:
         self._spark, self._positive_weight, self._grown = rows.sparkSession, positive_weight, {}
         self._scaling, self._fitted = scaling, {}
         sample = self._scaled(rows).where(F.pmod("_lot", F.lit(n_rows)) < ROWS_FOR_CUTS)
-        *features, labels, _ = sample.toArrow().columns
+        vectors, labels, _ = sample.toArrow().columns
         weights = np.where(labels.to_numpy() == 1, positive_weight, 1.0)
-        self._cuts = [find_cuts(values.to_numpy(), weights) for values in features]
+        self._cuts = [find_cuts(values, weights) for values in geometry.as_matrix(vectors.combine_chunks()).T]
 
         cores = self._spark.sparkContext.defaultParallelism
         tasks = min(cores * math.ceil(n_rows / cores / MAX_ROWS_PER_TASK), math.ceil(n_rows / binned.BLOCK_ROWS))
@@ -100,12 +100,12 @@ class Booster:
         self._merge_depth = 1 if tasks <= MAX_DIRECT_RESULTS else 2
 
     def _scaled(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._scaling.columns(), LABEL, F.xxhash64(*STUDENT_WEEK).alias("_lot"))
+        return rows.select(self._scaling.vector().alias("vector"), LABEL, F.xxhash64(*STUDENT_WEEK).alias("_lot"))
 
     def packed(self, rows: DataFrame) -> DataFrame:
         """Any feature rows in the bins of the fitted ones, as one row per block."""
         schema = ", ".join(f"{name} binary" for name in binned.PACKED)
-        return self._scaled(rows).mapInArrow(partial(binned.pack, cuts=self._cuts), schema)
+        return self._scaled(rows).mapInArrow(partial(binned.pack_vectors, cuts=self._cuts), schema)
 
     def moves(self, model: GBTClassificationModel) -> list[binned.Moves]:
         """The trees of a model from ``fit``, as precise as the model is."""

@@ -175,3 +175,13 @@ def test_three_bins_share_a_code_and_every_node_of_a_deep_level_is_counted(n_fea
     nodes = [2 * node + node % 2 for node in range(64, 128)]
     [found] = binned.histograms([block], n_features, splits, nodes, 1.0, 1)
     assert np.array_equal(found.imag, expected[nodes])
+
+
+def test_features_reach_python_as_one_array_and_get_the_bins_of_their_columns(data, scaling, monkeypatch):
+    fitting, rows, widths = booster(data, scaling), data.part(VALIDATION).coalesce(1), []
+    mapped = type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda *args: widths.append(len(args[0].columns)) or mapped(*args))
+    [found] = fitting.packed(rows).collect()
+    wide = rows.select(*scaling.columns(), LABEL, F.xxhash64("student_id", "week_start")).toArrow()
+    [expected] = binned.pack(wide.to_batches(), fitting._cuts)
+    assert widths == [3] and [found.asDict()] == expected.to_pylist()
