@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from studytide.columns import LABEL, STUDENT_WEEK, TIME_ORDER
 from studytide.functions.numeric import ratio
 from studytide.operators.ordering import Numbered, number_rows
-from studytide.session import for_each
+from studytide.session import checkpoint, for_each
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
@@ -30,18 +30,22 @@ def split_in_time(weekly: DataFrame, validation_pct: int = 15, test_pct: int = 1
     """
     weeks = sorted(weekly.groupBy("week_start").count().collect())
     before = list(accumulate((count for _, count in weeks), initial=0))
+    sizes = split_sizes(before[-1], validation_pct, test_pct)
+    ends = sizes[TRAIN], sizes[TRAIN] + sizes[VALIDATION]
+    cuts = {n: bisect_left(before, n) - 1 for n in ends if n}
+    # A distributed sort reads its input twice, so both weeks are first taken out in one pass.
+    is_cut = F.col("week_start").isin([weeks[cut].week_start for cut in cuts.values()])
+    cut_weeks = checkpoint(weekly.where(is_cut).select(*STUDENT_WEEK))
 
     def among_first(n: int) -> Column:
         if n == 0:
             return F.lit(False)
-        cut = bisect_left(before, n) - 1
+        cut = cuts[n]
         in_week = F.col("week_start") == weeks[cut].week_start
-        ranked = number_rows(weekly.where(in_week).select("student_id"), ["student_id"]).rows
+        ranked = number_rows(cut_weeks.where(in_week).select("student_id"), ["student_id"]).rows
         last = ranked.where(F.col("position") == n - before[cut]).first().student_id
         return (F.col("week_start") < weeks[cut].week_start) | in_week & (F.col("student_id") <= last)
 
-    sizes = split_sizes(before[-1], validation_pct, test_pct)
-    ends = sizes[TRAIN], sizes[TRAIN] + sizes[VALIDATION]
     within = for_each(weekly.sparkSession, among_first, set(ends))
     return Numbered(weekly.withColumn("split", _split(*map(within.get, ends))), before[-1])
 
