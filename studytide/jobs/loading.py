@@ -4,7 +4,7 @@ import logging
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from studytide.errors import MissingInputError
@@ -49,7 +49,7 @@ class _Delivery(NamedTuple):
     batch: str
     rows: DataFrame
     rows_read: int
-    rows_distinct: int
+    rows_repeated: int
     shared: dict[str, Lookup]
 
 
@@ -91,8 +91,9 @@ def reset_and_reload(input_dir: str, warehouse: Warehouse) -> DataFrame:
         return warehouse[name].count()
 
     before = for_each(warehouse.spark, count, RULES)
-    load_export(input_dir, warehouse, truncate=True)
-    after = for_each(warehouse.spark, count, RULES)
+    # An emptied table holds just its new batch, which the load has already counted in the written files.
+    after = {account.table_name: account.rows_loaded for account in load_export(input_dir, warehouse, truncate=True)}
+    after |= for_each(warehouse.spark, count, [name for name in RULES if name not in after])
     rows = [(name, before[name], "request" if name in EXPORTED_TABLES else "cascade", after[name]) for name in RULES]
     return small_frame(warehouse.spark, rows, "table_name string, rows_before long, emptied_by string, rows_after long")
 
@@ -120,11 +121,12 @@ def _parse(input_dir: str, warehouse: Warehouse, name: str) -> _Delivery | None:
         log.warning("%s holds no %s.csv; the table is skipped.", input_dir, name)
         return None
     (primary,) = table.keys
-    parsed = stage(read_csv(spark, path, table.schema, keep_unreadable=True))
+    parsed, rows_read = _stage_with_total(read_csv(spark, path, table.schema, keep_unreadable=True), F.count("*"))
     # Copies share their id, so the ids alone tell which few rows have to be compared in full.
     repeated = Lookup(parsed.groupBy(primary).count().where("count > 1").select(primary), [primary])
     flagged, suspect = repeated.flag(parsed, "_repeated"), F.col("_repeated") | F.col(primary).isNull()
-    compared = stage(collapse_copies(flagged.where(suspect).drop("_repeated")))
+    extra_copies = or_zero(F.sum(F.col("copies") - 1))
+    compared, rows_repeated = _stage_with_total(collapse_copies(flagged.where(suspect).drop("_repeated")), extra_copies)
     rows = compared.unionByName(flagged.where(~suspect).drop("_repeated").withColumn("copies", F.lit(1)))
     unique = (primary, *UNIQUE_COLUMNS.get(name, ()))
 
@@ -133,9 +135,13 @@ def _parse(input_dir: str, warehouse: Warehouse, name: str) -> _Delivery | None:
         counted = holders.agg(F.count("*").alias("n"), F.min(primary).alias(f"_owner_of_{column}"))
         return Lookup(counted.where("n > 1").drop("n"), [column])
 
-    count = rows.agg(or_zero(F.sum("copies")), F.count("*")).first
-    (rows_read, rows_distinct), lookups = concurrently(spark, count, lambda: for_each(spark, shared, unique))
-    return _Delivery(files.fingerprint(spark, path), rows, rows_read, rows_distinct, lookups)
+    return _Delivery(files.fingerprint(spark, path), rows, rows_read, rows_repeated, for_each(spark, shared, unique))
+
+
+def _stage_with_total(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
+    """Stage ``rows``, and work out the aggregate ``total`` while they are written."""
+    written = Observation()
+    return stage(rows.observe(written, total.alias("total"))), written.get["total"]
 
 
 def _load(warehouse: Warehouse, name: str, delivery: _Delivery) -> Account:
@@ -146,8 +152,8 @@ def _load(warehouse: Warehouse, name: str, delivery: _Delivery) -> Account:
         rejects.append(checked.where(~is_valid()), delivery.batch)
         table.append(checked.where(is_valid()), delivery.batch)
     loaded = table.read_batch(delivery.batch).count()
-    repeated = delivery.rows_read - delivery.rows_distinct
-    return Account(name, delivery.rows_read, repeated, delivery.rows_distinct - loaded, loaded)
+    rejected = delivery.rows_read - delivery.rows_repeated - loaded
+    return Account(name, delivery.rows_read, delivery.rows_repeated, rejected, loaded)
 
 
 def _check(warehouse: Warehouse, name: str, delivery: _Delivery) -> DataFrame:
