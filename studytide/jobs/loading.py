@@ -44,12 +44,12 @@ class Account(NamedTuple):
 
 
 class _Delivery(NamedTuple):
-    """One parsed file: its distinct rows, and per unique column the values that several rows share."""
+    """One parsed file, the ids that it repeats, and per other unique column the values that several ids share."""
 
     batch: str
     rows: DataFrame
     rows_read: int
-    rows_repeated: int
+    repeated: Lookup
     shared: dict[str, Lookup]
 
 
@@ -121,21 +121,17 @@ def _parse(input_dir: str, warehouse: Warehouse, name: str) -> _Delivery | None:
         log.warning("%s holds no %s.csv; the table is skipped.", input_dir, name)
         return None
     (primary,) = table.keys
-    parsed, rows_read = _stage_with_total(read_csv(spark, path, table.schema, keep_unreadable=True), F.count("*"))
-    # Copies share their id, so the ids alone tell which few rows have to be compared in full.
-    repeated = Lookup(parsed.groupBy(primary).count().where("count > 1").select(primary), [primary])
-    flagged, suspect = repeated.flag(parsed, "_repeated"), F.col("_repeated") | F.col(primary).isNull()
-    extra_copies = or_zero(F.sum(F.col("copies") - 1))
-    compared, rows_repeated = _stage_with_total(collapse_copies(flagged.where(suspect).drop("_repeated")), extra_copies)
-    rows = compared.unionByName(flagged.where(~suspect).drop("_repeated").withColumn("copies", F.lit(1)))
-    unique = (primary, *UNIQUE_COLUMNS.get(name, ()))
+    rows, rows_read = _stage_with_total(read_csv(spark, path, table.schema, keep_unreadable=True), F.count("*"))
 
     def shared(column: str) -> Lookup:
-        holders = (compared if column == primary else rows).dropna(subset=[column]).groupBy(column)
-        counted = holders.agg(F.count("*").alias("n"), F.min(primary).alias(f"_owner_of_{column}"))
-        return Lookup(counted.where("n > 1").drop("n"), [column])
+        holders, owner = rows.dropna(subset=[column]).groupBy(column), f"_owner_of_{column}"
+        ids = holders.agg(F.min(primary).alias(owner), F.max(primary).alias("_last"))
+        return Lookup(ids.where(F.col(owner) < F.col("_last")).drop("_last"), [column])
 
-    return _Delivery(files.fingerprint(spark, path), rows, rows_read, rows_repeated, for_each(spark, shared, unique))
+    repeated, lookups = concurrently(
+        spark, lambda: _repeated_ids(rows, primary), lambda: for_each(spark, shared, UNIQUE_COLUMNS.get(name, ()))
+    )
+    return _Delivery(files.fingerprint(spark, path), rows, rows_read, repeated, lookups)
 
 
 def _stage_with_total(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
@@ -144,37 +140,85 @@ def _stage_with_total(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
     return stage(rows.observe(written, total.alias("total"))), written.get["total"]
 
 
+def _repeated_ids(rows: DataFrame, primary: str) -> Lookup:
+    """The ids that come more than once, null among them."""
+    return Lookup(rows.groupBy(primary).count().where("count > 1").select(primary), [primary])
+
+
 def _load(warehouse: Warehouse, name: str, delivery: _Delivery) -> Account:
-    table, rejects = warehouse.table(name), warehouse.rejects(name)
-    if not table.has_batch(delivery.batch):
-        checked = _check(warehouse, name, delivery)
-        # The table is written last: once it holds the batch, the rejects are complete too.
-        rejects.append(checked.where(~is_valid()), delivery.batch)
-        table.append(checked.where(is_valid()), delivery.batch)
+    table = warehouse.table(name)
+    (primary,) = table.keys
+    if table.has_batch(delivery.batch):
+        _, repeated = _compare_suspects(delivery.repeated.flag(delivery.rows, "_repeated"), primary)
+    else:
+        repeated = _store(warehouse, name, delivery)
     loaded = table.read_batch(delivery.batch).count()
-    rejected = delivery.rows_read - delivery.rows_repeated - loaded
-    return Account(name, delivery.rows_read, delivery.rows_repeated, rejected, loaded)
+    return Account(name, delivery.rows_read, repeated, delivery.rows_read - repeated - loaded, loaded)
+
+
+def _store(warehouse: Warehouse, name: str, delivery: _Delivery) -> int:
+    """Append each distinct row to the table or to its rejects; return the number of extra copies."""
+    table, rejects = warehouse.table(name), warehouse.rejects(name)
+    (primary,) = table.keys
+    checked = _check(warehouse, name, delivery).withColumn("copies", F.lit(1))
+    accepted, refused, repeated = checked.where(is_valid()), checked.where(~is_valid()), 0
+    if not delivery.repeated.is_empty:
+        # One pass sets aside both the faulty rows and the possible copies; only these few are read again.
+        aside = stage(refused)
+        compared, repeated = _compare_suspects(aside.drop("copies"), primary)
+        judged = _clear_mere_copies(compared, primary)
+        accepted = accepted.unionByName(judged.where(is_valid()))
+        refused = aside.where(~_is_suspect(primary)).unionByName(judged.where(~is_valid()))
+    # The table is written last: once it holds the batch, the rejects are complete too.
+    rejects.append(refused, delivery.batch)
+    table.append(accepted, delivery.batch)
+    return repeated
 
 
 def _check(warehouse: Warehouse, name: str, delivery: _Delivery) -> DataFrame:
-    """The delivered rows with their ``reasons``.
+    """The delivered rows with their ``reasons``, and whether their id is ``_repeated``.
 
-    Of rows that share a unique value the lowest id keeps it. Different rows under one id are all
-    refused, since nothing says which is right.
+    Of rows that share a unique value the lowest id keeps it. Rows under one id all count as
+    duplicates until they have been compared.
     """
-    table, rows = warehouse.table(name), delivery.rows
+    table, rows = warehouse.table(name), delivery.repeated.flag(delivery.rows, "_repeated")
     (primary,) = table.keys
-    faults = {"unreadable_value": F.col(UNREADABLE).isNotNull(), "missing_id": F.col(primary).isNull()}
-    for column, shared in delivery.shared.items():
-        if not shared.is_empty:
-            rows, owner = shared.join(rows, "left"), F.col(f"_owner_of_{column}")
-            faults[f"duplicate_{column}"] = owner.isNotNull() if column == primary else F.col(primary) > owner
+    faults = {
+        "unreadable_value": F.col(UNREADABLE).isNotNull(),
+        "missing_id": F.col(primary).isNull(),
+        f"duplicate_{primary}": F.col("_repeated"),
+    }
+    for column in (primary, *delivery.shared):
+        if (shared := delivery.shared.get(column)) and not shared.is_empty:
+            rows = shared.join(rows, "left")
+            faults[f"duplicate_{column}"] = F.col(primary) > F.col(f"_owner_of_{column}")
         if stored := _already_stored(table, delivery.rows, column):
             rows = stored.flag(rows, f"_stored_{column}")
             faults[f"stored_{column}"] = F.col(f"_stored_{column}")
     return with_reasons(rows, name, unknown_keys(delivery.rows, name, warehouse), faults)
 
 
+def _is_suspect(primary: str) -> Column:
+    """Copies share their id or all lack one, so the ids alone tell which few rows have to be compared in full."""
+    return F.col("_repeated") | F.col(primary).isNull()
+
+
+def _compare_suspects(rows: DataFrame, primary: str) -> tuple[DataFrame, int]:
+    """Each distinct suspect among ``rows`` once, and the number of extra copies that were dropped."""
+    return _stage_with_total(collapse_copies(rows.where(_is_suspect(primary))), or_zero(F.sum(F.col("copies") - 1)))
+
+
+def _clear_mere_copies(compared: DataFrame, primary: str) -> DataFrame:
+    """A row that shared its id only with copies of itself is no duplicate after all.
+
+    Different rows under one id all stay refused, since nothing says which is right.
+    """
+    flagged = _repeated_ids(compared.dropna(subset=[primary]), primary).flag(compared, "_disputed")
+    other_reasons = F.array_join(F.array_remove(F.split("reasons", ","), f"duplicate_{primary}"), ",")
+    reasons = F.when(F.col("_disputed"), F.col("reasons")).otherwise(other_reasons)
+    return flagged.withColumn("reasons", reasons).drop("_disputed")
+
+
 def _already_stored(table: Table, rows: DataFrame, column: str) -> Lookup | None:
     if not table.partitions():
         return None

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from studytide.jobs import loading
 from studytide.jobs.loading import load_export, reset_and_reload
+from studytide.operators import joins
 from studytide.sources.table import Table
 from tests.test_loading import write_export
 
@@ -51,3 +52,31 @@ def test_empty_files_and_copies_without_an_id_are_accounted_for(warehouse, tmp_p
     expected = [("cohorts", 0, 0, 0, 0), ("modules", 0, 0, 0, 0), ("students", 7, 4, 2, 1)]
     assert load_export(folder, warehouse) == expected
     assert load_export(folder, warehouse) == expected
+
+
+def test_copies_and_rejects_are_found_in_one_pass(export, warehouse, passes):
+    assert load_export(export, warehouse)[-1] == ("lms_events", N_EVENTS + 2, 1, 1, N_EVENTS)
+    assert 0 < passes() <= 6
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_copies_and_rival_rows_keep_all_their_reasons(warehouse, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    load_export(write_export(tmp_path / "first", {"students": ["student_id,email", "1,a"]}), warehouse)
+    twice = ["1,a,", "2,b,", "3,b,gone", "4,d,", "6,,", ",b,"]
+    once = ["1,z,", "4,e,gone", "5,d,", "7,g,", ",h,"]
+    second = write_export(tmp_path / "second", {"students": ["student_id,email,status", *twice, *once, *twice]})
+    assert load_export(second, warehouse) == [("students", 17, 6, 9, 2)]
+    assert sorted(row.student_id for row in warehouse["students"].collect()) == [1, 2, 7]
+    rejects = warehouse.rejects("students").read().select("student_id", "email", "reasons", "copies")
+    assert rejects.orderBy("student_id", "email").collect() == [
+        (None, "b", "missing_id", 2),
+        (None, "h", "missing_id", 1),
+        (1, "a", "duplicate_student_id,stored_student_id,stored_email", 2),
+        (1, "z", "duplicate_student_id,stored_student_id", 1),
+        (3, "b", "bad_status,duplicate_email", 2),
+        (4, "d", "duplicate_student_id", 2),
+        (4, "e", "bad_status,duplicate_student_id", 1),
+        (5, "d", "duplicate_email", 1),
+        (6, None, "missing_email", 2),
+    ]
