@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from studytide.columns import EVENT_TYPES, RISK_LEVELS, SEVERITIES, STATUSES
 from studytide.operators.joins import Lookup
-from studytide.session import for_each
+from studytide.session import checkpoint, for_each
 from studytide.sources.warehouse import Tables
 
 
@@ -77,15 +77,27 @@ def unknown_keys(rows: DataFrame, table: str, parents: Tables) -> dict[str, Look
     There are far fewer of these than parents, so wide rows can usually be checked against them
     where they lie, even when the parent table is too large to broadcast.
     """
+    rules = foreign_keys(table)
+    used = _distinct_values(rows, [rule.column for rule in rules])
 
     def unknown(rule: Rule) -> Lookup:
-        used = rows.select(rule.column).dropna().distinct()
-        return Lookup(used.join(parents[rule.parent], rule.column, "left_anti"), [rule.column])
+        return Lookup(used[rule.column].join(parents[rule.parent], rule.column, "left_anti"), [rule.column])
 
-    lookups = for_each(rows.sparkSession, unknown, foreign_keys(table))
+    lookups = for_each(rows.sparkSession, unknown, rules)
     return {rule.column: lookup for rule, lookup in lookups.items()}
 
 
+def _distinct_values(rows: DataFrame, columns: list[str]) -> dict[str, DataFrame]:
+    """The values other than null in each of ``columns``, which are of one type, from one scan of ``rows``."""
+    if len(columns) < 2:
+        return {column: rows.select(column).dropna().distinct() for column in columns}
+    values = checkpoint(rows.select(F.posexplode(F.array(*columns)).alias("position", "value")).dropna().distinct())
+    return {
+        column: values.where(F.col("position") == position).select(F.col("value").alias(column))
+        for position, column in enumerate(columns)
+    }
+
+
 def with_reasons(
     rows: DataFrame, table: str, unknown: Mapping[str, Lookup], further: Mapping[str, Column] | None = None
 ) -> DataFrame:
