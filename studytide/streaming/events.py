@@ -49,7 +49,9 @@ class EventIngest(StreamJob):
         accepted, refused = screen_events(rows, self.parents)
 
         def accept() -> None:
-            self.accepted.append(not_yet_stored(self.accepted, checkpoint(accepted), ["event_id"]), batch)
+            # Only comparing with stored events reads these rows more than once.
+            arrived = checkpoint(accepted) if self.accepted.partitions() else accepted
+            self.accepted.append(not_yet_stored(self.accepted, arrived, ["event_id"]), batch)
 
         def refuse() -> None:
             arrived = checkpoint(refused)

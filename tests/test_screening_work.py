@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from studytide.operators.constraints import unknown_keys
-from studytide.session import small_frame
+from studytide.session import checkpoint, small_frame
 from studytide.sources.schemas import EVENTS, conform
+from studytide.streaming import events
 
 TIME = datetime(2025, 1, 6, 8, tzinfo=UTC)
 
@@ -38,3 +39,20 @@ def test_the_unknown_values_of_all_foreign_keys_are_found_in_one_pass(spark, par
 def test_without_events_no_key_is_unknown(spark, parents):
     unknown = unknown_keys(logins(spark, []), "lms_events", parents)
     assert [lookup.is_empty for lookup in unknown.values()] == [True, True]
+
+
+def test_a_backlog_goes_into_an_empty_table_without_an_interim_copy(spark, parents, warehouse, tmp_path, monkeypatch):
+    copied = []
+    monkeypatch.setattr(events, "checkpoint", lambda rows: copied.extend(rows.collect()) or checkpoint(rows))
+    job = events.EventIngest(warehouse, str(tmp_path), parents)
+    job.process(logins(spark, [(1, 1, 2), (2, 9, 2)]), "stream@0")
+    assert [row.event_id for row in warehouse["lms_events"].collect()] == [1]
+    assert [row.event_id for row in copied] == [2]
+
+
+def test_empty_batches_copies_and_null_keys_are_stored_once(spark, parents, warehouse, tmp_path):
+    job, twice = events.EventIngest(warehouse, str(tmp_path), parents), [(1, 1, None), (2, None, 2)] * 2
+    for number, ids in enumerate([[], [*twice, (None, 1, 2), (None, 1, 2)], [*twice, (3, 1, 2)]]):
+        job.process(logins(spark, ids), f"stream@{number}")
+    assert [row.event_id for row in warehouse["lms_events"].orderBy("event_id").collect()] == [None, 1, 3]
+    assert job.refused.read().select("event_id", "reasons", "copies").collect() == [(2, "missing_student", 4)]
